@@ -1,0 +1,150 @@
+"""Cells packed into blocks of arrays, for fits that pass over the same cells many times.
+
+A pass is one Spark job: every task turns its blocks into a fixed-size summary, and the summaries are added
+up. Many fits share each pass. Blocks live in a reliable checkpoint, so a lost executor costs one task.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardcast.session import materialize, ship_package
+
+_SCHEMA = "fit_no int, block_no int, payload binary"
+# Summaries of more tasks than this are first added up on the executors, this many at a time.
+MERGE_FAN_IN = 64
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """One row per fit_no and block_no, whose payload is whatever the fit keeps about the block's cells."""
+
+    rows: DataFrame
+    counts: dict[int, int]
+    n_tasks: int
+
+    @classmethod
+    def pack(
+        cls,
+        cells: DataFrame,
+        set_of_fit: Mapping[int, int],
+        build: Callable[[pa.Table], object],
+        block_cells: int,
+        cost_of_fit: Mapping[int, float] | None = None,
+    ) -> "Blocks":
+        """Cut each set of cells (set_no, cell, ...) into blocks, and give every fit a copy of its set's blocks.
+
+        Blocks and their order depend on the cells alone, not on the cluster. Tasks get equal runs of
+        the work, so each sees few fits and returns few summaries.
+        """
+        spark = cells.sparkSession
+        ship_package(spark)
+        sizes = dict(cells.groupBy("set_no").count().collect())
+        if not sizes.keys() >= set(set_of_fit.values()):
+            raise ValueError("There are no visits to train on")
+        n_blocks = {set_no: math.ceil(sizes[set_no] / block_cells) for set_no in set_of_fit.values()}
+        n_tasks = min(sum(map(n_blocks.get, set_of_fit.values())), spark.sparkContext.defaultParallelism)
+
+        work = [sizes[set_no] * (cost_of_fit[fit] if cost_of_fit else 1) for fit, set_no in set_of_fit.items()]
+        shares = [n_tasks * part / sum(work) for part in work]
+        placements = ", ".join(
+            f"({fit}, {set_no}, {start}D, {share / n_blocks[set_no]}D)"
+            for (fit, set_no), start, share in zip(set_of_fit.items(), accumulate(shares, initial=0.0), shares)
+        )
+        blocks_of_set = ", ".join(f"{set_no}, {count}" for set_no, count in n_blocks.items())
+
+        def pack_block(table: pa.Table) -> pa.Table:
+            payload = pickle.dumps(build(table))
+            return table.select(["set_no", "block_no"]).slice(0, 1).append_column("payload", pa.array([payload]))
+
+        packed = (
+            cells.where(F.col("set_no").isin(list(n_blocks)))
+            .selectExpr("*", f"int(pmod(xxhash64(cell), map({blocks_of_set})[set_no])) AS block_no")
+            .groupBy("set_no", "block_no")
+            .applyInArrow(pack_block, "set_no int, block_no int, payload binary")
+            .selectExpr("*", f"inline(array({placements})) AS (fit_no, fit_set, start, stride)")
+            .where("fit_set = set_no")
+            .repartitionById(n_tasks, F.expr("int(start + (block_no + 0.5) * stride)"))
+        )
+        counts = {fit: n_blocks[set_no] for fit, set_no in set_of_fit.items()}
+        return cls(materialize(packed.select("fit_no", "block_no", "payload")), counts, n_tasks)
+
+    def total(self, summarize: Callable[[int, object], np.ndarray | None]) -> dict[int, np.ndarray]:
+        """One pass: per fit, the sum of summarize(fit_no, block) over its blocks. None means the fit sits out."""
+
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _encode(_add_up((fit, 0, summarize(fit, block)) for fit, _, block in _decode(batches)))
+
+        def merge(table: pa.Table) -> pa.Table:
+            return pa.table(_encode(_add_up(_decode(table.to_batches()))))
+
+        sums = self.rows.mapInArrow(summarize_partition, _SCHEMA)
+        if self.n_tasks > MERGE_FAN_IN:
+            sums = sums.withColumn("block_no", F.expr(f"int(spark_partition_id() / {MERGE_FAN_IN})"))
+            sums = sums.groupBy("fit_no", "block_no").applyInArrow(merge, _SCHEMA)
+        return {fit: total for fit, _, total in _add_up(_decode(sums.toArrow().to_batches()))}
+
+    def update(self, change: Callable[[int, object], object]) -> "Blocks":
+        """The blocks after change(fit_no, block), in a new checkpoint."""
+
+        def change_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_encode([(fit, number, change(fit, block))]) for fit, number, block in _decode(batches))
+
+        return replace(self, rows=materialize(self.rows.mapInArrow(change_partition, _SCHEMA)))
+
+    def regroup(
+        self,
+        scatter: Callable[[int, object], Iterable[tuple[int, object]]],
+        gather: Callable[[int, int, list], pa.Table],
+        schema: str,
+        n_groups: int,
+    ) -> DataFrame:
+        """A shuffle: blocks scatter into (group, piece) pairs, and gather(fit_no, group, pieces) gives rows.
+
+        Pieces arrive in the order of their blocks. Groups are numbered across all fits, and dealt to
+        the tasks in turn.
+        """
+
+        def scatter_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fit, number, block in _decode(batches):
+                for group, piece in scatter(fit, block):
+                    yield _encode([(fit, number, piece)]).append_column("group_no", pa.array([group], pa.int32()))
+
+        def gather_group(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            pieces = [piece for _, _, piece in _decode(table.sort_by("block_no").to_batches())]
+            return gather(table["fit_no"][0].as_py(), key[0].as_py(), pieces)
+
+        pieces = self.rows.mapInArrow(scatter_partition, f"{_SCHEMA}, group_no int")
+        n_tasks = min(n_groups, 2 * self.rows.sparkSession.sparkContext.defaultParallelism)
+        return pieces.repartitionById(n_tasks, "group_no").groupBy("group_no").applyInArrow(gather_group, schema)
+
+
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, object]]:
+    for batch in batches:
+        for fit, number, payload in zip(batch["fit_no"], batch["block_no"], batch["payload"]):
+            yield fit.as_py(), number.as_py(), pickle.loads(payload.as_buffer())
+
+
+def _encode(entries: list[tuple[int, int, object]]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "fit_no": pa.array([fit for fit, _, _ in entries], pa.int32()),
+            "block_no": pa.array([number for _, number, _ in entries], pa.int32()),
+            "payload": pa.array([pickle.dumps(value) for _, _, value in entries], pa.binary()),
+        }
+    )
+
+
+def _add_up(entries: Iterable[tuple[int, int, np.ndarray | None]]) -> list[tuple[int, int, np.ndarray]]:
+    totals = {}
+    for fit, _, part in entries:
+        if part is not None:
+            totals[fit] = totals[fit] + part if fit in totals else part
+    return [(fit, 0, total) for fit, total in totals.items()]
