@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +86,9 @@ class TreeModel:
         A model of checked size is broadcast, and rows are not shuffled. A larger one stays a table.
         """
         if self.ensemble is None:
-            return self.per_cell(rows, features, "*", lambda cells: self._sum_in_shards(cells, features, kernel, width))
+            in_shards = partial(self._sum_in_shards, features=features, kernel=kernel, width=width)
+            are_cells = "age_band" in rows.columns
+            return in_shards(rows) if are_cells else self.per_cell(rows, features, "*", in_shards)
         shared = self.broadcast
 
         @F.arrow_udf("array<double>")
