@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wardcast.functions.labels import WEEKDAYS
+from wardcast.schema import ddl
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -38,7 +39,7 @@ def arrow(rows: list[dict], schema: dict) -> pa.Table:
 
 
 def frame(spark, rows: list[dict], schema: dict):
-    return spark.createDataFrame(arrow(rows, schema))
+    return spark.createDataFrame(arrow(rows, schema), ddl(schema))
 
 
 def save(path: Path, rows: list[dict], schema: dict) -> str:

@@ -147,7 +147,7 @@ def test_a_folder_of_plainly_named_workbooks_goes_by_name(spark, tmp_path):
 @pytest.fixture
 def uploads(tmp_path) -> Path:
     contents = {
-        "good.csv": f'﻿note,{UPLOAD_HEADER}\r\n"a ""b""\nc",{UPLOAD_ROW},surplus\r\n\r\n,,,\r\nshort,nan\r\n'.encode(),
+        "good.csv": f'\N{BYTE ORDER MARK}note,{UPLOAD_HEADER}\r\n"a ""b""\nc",{UPLOAD_ROW},surplus\r\n\r\n,,,\r\nshort,nan\r\n'.encode(),
         "good.xlsx": workbook([list(UPLOAD_HEADERS)[::-1], [], [*list(KNOWN_CATEGORIES.values())[::-1], 47]]),
         "headers.csv": UPLOAD_HEADER.encode(),
         "empty.csv": b"",
@@ -183,7 +183,7 @@ def test_result_files_keep_each_uploads_columns_and_order(spark, uploads, small_
     score_files(spark, str(uploads), small_tables, f"{tmp_path}/out")
 
     def result(name: str) -> list[list[str]]:
-        (file,) = (tmp_path / "out" / "results" / f"file_name={name}").glob("part-*")
+        file = tmp_path / "out" / "results" / f"{name}.scores.csv"
         return list(csv.reader(io.StringIO(file.read_bytes().decode(), newline="")))
 
     header, first, second = result("good.csv")

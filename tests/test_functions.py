@@ -4,7 +4,6 @@ import sys
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.support import frame
 from wardcast.functions import ages, labels, numbers, stays, text
@@ -37,7 +36,7 @@ def test_phrase_is_matched_literally_in_any_case(spark):
 
 def test_csv_line_reads_back(spark):
     fields = ["plain", 'say "hi"', "a,b", "two\nlines", "\r", " padded ", None, "100%"]
-    line = spark.range(1).select(text.csv_line(F.lit(fields))).first()[0]
+    line = spark.createDataFrame([(fields,)], "fields array<string>").select(text.csv_line("fields")).first()[0]
     assert next(csv.reader(io.StringIO(line, newline=""))) == [field or "" for field in fields]
 
 

@@ -1 +1,5 @@
-"""Column expressions for texts, ages, stays, labels and rounding. All of them run in the JVM."""
+"""Column expressions for texts, ages, stays, labels and rounding. All of them run in the JVM.
+
+Inputs are column names or SQL expressions, so ``parse_age("age_text")`` and ``month_period("max(admitted_at)")``
+both work.
+"""

@@ -1,13 +1,10 @@
 """Ages in years, from the hospital's notation (``47 Th 2 Bl 9 Hr``), plain numbers or form fields."""
 
-import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.functions.expressions import as_column
-from wardcast.functions.numbers import round_double
-
 NEONATE_BELOW_YEARS = 0.1
 
 # The abbreviations for years, months and days, with how many of each make a year.
@@ -16,49 +13,48 @@ UNITS_PER_YEAR = {"Th": 1, "Bl": 12, "Hr": 365}
 FORM_LIMITS = (120, 11, 30)
 
 _SPACE = r"\p{IsWhite_Space}*+"
-_HAS_UNIT = rf"(?i)[0-9]{_SPACE}(?:{'|'.join(UNITS_PER_YEAR)})"
+_HAS_UNIT = rf"(?i)\d{_SPACE}(?:{'|'.join(UNITS_PER_YEAR)})"
+_USUAL_FORM = r"\A\d\d?\d? Th \d\d? Bl \d\d? Hr\z"
 # Stricter than Spark's cast, which also takes 'nan', 'inf' and '3d'.
-_DECIMAL = rf"\A{_SPACE}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){_SPACE}\z"
+_DECIMAL = rf"\A{_SPACE}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_SPACE}\z"
 
 
-def has_age_units(text: Column | str) -> Column:
+def has_age_units(text: str) -> Column:
     """Whether the text states years, months or days."""
-    return F.rlike(text, F.lit(_HAS_UNIT))
+    return F.expr(f"{text} RLIKE r'{_HAS_UNIT}'")
 
 
-def parse_age(text: Column | str) -> Column:
+def parse_age(text: str) -> Column:
     """The age that a text states, or null.
 
     Each unit takes the first run of digits before it, so '1.5 Th' is 5, and their sum is rounded to
     4 decimals. A text without units must be a finite decimal number, which is not rounded.
     """
-    zero = F.lit("0")
-    amounts = [
-        F.concat(zero, F.regexp_extract(text, rf"(?i)(?<![0-9])([0-9]++){_SPACE}{unit}", 1)).cast("double")
-        for unit in UNITS_PER_YEAR
-    ]
-    number = F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).cast("double")
-    age = F.when(has_age_units(text), _sum_of_units(amounts)).otherwise(number)
-    return F.when(F.abs(age) <= sys.float_info.max, age)
+    # Nearly all ages have the usual form, which can be cut at its spaces instead of being searched three times.
+    words = (f"int(substring_index(substring_index({text}, ' ', {word}), ' ', -1))" for word in (1, 3, 5))
+    found = (rf"double('0' || regexp_extract({text}, r'(?i)(?<!\d)(\d++){_SPACE}{unit}'))" for unit in UNITS_PER_YEAR)
+    unusual = f"""if({text} RLIKE r'{_HAS_UNIT}', {_in_years(found)}, try_cast(regexp_extract({text}, r'{_DECIMAL}') AS double))"""
+    finite = f"get(array_remove(array_remove(array({unusual}), double('inf')), double('-inf')), 0)"
+    return F.expr(f"if({text} RLIKE r'{_USUAL_FORM}', {_in_years(words)}, {finite})")
 
 
-def parse_age_lenient(text: Column | str) -> Column:
+def parse_age_lenient(text: str) -> Column:
     """The age used in scoring, where every row needs an answer: 0 if the text is unreadable."""
     return F.coalesce(parse_age(text), F.lit(0.0))
 
 
-def age_from_parts(years: Column | str, months: Column | str, days: Column | str) -> Column:
+def age_from_parts(years: str, months: str, days: str) -> Column:
     """The age on a form, to 4 decimals. An empty field is 0; a field out of range makes the age null."""
-    amounts = [F.zeroifnull(field) for field in (years, months, days)]
-    in_years, in_months, in_days = (amount.between(0, limit) for amount, limit in zip(amounts, FORM_LIMITS))
-    return F.when(in_years & in_months & in_days, _sum_of_units(amounts))
+    amounts = [f"coalesce({field}, 0)" for field in (years, months, days)]
+    in_range = " AND ".join(f"{amount} >= 0 AND {amount} <= {limit}" for amount, limit in zip(amounts, FORM_LIMITS))
+    return F.expr(f"if({in_range}, {_in_years(amounts)}, NULL)")
 
 
-def is_neonate(age: Column | str, below: float = NEONATE_BELOW_YEARS) -> Column:
+def is_neonate(age: str, below: float = NEONATE_BELOW_YEARS) -> Column:
     """Newborns are rare in training data, so their predictions deserve less trust."""
-    return as_column(age) < below
+    return F.expr(f"{age} < {float(below)}D")
 
 
-def _sum_of_units(amounts: list[Column]) -> Column:
-    years, months, days = (amount / per_year for amount, per_year in zip(amounts, UNITS_PER_YEAR.values()))
-    return round_double(years + months + days, 4)
+def _in_years(amounts: Iterable[str]) -> str:
+    total = " + ".join(f"{amount} / {per_year}" for amount, per_year in zip(amounts, UNITS_PER_YEAR.values()))
+    return f"rint(({total}) * 1e4) / 1e4"

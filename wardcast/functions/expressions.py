@@ -21,5 +21,6 @@ def per_class(array: str, prefix: str) -> list[Column]:
     return exprs(**{f"{prefix}_{suffix}": f"{array}[{k}]" for k, suffix in enumerate(CLASS_SUFFIXES)})
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def literal(text: str) -> str:
+    """Any text as an SQL constant, whatever the session's rules for escapes."""
+    return f"string(X'{text.encode().hex()}')"

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.functions.expressions import as_column
-
 # Stay classes 0, 1 and 2: by name, and by name with their range of days.
 CLASS_NAMES = ("Pendek", "Sedang", "Panjang")
 CLASS_LABELS = ("Pendek (≤ 2 hari)", "Sedang (3-5 hari)", "Panjang (> 5 hari)")
@@ -28,23 +26,23 @@ MONTHS = (
 )
 
 
-def class_name(stay_class: Column | str) -> Column:
-    return _name_at(CLASS_NAMES, as_column(stay_class))
+def class_name(stay_class: str) -> Column:
+    return F.expr(_name_at(CLASS_NAMES, stay_class))
 
 
-def class_label(stay_class: Column | str) -> Column:
-    return _name_at(CLASS_LABELS, as_column(stay_class))
+def class_label(stay_class: str) -> Column:
+    return F.expr(_name_at(CLASS_LABELS, stay_class))
 
 
-def weekday_name(moment: Column | str) -> Column:
-    return _name_at(WEEKDAYS, F.weekday(moment))
+def weekday_name(moment: str) -> Column:
+    return F.expr(_name_at(WEEKDAYS, f"weekday({moment})"))
 
 
-def month_label(period: Column | str) -> Column:
+def month_label(period: str) -> Column:
     """'2024-03' as 'Maret 2024'. Text that names no month is returned as it is."""
-    month = _name_at(MONTHS, F.regexp_extract(period, r"-(\d\d)\z", 1).try_cast("int") - 1)
-    return F.coalesce(F.concat(month, F.lit(" "), F.substring_index(period, "-", 1)), period)
+    month = _name_at(MONTHS, f"try_cast(split_part({period}, '-', 2) AS int) - 1")
+    return F.expr(f"coalesce({month} || ' ' || split_part({period}, '-', 1), {period})")
 
 
-def _name_at(names: Sequence[str], position: Column) -> Column:
-    return F.get(F.expr(f"array({', '.join(map(repr, names))})"), position)
+def _name_at(names: Sequence[str], position: str) -> str:
+    return f"get(array({', '.join(map(repr, names))}), {position})"

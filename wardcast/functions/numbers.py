@@ -3,40 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.functions.expressions import as_column
 
-
-def round_double(value: Column | str, digits: int) -> Column:
-    """Fast rounding for per-row measurements, whose last binary digit carries no meaning."""
-    scale = 10.0**digits
-    return F.rint(as_column(value) * scale) / scale
-
-
-def percent(probability: Column | str) -> Column:
+def percent(probability: str) -> Column:
     """A probability as a percentage with one decimal."""
-    return F.rint(as_column(probability) * 1000.0) / 10.0
+    return F.expr(f"rint(({probability}) * 1e3) / 10")
 
 
-def round_quotient(numerator: Column | str, denominator: Column | str, digits: int) -> Column:
+def round_quotient(numerator: str, denominator: str, digits: int) -> Column:
     """The quotient of two whole numbers, rounded in decimal so that a half is seen as one; null over 0."""
-    whole = "decimal(20,0)"
-    quotient = F.try_divide(as_column(numerator).cast(whole), as_column(denominator).cast(whole))
-    return F.bround(quotient, digits).cast("double")
+    quotient = f"try_divide(cast({numerator} AS decimal(20,0)), cast({denominator} AS decimal(20,0)))"
+    return F.expr(f"double(bround({quotient}, {digits}))")
 
 
 def round_score(score: Column | str, digits: int = 4) -> Column:
     """Round a score between 0 and 1 that was computed from counts, first dropping its floating-point noise."""
-    return F.bround(as_column(score).cast("decimal(20,14)"), digits).cast("double")
+    column = F.expr(score) if isinstance(score, str) else score
+    return F.bround(column.cast("decimal(20,14)"), digits).cast("double")
 
 
-def plain_decimal(number: Column | str) -> Column:
+def plain_decimal(number: str) -> Column:
     """A double in its shortest form without an exponent and with at least one decimal: '47.0', '0.0001'."""
-    number = as_column(number)
-    text = number.cast("string")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
-    sign = F.when(number < 0, "-").otherwise("")
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    large = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, 0))
-    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+    text = f"string({number})"
+    exponent = f"int(substring_index({text}, 'E', -1))"
+    digits = f"regexp_replace({text}, '[-.]|0*E.*', '')"
+    small = f"'0.' || repeat('0', -{exponent} - 1) || {digits}"
+    padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
+    large = f"overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0)"
+    return F.expr(f"if(contains({text}, 'E'), if({number} < 0, '-', '') || if({exponent} < 0, {small}, {large}), {text})")

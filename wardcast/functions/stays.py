@@ -3,39 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.functions.expressions import as_column
+from wardcast.functions.expressions import literal
 from wardcast.schema import LONG, MEDIUM, SHORT
 
 # The most days that a short and a medium stay last.
 CLASS_BOUNDS = (2, 5)
 
 _SECONDS_PER_DAY = 86_400
-_MOMENT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# The shape only. The cast refuses days, hours, minutes and seconds that do not exist.
+_MOMENT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_timestamp(text: Column | str, other_formats: tuple[str, ...] = ()) -> Column:
+def parse_timestamp(text: str, other_formats: tuple[str, ...] = ()) -> Column:
     """A real moment written exactly 'yyyy-MM-dd HH:mm:ss', or in one of the other Spark patterns; else null."""
-    text = as_column(text)
-    readings = [F.when(text.rlike(_MOMENT), text.try_cast("timestamp_ntz"))]
-    for pattern in map(F.lit, other_formats):
-        accepted = F.when(F.try_to_timestamp(text, pattern).isNotNull(), text)
-        readings.append(F.to_timestamp_ntz(accepted, pattern))
-    return F.coalesce(*readings)
+    readings = [f"if({text} RLIKE r'{_MOMENT}', try_cast({text} AS timestamp_ntz), NULL)"]
+    for pattern in map(literal, other_formats):
+        readings.append(f"if(try_to_timestamp({text}, {pattern}) IS NULL, NULL, to_timestamp_ntz({text}, {pattern}))")
+    return F.expr(f"coalesce({', '.join(readings)})")
 
 
-def stay_days(admitted: Column | str, discharged: Column | str) -> Column:
+def stay_days(admitted: str, discharged: str) -> Column:
     """Elapsed 24-hour days, rounded down: 23:00 to 01:00 is 0, and minus one hour is -1."""
-    seconds = (as_column(discharged) - as_column(admitted)).cast("bigint")
-    return F.floor(seconds / _SECONDS_PER_DAY).cast("int")
+    return F.expr(f"int(floor(bigint(({discharged}) - ({admitted})) / {_SECONDS_PER_DAY}))")
 
 
-def stay_class(days: Column | str, bounds: tuple[int, int] = CLASS_BOUNDS) -> Column:
+def stay_class(days: str, bounds: tuple[int, int] = CLASS_BOUNDS) -> Column:
     """0 for a short stay, 1 for a medium one and 2 for a long one; null for null."""
-    days = as_column(days)
     short, medium = bounds
-    return F.when(days <= short, SHORT).when(days <= medium, MEDIUM).when(days > medium, LONG)
+    return F.expr(
+        f"CASE WHEN {days} <= {short} THEN {SHORT} WHEN {days} <= {medium} THEN {MEDIUM} "
+        f"WHEN {days} > {medium} THEN {LONG} END"
+    )
 
 
-def month_period(moment: Column | str) -> Column:
+def month_period(moment: str) -> Column:
     """The month as 'yyyy-MM'. Unlike date_format, this never passes through the session's time zone."""
-    return F.substring(F.to_date(moment).cast("string"), 1, 7)
+    return F.expr(f"left(string(date({moment})), 7)")

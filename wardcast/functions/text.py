@@ -6,36 +6,37 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardcast.functions.expressions import literal
+
 # The characters with Unicode's White_Space property. Spark's plain trim removes only the space.
 WHITE_SPACE = string.whitespace + "".join(
     map(chr, (0x0085, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: str) -> Column:
     """The text without leading and trailing white space. Null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most values begin and end with visible ASCII, and seeing that is ten times cheaper than trimming.
+    is_bare = f"{text} >= '!' AND {text} < '~' AND contains(X'{bytes(range(33, 127)).hex()}', substr(binary({text}), -1))"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))")
 
 
-def contains_phrase(text: Column | str, phrase: str) -> Column:
-    """Whether the text holds the phrase in any case; null for null."""
-    return F.rlike(text, F.lit("(?iu)" + re.escape(phrase)))
+def contains_phrase(text: str, phrase: str) -> Column:
+    """Whether the text holds the phrase in any case; null for null. The usual spelling needs no pattern."""
+    return F.expr(f"contains({text}, {literal(phrase)}) OR {text} RLIKE {literal('(?iu)' + re.escape(phrase))}")
 
 
-def icd_chapter(code: Column | str) -> Column:
+def icd_chapter(code: str) -> Column:
     """The upper-cased first character of a trimmed diagnosis code; null for a null or empty code."""
-    initial = F.substring(code, 1, 1)
-    code_point = F.ascii(initial)
     # The first call of upper() costs each JVM seconds of loading case tables, so ASCII goes round it.
-    ascii_upper = F.translate(initial, string.ascii_lowercase, string.ascii_uppercase)
-    return F.when(code_point > 127, F.upper(initial)).when(initial != "", ascii_upper)
+    return F.expr(
+        f"""CASE WHEN ascii({code}) > 127 THEN upper(left({code}, 1))
+            WHEN {code} >= 'a' THEN translate(left({code}, 1), '{string.ascii_lowercase}', '{string.ascii_uppercase}')
+            WHEN {code} != '' THEN left({code}, 1) END"""
+    )
 
 
-def csv_line(fields: Column) -> Column:
+def csv_line(fields: str) -> Column:
     """An array of texts as one CSV record, with doubled quotes and nothing for null."""
-
-    def escaped(field: Column) -> Column:
-        wrapped = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
-        return F.when(field.rlike('[",\r\n]'), wrapped).otherwise(field)
-
-    return F.array_join(F.transform(fields, escaped), ",", "")
+    escaped = r"""if(field RLIKE r'[",\r\n]', concat('"', replace(field, '"', '""'), '"'), field)"""
+    return F.expr(f"array_join(transform({fields}, field -> {escaped}), ',', '')")

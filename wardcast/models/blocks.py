@@ -34,6 +34,7 @@ class Blocks:
     def pack(
         cls,
         cells: DataFrame,
+        sizes: Mapping[int, int],
         set_of_fit: Mapping[int, int],
         build: Callable[[pa.Table], object],
         block_cells: int,
@@ -41,13 +42,12 @@ class Blocks:
     ) -> "Blocks":
         """Cut each set of cells (set_no, cell, ...) into blocks, and give every fit a copy of its set's blocks.
 
-        Blocks and their order depend on the cells alone, not on the cluster. Tasks get equal runs of
-        the work, so each sees few fits and returns few summaries.
+        Blocks depend on the sets' sizes and cells alone, not on the cluster. Tasks get equal runs of the
+        work, so each sees few fits and returns few summaries.
         """
         spark = cells.sparkSession
         ship_package(spark)
-        sizes = dict(cells.groupBy("set_no").count().collect())
-        if not sizes.keys() >= set(set_of_fit.values()):
+        if not all(map(sizes.get, set_of_fit.values())):
             raise ValueError("There are no visits to train on")
         n_blocks = {set_no: math.ceil(sizes[set_no] / block_cells) for set_no in set_of_fit.values()}
         n_tasks = min(sum(map(n_blocks.get, set_of_fit.values())), spark.sparkContext.defaultParallelism)

@@ -73,7 +73,7 @@ def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
 def _round_totals(trees: Ensemble, cells: np.ndarray) -> np.ndarray:
     """Rows, summed loss and correct predictions per round, for cells given as features followed by class counts."""
     features, counts = np.split(cells, [len(FEATURES)], axis=1)
-    scores = trees.scores.take(trees.leaves(features).T, axis=0)
+    scores = trees.scores.take(trees.leaves(features), axis=0)
     steps = scores.reshape(-1, N_CLASSES, len(cells), N_CLASSES).sum(axis=1)
     margins = np.pad(steps, ((1, 0), (0, 0), (0, 0))).cumsum(axis=0).transpose(2, 0, 1).copy()
     margins -= margins.max(axis=0)

@@ -84,20 +84,11 @@ class Ensemble:
         )
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree, as a (rows, trees) array of positions.
-
-        The top levels are not walked. Per feature, a table gives the bits of the nodes down there that
-        the value allows, and exactly one bit survives all features (as in QuickScorer; Lucchese et al. 2015).
-        """
-        tables, first, nodes, go_deeper = self._lookup
-        allowed = None
-        for values, (cuts, bits) in zip(rows.T, tables):
-            found = bits.take(cuts.searchsorted(values), axis=0)
-            allowed = found if allowed is None else np.bitwise_and(allowed, found, out=allowed)
-        reached = nodes.take(first + np.bitwise_count(allowed - 1))
-        if not go_deeper:
+        """The leaf that each row reaches in each tree, as a (trees, rows) array of positions."""
+        reached = self._top.nodes.take(self._top.reached(rows))
+        if not self._top.goes_deeper:
             return reached
-        row_of = np.arange(len(rows)).repeat(len(self.roots))
+        row_of = np.tile(np.arange(len(rows)), len(self.roots))
         return self.descend(rows, row_of, reached.ravel()).reshape(reached.shape)
 
     def descend(self, rows: np.ndarray, row_of: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -115,8 +106,11 @@ class Ensemble:
         """The sum of the reached leaves' scores, as a (rows, classes) array."""
 
         def total(chunk: np.ndarray) -> np.ndarray:
-            leaves = self.leaves(chunk)
-            return np.column_stack([scores.take(leaves[:, trees]).sum(axis=1) for trees, scores in self._class_scores])
+            ends = self.leaves(chunk) if self._top.goes_deeper else self._top.reached(chunk)
+            # A lone row is doubled, because numpy would add up its scores in another order than those of many.
+            ends = ends.repeat(2, axis=1) if len(chunk) == 1 else ends
+            sums = [scores.take(ends[trees]).sum(axis=0) for trees, scores in self._class_scores]
+            return np.column_stack(sums)[: len(chunk)]
 
         return self.in_chunks(total, rows)
 
@@ -145,29 +139,53 @@ class Ensemble:
         return Boxes(*(part[order] for part in found))
 
     @cached_property
-    def _lookup(self) -> tuple[list, np.ndarray, np.ndarray, bool]:
-        boxes = self.boxes(_LOOKUP_LEVELS)
-        first = boxes.tree.searchsorted(np.arange(len(self.roots)))
-        place = np.arange(len(boxes.node)) - first[boxes.tree]
+    def _top(self) -> "_TopLevels":
+        return _TopLevels(self)
+
+    @cached_property
+    def _class_scores(self) -> list[tuple[slice, np.ndarray]]:
+        """Per class, the trees that can score it and the ends' scores. Boosted trees take the classes in turn."""
+        turn = (self.roots.searchsorted(np.arange(len(self.feature)), "right") - 1) % N_CLASSES
+        in_turn = not any(self.scores[turn != k, k].any() for k in CLASSES)
+        scores = self.scores if self._top.goes_deeper else self.scores[self._top.nodes]
+        return [(slice(k, None, N_CLASSES) if in_turn else slice(None), scores[:, k].copy()) for k in CLASSES]
+
+
+class _TopLevels:
+    """Finds where rows leave the top levels of all trees, without walking them (QuickScorer; Lucchese et al. 2015).
+
+    Per feature, a table gives the bits of the nodes down there that a value allows. In each tree, exactly
+    one bit survives all features.
+    """
+
+    def __init__(self, trees: Ensemble):
+        boxes = trees.boxes(_LOOKUP_LEVELS)
+        self.nodes = boxes.node
+        self.goes_deeper = bool((trees.feature[boxes.node] != LEAF).any())
+        self._first = boxes.tree.searchsorted(np.arange(len(trees.roots)))
+        place = np.arange(len(boxes.node)) - self._first[boxes.tree]
         word = np.min_scalar_type(1 << int(place.max()))
         bit = word.type(1) << place.astype(word)
-        tables = []
+        self._tables = []
         for low, high in zip(boxes.low.T, boxes.high.T):
             cuts = np.unique(np.concatenate([low, high]))[1:-1]
             start = cuts.searchsorted(low, "right")
             stop = np.maximum(cuts.searchsorted(high) + 1, start)
-            flips = np.zeros((len(cuts) + 2, len(self.roots)), word)
+            flips = np.zeros((len(cuts) + 2, len(trees.roots)), word)
             np.add.at(flips, (start, boxes.tree), bit)
             np.subtract.at(flips, (stop, boxes.tree), bit)
-            tables.append((cuts, flips.cumsum(axis=0, dtype=word)))
-        return tables, first, boxes.node, bool((self.feature[boxes.node] != LEAF).any())
+            bits = flips.cumsum(axis=0, dtype=word)
+            self._tables.append((cuts, bits, bits[cuts.searchsorted(np.arange(256))]))
 
-    @cached_property
-    def _class_scores(self) -> list[tuple[slice, np.ndarray]]:
-        """Per class, the trees that can score it and the nodes' scores. Boosted trees take the classes in turn."""
-        turn = (self.roots.searchsorted(np.arange(len(self.feature)), "right") - 1) % N_CLASSES
-        in_turn = not any(self.scores[turn != k, k].any() for k in CLASSES)
-        return [(slice(k, None, N_CLASSES) if in_turn else slice(None), self.scores[:, k].copy()) for k in CLASSES]
+    def reached(self, rows: np.ndarray) -> np.ndarray:
+        """A (trees, rows) array of positions in `nodes`."""
+        allowed = None
+        for values, (cuts, bits, bits_of_byte) in zip(rows.T, self._tables):
+            found = bits_of_byte.take(values, 0) if rows.dtype == np.uint8 else bits.take(cuts.searchsorted(values), 0)
+            allowed = found if allowed is None else np.bitwise_and(allowed, found, out=allowed)
+        positions = np.bitwise_count(allowed - 1).T.astype(np.int64, order="C")
+        positions += self._first[:, None]
+        return positions
 
 
 def softmax(margins: np.ndarray, axis: int = -1) -> np.ndarray:

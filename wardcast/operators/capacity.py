@@ -78,7 +78,7 @@ def capacity_report(visits: DataFrame, alert_share: float = ALERT_SHARE) -> Data
 
 def filter_period(visits: DataFrame, period: str | None = None) -> DataFrame:
     """The visits admitted in one month, by default the latest. The range of times reaches the scan."""
-    period = period or visits.agg(month_period(F.max("admitted_at"))).first()[0]
+    period = period or visits.agg(month_period("max(admitted_at)")).first()[0]
     if period is None:
         return visits
     start = f"TIMESTAMP_NTZ '{date.fromisoformat(f'{period}-01')}'"

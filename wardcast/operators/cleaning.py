@@ -19,28 +19,30 @@ from wardcast.functions.expressions import exprs
 from wardcast.functions.labels import weekday_name
 from wardcast.functions.stays import CLASS_BOUNDS, parse_timestamp, stay_class, stay_days
 from wardcast.functions.text import WHITE_SPACE, contains_phrase, icd_chapter, trimmed
-from wardcast.schema import EXPORT_HEADERS, LINE_COLUMNS, VISITS, MissingColumnsError
+from wardcast.schema import EXPORT_HEADERS, LINE_COLUMNS, VISITS, MissingColumnsError, quoted
 
 INPUT_ORDER = ("source_row",)
 FUNNEL_STAGES = ("loaded", "status", "stay", "first_line", "complete", "age")
 
+_DESCRIPTIVE_COLUMNS = ("patient_id", "sex", "diagnosis_code", "diagnosis_text", "ward", "care_type", "arrival_mode")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What makes a line eligible and a visit usable."""
+    """What makes a line eligible and a visit usable. A null_token stands in for missing texts, which then pass."""
 
     approval_phrase: str = "Atas Persetujuan Medis"
     max_stay_days: int = 19
     class_bounds: tuple[int, int] = CLASS_BOUNDS
     required: tuple[str, ...] = ("ward", "care_type", "arrival_mode")
     other_time_formats: tuple[str, ...] = ()
+    null_token: str | None = None
 
     def approved(self) -> Column:
         return contains_phrase("discharge_status", self.approval_phrase)
 
     def plausible_stay(self) -> Column:
-        # A list names los once. A range would name it twice, and a pushed-down filter would parse twice.
-        return F.expr(f"los IN ({', '.join(map(str, range(self.max_stay_days + 1)))})")
+        return F.expr(f"los >= 0 AND los <= {self.max_stay_days}")
 
     def complete(self) -> Column:
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true")
@@ -60,7 +62,7 @@ def normalize_headers(export: DataFrame) -> DataFrame:
 
 
 def trim_texts(rows: DataFrame, columns: Sequence[str], null_token: str | None = None) -> DataFrame:
-    """Trim the given columns. With a null token, missing values become that text and so count as present."""
+    """Trim the given columns. Missing values stay null, unless a text is given to stand in for them."""
     tidy = rows.withColumns({name: trimmed(name) for name in columns})
     return tidy if null_token is None else tidy.fillna(null_token, list(columns))
 
@@ -71,19 +73,30 @@ def standardize(export: DataFrame, null_token: str | None = None) -> DataFrame:
     return lines.withColumn("chapter", icd_chapter("diagnosis_code"))
 
 
-def with_stays(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Parse both times of standardized lines, and add los, los_class (null if implausible) and admit_day."""
-    times = {name: parse_timestamp(name, rules.other_time_formats) for name in ("admitted_at", "discharged_at")}
-    return (
-        lines.withColumns(times)
-        .withColumns({"los": stay_days("admitted_at", "discharged_at"), "admit_day": weekday_name("admitted_at")})
-        .withColumn("los_class", F.when(rules.plausible_stay(), stay_class("los", rules.class_bounds)))
+def with_stays(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """A raw export with what decides eligibility: a trimmed visit id and status, both times parsed, and los."""
+    times = ("admitted_at", "discharged_at")
+    lines = trim_texts(normalize_headers(export), ("visit_id", "discharge_status", *times), rules.null_token)
+    return _computed_once(lines, {name: parse_timestamp(name, rules.other_time_formats) for name in times}).withColumn(
+        "los", stay_days(*times)
+    )
+
+
+def with_features(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Finish lines from with_stays: trim the other texts, and add age, chapter, admit_day and los_class."""
+    tidy = trim_texts(lines, _DESCRIPTIVE_COLUMNS, rules.null_token)
+    return _computed_once(tidy, {"age": parse_age("age_text")}).withColumns(
+        {
+            "chapter": icd_chapter("diagnosis_code"),
+            "admit_day": weekday_name("admitted_at"),
+            "los_class": F.when(rules.plausible_stay(), stay_class("los", rules.class_bounds)),
+        }
     )
 
 
-def eligible_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The standardized lines with an approved discharge and a plausible stay."""
-    return with_stays(lines.where(rules.approved()), rules).where(rules.plausible_stay())
+def eligible_lines(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The lines of with_stays that have an approved discharge and a plausible stay."""
+    return with_stays(export, rules).where(rules.approved() & rules.plausible_stay())
 
 
 def first_per_visit(lines: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
@@ -97,10 +110,10 @@ def first_per_visit(lines: DataFrame, order: Sequence[str] = INPUT_ORDER) -> Dat
 
 
 def deciding_lines(
-    lines: DataFrame, order: Sequence[str] = INPUT_ORDER, rules: CleaningRules = DEFAULT_RULES
+    export: DataFrame, order: Sequence[str] = INPUT_ORDER, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The deciding line of every visit among standardized lines, with the visit columns and is_usable."""
-    deciding = first_per_visit(eligible_lines(lines, rules), order).withColumn("age", parse_age("age_text"))
+    """The deciding line of every visit in a raw export, with the visit columns and is_usable."""
+    deciding = with_features(first_per_visit(eligible_lines(export, rules), order), rules)
     return deciding.withColumn("is_usable", rules.complete() & F.isnotnull("age"))
 
 
@@ -111,7 +124,7 @@ def clean_visits(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per usable visit of a raw export: the 14 visit columns, then the deciding line's `keep` columns."""
-    return deciding_lines(standardize(export), order, rules).where("is_usable").selectExpr(*VISITS, *keep)
+    return deciding_lines(export, order, rules).where("is_usable").selectExpr(*VISITS, *keep)
 
 
 def cleaning_funnel(
@@ -119,7 +132,7 @@ def cleaning_funnel(
 ) -> DataFrame:
     """The rows left after each cleaning stage, and the rows that each drops, from one scan."""
     eligible = F.coalesce(rules.approved() & rules.plausible_stay(), F.lit(False))
-    lines = with_stays(standardize(export), rules).withColumns(
+    lines = with_features(with_stays(export, rules), rules).withColumns(
         {
             "approved": rules.approved(),
             "eligible": eligible,
@@ -155,8 +168,7 @@ def rejected_lines(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 
     Lines meet the deciding lines on the unique source_row, so no visit id can skew the join.
     """
-    lines = standardize(export.selectExpr("*", "struct(*) AS raw"))
-    deciding = deciding_lines(lines, rules=rules).select("source_row", "is_usable")
+    deciding = deciding_lines(export, rules=rules).select("source_row", "is_usable")
     reason = (
         F.when(~F.coalesce(rules.approved(), F.lit(False)), "status")
         .when(F.isnull("los"), "bad_time")
@@ -167,7 +179,7 @@ def rejected_lines(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
         .otherwise("bad_age")
     )
     return (
-        with_stays(lines, rules)
+        with_stays(export.selectExpr("*", "struct(*) AS raw"), rules)
         .join(deciding, "source_row", "left")
         .where("is_usable IS NOT TRUE")
         .select("raw.*", "visit_id", reason.alias("reason"))
@@ -177,7 +189,7 @@ def rejected_lines(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 def primary_diagnoses(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per visit, its deciding line's code and how many eligible lines and distinct codes that line stands for."""
     per_code = (
-        eligible_lines(standardize(export), rules)
+        with_features(eligible_lines(export, rules), rules)
         .groupBy("visit_id", "diagnosis_code")
         .agg(*exprs(first_row="min(source_row)", n="count(*)"))
     )
@@ -193,3 +205,13 @@ def primary_diagnoses(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
         )
         .selectExpr("*", "n_codes > 1 AS has_several_codes")
     )
+
+
+def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Like withColumns, for costly columns that are filtered on.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it, which here would
+    parse each text several times. It does not push filters through a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*(quoted(name) for name in rows.columns if name not in columns), F.inline(F.array(values)))

@@ -1,14 +1,13 @@
 """Category codes: fitting a vocabulary, and translating between texts and the numbers that models read."""
 
-import json
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.ages import age_from_parts, is_neonate, parse_age
-from wardcast.functions.expressions import exprs
+from wardcast.functions.expressions import exprs, literal
 from wardcast.operators.statistics import by_category
 from wardcast.schema import CATEGORIES, SCORING_INPUTS, VOCABULARY, require_columns
 
@@ -28,7 +27,7 @@ class Vocabulary:
     """
 
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
-        self.entries = entries.select(*VOCABULARY)
+        self.entries = entries.selectExpr(*VOCABULARY)
         self._max_inline_entries = max_inline_entries
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
@@ -46,28 +45,25 @@ class Vocabulary:
         return _replace_categories(found, rows.columns, "text")
 
     @cached_property
-    def _inline_entries(self) -> list | None:
+    def _inline_entries(self) -> list[dict] | None:
+        """The entries with their categories as SQL constants, or None if there are too many."""
         entries = self.entries.limit(self._max_inline_entries + 1).collect()
-        return entries if len(entries) <= self._max_inline_entries else None
+        if len(entries) > self._max_inline_entries:
+            return None
+        return [entry.asDict() | {"category": literal(entry.category)} for entry in entries]
 
     def _look_up(self, rows: DataFrame, key: str, value: str, suffix: str, default: str) -> DataFrame:
-        if self._inline_entries is not None:
-            rows = rows.withColumns({f"{name}_{suffix}": self._inline(name, key, value) for name in CATEGORIES})
-        else:
-            for name in CATEGORIES:
+        columns = {}
+        for name in CATEGORIES:
+            if self._inline_entries is None:
                 entries = self.entries.where(f"feature = '{name}'")
-                rows = rows.join(entries.selectExpr(f"{key} AS {name}", f"{value} AS {name}_{suffix}"), name, "left")
-        return rows.withColumns(
-            {
-                f"{name}_{suffix}": F.expr(f"coalesce({name}_{suffix}, {default.format(feature=name)})")
-                for name in CATEGORIES
-            }
-        )
-
-    def _inline(self, feature: str, key: str, value: str) -> Column:
-        pairs = [{"k": entry[key], "v": entry[value]} for entry in self._inline_entries if entry.feature == feature]
-        entries = F.from_json(F.lit(json.dumps(pairs)), f"array<struct<k: {VOCABULARY[key]}, v: {VOCABULARY[value]}>>")
-        return F.try_element_at(F.map_from_entries(entries), feature)
+                found = f"{name}_{suffix}"
+                rows = rows.join(entries.selectExpr(f"{key} AS {name}", f"{value} AS {found}"), name, "left")
+            else:
+                pairs = [f"{entry[key]}, {entry[value]}" for entry in self._inline_entries if entry["feature"] == name]
+                found = f"try_element_at(map({', '.join(pairs)}), {name})" if pairs else "NULL"
+            columns[f"{name}_{suffix}"] = F.expr(f"coalesce({found}, {default.format(feature=name)})")
+        return rows.withColumns(columns)
 
 
 def fit_vocabulary(visits: DataFrame, weight: str = "1") -> DataFrame:
@@ -90,7 +86,7 @@ def with_scoring_age(uploads: DataFrame) -> DataFrame:
     """Add the age that a model gets for age_text (0 if unreadable), with age_defaulted and is_neonate."""
     require_columns(uploads, SCORING_INPUTS, "The upload")
     return (
-        uploads.withColumn("age", parse_age(F.expr("string(age_text)")))
+        uploads.withColumn("age", parse_age("string(age_text)"))
         .withColumns({"age_defaulted": F.isnull("age"), "age": F.expr("coalesce(age, 0D)")})
         .withColumn("is_neonate", is_neonate("age"))
     )

@@ -3,15 +3,15 @@
 The squared distance of two visits is their squared age gap plus V, the variance of all ages, for each
 category in which they differ (SMOTE-NC; Chawla et al. 2002).
 
-Take the visits that agree with a visit on some set of categories, in age order. Any true neighbour that
-agrees on exactly that set is among the k before or the k after it, because those are at least as near.
+Take a visit's peers, those that agree with it on some set of categories, in age order. Any true neighbour
+that agrees on exactly that set is among the k before or the k after it, because those are at least as near.
 So a window per set of categories finds all neighbours, with 2k candidates per visit and set.
 
 Sets are tried by rising number of differences m, and a visit is settled once its k-th squared distance
 is at most m * V. The more data there is, the more visits settle at m = 0.
 
-To keep a common combination out of a single task, ages are cut into bands of equal size. Windows run
-within a band, and a second window over just the bands' ends joins them up.
+To keep a common combination out of a single task, visits are cut by age into bands of bounded size. Windows
+run within a band, and a second window over just the bands' ends joins them up.
 """
 
 import math
@@ -26,20 +26,22 @@ from wardcast.schema import CATEGORIES, FEATURES
 from wardcast.session import materialize
 
 N_NEIGHBORS = 5
+BAND_VISITS = 100_000
 
 _MOST_DIFFERENCES = len(CATEGORIES)
 # Several values of m share a pass as long as it stays within these sizes.
 _PASS_PROBES = 2_000_000
-_PASS_QUESTIONS = 50_000
+_PASS_QUESTIONS = 100_000
 _MAX_BROADCAST_QUESTIONS = 2_000_000
+_STATE = ("set_no", "band", "visit", "variance")
 
 
 @dataclass(frozen=True)
 class Neighborhoods:
     """One row per visit and set (set_no, band, visit, nearest), and the size of each set.
 
-    `visit` is a struct of visit_id and the features. `nearest` lists structs of squared_distance and
-    `visit` by rising distance. Bands are numbered in the order of (age, visit_id).
+    `visit` is a struct of visit_id and the features. `nearest` lists structs of squared_distance, differences
+    and `visit` by rising distance. Bands are numbered in the order of (age, visit_id).
     """
 
     rows: DataFrame
@@ -66,40 +68,35 @@ def nearest_neighbors(
     the visits is unsettled; those keep the nearest found so far, filled up by age alone.
     """
     sets = "set_no" if "set_no" in visits.columns else "0 AS set_no"
-    ranges = ([n_bands] if n_bands else []) + ["age", "visit_id"]
-    banded = materialize(
-        visits.selectExpr(sets, "visit_id", *FEATURES)
-        .repartitionByRange(*ranges)
-        .selectExpr("set_no", "spark_partition_id() AS band", f"struct(visit_id, {', '.join(FEATURES)}) AS visit")
-    )
-    summaries = (
-        banded.groupBy("set_no")
-        .agg(*exprs(n="count(*)", variance="var_pop(visit.age)", is_banded="min(band) < max(band)"))
-        .collect()
-    )
+    points = materialize(visits.selectExpr(sets, "0 AS band", f"struct(visit_id, {', '.join(FEATURES)}) AS visit"))
+    summaries = points.groupBy("set_no").agg(*exprs(n="count(*)", variance="var_pop(visit.age)")).collect()
     sizes = {summary.set_no: summary.n for summary in summaries}
     n_visits = n_unsettled = sum(sizes.values())
+    # Past the square root, the window over the bands' ends would be longer than the windows within them.
+    n_bands = n_bands or math.ceil(min(n_visits / BAND_VISITS, math.sqrt(n_visits / (2 * k))))
+    if n_bands > 1:
+        ranges = points.repartitionByRange(n_bands, "visit.age", "visit.visit_id")
+        points = materialize(ranges.withColumn("band", F.spark_partition_id()))
     # The last digits of a variance depend on the order of summation, and must not decide between near ties.
     variances = "".join(f"{summary.set_no}, double('{summary.variance:.12e}'), " for summary in summaries)
-    unsettled = banded.selectExpr(
+    unsettled = points.selectExpr(
         "*",
         f"map({variances}-1, 0D)[set_no] AS variance",
         "false AS ends_band",
-        "slice(array(struct(0D AS squared_distance, visit)), 1, 0) AS nearest",
+        "slice(array(struct(0D AS squared_distance, 0 AS differences, visit)), 1, 0) AS nearest",
     )
 
     settled, level = [], 0
-    while n_unsettled and level <= _MOST_DIFFERENCES:
-        if n_unsettled <= unproven_share * n_visits:
-            level = _MOST_DIFFERENCES
-        masks = _masks_of_pass(level, n_visits, n_unsettled)
-        probes = _probes(unsettled, masks, asks=f"{_reach(k)} > bit_count(mask) * variance")
+    while n_unsettled:
+        fills_up = n_unsettled <= unproven_share * n_visits
+        masks = _masks_of_pass(_MOST_DIFFERENCES if fills_up else level, n_visits, n_unsettled)
+        probes = _probes(unsettled, masks, asks=f"mask = {masks[0]} OR {_reach(k)} > bit_count(mask) * variance")
         if settled:
             bystanders = _probes(reduce(DataFrame.unionByName, settled), masks, asks="false")
             if n_unsettled * len(masks) <= _MAX_BROADCAST_QUESTIONS:
                 bystanders = _near_questions(bystanders, probes.where("asks"))
             probes = probes.unionByName(bystanders)
-        searched = materialize(_search(probes, k, any(summary.is_banded for summary in summaries)))
+        searched = materialize(_keep_nearest(_line_up(probes, k, n_bands), k, masks))
         level = masks[-1].bit_count() + 1
         is_settled = f"{level} > {_MOST_DIFFERENCES} OR {_reach(k)} <= {level} * variance"
         settled.append(searched.where(is_settled))
@@ -127,55 +124,73 @@ def _masks_of_pass(level: int, n_visits: int, n_unsettled: int) -> list[int]:
 
 def _probes(visits: DataFrame, masks: list[int], asks: str) -> DataFrame:
     """One row per visit and mask. `peers` is a 64-bit fingerprint of the categories that must agree."""
-    shared = ", ".join(f"if(getbit(mask, {bit}) = 0, xxhash64(visit.{name}), 0)" for bit, name in enumerate(CATEGORIES))
-    return visits.selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS mask").selectExpr(
-        "* EXCEPT (nearest)",
-        f"xxhash64(set_no, mask, {shared}) AS peers",
-        f"{asks} AS asks",
-        f"if({asks}, nearest, NULL) AS nearest",
+    hashes = f"array({', '.join(f'xxhash64(visit.{name})' for name in CATEGORIES)}) AS hashes"
+    shared = ", ".join(f"if(getbit(mask, {bit}) = 0, hashes[{bit}], 0)" for bit in range(len(CATEGORIES)))
+    return (
+        visits.selectExpr("*", hashes)
+        .selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS mask")
+        .selectExpr(
+            "* EXCEPT (nearest, hashes)",
+            f"xxhash64(set_no, mask, {shared}) AS peers",
+            f"{asks} AS asks",
+            f"if({asks}, nearest, NULL) AS nearest",
+        )
     )
 
 
 def _near_questions(bystanders: DataFrame, questions: DataFrame) -> DataFrame:
     """The settled probes that a question can reach: its peers in its own band, and those that end other bands."""
-    asked = questions.selectExpr("peers", "explode(array(band, -1)) AS scope").distinct()
-    scoped = bystanders.withColumn("scope", F.expr("if(ends_band, -1, band)"))
-    return scoped.join(F.broadcast(asked), ["peers", "scope"], "left_semi").drop("scope")
+    asked = questions.selectExpr("explode(array(xxhash64(peers, band), peers)) AS scope")
+    scoped = bystanders.withColumn("scope", F.expr("if(ends_band, peers, xxhash64(peers, band))"))
+    return scoped.join(F.broadcast(asked), "scope", "left_semi").drop("scope")
 
 
-def _search(probes: DataFrame, k: int, is_banded: bool) -> DataFrame:
-    """Every asking visit, with its nearest among those known so far and the k peers on either side of it."""
+def _line_up(probes: DataFrame, k: int, n_bands: int) -> DataFrame:
+    """The asking probes, each with the k peers `younger` and `older` than its visit; null where they run out."""
 
     def adjacent(function: str, partition: str) -> str:
-        window = f"OVER (PARTITION BY {partition} ORDER BY visit.age, visit.visit_id)"
+        window = f"OVER (PARTITION BY {partition} ORDER BY age, visit_id)"
         return f"array({', '.join(f'{function}(visit, {offset}) {window}' for offset in range(1, k + 1))})"
 
     near_start, near_end = f"younger[{k - 1}] IS NULL", f"older[{k - 1}] IS NULL"
-    lined_up = probes.selectExpr(
-        "*", f"{adjacent('lag', 'peers, band')} AS younger", f"{adjacent('lead', 'peers, band')} AS older"
-    ).selectExpr("*", f"{near_start} OR {near_end} AS at_end")
-    if is_banded:
-        joined_up = lined_up.where("at_end").withColumns(
-            {
-                "younger": F.expr(f"if({near_start}, {adjacent('lag', 'peers')}, array())"),
-                "older": F.expr(f"if({near_end}, {adjacent('lead', 'peers')}, array())"),
-            }
-        )
-        lined_up = lined_up.unionByName(joined_up)
+    in_bands = (
+        probes.selectExpr("*", "visit.age", "visit.visit_id")
+        .selectExpr("*", f"{adjacent('lag', 'peers, band')} AS younger", f"{adjacent('lead', 'peers, band')} AS older")
+        .selectExpr("*", f"{near_start} OR {near_end} AS at_end")
+    )
+    if n_bands == 1:
+        return in_bands.where("asks")
+    joined_up = in_bands.where("at_end").withColumns(
+        {
+            "younger": F.expr(f"if({near_start}, {adjacent('lag', 'peers')}, younger)"),
+            "older": F.expr(f"if({near_end}, {adjacent('lead', 'peers')}, older)"),
+        }
+    )
+    return in_bands.where("NOT at_end").unionByName(joined_up).where("asks")
+
 
-    differences = " + ".join(f"int(other.{name} IS DISTINCT FROM visit.{name})" for name in CATEGORIES)
+def _keep_nearest(lined_up: DataFrame, k: int, masks: list[int]) -> DataFrame:
+    """One row per visit, with the nearest among the neighbours known so far and those lined up beside it."""
+    unequal = (f"int(other.{name} IS DISTINCT FROM visit.{name})" for name in CATEGORIES)
+    differences = " + ".join(unequal) if any(masks) else "0"
+    # A peer can be new only if it differs in all that the mask allows; otherwise an earlier set has offered it.
+    least = "0" if masks == [2**_MOST_DIFFERENCES - 1] else "bit_count(mask) * variance"
     measured = f"""transform(
-        array_compact(concat(younger, older)),
-        other -> struct(pow(other.age - visit.age, 2) + ({differences}) * variance AS squared_distance, other AS visit)
-    )"""
-    return (
-        lined_up.where("asks")
-        .withColumn("nearest", F.expr(f"concat(nearest, slice(sort_array({measured}), 1, {k}))"))
-        .groupBy("set_no", "band", "visit", "variance")
-        .agg(
-            *exprs(
-                ends_band="bool_or(ends_band OR (mask = 0 AND at_end))",
-                nearest=f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {k})",
-            )
-        )
+        transform(
+            filter(concat(younger, older), other -> abs(other.age - age) <= widest_gap),
+            other -> struct({differences} AS differences, other)),
+        pair -> struct(
+            pow(pair.other.age - age, 2) + pair.differences * variance AS squared_distance,
+            pair.differences AS differences,
+            pair.other AS visit))"""
+    found = lined_up.selectExpr("*", f"sqrt({_reach(k)} - {least}) AS widest_gap").selectExpr(
+        *_STATE,
+        "ends_band OR (mask = 0 AND at_end) AS ends_band",
+        f"concat(if(mask = {masks[0]}, nearest, array()), slice(sort_array({measured}), 1, {k})) AS nearest",
     )
+    if len(masks) > 1:
+        found = found.groupBy(*_STATE).agg(*exprs(ends_band="bool_or(ends_band)", nearest="flatten(collect_list(nearest))"))
+    if not any(masks):
+        return found
+    unrepeated = "filter(nearest, (entry, i) -> entry.visit.visit_id IS DISTINCT FROM get(nearest, i - 1).visit.visit_id)"
+    return found.withColumn("nearest", F.sort_array("nearest")).withColumn("nearest", F.expr(f"slice({unrepeated}, 1, {k})"))

@@ -122,12 +122,12 @@ def _bases(long_stays: Neighborhoods) -> DataFrame:
     """Each set's visits numbered from 0, band by band, with what a synthetic row takes from them."""
 
     def most_frequent(name: str) -> str:
-        values = [f"nearest[{place}].visit.{name}" for place in range(long_stays.k)]
-        votes = (" + ".join(f"int({value} <=> {other})" for other in values) for value in values)
-        merits = (f"({count}) * {long_stays.k} - {place}" for place, count in enumerate(votes))
-        return f"nearest[pmod(-array_max(array({', '.join(merits)})), {long_stays.k})].visit.{name} AS {name}"
+        values = f"nearest.visit.{name}"
+        others = f"if(value IS NULL, size(array_compact({values})), size(array_remove({values}, value)))"
+        voted = f"array_min(transform({values}, (value, place) -> struct({others}, place, value))).value"
+        return f"if(array_max(nearest.differences) = 0, visit.{name}, {voted}) AS {name}"
 
-    # One row per set and shuffle partition, whatever the size of the data.
+    # One row per set and band, and there are fewer bands than the square root of the visits.
     band_starts = (
         long_stays.rows.groupBy("set_no", "band")
         .agg(*exprs(n="count(*)"))

@@ -34,7 +34,7 @@ def stay_summary(visits: DataFrame) -> DataFrame:
     )
     return per_length.agg(
         *exprs(n_visits="zeroifnull(sum(n))"),
-        round_quotient(F.expr("sum(los * n)"), F.sum("n"), 2).alias("mean_los"),
+        round_quotient("sum(los * n)", "sum(n)", 2).alias("mean_los"),
         *exprs(
             median_los="percentile(los, 0.5, n)",
             min_los="min(los)",
@@ -54,7 +54,7 @@ def class_sizes(visits: DataFrame) -> DataFrame:
 
 def class_shares(visits: DataFrame) -> DataFrame:
     """Visits per stay class, also as a percentage of all."""
-    share = round_quotient(F.expr("100 * n_visits"), F.expr("sum(n_visits) OVER ()"), 2)
+    share = round_quotient("100 * n_visits", "sum(n_visits) OVER ()", 2)
     return class_sizes(visits).select(
         "los_class", class_name("los_class").alias("class_name"), "n_visits", share.alias("pct")
     )

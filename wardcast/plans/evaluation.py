@@ -15,8 +15,7 @@ from wardcast.operators import metrics, reports
 from wardcast.operators.folds import SAMPLE_SIZE, sample_rows
 from wardcast.schema import CLASS_SUFFIXES, PREDICTION_LOG, REPORT_FILES
 from wardcast.session import materialize, side_by_side
-from wardcast.sources.folder import Folder
-from wardcast.sources.reports import read_reports, write_reports
+from wardcast.sources.reports import holds_reports, read_reports, write_reports
 from wardcast.sources.tables import conform, read_holdout, read_table, write_parquet, write_summaries
 
 
@@ -77,7 +76,7 @@ def report_logged_runs(spark: SparkSession, log: str, output: str) -> DataFrame:
     """
     matrices = materialize(metrics.logged_test_matrices(_read_log(spark, log)))
     write_reports(reports.metrics_documents(matrices).union(reports.confusion_documents(matrices)), f"{output}/reports")
-    files = read_reports(spark, f"{output}/reports")
+    files = read_reports(spark, f"{output}/reports").join(matrices.selectExpr("run_name AS run_id"), "run_id", "semi")
     counts = (
         reports.stored_matrices(files)
         .selectExpr("run_id", "model_name", "posexplode(matrix) AS (actual_class, cells)")
@@ -136,6 +135,6 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Reports from a folder that write_reports made, or from a table that holds their texts."""
-    if Folder(spark, path).count("run_id=*"):
+    if holds_reports(spark, path):
         return read_reports(spark, path)
     return conform(read_table(spark, path, "The table of reports"), REPORT_FILES, "The table of reports")

@@ -35,7 +35,7 @@ def store_history(spark: SparkSession, visits: str, table: str) -> DataFrame:
     """Start a stored visit table, with one folder per month, from a plain one. An existing table is left alone."""
     history = MonthlyTable(spark, table)
     if not history.exists():
-        history.replace(with_period(read_visits(spark, visits)).selectExpr("*", "'kept' AS origin", "1 AS version"))
+        history.write(with_period(read_visits(spark, visits)).selectExpr("*", "'kept' AS origin", "1 AS version"))
     return history.read()
 
 
@@ -75,7 +75,7 @@ def merge_deciding_lines(
     Lines that make their visit unusable are stored too, marked by is_usable, because they must go on
     beating later lines. Merging the same lines again changes nothing.
     """
-    deciding = with_period(cleaning.deciding_lines(cleaning.standardize(export), rules=rules))
+    deciding = with_period(cleaning.deciding_lines(export, rules=rules))
     rows = deciding.selectExpr(*columns, "is_usable", "period")
     table.merge(rows, ["visit_id"], replace_if="new.source_row < stored.source_row", **notes)
 

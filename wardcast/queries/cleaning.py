@@ -26,7 +26,7 @@ STANDARD_LINES_SQL = f"""
 
 def stay_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line's times and length of stay before any filter, for inspecting date errors and outliers."""
-    lines = cleaning.with_stays(cleaning.standardize(load(spark, sf_dir, "admission_lines")))
+    lines = cleaning.with_features(cleaning.with_stays(load(spark, sf_dir, "admission_lines")))
     columns = ("source_row", "admitted_at", "discharged_at", "los", "los_class", "period", "admit_day")
     return capacity.with_period(lines).selectExpr(*columns)
 

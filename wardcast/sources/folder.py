@@ -22,6 +22,9 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._files.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 

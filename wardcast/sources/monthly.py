@@ -1,8 +1,8 @@
-"""A Parquet table with one folder per month, whose updates are all or nothing.
+"""A Parquet table with folders per month, whose updates are all or nothing.
 
 Overwriting month folders in place would lose rows when a job stops halfway, and would leave a month that
-has lost all its rows. So an update writes the months it touches to new folders and then publishes a
-numbered manifest that names the current folder of every month. Nothing is ever deleted.
+has lost all its rows. So an update writes to new folders and then publishes a numbered manifest that names
+the current folders of every month. Nothing is ever deleted.
 
     <path>/months/write_id=<id>/period=<yyyy-MM>/*.parquet
     <path>/manifests/<version>.json
@@ -18,6 +18,9 @@ from wardcast.schema import ddl, quoted
 from wardcast.session import materialize
 from wardcast.sources.folder import Folder, Manifests
 
+# A month that has been added to this often is rewritten into one folder with its next change.
+MAX_FOLDERS_PER_MONTH = 16
+
 
 class MonthlyTable:
     """A stored table whose rows have a `period` ('yyyy-MM'). It takes one writer at a time."""
@@ -33,8 +36,8 @@ class MonthlyTable:
         return self._manifests.version
 
     @property
-    def writes(self) -> dict[str, str]:
-        """For every month with rows, the id of the write that holds it."""
+    def writes(self) -> dict[str, list[str]]:
+        """For every month with rows, the ids of the writes that hold them."""
         return self._manifests.current.get("writes", {})
 
     @property
@@ -45,35 +48,40 @@ class MonthlyTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    def folders(self, periods: Collection[str] | None = None) -> list[str]:
+        """The plain Parquet folders that now hold the given months, by default all."""
+        return [
+            f"{self._months}/write_id={write_id}/period={period}"
+            for period, write_ids in self.writes.items()
+            if periods is None or period in periods
+            for write_id in write_ids
+        ]
+
+    def superseded_folders(self) -> list[str]:
+        """Month folders of earlier versions and of stopped writes, for a retention job to remove."""
+        writes = [f"{self._months}/{name}" for name in Folder(self._spark, self._months).names("write_id=*")]
+        present = {f"{write}/{name}" for write in writes for name in Folder(self._spark, write).names("period=*")}
+        return sorted(present - set(self.folders()))
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given months, by default all. No other month's files are listed or opened."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        columns = self._manifests.current["columns"]
-        folders = [self.folder_of(period) for period in self.writes if periods is None or period in periods]
+        columns, folders = self._manifests.current["columns"], self.folders(periods)
         if not folders:
             return self._spark.createDataFrame([], ddl(columns)).limit(0)
         reader = self._spark.read.schema(f"{ddl(columns)}, write_id string").option("basePath", self._months)
         return reader.parquet(*folders).selectExpr(*map(quoted, columns))
 
-    def folder_of(self, period: str) -> str:
-        """The plain Parquet folder that holds a month now."""
-        return f"{self._months}/write_id={self.writes[period]}/period={period}"
-
-    def superseded_folders(self) -> list[str]:
-        """Month folders of earlier versions and of stopped writes, for a retention job to remove."""
-        writes = [f"{self._months}/{name}" for name in Folder(self._spark, self._months).names("write_id=*")]
-        folders = {f"{write}/{name}" for write in writes for name in Folder(self._spark, write).names("period=*")}
-        return sorted(folders - set(map(self.folder_of, self.writes)))
-
-    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes) -> None:
-        """Put rows in the place of the given months, by default of the whole table, and keep notes with them."""
-        writes = {} if periods is None else {month: write for month, write in self.writes.items() if month not in periods}
-        if periods is None or periods:
-            write_id = uuid.uuid4().hex
-            folder = f"{self._months}/write_id={write_id}"
-            by_folder(rows, "period").write.partitionBy("period").parquet(folder)
-            writes |= {name.removeprefix("period="): write_id for name in Folder(self._spark, folder).names("period=*")}
+    def write(self, rows: DataFrame, replacing: Collection[str] = (), **notes) -> None:
+        """Add rows, drop what the `replacing` months held before, and keep notes, all in one step."""
+        write_id = uuid.uuid4().hex
+        folder = f"{self._months}/write_id={write_id}"
+        by_folder(rows, "period").write.partitionBy("period").parquet(folder)
+        writes = {period: write_ids for period, write_ids in self.writes.items() if period not in replacing}
+        for name in Folder(self._spark, folder).names("period=*"):
+            period = name.removeprefix("period=")
+            writes[period] = [*writes.get(period, ()), write_id]
         self._manifests.publish(
             {"columns": dict(rows.dtypes), "writes": dict(sorted(writes.items())), "notes": self.notes | notes}
         )
@@ -94,14 +102,18 @@ class MonthlyTable:
         )
 
     def apply(self, changes: DataFrame, keys: Sequence[str], **notes) -> None:
-        """Store the result of `match`, rewriting only the months that rows enter or leave."""
+        """Store the result of `match`. Only months that lose a row are rewritten; the others are added to."""
         if not self.exists():
-            self.replace(changes.drop("stored_period"), **notes)
+            self.write(changes.drop("stored_period"), **notes)
             return
         changes = materialize(changes)
-        touched = changes.selectExpr("array_union(collect_set(period), collect_set(stored_period))").first()[0]
-        untouched_rows = self.read(touched).alias("stored").join(changes.alias("new"), _same_keys(keys), "left_anti")
-        self.replace(untouched_rows.unionByName(changes.drop("stored_period")), touched, **notes)
+        gaining, losing = changes.selectExpr("collect_set(period)", "collect_set(stored_period)").first()
+        rewritten = {*losing, *(month for month in gaining if len(self.writes.get(month, ())) >= MAX_FOLDERS_PER_MONTH)}
+        rows = changes.drop("stored_period")
+        if rewritten:
+            replacements = changes.where("stored_period IS NOT NULL").alias("new")
+            rows = self.read(rewritten).alias("stored").join(replacements, _same_keys(keys), "left_anti").unionByName(rows)
+        self.write(rows, rewritten, **notes)
 
     def merge(self, updates: DataFrame, keys: Sequence[str], replace_if: str = "true", **notes) -> None:
         """Insert rows with new keys and replace rows with stored ones, even across months."""
@@ -112,7 +124,7 @@ class MonthlyTable:
         seen, current = self.notes.get("source_writes", {}), source.writes
         stale = sorted(period for period in seen.keys() | current.keys() if seen.get(period) != current.get(period))
         if stale or not self.exists():
-            self.replace(summarize(source.read(stale)), stale, source_writes=current)
+            self.write(summarize(source.read(stale)), stale, source_writes=current)
         return stale
 
 

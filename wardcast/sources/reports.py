@@ -1,25 +1,30 @@
-"""Evaluation reports as JSON documents keyed by model name, one file per run and kind.
-
-    <folder>/run_id=<run>/report_kind=<metrics|confusion|importance>/part-*.txt
-"""
+"""Evaluation reports as JSON files keyed by model name: <folder>/run-<name>/<metrics|confusion|importance>.json."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.sources.files import write_files
+from wardcast.sources.folder import Folder
+
+_PATH = "/run-([^/]*)/([^/]*)[.]json$"
+
 
 def write_reports(documents: DataFrame, folder: str) -> None:
-    """Replace a folder's reports with the given ones: one row per run_id and report_kind, with its json_text."""
-    writer = documents.select("run_id", "report_kind", "json_text").write.partitionBy("run_id", "report_kind")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    """Write one file per row of run_id, report_kind and json_text. A run's earlier report of a kind is replaced."""
+    name = "concat('run-', url_encode(string(run_id)), '/', report_kind, '.json') AS name"
+    write_files(documents.selectExpr(name, "binary(json_text) AS content"), folder)
+
+
+def holds_reports(spark: SparkSession, folder: str) -> bool:
+    return Folder(spark, folder).count("run-*") > 0
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's reports as file_id, run_id (here a text), report_kind, written_at and json_text."""
-    files = spark.read.schema("value string, run_id string, report_kind string").text(folder, wholetext=True)
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
     return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        # Spark reads the folder of a run with an empty name back as null.
-        "coalesce(run_id, '') AS run_id",
-        "report_kind",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS written_at",
-        "value AS json_text",
+        "xxhash64(path) AS file_id",
+        f"url_decode(regexp_extract(path, '{_PATH}', 1)) AS run_id",
+        f"regexp_extract(path, '{_PATH}', 2) AS report_kind",
+        "cast(modificationTime AS timestamp_ntz) AS written_at",
+        "string(content) AS json_text",
     )

@@ -78,15 +78,6 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     ).csv(path)
 
 
-def write_lines(rows: DataFrame, path: str, file_key: str, order: str) -> None:
-    """Replace the folders at a path with one CSV file per key, made of the rows' finished text `line`.
-
-    A file is written by one task, which sorts on disk. Use this only where a key's rows came from one file.
-    """
-    ordered = rows.repartition(file_key).sortWithinPartitions(file_key, order).select(file_key, "line")
-    _writer(ordered, ()).partitionBy(file_key).text(path)
-
-
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at a path, and return the stored rows."""
     _writer(rows, partition_by).parquet(path)
