@@ -102,7 +102,10 @@ def _models(spark: SparkSession, path: str, manifest: dict) -> dict[str, TreeMod
     if not manifest:
         nodes = load(spark, path, "model_nodes")
         return {name: TreeModel(name, nodes.where(f"model_name = '{name}'")) for name in FAMILIES}
-    return {name: TreeModel(name, _whole_part(spark, path, manifest, name, TREE_NODES)) for name in manifest["models"]}
+    return {
+        name: TreeModel(name, _whole_part(spark, path, manifest, name, TREE_NODES), manifest["rows"][name])
+        for name in manifest["models"]
+    }
 
 
 def _vocabulary(spark: SparkSession, path: str, manifest: dict) -> Vocabulary:

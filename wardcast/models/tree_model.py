@@ -29,11 +29,15 @@ Kernel = Callable[[Ensemble, np.ndarray], np.ndarray]
 class TreeModel:
     """Boosted trees, whose summed scores are margins, or a forest, whose mean scores are probabilities."""
 
-    def __init__(self, name: str, nodes: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES):
+    def __init__(
+        self, name: str, nodes: DataFrame, n_nodes: int | None = None, max_broadcast_nodes: int = MAX_BROADCAST_NODES
+    ):
+        """`n_nodes`, if known, saves the attempt to fetch a model that is too large."""
         if name not in FAMILIES:
             raise ValueError(f"A model is one of {FAMILIES}, not {name!r}")
         self.name = name
         self.nodes = nodes.selectExpr(*TREE_NODES)
+        self._n_nodes = n_nodes
         self._max_broadcast_nodes = max_broadcast_nodes
         ship_package(nodes.sparkSession)
 
@@ -52,6 +56,8 @@ class TreeModel:
     @cached_property
     def ensemble(self) -> Ensemble | None:
         """The trees in memory, or None if they have too many nodes for that."""
+        if self._n_nodes is not None:
+            return Ensemble.from_arrow(self.nodes.toArrow()) if self._n_nodes <= self._max_broadcast_nodes else None
         nodes = self.nodes.limit(self._max_broadcast_nodes + 1).toArrow()
         return Ensemble.from_arrow(nodes) if len(nodes) <= self._max_broadcast_nodes else None
 
