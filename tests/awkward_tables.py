@@ -91,7 +91,7 @@ LOG = [
 _MATRIX = [[3, 1, 0], [0, 0, 0], [1, 1, 2]]
 _METRICS = {"accuracy": 0.70605, "precision": "high", "f1": 0.12355, "per_kelas": {"Panjang": {"recall": 0.2165}}}
 _REPORTS = [
-    (1, "metrics", {"boosting": _METRICS, "forest": None, "odd": {"per_kelas": {"Pendek": {"support": 4, "f1": True}}}}),
+    (1, "metrics", {"boosting": _METRICS, "forest": None, "odd": {"per_kelas": {"X": {"support": 4, "f1": True}}}}),
     (1, "confusion", {"boosting": _MATRIX, "forest": _MATRIX[:2], "odd": [[1, 2, "3"]] * 3, "half": [[0.5] * 3] * 3}),
     (1, "importance", {"boosting": {"ward": 0.5, "age": 0.5, "sex": 0, "chapter": "1"}, "forest": [1]}),
     (2, "metrics", {"boosting": {"accuracy": 0.1}}),

@@ -7,6 +7,7 @@ import random
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -146,28 +147,31 @@ def workbook(rows: list[list], shared: bool = False, date_1904: bool = False) ->
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     texts = []
 
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if isinstance(value, datetime):
             days = (value - (datetime(1904, 1, 1) if date_1904 else datetime(1899, 12, 30))) / timedelta(days=1)
-            return f'<c r="{reference}" s="{1 + value.second % 2}"><v>{days}</v></c>'
+            return f'<c r="{address}" s="{1 + value.second % 2}"><v>{days}</v></c>'
         if isinstance(value, int | float):
-            return f'<c r="{reference}" s="3"><v>{value}</v></c>'
+            return f'<c r="{address}" s="3"><v>{value}</v></c>'
         if isinstance(value, tuple):
             text = "".join(f"<r><rPr><b/></rPr><t>{escape(run)}</t></r>" for run in value) + "<rPh><t>hint</t></rPh>"
         else:
             text = f'<t xml:space="preserve">{escape(value, {chr(13): "_x000D_"})}</t>'
         if not shared:
-            return f'<c r="{reference}" t="inlineStr"><is>{text}</is></c>'
+            return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
         texts.append(f"<si>{text}</si>")
-        return f'<c r="{reference}" t="s"><v>{len(texts) - 1}</v></c>'
+        return f'<c r="{address}" t="s"><v>{len(texts) - 1}</v></c>'
 
     def relationships(**targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="{key}" Type="{links}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        entries = [
+            f'<Relationship Id="{key}" Type="{links}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        ]
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(entries)}</Relationships>'
 
     def row_xml(number: int, values: list) -> str:
-        cells = (cell(f"{chr(ord('A') + place)}{number}", value) for place, value in enumerate(values) if value is not None)
+        filled = {letter: value for letter, value in zip(ascii_uppercase, values) if value is not None}
+        cells = [cell(f"{letter}{number}", value) for letter, value in filled.items()]
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     body = "".join(row_xml(number, values) for number, values in enumerate(rows, 1) if values)

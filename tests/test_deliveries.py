@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import KNOWN_CATEGORIES, assert_same_rows, dicts, line, save, stored, summary, workbook
+from wardcast.plans import scoring
 from wardcast.plans.cleaning import clean_workbooks
 from wardcast.plans.scoring import score_files, score_table, validate_files
 from wardcast.queries import files, streams
@@ -30,7 +31,7 @@ def export_row(visit: str, **changes) -> list:
 
 def archive(folder: Path, name: str, contents: dict[str, bytes]) -> str:
     rows = [
-        {"file_id": number, "file_name": file_name, "received_at": datetime(2024, number, 10, 2, 30), "file_bytes": content}
+        dict(zip(ARCHIVED_FILES, (number, file_name, datetime(2024, number, 10, 2, 30), content)))
         for number, (file_name, content) in enumerate(contents.items(), 1)
     ]
     save(folder / f"{name}.parquet", rows, ARCHIVED_FILES)
@@ -147,7 +148,9 @@ def test_a_folder_of_plainly_named_workbooks_goes_by_name(spark, tmp_path):
 @pytest.fixture
 def uploads(tmp_path) -> Path:
     contents = {
-        "good.csv": f'\N{BYTE ORDER MARK}note,{UPLOAD_HEADER}\r\n"a ""b""\nc",{UPLOAD_ROW},surplus\r\n\r\n,,,\r\nshort,nan\r\n'.encode(),
+        "good.csv": (
+            f'note,{UPLOAD_HEADER}\r\n"a ""b""\nc",{UPLOAD_ROW},surplus\r\n\r\n,,,\r\nshort,nan\r\n'
+        ).encode("utf-8-sig"),
         "good.xlsx": workbook([list(UPLOAD_HEADERS)[::-1], [], [*list(KNOWN_CATEGORIES.values())[::-1], 47]]),
         "headers.csv": UPLOAD_HEADER.encode(),
         "empty.csv": b"",
@@ -195,6 +198,17 @@ def test_result_files_keep_each_uploads_columns_and_order(spark, uploads, small_
     assert sum(row["n_unknown"] for row in summary(tmp_path / "out", "uploads")) == 1
 
 
+def test_a_long_upload_is_scored_whole_and_in_order_across_several_files(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_RESULT_FILE", 30_000)
+    content = "\n".join([f"n,{UPLOAD_HEADER}", *(f"{n},{UPLOAD_ROW}" for n in range(60_001))])
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "long.csv").write_text(content)
+    (tmp_path / "inbox" / "spoilt at the end.csv").write_bytes(content.encode() + b"\xff")
+    assert score_files(spark, f"{tmp_path}/inbox", small_tables, str(tmp_path)).count() == 60_001
+    parts = [(tmp_path / "results" / f"long.csv.scores{suffix}.csv").read_text() for suffix in ("", "-2", "-3")]
+    assert [int(row["n"]) for part in parts for row in csv.DictReader(io.StringIO(part))] == list(range(60_001))
+
+
 def test_generated_csv_uploads_match_a_plain_reader(spark, medium_tables):
     scanned = dicts(files.upload_file_scan(spark, medium_tables))
     verdicts = {row.file_id: row for row in files.validate_upload_files(spark, medium_tables).collect()}

@@ -31,7 +31,8 @@ def test_patients_are_counted_once_in_every_total(spark, request, tables):
     folder, groups = request.getfixturevalue(tables), defaultdict(list)
     for row in stored(folder, "visit_history"):
         ward, period = row["ward"], row["admitted_at"].strftime("%Y-%m")
-        for key in [("ward_month", ward, period), ("ward", ward, "ALL"), ("month", "ALL", period), ("all", "ALL", "ALL")]:
+        grains = {"ward_month": (ward, period), "ward": (ward, "ALL"), "month": ("ALL", period), "all": ("ALL", "ALL")}
+        for key in ((grain, *group) for grain, group in grains.items()):
             groups[key].append(row["patient_id"])
     estimates = visits.approx_patients_per_ward(spark, folder).collect()
     assert sorted(estimate[:3] for estimate in estimates) == sorted(groups)

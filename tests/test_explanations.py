@@ -104,14 +104,16 @@ def test_shapley_values_of_the_stored_models(spark, awkward_tables, true_values)
 
 @pytest.mark.parametrize("query", [holdout.global_importance, holdout.sampled_importance])
 def test_importances_are_mean_absolute_values(spark, awkward_tables, true_values, query):
-    rows = sorted(query(spark, awkward_tables).collect(), key=lambda row: (row.model_name, -row.importance, row.feature))
+    rows = query(spark, awkward_tables).collect()
+    rows.sort(key=lambda row: (row.model_name, -row.importance, row.feature))
     assert [row.importance_rank for row in rows] == [1, 2, 3, 4, 5, 6, 7] * 2
     for row in rows:
         assert row.importance == round(np.abs(true_values[row.model_name, row.feature]).mean(), 5)
 
 
 def test_sampled_importances_are_near_the_full_ones(spark, medium_tables):
-    full = {(row.model_name, row.feature): row.importance for row in holdout.global_importance(spark, medium_tables).collect()}
+    everything = holdout.global_importance(spark, medium_tables).collect()
+    full = {(row.model_name, row.feature): row.importance for row in everything}
     for row in holdout.sampled_importance(spark, medium_tables).collect():
         assert row.n_sampled == 500
         assert row.importance == pytest.approx(full[row.model_name, row.feature], rel=0.2)

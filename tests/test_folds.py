@@ -40,7 +40,9 @@ def test_folds_depend_on_the_seed_but_not_on_row_order(spark):
 
 def test_a_huge_patient_of_one_class_is_offset_by_the_others(spark):
     visits = spark.range(3_000_000).selectExpr(
-        "string(id) AS visit_id", "if(id % 3 = 2 AND id < 540000, NULL, string(id)) AS patient_id", "id % 3 AS los_class"
+        "string(id) AS visit_id",
+        "if(id % 3 = 2 AND id < 540000, NULL, string(id)) AS patient_id",
+        "id % 3 AS los_class",
     )
     counts = with_folds(visits).groupBy("fold", "los_class").count().collect()
     assert len(counts) == 15 and all(abs(row["count"] - 200_000) < 5_000 for row in counts)

@@ -71,13 +71,13 @@ def test_neonate_limit(spark):
 
 
 def test_timestamps_must_be_exact_and_real(spark):
-    valid = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
+    valid = {str(moment): moment for moment in (datetime(2024, 2, 29, 23, 59, 59), datetime(2024, 3, 10, 2, 30))}
     invalid = ["2023-02-29 00:00:00", "2024-1-01 00:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:60", "", None]
     check(spark, stays.parse_timestamp, ["string"], valid | dict.fromkeys(invalid))
 
 
 def test_further_time_formats_can_be_allowed(spark):
-    cases = {"10/03/2024 02:30": datetime(2024, 3, 10, 2, 30), "2024-01-01 00:00:00": datetime(2024, 1, 1), "soon": None}
+    cases = {"10/03/2024 02:30": datetime(2024, 3, 10, 2, 30), "2024-01-01 00:00:00": datetime(2024, 1, 1), "?": None}
     check(spark, lambda column: stays.parse_timestamp(column, ("dd/MM/yyyy HH:mm",)), ["string"], cases)
 
 
@@ -96,7 +96,8 @@ def test_stay_classes(spark):
 
 
 def test_labels(spark):
-    check(spark, labels.weekday_name, ["timestamp_ntz"], {datetime(2024, 3, 4): "Senin", datetime(2024, 3, 10): "Minggu"})
+    weekdays = {datetime(2024, 3, 4): "Senin", datetime(2024, 3, 10): "Minggu"}
+    check(spark, labels.weekday_name, ["timestamp_ntz"], weekdays)
     check(spark, labels.month_label, ["string"], {"2024-03": "Maret 2024", "ALL": "ALL", "2024-13": "2024-13"})
     check(spark, labels.class_label, ["int"], {0: "Pendek (≤ 2 hari)", 2: "Panjang (> 5 hari)", -1: None})
 

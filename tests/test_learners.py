@@ -82,7 +82,8 @@ def test_the_first_boosted_split_is_the_best_on_the_grid(data, train_rows):
         for feature, cuts in zip(FEATURES, data.grid.cuts):
             for cut in cuts:
                 left = np.array([row[feature] <= cut for row in train_rows])
-                merits[feature, cut] = sum(gradients[side].sum() ** 2 / (side.sum() * 4 / 9 + 1) for side in (left, ~left))
+                sides = (gradients[left], gradients[~left])
+                merits[feature, cut] = sum(side.sum() ** 2 / (len(side) * 4 / 9 + 1) for side in sides)
         assert merits[tree[0]["feature"], tree[0]["threshold"]] == pytest.approx(max(merits.values()))
 
 
@@ -168,7 +169,8 @@ def test_search_scores_equal_those_of_separate_fits(spark):
         rows = with_predictions(data.vocabulary.encode(folded).where(f"fold = {fold}"), model).collect()
         (score,) = [row for row in scores if (row["n_rounds"], row["fold"]) == (2, fold)]
         assert score["n_validated"] == len(rows)
-        assert score["f1_macro"] == pytest.approx(brute_force.macro_f1([(r.los_class, r.predicted_class) for r in rows]))
+        pairs = [(row.los_class, row.predicted_class) for row in rows]
+        assert score["f1_macro"] == pytest.approx(brute_force.macro_f1(pairs))
     assert result.mean_f1 == max(row["mean_f1"] for row in scores)
     assert_same_rows(dicts(result.model.nodes), dicts(fit_boosting(data, result.best)[2].nodes))
 

@@ -30,6 +30,7 @@ CROWDS = {
     "mixed": random_visits(300),
     "copies": random_visits(60) + [visit(f"copy-{n}") for n in range(60)],
     "one age": [row | {"age": 5.0} for row in random_visits(40)],
+    "null id": [*random_visits(7), visit(None)],
     "three": random_visits(3),
     "one": random_visits(1),
 }
@@ -95,7 +96,8 @@ def test_synthetic_rows_lie_between_real_neighbors(spark):
 
 def test_oversampling_query_reaches_its_plan(spark, small_tables):
     sizes = training.oversample_long_stays(spark, small_tables).groupBy("los_class").count()
-    assert dict(sizes.collect()) == dict(training.oversample_plan(spark, small_tables).select("los_class", "n_target").collect())
+    targets = training.oversample_plan(spark, small_tables).select("los_class", "n_target")
+    assert dict(sizes.collect()) == dict(targets.collect())
 
 
 @pytest.mark.parametrize("n_long", [0, 5])

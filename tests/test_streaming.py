@@ -133,7 +133,8 @@ def test_the_recall_warning_follows_the_log(spark, tmp_path, output, crash_and_r
     assert predictions.stored_metrics(spark, output).first().warning
     log.deliver(found, found)
     crash_and_resume(lambda: predictions.monitor_models(log.stream, output))
-    assert predictions.stored_metrics(spark, output).select("n_rows", "long_recall", "warning").collect() == [(5, 0.6, False)]
+    (current,) = predictions.stored_metrics(spark, output).collect()
+    assert (current.n_rows, current.long_recall, current.warning) == (5, 0.6, False)
 
 
 def test_workbooks_are_loaded_once_even_when_empty_ones_come_alone(spark, tmp_path, output):
@@ -145,14 +146,16 @@ def test_workbooks_are_loaded_once_even_when_empty_ones_come_alone(spark, tmp_pa
         admissions.load_workbooks(spark, str(inbox), output).awaitTermination()
     loaded = admissions.loaded_workbooks(spark, output)
     assert sorted(row.file_name for row in loaded.rows().collect()) == ["1.xlsx", "3.xlsx"]
-    assert sorted(row.file_name for row in spark.read.parquet(f"{output}/rejected_files").collect()) == ["2.xlsx", "4.xlsx"]
+    rejected = spark.read.parquet(f"{output}/rejected_files").collect()
+    assert sorted(row.file_name for row in rejected) == ["2.xlsx", "4.xlsx"]
 
 
 def test_a_replay_takes_several_batches(spark, small_tables, tmp_path):
-    spark.read.parquet(f"{small_tables}/prediction_log.parquet").repartition(7).write.parquet(f"{tmp_path}/prediction_log.parquet")
+    log = spark.read.parquet(f"{small_tables}/prediction_log.parquet")
+    log.repartition(7).write.parquet(f"{tmp_path}/prediction_log.parquet")
     for number, folder in enumerate([small_tables, str(tmp_path)]):
         writer = replay(spark, folder, "prediction_log").writeStream.format("noop").trigger(availableNow=True)
         query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint-{number}")
         query.awaitTermination()
         sizes = [progress.numInputRows for progress in query.recentProgress]
-        assert len(sizes) >= 3 and sum(sizes) == spark.read.parquet(f"{folder}/prediction_log.parquet").count()
+        assert len(sizes) >= 3 and sum(sizes) == log.count()

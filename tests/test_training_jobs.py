@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 from math import log
+from operator import itemgetter
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -43,7 +44,8 @@ def grouped(rows: list[dict], *keys: str) -> dict:
 
 def assert_sound(rows: list[dict], visits: list[dict]) -> None:
     """Every visit is there once, with probabilities that agree with its class, and the held-out ones are good."""
-    assert sorted((row["visit_id"], row["los_class"]) for row in rows) == [(v["visit_id"], v["los_class"]) for v in visits]
+    labelled = itemgetter("visit_id", "los_class")
+    assert sorted(map(labelled, rows)) == sorted(map(labelled, visits))
     for row in rows:
         if "p_short" in row:
             shares = [row[name] for name in PROBABILITIES]
@@ -73,7 +75,9 @@ def test_oversampling_raises_the_chance_of_long_stays(spark, tables):
     variants = grouped(dicts(training.oversampling_effect(spark, tables)), "variant")
     for rows in variants.values():
         assert_sound(rows, HISTORY)
-    expected_long = {name: sum(r["p_long"] for r in rows if r["split_name"] == "test") for (name,), rows in variants.items()}
+    expected_long = {
+        name: sum(row["p_long"] for row in rows if row["split_name"] == "test") for (name,), rows in variants.items()
+    }
     assert expected_long["oversampled"] > expected_long["plain"]
 
 
@@ -99,7 +103,8 @@ def test_grid_searches_cover_every_setting_and_fold(spark, tables, query):
 
 def test_fresh_models_are_explained_by_the_features_that_matter(spark, tables):
     for rows in grouped(dicts(training.fit_and_explain(spark, tables)), "model_name").values():
-        assert all(sorted(row["feature"] for row in own) == sorted(FEATURES) for own in grouped(rows, "visit_id").values())
+        for own in grouped(rows, "visit_id").values():
+            assert sorted(row["feature"] for row in own) == sorted(FEATURES)
         main_reasons = [row for row in rows if row["contribution_rank"] == 1]
         assert len(main_reasons) == pytest.approx(len(HISTORY) / 5, abs=10)
         for_long_stays = Counter(row["caption"] for row in main_reasons if row["predicted_class"] == 2)
@@ -165,7 +170,9 @@ def test_estimators_work_in_pipelines_and_cross_validation(spark, tmp_path):
     visits = with_folds(frame(spark, HISTORY, VISITS), n_folds=2)
     forest = ForestStayClassifier(n_trees=10, oversample=False)
     grid = ParamGridBuilder().addGrid(forest.max_depth, [1, 8]).build()
-    search = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), numFolds=2, foldCol="fold")
+    search = CrossValidator(
+        estimator=forest, estimatorParamMaps=grid, evaluator=MacroF1Evaluator(), numFolds=2, foldCol="fold"
+    )
     shallow, deep = search.fit(visits).avgMetrics
     assert shallow < deep and deep > 0.8
 

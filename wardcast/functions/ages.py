@@ -33,7 +33,8 @@ def parse_age(text: str) -> Column:
     # Nearly all ages have the usual form, which can be cut at its spaces instead of being searched three times.
     words = (f"int(substring_index(substring_index({text}, ' ', {word}), ' ', -1))" for word in (1, 3, 5))
     found = (rf"double('0' || regexp_extract({text}, r'(?i)(?<!\d)(\d++){_SPACE}{unit}'))" for unit in UNITS_PER_YEAR)
-    unusual = f"""if({text} RLIKE r'{_HAS_UNIT}', {_in_years(found)}, try_cast(regexp_extract({text}, r'{_DECIMAL}') AS double))"""
+    number = f"try_cast(regexp_extract({text}, r'{_DECIMAL}') AS double)"
+    unusual = f"if({text} RLIKE r'{_HAS_UNIT}', {_in_years(found)}, {number})"
     finite = f"get(array_remove(array_remove(array({unusual}), double('inf')), double('-inf')), 0)"
     return F.expr(f"if({text} RLIKE r'{_USUAL_FORM}', {_in_years(words)}, {finite})")
 

@@ -1,9 +1,9 @@
-"""Shorthand for lists of SQL expressions."""
+"""Shorthand for building SQL expressions and projections."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.schema import CLASS_SUFFIXES
+from wardcast.schema import CLASS_SUFFIXES, quoted
 
 
 def exprs(**named: str) -> list[Column]:
@@ -24,3 +24,15 @@ def per_class(array: str, prefix: str) -> list[Column]:
 def literal(text: str) -> str:
     """Any text as an SQL constant, whatever the session's rules for escapes."""
     return f"string(X'{text.encode().hex()}')"
+
+
+def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Like withColumns, for costly columns that are filtered on.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it, which would
+    parse each text several times. It does not push filters through a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    added = rows.select("*", F.inline(F.array(values)).alias(*(f"new_{name}" for name in columns)))
+    kept = (quoted(name) for name in rows.columns if name not in columns)
+    return added.selectExpr(*kept, *(f"new_{name} AS {name}" for name in columns))

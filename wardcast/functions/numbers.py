@@ -29,4 +29,5 @@ def plain_decimal(number: str) -> Column:
     small = f"'0.' || repeat('0', -{exponent} - 1) || {digits}"
     padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
     large = f"overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0)"
-    return F.expr(f"if(contains({text}, 'E'), if({number} < 0, '-', '') || if({exponent} < 0, {small}, {large}), {text})")
+    spelled_out = f"if({number} < 0, '-', '') || if({exponent} < 0, {small}, {large})"
+    return F.expr(f"if(contains({text}, 'E'), {spelled_out}, {text})")

@@ -17,7 +17,8 @@ WHITE_SPACE = string.whitespace + "".join(
 def trimmed(text: str) -> Column:
     """The text without leading and trailing white space. Null stays null."""
     # Most values begin and end with visible ASCII, and seeing that is ten times cheaper than trimming.
-    is_bare = f"{text} >= '!' AND {text} < '~' AND contains(X'{bytes(range(33, 127)).hex()}', substr(binary({text}), -1))"
+    visible = f"X'{bytes(range(ord('!'), ord('~') + 1)).hex()}'"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND contains({visible}, substr(binary({text}), -1))"
     return F.expr(f"if({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))")
 
 

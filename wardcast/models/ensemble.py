@@ -22,7 +22,7 @@ _CHUNK_PAIRS = 100_000
 
 
 class Boxes(NamedTuple):
-    """Nodes by tree, each with the values (low, high] that reach it and the share of cover that each feature lets by."""
+    """Nodes by tree. Per feature, each has the values (low, high] that reach it and the share of cover let by."""
 
     node: np.ndarray
     tree: np.ndarray

@@ -5,6 +5,7 @@ row is ever validated. For the standard grids, wardcast.models.search is much fa
 because it lets all settings and folds share their passes.
 """
 
+from abc import abstractmethod
 from dataclasses import asdict, fields
 
 from pyspark.ml import Estimator, Model
@@ -70,15 +71,16 @@ class _StayClassifier(Estimator):
         self._set(**values)
 
     def _fit(self, dataset: DataFrame) -> StayModel:
-        require_columns(dataset, (*FEATURES, "los_class"), "The training table")
+        require_columns(dataset, ("visit_id", *FEATURES, "los_class"), "The training table")
         setting = self._setting_type(*(self.getOrDefault(field.name) for field in fields(self._setting_type)))
         sets = [TrainingSet(oversampled=self.getOrDefault(self.oversample))]
         data = prepare(dataset.withColumn("fold", F.lit(0)), sets, self.getOrDefault(self.seed))
         model = self._grow(data, setting)
         return StayModel(Bundle({model.name: model}, data.vocabulary, model.name))
 
+    @abstractmethod
     def _grow(self, data: TrainingData, setting) -> TreeModel:
-        raise NotImplementedError
+        """The family's model for the one training set."""
 
 
 class BoostedStayClassifier(_StayClassifier):

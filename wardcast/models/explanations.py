@@ -70,7 +70,8 @@ def with_reasons(encoded: DataFrame, model: TreeModel, row_key: str) -> DataFram
             f"struct(-abs({value}) AS rank_key, '{name}' AS feature, {value} AS contribution)"
             for name, value in ((name, f"phi[{position}][predicted_class]") for position, name in enumerate(FEATURES))
         )
-        ranked = f"transform(sort_array(array({entries})), e -> struct(e.feature AS feature, e.contribution AS contribution))"
+        reason = "struct(entry.feature AS feature, entry.contribution AS contribution)"
+        ranked = f"transform(sort_array(array({entries})), entry -> {reason})"
         predicted = from_outputs(_explain(cells, model, CODED_FEATURES), model)
         return predicted.selectExpr("* EXCEPT (totals, phi)", f"{ranked} AS reasons")
 

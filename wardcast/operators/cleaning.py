@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.ages import parse_age
-from wardcast.functions.expressions import exprs
+from wardcast.functions.expressions import exprs, with_columns_once
 from wardcast.functions.labels import weekday_name
 from wardcast.functions.stays import CLASS_BOUNDS, parse_timestamp, stay_class, stay_days
 from wardcast.functions.text import WHITE_SPACE, contains_phrase, icd_chapter, trimmed
-from wardcast.schema import EXPORT_HEADERS, LINE_COLUMNS, VISITS, MissingColumnsError, quoted
+from wardcast.schema import EXPORT_HEADERS, LINE_COLUMNS, VISITS, MissingColumnsError
 
 INPUT_ORDER = ("source_row",)
 FUNNEL_STAGES = ("loaded", "status", "stay", "first_line", "complete", "age")
@@ -77,15 +77,14 @@ def with_stays(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     """A raw export with what decides eligibility: a trimmed visit id and status, both times parsed, and los."""
     times = ("admitted_at", "discharged_at")
     lines = trim_texts(normalize_headers(export), ("visit_id", "discharge_status", *times), rules.null_token)
-    return _computed_once(lines, {name: parse_timestamp(name, rules.other_time_formats) for name in times}).withColumn(
-        "los", stay_days(*times)
-    )
+    timed = with_columns_once(lines, {name: parse_timestamp(name, rules.other_time_formats) for name in times})
+    return timed.withColumn("los", stay_days(*times))
 
 
 def with_features(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Finish lines from with_stays: trim the other texts, and add age, chapter, admit_day and los_class."""
     tidy = trim_texts(lines, _DESCRIPTIVE_COLUMNS, rules.null_token)
-    return _computed_once(tidy, {"age": parse_age("age_text")}).withColumns(
+    return with_columns_once(tidy, {"age": parse_age("age_text")}).withColumns(
         {
             "chapter": icd_chapter("diagnosis_code"),
             "admit_day": weekday_name("admitted_at"),
@@ -205,13 +204,3 @@ def primary_diagnoses(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
         )
         .selectExpr("*", "n_codes > 1 AS has_several_codes")
     )
-
-
-def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like withColumns, for costly columns that are filtered on.
-
-    Spark pushes a filter through a projection by copying the projected expressions into it, which here would
-    parse each text several times. It does not push filters through a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(quoted(name) for name in rows.columns if name not in columns), F.inline(F.array(values)))

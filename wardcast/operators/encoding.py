@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.ages import age_from_parts, is_neonate, parse_age
 from wardcast.functions.expressions import exprs, literal
+from wardcast.operators.joins import look_up
 from wardcast.operators.statistics import by_category
 from wardcast.schema import CATEGORIES, SCORING_INPUTS, VOCABULARY, require_columns
 
@@ -23,7 +24,7 @@ class Vocabulary:
     """A table of (feature, category, category_code), with lookups in both directions.
 
     A vocabulary whose size has been checked to be small is looked up without a join. A larger one is
-    joined feature by feature, and Spark picks the strategy from the real sizes.
+    joined feature by feature, in a way that a dominant category cannot skew.
     """
 
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
@@ -32,7 +33,7 @@ class Vocabulary:
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add <feature>_code by exact match, -1 for unseen values and null, and the flag has_unknown."""
-        found = self._look_up(rows, "category", "category_code", "code", default=str(UNSEEN))
+        found = self._translate(rows, "category", "category_code", "code", default=str(UNSEEN))
         return found.withColumn("has_unknown", F.expr(f"{UNSEEN} IN ({', '.join(CODED_FEATURES[1:])})"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class Vocabulary:
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace the six codes by their categories. A code without an entry becomes its own decimal text."""
-        found = self._look_up(rows, "category_code", "category", "text", default="string({feature})")
+        found = self._translate(rows, "category_code", "category", "text", default="string({feature})")
         return _replace_categories(found, rows.columns, "text")
 
     @cached_property
@@ -52,13 +53,13 @@ class Vocabulary:
             return None
         return [entry.asDict() | {"category": literal(entry.category)} for entry in entries]
 
-    def _look_up(self, rows: DataFrame, key: str, value: str, suffix: str, default: str) -> DataFrame:
+    def _translate(self, rows: DataFrame, key: str, value: str, suffix: str, default: str) -> DataFrame:
         columns = {}
         for name in CATEGORIES:
             if self._inline_entries is None:
-                entries = self.entries.where(f"feature = '{name}'")
                 found = f"{name}_{suffix}"
-                rows = rows.join(entries.selectExpr(f"{key} AS {name}", f"{value} AS {found}"), name, "left")
+                entries = self.entries.where(f"feature = '{name}'").select(*exprs(**{name: key, found: value}))
+                rows = look_up(rows, entries, [name], row_key="*", how="left")
             else:
                 pairs = [f"{entry[key]}, {entry[value]}" for entry in self._inline_entries if entry["feature"] == name]
                 found = f"try_element_at(map({', '.join(pairs)}), {name})" if pairs else "NULL"

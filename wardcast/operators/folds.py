@@ -1,4 +1,4 @@
-"""Patient-grouped, stratified folds, and fixed-size samples. Every draw is a seeded hash, so row order is irrelevant."""
+"""Patient-grouped, stratified folds, and fixed-size samples. Draws are seeded hashes, so row order is irrelevant."""
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +20,21 @@ _SWAP_CANDIDATES = 200
 _COUNTS = tuple(f"n_{suffix}" for suffix in CLASS_SUFFIXES)
 
 
-def with_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED, weight: str = "1") -> DataFrame:
     """Add `fold`, so that the folds have a similar class mix and no patient spans two; null is one patient.
 
-    Patients are hashed into a fixed number of lots, and the lots are dealt by their class counts. The
-    visits are counted once and never shuffled, however many one patient has.
+    Patients are hashed into a fixed number of lots, and the lots are dealt by their class counts, in which
+    a visit counts by `weight`. The visits are never shuffled, however many one patient has.
 
     Large lots all have the same class mix, so they cannot offset a huge patient with an unusual one.
     Only then are patients also sorted by the classes they have, at the price of a join.
     """
     hashed = visits.withColumn("lot", F.expr(f"pmod(xxhash64({seed}, patient_id), {_LOTS})"))
-    folds, imbalance = _deal(hashed.groupBy("lot").agg(*class_counts()), n_folds)
+    folds, imbalance = _deal(hashed.groupBy("lot").agg(*class_counts(weight=weight)), n_folds)
     if imbalance > _TOLERANCE:
         mix = " + ".join(f"{2**k} * int({count} > 0)" for k, count in enumerate(_COUNTS))
-        patients = visits.groupBy("patient_id").agg(*class_counts())
-        patients = patients.withColumn("lot", F.expr(f"({mix}) * {_LOTS} + pmod(xxhash64(patient_id, {seed}), {_LOTS})"))
+        patients = visits.groupBy("patient_id").agg(*class_counts(weight=weight))
+        patients = patients.selectExpr("*", f"({mix}) * {_LOTS} + pmod(xxhash64(patient_id, {seed}), {_LOTS}) AS lot")
         lots = patients.groupBy("lot").agg(*exprs(**{count: f"sum({count})" for count in _COUNTS}))
         finer_folds, finer_imbalance = _deal(lots, n_folds)
         if finer_imbalance < 0.9 * imbalance:
@@ -52,8 +52,8 @@ def with_holdout(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_
 
 def refold_training(split: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal the train side of a split into folds of its own, for cross-validation."""
-    train = with_folds(split.where(f"fold != {TEST_FOLD}").drop("fold"), n_folds, seed)
-    return train.unionByName(split.where(f"fold = {TEST_FOLD}"))
+    folded = with_folds(split.drop("fold"), n_folds, seed, weight="int(split_name = 'train')")
+    return folded.withColumn("fold", F.expr(f"if(split_name = 'train', fold, {TEST_FOLD})"))
 
 
 def sample_rows(rows: DataFrame, key: str = "row_id", size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:

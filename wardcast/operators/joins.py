@@ -18,21 +18,22 @@ def look_up(
     keys: Sequence[str],
     row_key: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Add the columns of a narrow table with one row per key; null equals null, and unmatched rows drop out.
+    """Add the columns of a narrow table with one row per key; null equals null.
 
     The table is counted, and broadcast if it is small. Otherwise each key's rows are spread over many
     tasks by a salt taken from `row_key`, and the key's entry is copied only to the salts that occur.
     """
     table = materialize(table)
     if table.count() <= max_broadcast_rows:
-        return _join(rows, F.broadcast(table), keys)
+        return _join(rows, F.broadcast(table), keys, how)
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({row_key}), {SALTS})"))
-    copies = _join(salted.select(*keys, "salt").distinct(), table, keys)
-    return _join(salted, copies, [*keys, "salt"]).drop("salt")
+    copies = _join(salted.select(*keys, "salt").distinct(), table, keys, "inner")
+    return _join(salted, copies, [*keys, "salt"], how).drop("salt")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_keys = F.expr(" AND ".join(f"asking.{key} <=> entry.{key}" for key in keys))
     added = (f"entry.{quoted(name)}" for name in table.columns if name not in keys)
-    return rows.alias("asking").join(table.alias("entry"), same_keys).selectExpr("asking.*", *added)
+    return rows.alias("asking").join(table.alias("entry"), same_keys, how).selectExpr("asking.*", *added)

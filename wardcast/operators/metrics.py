@@ -220,7 +220,8 @@ def metrics_by_group(log: DataFrame, visits: DataFrame) -> DataFrame:
         "long_support": f"count_if(actual_class = {LONG})",
         "long_found": f"count_if(actual_class = {LONG} AND predicted_class = {LONG})",
     }
-    per_visit = with_valid_classes(log.where("split_name = 'test'")).groupBy("visit_id", *RUN_KEYS).agg(*exprs(**counts))
+    tested = with_valid_classes(log.where("split_name = 'test'"))
+    per_visit = tested.groupBy("visit_id", *RUN_KEYS).agg(*exprs(**counts))
     groups = visits.select(
         "visit_id",
         "ward",

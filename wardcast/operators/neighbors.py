@@ -189,8 +189,11 @@ def _keep_nearest(lined_up: DataFrame, k: int, masks: list[int]) -> DataFrame:
         f"concat(if(mask = {masks[0]}, nearest, array()), slice(sort_array({measured}), 1, {k})) AS nearest",
     )
     if len(masks) > 1:
-        found = found.groupBy(*_STATE).agg(*exprs(ends_band="bool_or(ends_band)", nearest="flatten(collect_list(nearest))"))
+        # A visit has at most one row per mask, so the collected list is short.
+        merged = exprs(ends_band="bool_or(ends_band)", nearest="flatten(collect_list(nearest))")
+        found = found.groupBy(*_STATE).agg(*merged)
     if not any(masks):
         return found
-    unrepeated = "filter(nearest, (entry, i) -> entry.visit.visit_id IS DISTINCT FROM get(nearest, i - 1).visit.visit_id)"
-    return found.withColumn("nearest", F.sort_array("nearest")).withColumn("nearest", F.expr(f"slice({unrepeated}, 1, {k})"))
+    is_new = "i = 0 OR entry.visit.visit_id IS DISTINCT FROM nearest[i - 1].visit.visit_id"
+    ordered = found.withColumn("nearest", F.sort_array("nearest"))
+    return ordered.withColumn("nearest", F.expr(f"slice(filter(nearest, (entry, i) -> {is_new}), 1, {k})"))

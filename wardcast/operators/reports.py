@@ -11,7 +11,7 @@ one wrong value becomes one null and the rest of the file still counts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.expressions import exprs
+from wardcast.functions.expressions import exprs, with_columns_once
 from wardcast.functions.labels import CLASS_NAMES
 from wardcast.functions.numbers import round_score
 from wardcast.operators.metrics import HEADLINE_METRICS, with_metrics
@@ -56,11 +56,9 @@ def parse_reports(files: DataFrame) -> DataFrame:
     """Add `models`, the file's values by model name; null unless json_text is one complete JSON object."""
     # The parser stops after the first value. Parsing [<text>, 0] makes it refuse whatever follows the object.
     values = "try_variant_get(try_parse_json(concat('[', json_text, ',0]')), '$', 'array<variant>')"
-    return files.selectExpr("*", f"{values} AS parsed").selectExpr(
-        "* EXCEPT (parsed)",
-        rf"""CASE WHEN size(parsed) = 2 AND json_text RLIKE r'\}}\s*+\z'
-            THEN try_variant_get(parsed[0], '$', '{_OBJECT}') END AS models""",
-    )
+    is_alone = r"size(parsed) = 2 AND json_text RLIKE r'\}\s*+\z'"
+    models = F.expr(f"if({is_alone}, {_read_as('parsed[0]', _OBJECT)}, NULL)")
+    return with_columns_once(files.withColumn("parsed", F.expr(values)), {"models": models}).drop("parsed")
 
 
 def unreadable_reports(files: DataFrame) -> DataFrame:

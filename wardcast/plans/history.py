@@ -12,7 +12,7 @@ from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wardcast.plans.cleaning import read_export
 from wardcast.schema import VISITS
 from wardcast.session import side_by_side
-from wardcast.sources.monthly import MonthlyTable
+from wardcast.sources.monthly import MonthlyTable, by_month
 from wardcast.sources.tables import read_csv, read_visits, write_csv, write_parquet
 
 DECIDING_LINE_COLUMNS = (*VISITS, "source_row", "exported_at")
@@ -22,13 +22,16 @@ class ExportMismatchError(RuntimeError):
     """Visits did not come back from their CSV files as they were written."""
 
 
-def publish_capacity_report(spark: SparkSession, visits: str, output: str, alert_share: float = ALERT_SHARE) -> DataFrame:
+def publish_capacity_report(
+    spark: SparkSession, visits: str, output: str, alert_share: float = ALERT_SHARE
+) -> DataFrame:
     """Publish every month's ward load, monthly figures and long-stay alert.
 
     Writes and returns capacity_report, which has one folder per month.
     """
     rows = read_visits(spark, visits, ("admitted_at", "ward", "los", "los_class"))
-    return write_parquet(capacity.capacity_report(rows, alert_share), f"{output}/capacity_report", ["period"])
+    report = by_month(capacity.capacity_report(rows, alert_share))
+    return write_parquet(report, f"{output}/capacity_report", ["period"])
 
 
 def store_history(spark: SparkSession, visits: str, table: str) -> DataFrame:
@@ -112,7 +115,7 @@ def export_visits(spark: SparkSession, visits: str, output: str) -> DataFrame:
     Writes visits.csv. Returns figures per month about what was read back.
     """
     original = read_visits(spark, visits)
-    write_csv(with_period(original), f"{output}/visits.csv", ["period"])
+    write_csv(by_month(with_period(original)), f"{output}/visits.csv", ["period"])
     copy = original if original.isEmpty() else read_csv(spark, f"{output}/visits.csv", VISITS)
     written, read = side_by_side(spark, lambda: _fingerprints(original), lambda: _fingerprints(copy))
     if changed := sorted({str(period) for period, *_ in written ^ read}):

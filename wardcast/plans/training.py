@@ -63,7 +63,8 @@ def write_fold_sets(spark: SparkSession, visits: str, output: str, seed: int = D
     if not patients.agg(*exprs(leaks="bool_or(side = 'train') AND bool_or(side != 'train')")).where("leaks").isEmpty():
         raise PatientLeakError(f"A patient is on both sides of a fold in {output}/fold_sets")
     keys = ["fold", "side", "los_class"]
-    counts = stored.groupBy(*keys).agg(*exprs(n_real="count_if(NOT is_synthetic)", n_synthetic="count_if(is_synthetic)"))
+    kinds = exprs(n_real="count_if(NOT is_synthetic)", n_synthetic="count_if(is_synthetic)")
+    counts = stored.groupBy(*keys).agg(*kinds)
     every_key = (
         spark.range(N_FOLDS, numPartitions=1)
         .selectExpr("int(id) AS fold", "explode(array('train', 'validation')) AS side")
@@ -131,11 +132,7 @@ def train_models(
         models, notes = fit_both(data), {family: _default_notes(family) for family in FAMILIES}
 
     matrices = materialize(for_each_model(models, lambda model: split_matrices(data, model)))
-    if choose_by_search:
-        champion = max(FAMILIES, key=lambda family: notes[family]["mean_f1"])
-    else:
-        on_test = matrices.where("split_name = 'test'").withColumnRenamed("split_name", "run_name")
-        champion = next((row.model_name for row in metrics.select_champions(on_test).collect()), metrics.TIE_WINNER)
+    champion = max(FAMILIES, key=lambda name: notes[name]["mean_f1"]) if choose_by_search else _best_on_test(matrices)
 
     encoded = write_parquet(data.vocabulary.encode(split).drop("fold"), f"{bundle}/encoded_visits.parquet")
     sizes = _split_sizes(data.visit_counts.selectExpr("*", _SPLIT_NAME), "n")
@@ -149,7 +146,12 @@ def train_models(
     reloaded = load_bundle(spark, bundle)
     check_same_scores(trained, reloaded, data.visit_counts)
     return for_each_model(reloaded.models.values(), lambda model: with_predictions(encoded, model)).selectExpr(
-        "visit_id", "model_name", "los_class", "split_name", "predicted_class", f"model_name = '{champion}' AS is_champion"
+        "visit_id",
+        "model_name",
+        "los_class",
+        "split_name",
+        "predicted_class",
+        f"model_name = '{champion}' AS is_champion",
     )
 
 
@@ -169,6 +171,12 @@ def split_matrices(data: TrainingData, model: TreeModel) -> DataFrame:
     return metrics.confusion_matrices(predicted, ["split_name"], actual="los_class", weight="n")
 
 
+def _best_on_test(matrices: DataFrame) -> str:
+    one_run = matrices.where("split_name = 'test'").withColumnRenamed("split_name", "run_name")
+    best = metrics.select_champions(one_run).first()
+    return best.model_name if best else metrics.TIE_WINNER
+
+
 def _default_notes(family: str) -> dict:
     return {"setting": asdict(DEFAULT_SETTINGS[family])}
 

@@ -15,7 +15,8 @@ _VISIT_COLUMNS = ", ".join(VISITS)
 
 def standardize_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every export line with trimmed values and standard names: a staging table that keeps secondary diagnoses."""
-    return cleaning.standardize(load(spark, sf_dir, "admission_lines")).selectExpr("source_row", *LINE_COLUMNS, "chapter")
+    lines = cleaning.standardize(load(spark, sf_dir, "admission_lines"))
+    return lines.selectExpr("source_row", *LINE_COLUMNS, "chapter")
 
 
 STANDARD_LINES_SQL = f"""
@@ -32,7 +33,8 @@ def stay_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _PARSED_TIMES = ", ".join(
-    f"if(strftime(try_cast({name} AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = {name}, try_cast({name} AS TIMESTAMP), NULL) AS {name}"
+    f"""CASE WHEN strftime(try_cast({name} AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = {name}
+        THEN try_cast({name} AS TIMESTAMP) END AS {name}"""
     for name in ("admitted_at", "discharged_at")
 )
 _TIMED_LINES = f"""(
@@ -43,7 +45,8 @@ _TIMED_LINES = f"""(
         ['Senin', 'Selasa', 'Rabu', 'Kamis', 'Jumat', 'Sabtu', 'Minggu'][isodow(admitted_at)] AS admit_day,
         {sql.age("age_text")} AS age
     FROM (SELECT * REPLACE ({_PARSED_TIMES}) FROM ({STANDARD_LINES_SQL})))"""
-STAY_LENGTHS_SQL = f"SELECT source_row, admitted_at, discharged_at, los, los_class, period, admit_day FROM {_TIMED_LINES}"
+STAY_LENGTHS_SQL = f"""
+    SELECT source_row, admitted_at, discharged_at, los, los_class, period, admit_day FROM {_TIMED_LINES}"""
 
 
 def rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -194,7 +197,8 @@ REFRESHED_WARD_LOAD_SQL = f"""
         SELECT period FROM merged WHERE origin != 'kept'
         UNION
         SELECT {sql.month("h.admitted_at")} FROM visit_history h JOIN merged USING (visit_id) WHERE origin = 'updated')
-    SELECT period, ward, {sql.class_counts()}, period IN (FROM touched) AS refreshed FROM merged GROUP BY period, ward"""
+    SELECT period, ward, {sql.class_counts()}, period IN (FROM touched) AS refreshed
+    FROM merged GROUP BY period, ward"""
 
 
 def export_visits_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -206,6 +210,7 @@ EXPORT_FIGURES_SQL = f"""
     SELECT {sql.month("admitted_at")} AS period, count(*) AS n_visits,
         count(DISTINCT patient_id) FILTER (patient_id != '') AS n_patients,
         min(patient_id) FILTER (patient_id != '') AS first_patient_id, max(admitted_at) AS last_admitted_at,
-        sum(los)::BIGINT AS total_los, count(*) FILTER (diagnosis_text IS NULL OR diagnosis_text = '') AS n_missing_texts,
+        sum(los)::BIGINT AS total_los,
+        count(*) FILTER (diagnosis_text IS NULL OR diagnosis_text = '') AS n_missing_texts,
         coalesce(sum(length(diagnosis_text)), 0)::BIGINT AS text_length
     FROM visit_history GROUP BY 1"""

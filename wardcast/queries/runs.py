@@ -99,7 +99,8 @@ RECALL_GATE_SQL = f"""
 
 def overfit_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much better each model does on its training visits than on its test visits."""
-    return metrics.overfit_gap(metrics.confusion_matrices(load(spark, sf_dir, "prediction_log"), [*RUN_KEYS, "split_name"]))
+    log = load(spark, sf_dir, "prediction_log")
+    return metrics.overfit_gap(metrics.confusion_matrices(log, [*RUN_KEYS, "split_name"]))
 
 
 OVERFIT_GAP_SQL = f"""

@@ -99,7 +99,8 @@ def explain_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rescore_after_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored scores after the forest took over from boosting, showing which predictions changed."""
-    uploads, bundle, table = table_path(sf_dir, "upload_rows"), work_folder(spark, "bundle"), work_folder(spark, "scores")
+    uploads = table_path(sf_dir, "upload_rows")
+    bundle, table = work_folder(spark, "bundle"), work_folder(spark, "scores")
     load_bundle(spark, sf_dir).save(bundle)
     update_scores(spark, uploads, bundle, table)
     scores = swap_model(spark, uploads, bundle, table, FOREST)
@@ -109,7 +110,8 @@ def rescore_after_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
 SWAPPED_SCORES_SQL = f"""
     SELECT row_id, 'forest' AS model_name, b.predicted_class AS previous_class, f.predicted_class, f.p_long,
         b.predicted_class != f.predicted_class AS changed
-    FROM {sql.predictions(ENCODED_UPLOADS_SQL)} b JOIN {sql.predictions(ENCODED_UPLOADS_SQL, "forest")} f USING (row_id)"""
+    FROM {sql.predictions(ENCODED_UPLOADS_SQL)} b
+        JOIN {sql.predictions(ENCODED_UPLOADS_SQL, "forest")} f USING (row_id)"""
 
 
 def predict_intake_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -143,7 +145,8 @@ FORECAST_VERSUS_ACTUAL_SQL = f"""
         FROM ({FORM_PREDICTIONS_SQL}) WHERE age IS NOT NULL GROUP BY visit_id)
     SELECT {sql.month("admitted_at")} AS period, ward, count(*) AS n_visits, count(guess) AS n_forecast,
         count(*) FILTER (guess = los_class) AS n_correct, count(*) FILTER (guess = 2) AS n_predicted_long,
-        count(guess) FILTER (los_class = 2) AS n_actual_long, count(*) FILTER (guess = 2 AND los_class = 2) AS n_long_found
+        count(guess) FILTER (los_class = 2) AS n_actual_long,
+        count(*) FILTER (guess = 2 AND los_class = 2) AS n_long_found
     FROM ({CLEAN_VISITS_SQL}) LEFT JOIN latest USING (visit_id) GROUP BY ALL"""
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.bundle import load_bundle
 from wardcast.queries import sql_fragments as sql
-from wardcast.queries.cleaning import CLEAN_VISITS_SQL
+from wardcast.queries.cleaning import CLEAN_VISITS_SQL, VISITS_WITH_SOURCE_SQL
 from wardcast.queries.runs import TEST_METRICS_SQL
 from wardcast.queries.scoring import FORM_PREDICTIONS_SQL, UPLOAD_PREDICTIONS_SQL
+from wardcast.queries.visits import WARD_LOAD_SQL
 from wardcast.session import work_folder
 from wardcast.sources.inbox import restore_inbox
 from wardcast.sources.monthly import MonthlyTable
@@ -22,6 +23,9 @@ def stream_clean_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return admissions.stored_visits(spark, output)
 
 
+STREAMED_VISITS_SQL = VISITS_WITH_SOURCE_SQL
+
+
 def stream_long_stay_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The monthly figures and long-stay alerts, raised and withdrawn while the export lines streamed in."""
     output = work_folder(spark, "alerts")
@@ -43,18 +47,23 @@ def stream_ward_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return MonthlyTable(spark, f"{output}/ward_load").read()
 
 
+STREAMED_WARD_LOAD_SQL = WARD_LOAD_SQL
+
+
 def stream_workbook_inbox(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files and lines per month of receipt, after each admission workbook was loaded from a watched folder."""
     inbox, output = work_folder(spark, "inbox"), work_folder(spark, "workbooks")
     n_files = restore_inbox(load(spark, sf_dir, "export_files"), inbox)
-    admissions.load_workbooks(spark, inbox, output, files_per_batch=max(n_files // REPLAY_BATCHES, 1)).awaitTermination()
+    files_per_batch = max(n_files // REPLAY_BATCHES, 1)
+    admissions.load_workbooks(spark, inbox, output, files_per_batch=files_per_batch).awaitTermination()
     return admissions.inbox_report(admissions.loaded_workbooks(spark, output))
 
 
 def stream_score_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The active model's score for every uploaded row, appended while the rows streamed in."""
     output = work_folder(spark, "scores")
-    predictions.append_scores(replay(spark, sf_dir, "upload_rows"), load_bundle(spark, sf_dir), output).awaitTermination()
+    uploads = replay(spark, sf_dir, "upload_rows")
+    predictions.append_scores(uploads, load_bundle(spark, sf_dir), output).awaitTermination()
     return spark.read.parquet(f"{output}/scores")
 
 

@@ -122,10 +122,12 @@ WARD_TREND_SQL = f"""
     WITH months AS (
         SELECT generate_series(date_trunc('month', min(admitted_at)), max(admitted_at), INTERVAL 1 MONTH)
         FROM visit_history),
-    calendar AS (SELECT ward, {sql.month("unnest((FROM months))")} AS period FROM (SELECT DISTINCT ward FROM visit_history))
+    calendar AS (
+        SELECT ward, {sql.month("unnest((FROM months))")} AS period FROM (SELECT DISTINCT ward FROM visit_history))
     SELECT ward, period, count(los) AS n_visits, coalesce(sum(los), 0)::BIGINT AS stay_days,
         count(*) FILTER (los_class = 2) AS n_long, n_long / nullif(n_visits, 0) AS long_share,
-        10 * n_long > n_visits AS alert, n_visits - lag(n_visits) OVER (PARTITION BY ward ORDER BY period) AS visit_change
+        10 * n_long > n_visits AS alert,
+        n_visits - lag(n_visits) OVER (PARTITION BY ward ORDER BY period) AS visit_change
     FROM calendar LEFT JOIN {_VISITS} USING (ward, period) GROUP BY ward, period"""
 
 

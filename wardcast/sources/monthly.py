@@ -77,7 +77,7 @@ class MonthlyTable:
         """Add rows, drop what the `replacing` months held before, and keep notes, all in one step."""
         write_id = uuid.uuid4().hex
         folder = f"{self._months}/write_id={write_id}"
-        by_folder(rows, "period").write.partitionBy("period").parquet(folder)
+        by_month(rows).write.partitionBy("period").parquet(folder)
         writes = {period: write_ids for period, write_ids in self.writes.items() if period not in replacing}
         for name in Folder(self._spark, folder).names("period=*"):
             period = name.removeprefix("period=")
@@ -112,7 +112,8 @@ class MonthlyTable:
         rows = changes.drop("stored_period")
         if rewritten:
             replacements = changes.where("stored_period IS NOT NULL").alias("new")
-            rows = self.read(rewritten).alias("stored").join(replacements, _same_keys(keys), "left_anti").unionByName(rows)
+            staying = self.read(rewritten).alias("stored").join(replacements, _same_keys(keys), "left_anti")
+            rows = staying.unionByName(rows)
         self.write(rows, rewritten, **notes)
 
     def merge(self, updates: DataFrame, keys: Sequence[str], replace_if: str = "true", **notes) -> None:
@@ -128,9 +129,9 @@ class MonthlyTable:
         return stale
 
 
-def by_folder(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Shuffle rows for a partitioned write: each folder gets few files, and a huge folder still gets many tasks."""
-    return rows.hint("rebalance", *partition_by)
+def by_month(rows: DataFrame) -> DataFrame:
+    """Shuffle rows for a partitioned write: each month gets few files, and a huge month still gets many tasks."""
+    return rows.hint("rebalance", "period")
 
 
 def _same_keys(keys: Sequence[str]) -> Column:

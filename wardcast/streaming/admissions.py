@@ -29,7 +29,8 @@ def maintain_visits(
     """Keep one clean row per visit while export lines stream in, late and out of order. See stored_visits."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_deciding_lines(MonthlyTable(batch.sparkSession, f"{output}/visits"), batch, (*VISITS, "source_row"), rules)
+        visits = MonthlyTable(batch.sparkSession, f"{output}/visits")
+        merge_deciding_lines(visits, batch, (*VISITS, "source_row"), rules)
 
     return for_each_batch(lines, output, every, merge)
 
