@@ -90,11 +90,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardcast").setLevel(logging.INFO)
     spark, job = build_session(f"wardcast {options.command}"), COMMANDS[options.command]
-    result = job(**{name: _argument(spark, each, options) for name, each in inspect.signature(job).parameters.items()})
+    try:
+        result = job(*(_argument(spark, each, options) for each in inspect.signature(job).parameters.values()))
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"wardcast {options.command}: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:

@@ -1,4 +1,4 @@
-"""A lookup join that stays even when one key holds a large share of the rows."""
+"""Joins that broadcast only after counting, and have another way when the count is too high."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from wardcast.schema import quoted
 from wardcast.session import materialize
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_HASHES = 5_000_000
 SALTS = 1024
 
 
@@ -27,13 +28,26 @@ def look_up(
     """
     table = materialize(table)
     if table.count() <= max_broadcast_rows:
-        return _join(rows, F.broadcast(table), keys, how)
+        return join_on(rows, F.broadcast(table), keys, how)
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({row_key}), {SALTS})"))
-    copies = _join(salted.select(*keys, "salt").distinct(), table, keys, "inner")
-    return _join(salted, copies, [*keys, "salt"], how).drop("salt")
+    copies = join_on(salted.select(*keys, "salt").distinct(), table, keys, "inner")
+    return join_on(salted, copies, [*keys, "salt"], how).drop("salt")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    same_keys = F.expr(" AND ".join(f"asking.{key} <=> entry.{key}" for key in keys))
-    added = (f"entry.{quoted(name)}" for name in table.columns if name not in keys)
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
+    """A large table cut down, ahead of a join, to about the rows whose keys are among the `n_wanted` given rows.
+
+    Few keys are broadcast as hashes, which spares the table its shuffle. For many, the table is left whole.
+    """
+    if n_wanted > MAX_BROADCAST_HASHES:
+        return table
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS key_hash"
+    hashes = F.broadcast(wanted.selectExpr(key_hash))
+    return table.selectExpr("*", key_hash).join(hashes, "key_hash", "left_semi").drop("key_hash")
+
+
+def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join on columns of the same names in which null equals null."""
+    same_keys = F.expr(" AND ".join(f"asking.{quoted(key)} <=> entry.{quoted(key)}" for key in keys))
+    added = () if how == "left_anti" else (f"entry.{quoted(name)}" for name in table.columns if name not in keys)
     return rows.alias("asking").join(table.alias("entry"), same_keys, how).selectExpr("asking.*", *added)

@@ -49,10 +49,8 @@ def merge_export(spark: SparkSession, lines: str, table: str, rules: CleaningRul
     """
     history = MonthlyTable(spark, table)
     visits = with_period(cleaning.clean_visits(read_export(spark, lines), rules=rules)).where("visit_id IS NOT NULL")
-    changes = history.match(visits, ["visit_id"]).selectExpr(
-        "*", "if(stored_period IS NULL, 'inserted', 'updated') AS origin", f"{history.version + 1} AS version"
-    )
-    history.apply(changes, ["visit_id"])
+    updates = visits.selectExpr("*", "'inserted' AS origin", f"{history.version + 1} AS version")
+    history.merge(updates, ["visit_id"], on_replace={"origin": "'updated'"})
     return history.read().selectExpr(*VISITS, f"if(version = {history.version}, origin, 'kept') AS origin")
 
 

@@ -41,7 +41,7 @@ def write_files(parts: DataFrame, folder: str) -> int:
             n_files += 1
         yield pa.record_batch({"n": [n_files]})
 
-    return sum(row.n for row in parts.select("name", "content").mapInArrow(write, "n bigint").collect())
+    return parts.select("name", "content").mapInArrow(write, "n bigint").selectExpr("zeroifnull(sum(n))").first()[0]
 
 
 def open_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -9,11 +9,12 @@ the current folders of every month. Nothing is ever deleted.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.operators.joins import MAX_BROADCAST_ROWS, join_on, narrow_to
 from wardcast.schema import ddl, quoted
 from wardcast.session import materialize
 from wardcast.sources.folder import Folder, Manifests
@@ -86,40 +87,40 @@ class MonthlyTable:
             {"columns": dict(rows.dtypes), "writes": dict(sorted(writes.items())), "notes": self.notes | notes}
         )
 
-    def match(self, updates: DataFrame, keys: Sequence[str], replace_if: str = "true") -> DataFrame:
-        """The updates that would change the table, with the stored_period of the row that each replaces.
-
-        Keys must be unique on both sides, so they cannot skew the join; null equals null. `replace_if` is
-        an SQL condition on `new` and `stored`. Only the columns it names and the keys are scanned.
+    def merge(
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        replace_if: str = "true",
+        on_replace: Mapping[str, str] | None = None,
+        **notes,
+    ) -> None:
+        """Insert rows with new keys and replace rows with stored ones, even across months.
+
+        Keys must be unique on both sides, so they cannot skew a join; null equals null. `replace_if` is an
+        SQL condition on `new` and `stored`, and `on_replace` sets columns of the replacing rows.
+        Only months that lose a row are rewritten; the others are added to.
         """
         if not self.exists():
-            return updates.selectExpr("*", "string(NULL) AS stored_period")
-        return (
-            updates.alias("new")
-            .join(self.read().alias("stored"), _same_keys(keys), "left")
-            .where(f"stored.period IS NULL OR ({replace_if})")
-            .selectExpr("new.*", "stored.period AS stored_period")
-        )
-
-    def apply(self, changes: DataFrame, keys: Sequence[str], **notes) -> None:
-        """Store the result of `match`. Only months that lose a row are rewritten; the others are added to."""
-        if not self.exists():
-            self.write(changes.drop("stored_period"), **notes)
+            self.write(updates, **notes)
             return
-        changes = materialize(changes)
-        gaining, losing = changes.selectExpr("collect_set(period)", "collect_set(stored_period)").first()
-        rewritten = {*losing, *(month for month in gaining if len(self.writes.get(month, ())) >= MAX_FOLDERS_PER_MONTH)}
-        rows = changes.drop("stored_period")
-        if rewritten:
-            replacements = changes.where("stored_period IS NOT NULL").alias("new")
-            staying = self.read(rewritten).alias("stored").join(replacements, _same_keys(keys), "left_anti")
-            rows = staying.unionByName(rows)
+        updates = materialize(updates)
+        n_updates, gaining = updates.selectExpr("count(*)", "collect_set(period)").first()
+        stored = narrow_to(self.read(), updates, keys, n_updates).selectExpr(*keys, "struct(*) AS stored")
+        pairs = join_on(updates.selectExpr(*keys, "struct(*) AS new"), stored, keys, "inner")
+        matches = materialize(pairs.selectExpr(*keys, "stored.period AS stored_period", f"({replace_if}) AS replaces"))
+        n_matches, losing = matches.selectExpr("count(*)", "collect_set(if(replaces, stored_period, NULL))").first()
+        if n_matches <= MAX_BROADCAST_ROWS:
+            matches = F.broadcast(matches)
+
+        marks = {name: F.expr(f"if(replaces, {value}, {name})") for name, value in (on_replace or {}).items()}
+        accepted = join_on(updates, matches, keys, "left").where("stored_period IS NULL OR replaces")
+        rows = accepted.withColumns(marks).drop("stored_period", "replaces")
+        crowded = {period for period in gaining if len(self.writes.get(period, ())) >= MAX_FOLDERS_PER_MONTH}
+        if rewritten := crowded.union(losing):
+            rows = join_on(self.read(rewritten), matches.where("replaces"), keys, "left_anti").unionByName(rows)
         self.write(rows, rewritten, **notes)
 
-    def merge(self, updates: DataFrame, keys: Sequence[str], replace_if: str = "true", **notes) -> None:
-        """Insert rows with new keys and replace rows with stored ones, even across months."""
-        self.apply(self.match(updates, keys, replace_if), keys, **notes)
-
     def refresh_from(self, source: "MonthlyTable", summarize: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Keep this table a month-by-month summary of another. Returns the months that had to be redone."""
         seen, current = self.notes.get("source_writes", {}), source.writes
@@ -132,7 +133,3 @@ class MonthlyTable:
 def by_month(rows: DataFrame) -> DataFrame:
     """Shuffle rows for a partitioned write: each month gets few files, and a huge month still gets many tasks."""
     return rows.hint("rebalance", "period")
-
-
-def _same_keys(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"new.{quoted(key)} <=> stored.{quoted(key)}" for key in keys))

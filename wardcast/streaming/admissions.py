@@ -79,8 +79,8 @@ def load_workbooks(
     def load(files: DataFrame, batch_no: int) -> None:
         empty = empty_files(files.sparkSession, inbox)
         if batch_no:
-            known = loaded_workbooks(files.sparkSession, output).records.where(f"row_no = 0 AND batch_no < {batch_no}")
-            empty = empty.join(known.where("status = 'unreadable'"), "file_name", "left_anti")
+            known = files.sparkSession.read.parquet(f"{output}/rejected_files").where(f"batch_no < {batch_no}")
+            empty = empty.join(known, "file_name", "left_anti")
         deliveries = decode(files.unionByName(empty), EXPORTS).stored(f"{output}/decoded/batch_no={batch_no}")
         write_parquet(deliveries.rejected(), f"{output}/rejected_files/batch_no={batch_no}")
 

@@ -1,5 +1,7 @@
 """Streams of uploads, intake forms and logged predictions. A stream keeps the bundle that it was started with."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +10,7 @@ from wardcast.models.bundle import Bundle
 from wardcast.operators import capacity, metrics
 from wardcast.operators.capacity import with_period
 from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules, standardize
+from wardcast.operators.joins import look_up, narrow_to
 from wardcast.plans.history import merge_deciding_lines
 from wardcast.session import materialize, side_by_side
 from wardcast.sources.folder import Manifests
@@ -16,6 +19,7 @@ from wardcast.sources.tables import write_parquet
 from wardcast.streaming.runner import STATE_ON_DISK, for_each_batch, start, stream_defaults
 
 _FORECAST_COLUMNS = ("form_id", "visit_id", "predicted_class", "period")
+_STAY_COLUMNS = ("visit_id", "source_row", "los", "los_class")
 
 
 def append_scores(uploads: DataFrame, bundle: Bundle, output: str, every: str | None = None) -> StreamingQuery:
@@ -59,16 +63,19 @@ def pair_outcomes(
         new_lines = batch.where("line IS NOT NULL").select("line.*")
         new_forms = batch.where("form.visit_id IS NOT NULL").select("form.*")
         scored = with_period(scoring.score_forms(new_forms, bundle).where("is_valid"), "submitted_at")
-        due, _ = side_by_side(
-            spark,
-            lambda: materialize(scored.select(*_FORECAST_COLUMNS)),
-            lambda: merge_deciding_lines(stays, new_lines, ("visit_id", "source_row", "los", "los_class"), rules),
-        )
-        if forecasts.exists():
-            mentioned = standardize(new_lines).select("visit_id").distinct()
-            due = due.union(forecasts.read().join(mentioned, "visit_id", "left_semi").select(*_FORECAST_COLUMNS))
-        outcomes = stays.read().where("is_usable").select("visit_id", "los", "los_class")
-        pairs = due.distinct().join(outcomes, "visit_id", "left")
+
+        def due_forecasts() -> DataFrame:
+            due = scored.select(*_FORECAST_COLUMNS)
+            if forecasts.exists():
+                mentioned = standardize(new_lines).select("visit_id")
+                affected = narrow_to(forecasts.read(), mentioned, ["visit_id"], mentioned.count())
+                due = due.union(affected.select(*_FORECAST_COLUMNS))
+            return materialize(due.distinct())
+
+        merge_stays = partial(merge_deciding_lines, stays, new_lines, _STAY_COLUMNS, rules)
+        due, _ = side_by_side(spark, due_forecasts, merge_stays)
+        outcomes = narrow_to(stays.read().where("is_usable"), due, ["visit_id"], due.count())
+        pairs = look_up(due, outcomes.select("visit_id", "los", "los_class"), ["visit_id"], "form_id", how="left")
         forecasts.merge(pairs, ["form_id"], replace_if="new.los IS DISTINCT FROM stored.los")
 
     return for_each_batch(both, output, every, update)
