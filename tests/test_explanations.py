@@ -8,6 +8,8 @@ import pytest
 
 from tests import brute_force
 from tests.support import arrow, assert_same_rows, dicts, frame, stored
+from wardcast.models import tree_model
+from wardcast.models.diagnostics import describe_trees
 from wardcast.models.ensemble import Ensemble
 from wardcast.models.explanations import contributions_by_class
 from wardcast.models.scoring import with_predictions
@@ -68,12 +70,14 @@ def test_broken_trees_are_refused(damage):
 
 
 @pytest.mark.parametrize("family", FAMILIES)
-def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, family):
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, monkeypatch, family):
+    monkeypatch.setattr(tree_model, "_CELLS_PER_SHARD", 2)
     nodes, rows = frame(spark, random_nodes(9, 4), TREE_NODES), frame(spark, random_rows(80), HOLDOUT_ROWS)
     whole, sharded = TreeModel(family, nodes), TreeModel(family, nodes, max_broadcast_nodes=40)
     assert whole.ensemble is not None and sharded.ensemble is None
     assert_same_rows(dicts(with_predictions(rows, sharded)), dicts(with_predictions(rows, whole)))
     assert_same_rows(dicts(contributions_by_class(rows, sharded)), dicts(contributions_by_class(rows, whole)))
+    assert_same_rows(dicts(describe_trees(sharded, rows)), dicts(describe_trees(whole, rows)))
 
 
 @pytest.fixture(scope="module")

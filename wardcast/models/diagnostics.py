@@ -13,6 +13,7 @@ from wardcast.schema import CLASS_SUFFIXES, FEATURES
 
 _COUNTS = tuple(f"n_{suffix}" for suffix in CLASS_SUFFIXES)
 _TREES_PER_GROUP = 10
+_CELLS_PER_CHUNK = 2048
 
 
 def loss_by_round(rows: DataFrame, model: TreeModel, weight: str = "1") -> DataFrame:
@@ -36,7 +37,6 @@ def loss_by_round(rows: DataFrame, model: TreeModel, weight: str = "1") -> DataF
 
 def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
     """Per tree: its nodes, leaves, depth and root cover, and how many leaves the encoded rows reach."""
-    shared = model.broadcast
 
     def shapes(nodes: pa.Table) -> pa.Table:
         trees = Ensemble.from_arrow(nodes)
@@ -54,15 +54,14 @@ def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
             }
         )
 
-    def reached_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
+    def reached_leaves(trees: Ensemble, cells: pa.Table) -> pa.Table:
         is_reached = np.zeros(len(trees.feature), bool)
-        for batch in batches:
+        for batch in cells.to_batches(_CELLS_PER_CHUNK):
             is_reached[trees.leaves(feature_matrix(batch[name] for name in FEATURES))] = True
-        yield pa.record_batch({"tree_no": trees.tree_no[is_reached], "node_no": trees.node_no[is_reached]})
+        return pa.table({"tree_no": trees.tree_no[is_reached], "node_no": trees.node_no[is_reached]})
 
     shape = model.nodes.selectExpr("*", f"tree_no DIV {_TREES_PER_GROUP} AS tree_group").groupBy("tree_group")
-    reached = model.cells(rows).mapInArrow(reached_leaves, "tree_no int, node_no int").groupBy("tree_no")
+    reached = model.meet(model.cells(rows), reached_leaves, "tree_no int, node_no int").groupBy("tree_no")
     return (
         shape.applyInArrow(shapes, "tree_no int, n_nodes bigint, n_leaves bigint, depth int, root_cover double")
         .join(reached.agg(*exprs(n_leaves_reached="count(DISTINCT node_no)")), "tree_no", "left")

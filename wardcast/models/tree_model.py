@@ -1,7 +1,7 @@
 """A fitted model as a table of nodes, and the two ways of applying it to a table of rows."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 
 import numpy as np
@@ -47,11 +47,13 @@ class TreeModel:
         return "margin" if self.name == BOOSTING else "probability"
 
     @cached_property
+    def n_trees(self) -> int:
+        return len(self.ensemble.roots) if self.ensemble else self.nodes.where("node_no = 0").count()
+
+    @property
     def divisor(self) -> int:
         """What a sum over the trees is divided by to give the model's output."""
-        if self.name == BOOSTING:
-            return 1
-        return len(self.ensemble.roots) if self.ensemble else self.nodes.where("node_no = 0").count()
+        return 1 if self.name == BOOSTING else self.n_trees
 
     @cached_property
     def ensemble(self) -> Ensemble | None:
@@ -103,18 +105,19 @@ class TreeModel:
 
         return rows.withColumn("totals", tree_totals(*features))
 
-    def _sum_in_shards(self, cells: DataFrame, features: Sequence[str], kernel: Kernel, width: int) -> DataFrame:
-        """Let every shard of the trees meet every shard of the cells in a task, and add up the parts."""
-        cells = materialize(cells.withColumn("cell_id", F.monotonically_increasing_id()))
-        n_cell_shards = max(math.ceil(cells.count() / _CELLS_PER_SHARD), 1)
-        n_tree_shards = math.ceil(self.nodes.count() / self._max_broadcast_nodes)
+    def meet(self, cells: DataFrame, function: Callable[[Ensemble, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The rows of function(some trees, some cells), called so that every tree meets every cell once."""
+        if self.ensemble is not None:
+            shared = self.broadcast
 
-        def apply(trees: pa.Table, shard: pa.Table) -> pa.Table:
-            if not len(trees) or not len(shard):
-                return pa.table({"cell_id": shard["cell_id"][:0], "part": list_array(np.empty((0, width)))})
-            part = kernel(Ensemble.from_arrow(trees), feature_matrix(shard[name] for name in features))
-            return pa.table({"cell_id": shard["cell_id"], "part": list_array(part)})
+            def with_all_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from function(shared.value, pa.table(batch)).to_batches()
 
+            return cells.mapInArrow(with_all_trees, schema)
+
+        n_tree_shards = min(math.ceil(self.nodes.count() / self._max_broadcast_nodes), self.n_trees)
+        n_cell_shards = max(math.ceil(cells.count() / _CELLS_PER_SHARD), 1)
         trees = self.nodes.selectExpr(
             "*",
             f"pmod(tree_no, {n_tree_shards}) AS tree_shard",
@@ -123,12 +126,20 @@ class TreeModel:
         shards = cells.selectExpr(
             "*",
             f"explode(sequence(0, {n_tree_shards - 1})) AS tree_shard",
-            f"pmod(hash(cell_id), {n_cell_shards}) AS cell_shard",
+            f"pmod(hash(*), {n_cell_shards}) AS cell_shard",
         )
         keys = ("tree_shard", "cell_shard")
-        parts = trees.groupBy(*keys).cogroup(shards.groupBy(*keys))
+        pairs = trees.groupBy(*keys).cogroup(shards.groupBy(*keys))
+        return pairs.applyInArrow(lambda nodes, shard: function(Ensemble.from_arrow(nodes), shard), schema)
+
+    def _sum_in_shards(self, cells: DataFrame, features: Sequence[str], kernel: Kernel, width: int) -> DataFrame:
+        def parts(trees: Ensemble, shard: pa.Table) -> pa.Table:
+            part = kernel(trees, feature_matrix(shard[name] for name in features))
+            return pa.table({"cell_id": shard["cell_id"], "part": list_array(part)})
+
+        cells = materialize(cells.withColumn("cell_id", F.monotonically_increasing_id()))
         sums = f"array({', '.join(f'sum(part[{position}])' for position in range(width))})"
-        totals = parts.applyInArrow(apply, "cell_id bigint, part array<double>").groupBy("cell_id")
+        totals = self.meet(cells, parts, "cell_id bigint, part array<double>").groupBy("cell_id")
         return cells.join(totals.agg(*exprs(totals=sums)), "cell_id").drop("cell_id")
 
     def _age_band(self, age: str) -> str:

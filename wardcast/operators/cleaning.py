@@ -132,12 +132,7 @@ def cleaning_funnel(
     """The rows left after each cleaning stage, and the rows that each drops, from one scan."""
     eligible = F.coalesce(rules.approved() & rules.plausible_stay(), F.lit(False))
     lines = with_features(with_stays(export, rules), rules).withColumns(
-        {
-            "approved": rules.approved(),
-            "eligible": eligible,
-            "complete": rules.complete(),
-            "has_age": F.isnotnull(parse_age("age_text")),
-        }
+        {"approved": rules.approved(), "eligible": eligible, "complete": rules.complete()}
     )
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     per_visit = lines.groupBy("eligible", F.expr("if(eligible, visit_id, NULL)")).agg(
@@ -145,7 +140,7 @@ def cleaning_funnel(
             n_lines="count(*)",
             n_approved="count_if(approved)",
             complete=f"min_by(eligible AND complete, {position})",
-            usable=f"min_by(eligible AND complete AND has_age, {position})",
+            usable=f"min_by(eligible AND complete AND age IS NOT NULL, {position})",
         )
     )
     left = per_visit.selectExpr(
