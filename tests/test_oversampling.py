@@ -5,8 +5,8 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, random_visits, save, stored, visit
 from wardcast.operators import neighbors
-from wardcast.operators.neighbors import nearest_neighbors
-from wardcast.operators.oversampling import TooFewLongStaysError, oversample, target_size
+from wardcast.operators.neighbors import nearest_neighbors, stand_ins
+from wardcast.operators.oversampling import TooFewLongStaysError, oversample, synthesize, target_size
 from wardcast.plans.training import write_fold_sets
 from wardcast.queries import training
 from wardcast.schema import CATEGORIES, VISITS
@@ -94,6 +94,25 @@ def test_synthetic_rows_lie_between_real_neighbors(spark):
     assert_same_rows(dicts(oversample(frame(spark, visits[::-1], VISITS).repartition(7))), rows)
 
 
+def test_counted_copies_are_searched_and_drawn_like_the_visits_they_stand_for(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MAX_WEIGHT", 20)
+    distinct = [row | {"age": float(n)} for n, row in enumerate(random_visits(40))]
+    counted = [row | {"set_no": 0, "n": 200 if n == 7 else 1 + n % 8} for n, row in enumerate(distinct)]
+    copies = [row | {"visit_id": f"{row['age']}/{copy}"} for row in counted for copy in range(row["n"])]
+    found = nearest_neighbors(stand_ins(frame(spark, counted, VISITS | {"set_no": "int", "n": "bigint"})), n_bands=3)
+    assert found.sizes == {0: len(copies)} and found.n_rows < len(copies) / 2
+
+    truth = brute_force.distances(copies)
+    for row in found.rows.collect():
+        nearest = sorted(truth[f"{row.visit.age}/0"].values())[:5]
+        assert [entry.squared_distance**0.5 for entry in row.nearest] == pytest.approx(nearest)
+    age_of = {row.visit.visit_id: row.visit.age for row in found.rows.collect()}
+    drawn = Counter(age_of[row["base_id"]] for row in dicts(synthesize(found, [0], 201 * len(copies))))
+    assert drawn.total() == 200 * len(copies)
+    for row in counted:
+        assert drawn[row["age"]] == pytest.approx(200 * row["n"], abs=4 * (200 * row["n"]) ** 0.5)
+
+
 def test_oversampling_query_reaches_its_plan(spark, small_tables):
     sizes = training.oversample_long_stays(spark, small_tables).groupBy("los_class").count()
     targets = training.oversample_plan(spark, small_tables).select("los_class", "n_target")

@@ -33,18 +33,20 @@ _MOST_DIFFERENCES = len(CATEGORIES)
 _PASS_PROBES = 2_000_000
 _PASS_QUESTIONS = 100_000
 _MAX_BROADCAST_QUESTIONS = 2_000_000
-_STATE = ("set_no", "band", "visit", "variance")
+_MAX_WEIGHT = 100_000
+_STATE = ("set_no", "band", "visit", "weight", "variance")
 
 
 @dataclass(frozen=True)
 class Neighborhoods:
-    """One row per visit and set (set_no, band, visit, nearest), and the size of each set.
+    """One row per visit and set (set_no, band, visit, weight, nearest), and the summed weight of each set.
 
     `visit` is a struct of visit_id and the features. `nearest` lists structs of squared_distance, differences
     and `visit` by rising distance. Bands are numbered in the order of (age, visit_id).
     """
 
     rows: DataFrame
+    n_rows: int
     sizes: dict[int, int]
     k: int
 
@@ -59,19 +61,41 @@ class Neighborhoods:
         )
 
 
+def stand_ins(counted: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+    """Weighted visits to search in the place of n visits per set_no and features, when their ids do not matter.
+
+    Copies are interchangeable, and k + 1 of them already give each other all their neighbours. Only a
+    huge group gets more stand-ins than that, so that none of them is too heavy for a task.
+    """
+    n_copies = f"greatest(least(n, {k + 1}), ceil(n / {_MAX_WEIGHT}))"
+    # The hash skips nulls, so their places are hashed as well.
+    features = ", ".join(f"{name}, isnull({name})" for name in FEATURES)
+    return counted.selectExpr("*", f"explode(sequence(0, {n_copies} - 1)) AS copy").selectExpr(
+        "set_no", f"xxhash64({features}, copy) AS visit_id", *FEATURES, f"(n + copy) DIV {n_copies} AS weight"
+    )
+
+
 def nearest_neighbors(
     visits: DataFrame, k: int = N_NEIGHBORS, unproven_share: float = 0.0, n_bands: int | None = None
 ) -> Neighborhoods:
-    """Each visit's k nearest other visits. With a column set_no, each numbered set is searched on its own.
+    """Each visit's k nearest other visits.
+
+    With a column set_no, each numbered set is searched on its own. With a column weight, a row counts
+    that often in the variance.
 
     The search is exact by default. With `unproven_share`, it ends as soon as no more than that share of
     the visits is unsettled; those keep the nearest found so far, filled up by age alone.
     """
     sets = "set_no" if "set_no" in visits.columns else "0 AS set_no"
-    points = materialize(visits.selectExpr(sets, "0 AS band", f"struct(visit_id, {', '.join(FEATURES)}) AS visit"))
-    summaries = points.groupBy("set_no").agg(*exprs(n="count(*)", variance="var_pop(visit.age)")).collect()
-    sizes = {summary.set_no: summary.n for summary in summaries}
-    n_visits = n_unsettled = sum(sizes.values())
+    weight, variance = "1L AS weight", "var_pop(visit.age)"
+    if "weight" in visits.columns:
+        mean, mean_square = (f"sum(weight * pow(visit.age, {power})) / sum(weight)" for power in (1, 2))
+        weight, variance = "weight", f"greatest({mean_square} - pow({mean}, 2), 0)"
+    visit = f"struct(visit_id, {', '.join(FEATURES)}) AS visit"
+    points = materialize(visits.selectExpr(sets, "0 AS band", visit, weight))
+    summaries = points.groupBy("set_no").agg(*exprs(n="count(*)", size="sum(weight)", variance=variance)).collect()
+    sizes = {summary.set_no: summary.size for summary in summaries}
+    n_visits = n_unsettled = sum(summary.n for summary in summaries)
     # Past the square root, the window over the bands' ends would be longer than the windows within them.
     n_bands = n_bands or math.ceil(min(n_visits / BAND_VISITS, math.sqrt(n_visits / (2 * k))))
     if n_bands > 1:
@@ -103,7 +127,7 @@ def nearest_neighbors(
         unsettled = searched.where(f"NOT ({is_settled})")
         n_unsettled = unsettled.count()
     rows = reduce(DataFrame.unionByName, settled or [unsettled])
-    return Neighborhoods(rows.select("set_no", "band", "visit", "nearest"), sizes, k)
+    return Neighborhoods(rows.select("set_no", "band", "visit", "weight", "nearest"), n_visits, sizes, k)
 
 
 def _reach(k: int) -> str:

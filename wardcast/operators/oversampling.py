@@ -56,16 +56,23 @@ def synthesize(long_stays: Neighborhoods, sets: Collection[int], target: int, se
     def draw(purpose: str) -> str:
         return f"xxhash64({seed}, '{purpose}', set_no, id)"
 
+    # A draw is a position, and a base owns as many positions as it weighs. They meet in slots of average weight.
+    slot_size = math.ceil(sum(long_stays.sizes.values()) / long_stays.n_rows)
+    bases = _bases(long_stays).selectExpr(
+        "*", f"explode(sequence((stop - weight) DIV {slot_size}, (stop - 1) DIV {slot_size})) AS slot"
+    )
     set_sizes = ", ".join(f"{set_no}, {size}L" for set_no, size in sizes.items())
     draws = (
         long_stays.rows.sparkSession.range(1, target - fewest + 1)
         .selectExpr("id", f"explode(map({set_sizes})) AS (set_no, set_size)")
         .where(f"id <= {target} - set_size")
         .selectExpr("id", "set_no", f"pmod({draw('base')}, set_size) AS position")
+        .selectExpr("*", f"position DIV {slot_size} AS slot")
     )
     fraction = f"shiftrightunsigned({draw('age')}, 11) / {2.0**53}D"
     return (
-        draws.join(_bases(long_stays), ["set_no", "position"])
+        draws.join(bases, ["set_no", "slot"])
+        .where("position >= stop - weight AND position < stop")
         .selectExpr("*", f"int(pmod({draw('neighbor')}, {long_stays.k})) AS chosen")
         .selectExpr(
             "set_no",
@@ -119,7 +126,7 @@ def _as_real_rows(visits: DataFrame, *keep: str) -> DataFrame:
 
 
 def _bases(long_stays: Neighborhoods) -> DataFrame:
-    """Each set's visits numbered from 0, band by band, with what a synthetic row takes from them."""
+    """Each set's visits with their running weight (`stop`), and with what a synthetic row takes from them."""
 
     def most_frequent(name: str) -> str:
         values = f"nearest.visit.{name}"
@@ -130,13 +137,15 @@ def _bases(long_stays: Neighborhoods) -> DataFrame:
     # One row per set and band, and there are fewer bands than the square root of the visits.
     band_starts = (
         long_stays.rows.groupBy("set_no", "band")
-        .agg(*exprs(n="count(*)"))
+        .agg(*exprs(n="sum(weight)"))
         .selectExpr("set_no", "band", "sum(n) OVER (PARTITION BY set_no ORDER BY band) - n AS start")
     )
+    so_far = "PARTITION BY set_no, band ORDER BY age, base_id ROWS UNBOUNDED PRECEDING"
     return (
         long_stays.rows.selectExpr(
             "set_no",
             "band",
+            "weight",
             "visit.visit_id AS base_id",
             "visit.age",
             "nearest.visit.visit_id AS neighbor_ids",
@@ -144,5 +153,5 @@ def _bases(long_stays: Neighborhoods) -> DataFrame:
             *map(most_frequent, CATEGORIES),
         )
         .join(F.broadcast(band_starts), ["set_no", "band"])
-        .selectExpr("*", "start + row_number() OVER (PARTITION BY set_no, band ORDER BY age, base_id) - 1 AS position")
+        .selectExpr("*", f"start + sum(weight) OVER ({so_far}) AS stop")
     )
