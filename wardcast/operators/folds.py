@@ -44,9 +44,9 @@ def with_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SE
 
 
 def with_holdout(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Set the first fold aside for testing: its `fold` becomes TEST_FOLD and its split_name 'test'."""
+    """Set the first fold aside as split_name 'test' and `fold` TEST_FOLD. All others become 'train' and fold 0."""
     return with_folds(visits, n_folds, seed).withColumns(
-        {"split_name": F.expr("if(fold = 0, 'test', 'train')"), "fold": F.expr(f"if(fold = 0, {TEST_FOLD}, fold)")}
+        {"split_name": F.expr("if(fold = 0, 'test', 'train')"), "fold": F.expr(f"if(fold = 0, {TEST_FOLD}, 0)")}
     )
 
 

@@ -11,12 +11,11 @@ from wardcast.models.diagnostics import loss_by_round
 from wardcast.models.explanations import list_reasons, with_reasons
 from wardcast.models.forest import held_out_votes
 from wardcast.models.forest_nodes import ForestSetting
-from wardcast.models.scoring import PROBABILITIES, for_each_model, with_predicted_class, with_predictions
+from wardcast.models.scoring import PROBABILITIES, for_each_model, with_predicted_class
 from wardcast.models.training_data import OVERSAMPLED, PLAIN, prepare, validation_sets
 from wardcast.operators import metrics
 from wardcast.operators.folds import N_FOLDS, TEST_FOLD, with_folds, with_holdout
-from wardcast.operators.joins import look_up
-from wardcast.plans.training import TRAINING_COLUMNS, fit_both, split_matrices
+from wardcast.plans.training import TRAINING_COLUMNS, fit_both, predict_visits, split_matrices
 from wardcast.schema import DEFAULT_SEED
 from wardcast.sources.tables import read_visits, write_summaries
 
@@ -31,7 +30,7 @@ def compare_oversampling(spark: SparkSession, visits: str, output: str, seed: in
     encoded, matrices, predictions = data.vocabulary.encode(split), [], []
     for variant, model in zip(("plain", "oversampled"), fit_boosting(data)):
         matrices.append(split_matrices(data, model).withColumn("variant", F.lit(variant)))
-        predictions.append(with_predictions(encoded, model).withColumn("variant", F.lit(variant)))
+        predictions.append(predict_visits(data, model, encoded).withColumn("variant", F.lit(variant)))
     on_test = reduce(DataFrame.union, matrices).where("split_name = 'test'")
     write_summaries(output, variants=metrics.evaluation_summary(on_test, ["variant"]))
     columns = ("visit_id", "variant", "los_class", "split_name", "p_long", "predicted_class")
@@ -44,8 +43,7 @@ def predict_out_of_fold(spark: SparkSession, visits: str, seed: int = DEFAULT_SE
     data = prepare(folded, validation_sets(), seed)
     votes = with_predicted_class(held_out_votes(data, range(N_FOLDS), [ForestSetting()]))
     answers = votes.selectExpr("set_no AS fold", "cell", "los_class", *PROBABILITIES, "predicted_class")
-    placed = data.vocabulary.encode(folded).withColumn("cell", F.expr(data.grid.cell()))
-    return look_up(placed, answers, ["fold", "cell", "los_class"], row_key="visit_id").selectExpr(
+    return data.hand_out(data.vocabulary.encode(folded), answers, "fold", "los_class").selectExpr(
         "visit_id", "patient_id", "los_class", "fold", *PROBABILITIES, "predicted_class"
     )
 
@@ -56,7 +54,7 @@ def backtest(spark: SparkSession, visits: str, months: int = 12, seed: int = DEF
     start = rows.selectExpr(f"string(add_months(trunc(date(max(admitted_at)), 'month'), {1 - months}))").first()[0]
     is_recent = F.col("admitted_at") >= F.lit(start).cast("timestamp_ntz")
     data = prepare(rows.withColumn("fold", F.when(is_recent, TEST_FOLD).otherwise(0)), [OVERSAMPLED], seed)
-    predicted = with_predictions(data.vocabulary.encode(rows.where(is_recent)), fit_boosting(data)[0])
+    predicted = predict_visits(data, fit_boosting(data)[0], data.vocabulary.encode(rows.where(is_recent)))
     return predicted.withColumn("period", month_period("admitted_at")).selectExpr(
         "visit_id", "period", "los_class", *PROBABILITIES, "predicted_class"
     )

@@ -82,7 +82,7 @@ def fit_model(spark: SparkSession, visits: str, bundle: str, family: str, seed:
     data = prepare(split, [PLAIN], seed)
     model = fit_default(data, family)
     Bundle({family: model}, data.vocabulary, family, {family: _default_notes(family)}).save(bundle)
-    predicted = with_predictions(data.vocabulary.encode(split), model)
+    predicted = predict_visits(data, model, data.vocabulary.encode(split))
     return predicted.selectExpr("visit_id", "los_class", "split_name", *PROBABILITIES, "predicted_class")
 
 
@@ -145,7 +145,7 @@ def train_models(
     trained.save(bundle)
     reloaded = load_bundle(spark, bundle)
     check_same_scores(trained, reloaded, data.visit_counts)
-    return for_each_model(reloaded.models.values(), lambda model: with_predictions(encoded, model)).selectExpr(
+    return for_each_model(reloaded.models.values(), lambda model: predict_visits(data, model, encoded)).selectExpr(
         "visit_id",
         "model_name",
         "los_class",
@@ -165,6 +165,12 @@ def fit_both(data: TrainingData) -> list[TreeModel]:
     return side_by_side(data.cells.sparkSession, lambda: fit_default(data, BOOSTING), lambda: fit_default(data, FOREST))
 
 
+def predict_visits(data: TrainingData, model: TreeModel, encoded: DataFrame) -> DataFrame:
+    """Predictions for the visits that the data was counted from. The model is applied per cell, not per visit."""
+    answers = with_predictions(data.visit_cells(), model).select("cell", *PROBABILITIES, "predicted_class")
+    return data.hand_out(encoded, answers)
+
+
 def split_matrices(data: TrainingData, model: TreeModel) -> DataFrame:
     """A model's confusion matrix on the real visits of each split_name."""
     predicted = with_predictions(data.visit_counts.selectExpr("*", _SPLIT_NAME), model)
