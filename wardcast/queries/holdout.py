@@ -67,7 +67,7 @@ HOLDOUT_METRICS_SQL = f"""
 
 
 def holdout_loss_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored boosted model's holdout loss and accuracy after each round, to judge how many it needs."""
+    """The stored boosted model's holdout loss and accuracy after each round, to see how many it needs."""
     curve = loss_by_round(load(spark, sf_dir, "holdout_rows"), load_models(spark, sf_dir)[BOOSTING])
     return curve.where("round_no > 0").drop("n_rows")
 
