@@ -3,16 +3,17 @@
 Best-fit decreasing gives the first incumbent. Branch and bound then fills one bin at a time around the largest piece
 left, trying only undominated fillings, the least wasteful first. A branch ends once the waste so far and the waste
 still to come rule out beating the incumbent. A filling is tried for as many bins as the counts allow, then for one.
+Depth-first search never gets back to its first choices, so it is started several times, preferring other pieces.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 
-MAX_STEPS = 10_000
+MAX_STEPS = 20_000
 
 # What one bin holds, as pairs of a length and its number of copies.
 type Filling = tuple[tuple[int, int], ...]
@@ -36,7 +37,13 @@ def pack_lengths(counts: Mapping[int, int], capacity: int, max_steps: int = MAX_
     """Pack pieces, given as length to count. After `max_steps` fillings, the best whole packing so far stands."""
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    return _Search(counts, capacity, max_steps).improve(best_fit(counts, capacity))
+    incumbent = best_fit(counts, capacity)
+    for attempt in count():
+        n_steps = min(max_steps, (2 + attempt // 8) * len(incumbent) + 100)
+        packing = _Search(counts, capacity, n_steps, attempt).improve(incumbent)
+        incumbent, max_steps = packing.runs, max_steps - n_steps
+        if packing.n_bins == packing.lower_bound or max_steps <= 0:
+            return packing
 
 
 def count_bins(runs: list[Run]) -> int:
@@ -63,12 +70,16 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Run]:
 class _Search:
     """Depth-first search. Sets of lengths or sums are integers, with bit n standing for n."""
 
-    def __init__(self, counts: Mapping[int, int], capacity: int, max_steps: int):
+    def __init__(self, counts: Mapping[int, int], capacity: int, max_steps: int, attempt: int):
         self.capacity = capacity
         self.steps_left = max_steps
         self.left = np.zeros(capacity + 1, np.int64)
         self.left[list(counts)] = list(counts.values())
         self.lengths = np.arange(capacity + 1)
+        # Completions prefer long pieces, which spares the short ones for the last gaps. Every other attempt prefers
+        # the lengths with most tokens left instead, and later attempts add noise.
+        self.prefers_bulk = attempt % 2
+        self.merit = self.lengths * np.random.default_rng(attempt).lognormal(0, 0.5 * (attempt > 1), capacity + 1)
 
     def improve(self, incumbent: list[Run]) -> Packing:
         lower_bound, to_beat = self._bins_needed(), count_bins(incumbent)
@@ -119,11 +130,12 @@ class _Search:
             n_tried, page_size = n_tried + page_size, 2 * page_size
 
     def _fillings(self, max_waste: int) -> Iterator[Filling]:
-        """Undominated fillings around the largest piece: by waste, then those first that spare the small pieces."""
-        present = np.flatnonzero(self.left)[::-1]
-        largest = int(present[0])
+        """Undominated fillings around the largest piece: by waste, then those of preferred pieces first."""
+        present = np.flatnonzero(self.left)
+        largest = int(present[-1])
         room = self.capacity - largest
         fitting = present[present <= room]
+        fitting = fitting[np.argsort(-self.merit[fitting] * self.left[fitting] ** self.prefers_bulk, kind="stable")]
         stock = list(zip(fitting.tolist(), (self.left[fitting] - (fitting == largest)).tolist()))
         sums = [1]
         for length, n in stock:
@@ -160,11 +172,11 @@ def _subsets(stock: list[tuple[int, int]], sums: list[int], n_lengths: int, tota
         yield ()
     elif sums[n_lengths] >> total & 1:
         first = bisect_left(sums, 1, hi=n_lengths, key=lambda reached: reached >> total & 1) - 1
-        for smallest in range(first, n_lengths):
-            length, n = stock[smallest]
+        for last in range(first, n_lengths):
+            length, n = stock[last]
             for copies in range(1, min(n, total // length) + 1):
-                for larger in _subsets(stock, sums, smallest, total - copies * length):
-                    yield (*larger, (length, copies))
+                for earlier in _subsets(stock, sums, last, total - copies * length):
+                    yield (*earlier, (length, copies))
 
 
 def _is_dominated(completion: Filling, waste: int, outside: int) -> bool:
