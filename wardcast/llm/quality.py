@@ -1,8 +1,8 @@
-"""Quality filtering: a document goes if a model of trusted text finds it far more surprising than others of its language.
+"""Quality filtering: drop what a model of trusted text finds far more surprising than is usual in its language.
 
 The model's tokens are the frequent words of the trusted text, with their case and punctuation. Any other word is
 reduced to its shape, so names and jargon cost little, while menus, shouting and runs of symbols cost much. A word
-that repeats the one before it is a token of its own, which makes stuffing surprising too.
+is another token the second, third and any later time in a row, which makes stuffing surprising too.
 """
 
 import math
@@ -29,9 +29,12 @@ _STEPS_PER_NAT = 1000
 
 # The kinds of character that a shape tells apart. Anything else, such as a small letter, is of kind 0.
 _KINDS = (punctuation, ascii_uppercase, digits, ".?!", ",;:")
-_KIND_OF_BYTE = np.array([max((k for k, own in enumerate(_KINDS, 1) if chr(byte) in own), default=0) for byte in range(256)])
-# Whether a word repeats, and the kinds of its first byte and of its last two.
-_SHAPES = (2, *[len(_KINDS) + 1] * 3)
+_KIND_OF_BYTE = np.array(
+    [max((k for k, own in enumerate(_KINDS, 1) if chr(byte) in own), default=0) for byte in range(256)]
+)
+_MAX_REPEATS = 3
+# How often a word has just been said, and the kinds of its first byte and of its last two.
+_SHAPES = (_MAX_REPEATS + 1, *[len(_KINDS) + 1] * 3)
 _FIRST_WORD_ID = FIRST_FREE_ID + math.prod(_SHAPES)
 
 
@@ -72,7 +75,9 @@ def fit_quality_model(trusted: DataFrame, rules: QualityRules = QualityRules())
         for strings in (part for batch in batches for part in slices(batch["text"], SLICE_BYTES)):
             yield pa.record_batch(list(np.unique_counts(_word_keys(spaced_words(strings))[0])), ["word", "n"])
 
-    counts = trusted.select(text_of()).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(*exprs(n="sum(n)"))
+    counts = trusted.select(text_of()).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(
+        *exprs(n="sum(n)")
+    )
     # Words seen once are left to their shapes, which thereby learn how often new words come.
     frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(rules.vocabulary_size).collect()
     vocabulary = Vocabulary(np.array([row.word for row in frequent], np.int64))
@@ -114,14 +119,17 @@ def _thresholds(rows: DataFrame, rules: QualityRules) -> DataFrame:
     step = (F.floor(_STEPS_PER_NAT * F.ln("perplexity")) + 1).alias("step")
     counts = rows.groupBy("lang", step).agg(*exprs(n_all="count(*)", n_yardsticks="count_if(is_yardstick)"))
     language = Window.partitionBy("lang")
-    counts = counts.withColumn("n", F.when(F.sum("n_yardsticks").over(language) > 0, F.col("n_yardsticks")).otherwise(F.col("n_all")))
+    counts = counts.withColumn(
+        "n", F.when(F.sum("n_yardsticks").over(language) > 0, F.col("n_yardsticks")).otherwise(F.col("n_all"))
+    )
     reached = F.sum("n").over(language.orderBy("step")) >= rules.quantile * F.sum("n").over(language)
     threshold = rules.tolerance * F.exp(F.min("step") / _STEPS_PER_NAT)
     return counts.withColumn("reached", reached).where("reached").groupBy("lang").agg(threshold.alias("threshold"))
 
 
 def _word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word that differs if it repeats the word before it, and whether it does."""
-    hashes = words.hashes.view(np.int64)
-    repeats = (hashes == np.roll(hashes, 1)) & (np.diff(words.text, prepend=-1) == 0)
-    return np.where(repeats, ~hashes, hashes), repeats
+    """A hash of each word and of how many times it stands right before itself, and that number."""
+    hashes, places = words.hashes.view(np.int64), np.arange(len(words))
+    is_new = (hashes != np.roll(hashes, 1)) | (np.diff(words.text, prepend=-1) != 0)
+    repeats = np.minimum(places - np.maximum.accumulate(places * is_new), _MAX_REPEATS)
+    return hashes ^ repeats << 32, repeats
