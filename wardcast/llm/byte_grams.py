@@ -44,7 +44,7 @@ def has_order(grams, order: int):
 def count_grams(
     labelled: DataFrame, orders: Sequence[int], prepare: Callable[[pa.Array], Texts] = Texts.of
 ) -> DataFrame:
-    """From all rows of an integer `label` and a `text`: each label's `gram`s with count `n` and their context's `total`.
+    """From rows of an integer `label` and a `text`: each label's `gram`s with count `n` and their context's `total`.
 
     Tasks count the longest windows before the shuffle, and shorter grams are summed from those counts.
     """

@@ -39,7 +39,9 @@ class WalkHashes:
         # A pointer takes two steps per symbol on average. Each key samples every part of that stretch once.
         n_steps, shape = 2 * size, (MAX_WALKS, TABLES_PER_WALK, PLACES_PER_KEY)
         places = ((np.arange(PLACES_PER_KEY) + random.random(shape)) * n_steps / PLACES_PER_KEY).astype(np.int64)
-        hashes = cls(size, _odd(random, (n_steps, MAX_WALKS)), places, random.integers(0, 1 << 64, shape, np.uint64) | 1)
+        hashes = cls(
+            size, _odd(random, (n_steps, MAX_WALKS)), places, random.integers(0, 1 << 64, shape, np.uint64) | 1
+        )
         originals = _odd(random, (_TRIALS, size))
         edited, n_walks = _with_edits(originals, n_edits, random), 0
         while len(originals) > (1 - recall) * _TRIALS or not n_walks:
@@ -83,7 +85,7 @@ def closest_passage(pattern: list[int], text: list[int], max_edits: int) -> tupl
 
 
 def _best_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
-    """The least distance and where it is first reached, by bit vectors of a column's steps up and down (Myers, 1999)."""
+    """The least distance and where it is first reached, by bit vectors of a column's ups and downs (Myers, 1999)."""
     places = {}
     for place, symbol in enumerate(pattern):
         places[symbol] = places.get(symbol, 0) | 1 << place

@@ -89,7 +89,9 @@ def chat_segments(
 
     A long conversation is split into blocks of turn numbers, and each block is told the state in which it is entered.
     """
-    rows = turns.select("conv_id", "turn", text_of("role"), text_of(), F.floor(F.col("turn") / turns_per_block).alias("block"))
+    rows = turns.select(
+        "conv_id", "turn", text_of("role"), text_of(), F.floor(F.col("turn") / turns_per_block).alias("block")
+    )
     blocks = rows.groupBy("conv_id", "block").agg(*exprs(n="count(*)", last_role="max(struct(turn, role)).role"))
     in_conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
     entered = blocks.select(
@@ -106,7 +108,9 @@ def chat_segments(
             "state": F.coalesce(F.lag("role").over(in_block), "entered_in"),
         }
     )
-    return rows.select("conv_id", "position", "role", _is_allowed(template).alias("is_allowed"), _emitted(template).alias("segments"))
+    return rows.select(
+        "conv_id", "position", "role", _is_allowed(template).alias("is_allowed"), _emitted(template).alias("segments")
+    )
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -151,7 +155,9 @@ def read_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> C
         named = between_markers(marked, template.stranger)
         result = turn(*(F.substring_index(named, template.after_role, side) for side in (1, -1)))
         for role, state in template.states.items():
-            result = F.when(marked.startswith(state.opening), turn(F.lit(role), between_markers(marked, state))).otherwise(result)
+            result = F.when(
+                marked.startswith(state.opening), turn(F.lit(role), between_markers(marked, state))
+            ).otherwise(result)
         return result
 
     return F.transform(F.regexp_extract_all(text, F.lit(f"(?s){any_turn}"), 0), read)

@@ -71,7 +71,10 @@ class BitPredictors:
         # Each order is predicted once per distinct gram, from the shortest up.
         levels, grams = [], windows
         for order in reversed(self.orders):
-            grams, places = distinct(grams_of(grams, order)) if levels else (grams_of(grams, order), np.arange(len(grams)))
+            grams, places = distinct(grams_of(grams, order)) if levels else (
+                grams_of(grams, order),
+                np.arange(len(grams)),
+            )
             levels.append((grams, places))
         logits = np.zeros((1, len(grams), 8), np.int8)
         for grams, places in reversed(levels):

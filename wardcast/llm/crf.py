@@ -84,7 +84,9 @@ def train_field(batches: Sequence[tuple[Chains, np.ndarray]], n_steps: int = 400
         scores = weights.take(chains.features).sum(axis=0, dtype=float) + weights[-2]
         inside, both = forward_backward(scores, weights[-1], chains.has_next)
         errors, pair_errors = tags - inside, (tags & np.roll(tags, -1) & chains.has_next) - both
-        gradient = np.append(np.bincount(places, np.tile(errors, len(chains.features))), [errors.sum(), pair_errors.sum()])
+        gradient = np.append(
+            np.bincount(places, np.tile(errors, len(chains.features))), [errors.sum(), pair_errors.sum()]
+        )
         squares[slots] += gradient**2
         weights[slots] += rate * gradient / np.sqrt(squares[slots] + 1)
     return Field(weights[:-2], float(weights[-2]), float(weights[-1]))
@@ -98,7 +100,9 @@ def _messages(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
     """
     n = len(odds)
     width = math.isqrt(n // 16) + 1
-    odds, coupling = (np.pad(part, (0, -n % width), constant_values=1).reshape(-1, width).T.copy() for part in (odds, coupling))
+    odds, coupling = (
+        np.pad(part, (0, -n % width), constant_values=1).reshape(-1, width).T.copy() for part in (odds, coupling)
+    )
     inside, outside = np.eye(2)[:, :, None].repeat(odds.shape[1], axis=2)
     for own, to_next in zip(odds, coupling):
         inside = inside * own

@@ -53,7 +53,7 @@ class MatchRules:
 def with_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), max_block_bytes: int = MAX_BLOCK_BYTES
 ) -> DataFrame:
-    """Add or replace `matches`: for each item found in `text`, its `edits`, `item_id`, `start` and `end`, closest first.
+    """Add or replace `matches`: per item found in `text`, its `edits`, `item_id`, `start` and `end`, closest first.
 
     `benchmark` has rows of `item_id` and `text`. Start and end are in code points, and are those of the item's
     closest passage, the first among equals. Texts are read whole. One that is null or has no word matches nothing,
@@ -89,7 +89,9 @@ class ItemIndex:
         lengths = np.diff(starts, append=len(words))
         size_no = np.searchsorted(WINDOW_SIZES, lengths, "right") - 1
         self.tables = {
-            int(own): _SizeTables.build(words, starts[size_no == own], lengths[size_no == own], int(WINDOW_SIZES[own]), rules)
+            int(own): _SizeTables.build(
+                words, starts[size_no == own], lengths[size_no == own], int(WINDOW_SIZES[own]), rules
+            )
             for own in np.unique(size_no)
         }
         # For each hashed pair of neighbouring words, one bit per window size whose parts hold it.
@@ -146,7 +148,9 @@ class _SizeTables:
     lead: int
 
     @classmethod
-    def build(cls, words: Words, starts: np.ndarray, lengths: np.ndarray, size: int, rules: MatchRules) -> "_SizeTables":
+    def build(
+        cls, words: Words, starts: np.ndarray, lengths: np.ndarray, size: int, rules: MatchRules
+    ) -> "_SizeTables":
         edits = rules.max_edits(lengths)
         hashes = WalkHashes.for_recall(size, int(edits.max()), rules.recall, rules.seed)
         keys = np.vstack([keys for _, keys in _window_keys(hashes, words, starts)])
@@ -185,7 +189,9 @@ def _window_keys(hashes: WalkHashes, words: Words, starts: np.ndarray) -> Iterat
 
 def _with_more_matches(rows: DataFrame, index: ItemIndex) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
-    rows = with_text_fields(rows.select("*", "row.text"), lambda strings: shared.value.find(strings), {"more": MATCHES}, 2 << 20)
+    rows = with_text_fields(
+        rows.select("*", "row.text"), lambda strings: shared.value.find(strings), {"more": MATCHES}, 2 << 20
+    )
     return rows.select("row", F.concat("matches", "more").alias("matches"))
 
 

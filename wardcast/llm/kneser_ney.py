@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
 from wardcast.llm.arrays import lists, owners, reduce_rows, structs
-from wardcast.llm.frames import SLICE_BYTES, boxed, frequency_floor, text_of, unboxed, with_joined_sums, with_text_fields
+from wardcast.llm.frames import (
+    SLICE_BYTES,
+    boxed,
+    frequency_floor,
+    text_of,
+    unboxed,
+    with_joined_sums,
+    with_text_fields,
+)
 from wardcast.llm.texts import slices
 from wardcast.session import materialize, ship_package
 
@@ -47,7 +55,7 @@ class NgramModel:
 
 
 def fit_ngram_model(docs: DataFrame, tokenize: Tokenize, n_ids: int, order: int = 3) -> NgramModel:
-    """Estimate the model from the whole `text` of every row; all ids are below `n_ids`. No rows give a uniform model."""
+    """Estimate from the whole `text` of every row; all ids are below `n_ids`. No rows give a uniform model."""
     bits = 63 // order
     if n_ids > 1 << bits:
         raise ValueError(f"An order of {order} allows at most {1 << bits} token ids")

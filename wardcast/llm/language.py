@@ -99,7 +99,9 @@ def fit_language_trees(docs: DataFrame, max_order: int = 4, max_entries: int = 1
     names = sorted(name for (name,) in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} values of lang")
-    labels = docs.sparkSession.createDataFrame(pa.table({"lang": pa.array(names, pa.string()), "label": np.arange(len(names))}))
+    labels = docs.sparkSession.createDataFrame(
+        pa.table({"lang": pa.array(names, pa.string()), "label": np.arange(len(names))})
+    )
     counts = count_grams(labelled.join(F.broadcast(labels), "lang"), range(max_order + 1))
     sizes = counts.groupBy("label").agg(F.max("total").alias("n_bytes"))
     counts = counts.join(F.broadcast(sizes), "label").selectExpr("label", "gram", "n", "total / n_bytes AS share")

@@ -62,7 +62,9 @@ def nearest_neighbors(
     short = materialize(queries.join(served, "query_id", "left_anti"))
     if short.isEmpty():
         return found
-    return found.join(served, "query_id", "left_semi").union(_search(vectors, short, one_bucket, 1, k, rules.block_rows))
+    return found.join(served, "query_id", "left_semi").union(
+        _search(vectors, short, one_bucket, 1, k, rules.block_rows)
+    )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -133,14 +135,21 @@ def _by_shard(rows: DataFrame, buckets_of, n_shards: int) -> DataFrame:
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
                 some = batch[start : start + _QUERIES_AT_ONCE]
                 buckets = buckets_of(_matrix(some))
-                visits, visit = np.unique(np.arange(len(some))[:, None] * n_shards + buckets % n_shards, return_inverse=True)
+                visits, visit = np.unique(
+                    np.arange(len(some))[:, None] * n_shards + buckets % n_shards, return_inverse=True
+                )
                 order = np.argsort(visit, axis=None)
                 shards = pa.StructArray.from_arrays(
-                    [visits % n_shards, lists(visit.ravel()[order], buckets.ravel()[order], len(visits))], ["shard", "buckets"]
+                    [
+                        visits % n_shards,
+                        lists(visit.ravel()[order], buckets.ravel()[order], len(visits)),
+                    ], ["shard", "buckets"]
                 )
                 yield some.append_column("shards", lists(visits // n_shards, shards, len(some)))
 
-    located = rows.mapInArrow(locate, f"{rows.schema.toDDL()}, shards array<struct<shard: bigint, buckets: array<bigint>>>")
+    located = rows.mapInArrow(
+        locate, f"{rows.schema.toDDL()}, shards array<struct<shard: bigint, buckets: array<bigint>>>"
+    )
     return materialize(located).select(*rows.columns, F.inline("shards"))
 
 
@@ -158,7 +167,9 @@ def _rank_candidates(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _nearest(query_id: int, point: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    query_id: int, point: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The places and distances of the k nearest rows with distinct ids other than the query's."""
     distances = np.sqrt(np.square(matrix - point).sum(axis=1))
     order = np.lexsort((ids, distances))

@@ -79,7 +79,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The placed pieces of documents, each with a checksum in place of its ids. The folder defaults to TOKENIZER_DIR."""
+    """The placed pieces of documents, each with a checksum for its ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, SEQUENCE_TOKENS, END_ID, by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -116,11 +116,13 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load(spark, sf_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
     trains = ~F.col("held_out")
     scored = unigram_scores(score_texts(docs, fit_mixing_model(docs.where(trains))), trains)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled good, and whether its language's threshold keeps it."""
+    """Each document's perplexity under a model of those labelled good, and whether it passes its language's bar."""
     docs = load(spark, sf_dir, "documents").select("doc_id", "lang", "text")
     return judge_quality(docs, load(spark, sf_dir, "labels").where("quality = 1"))
 

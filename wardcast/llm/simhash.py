@@ -67,7 +67,9 @@ def near_duplicate_groups(
     members = look_up(grouped.select("fingerprint", "group_key"), groups, ["group_key"], "fingerprint")
     alone = {"component_id": F.col("row.doc_id"), "group_key": F.col("fingerprint"), "group_size": F.lit(1)}
     rows = look_up(rows, members, ["fingerprint"], "row.doc_id", how="left")
-    return unboxed(rows.withColumns({name: F.coalesce(name, own) for name, own in alone.items()}), ["fingerprint", *alone])
+    return unboxed(
+        rows.withColumns({name: F.coalesce(name, own) for name, own in alone.items()}), ["fingerprint", *alone]
+    )
 
 
 def drop_near_duplicates(

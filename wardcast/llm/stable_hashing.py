@@ -36,7 +36,8 @@ class StableHashes:
         """Each query's `n_probes` most promising buckets of all tables, the best first.
 
         A neighbour is the likelier to lie in a bucket, the smaller the sum of the squared distances from the query
-        to the slot borders in between. Costs only grow, so keeping the best after each projection finds the best of all.
+        to the slot borders in between. Costs only grow, so keeping the best after each projection finds the best of
+        all.
         """
         keys, inside = self._locate(queries)
         costs, tables = np.zeros(keys.shape), np.broadcast_to(np.arange(keys.shape[1]), keys.shape)

@@ -80,7 +80,9 @@ class _Encoder:
 
     def _encode_each(self, words: pa.Array) -> pa.ChunkedArray:
         starts = range(0, len(words), _WORDS_PER_CALL)
-        return pa.chunked_array([self._encode_together(words[at : at + _WORDS_PER_CALL].to_pylist()) for at in starts], _IDS)
+        return pa.chunked_array(
+            [self._encode_together(words[at : at + _WORDS_PER_CALL].to_pylist()) for at in starts], _IDS
+        )
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
         """One call for many words, each followed by a divider. If a word holds the divider too, each gets a call."""

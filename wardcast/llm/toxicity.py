@@ -49,7 +49,9 @@ def fit_on_spans(marked: DataFrame, max_documents: int = MAX_DOCUMENTS, max_byte
     A word that overlaps a span is toxic. At most `max_documents` distinct texts of `max_bytes` in all are used.
     """
     spans = F.expr("filter(spans, span -> span.start < span.end) AS spans")
-    sample = _bounded(marked.select(text_of(), spans).groupBy("text").agg(F.max("spans").alias("spans")), max_documents, max_bytes)
+    sample = _bounded(
+        marked.select(text_of(), spans).groupBy("text").agg(F.max("spans").alias("spans")), max_documents, max_bytes
+    )
     batches = []
     for batch in _batches(sample):
         words = bare_words(batch["text"])
@@ -71,7 +73,9 @@ def fit_on_documents(
         .select(text_of(), F.lit(bool(label)).alias("toxic"))
         for label in (0, 1)
     ]
-    sample = _bounded(DataFrame.union(*drawn).groupBy("text").agg(F.max("toxic").alias("toxic")), max_documents, max_bytes)
+    sample = _bounded(
+        DataFrame.union(*drawn).groupBy("text").agg(F.max("toxic").alias("toxic")), max_documents, max_bytes
+    )
     uses, batches = np.zeros((2, 1 << SLOT_BITS), np.int64), []
     for batch in _batches(sample.filter(_is_original(sample["text"]))):
         words = bare_words(batch["text"])
@@ -103,7 +107,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 def _fit(batches: list[tuple[Chains, np.ndarray]]) -> ToxicityModel:
     """Train the field on the tags, and then the curve, by Newton's method, on which texts have any."""
     field = train_field(batches)
-    evidence = np.vstack([np.empty((0, 4)), *(_evidence(field.marginals(chains), chains.bounds) for chains, _ in batches)])
+    evidence = np.vstack(
+        [np.empty((0, 4)), *(_evidence(field.marginals(chains), chains.bounds) for chains, _ in batches)]
+    )
     is_toxic = np.concatenate([[], *(reduce_rows(tags, chains.bounds) > 0 for chains, tags in batches)])
     # The ridge pulls towards a curve on which one fairly certain word makes a text toxic.
     curve = prior = np.array([-5.0, 5.0, 0.0, 0.0])
@@ -116,7 +122,7 @@ def _fit(batches: list[tuple[Chains, np.ndarray]]) -> ToxicityModel:
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """By text: a constant, how unlikely it is that all suspect words are innocent, their number, and that per 100 words."""
+    """By text: a constant, how unlikely all suspect words are to be innocent, their number, and their density."""
     suspects = np.flatnonzero(marginals >= EVIDENCE_FROM)
     chances, own = np.minimum(marginals[suspects], 1 - 1e-6), np.searchsorted(suspects, bounds)
     expected = reduce_rows(chances, own)

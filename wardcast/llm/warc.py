@@ -113,7 +113,9 @@ def page_index(records: DataFrame) -> DataFrame:
 
     A response is measured from its decoded payload. A revisit states the size and digest of the payload it omits.
     """
-    pages = records.selectExpr("*", "fields['warc-type'] AS record_type").where("record_type IN ('response', 'revisit')")
+    pages = records.selectExpr("*", "fields['warc-type'] AS record_type").where(
+        "record_type IN ('response', 'revisit')"
+    )
     return pages.selectExpr(
         "try_cast(fields['page-id'] AS bigint) AS page_id",
         "if(record_type = 'revisit', try_cast(http['content-length'] AS bigint), length(payload)) AS payload_bytes",
@@ -127,7 +129,7 @@ def page_index(records: DataFrame) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """`page_id`, `url` and `html` again. A revisit gets its response's payload, or null if that is not among the records."""
+    """`page_id`, `url` and `html` again. A revisit gets its response's payload, or null if that is missing."""
     pages = records.where("fields['warc-type'] IN ('response', 'revisit')").selectExpr(
         "try_cast(fields['page-id'] AS bigint) AS page_id",
         "fields['warc-target-uri'] AS url",
