@@ -33,7 +33,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least doc_id of each group of near duplicates. Null and empty texts are one group, as are repeated rows."""
+    """Keep the least doc_id of each group of near duplicates. Texts without words are one group, as are repeats."""
     return drop_near_duplicates(docs)
 
 
