@@ -12,11 +12,12 @@ from wardcast.models.boosting import BoostingSetting, fit_boosting, grow_boosted
 from wardcast.models.ensemble import softmax
 from wardcast.models.forest import fit_forest, held_out_votes
 from wardcast.models.forest_nodes import ForestSetting
+from wardcast.models.grid import Grid, fit_age_cuts, with_age_band
 from wardcast.models.scoring import PROBABILITIES, with_predicted_class, with_predictions
 from wardcast.models.search import search_boosting, search_forest, search_sets
 from wardcast.models.training_data import PLAIN, prepare
 from wardcast.models.tree_model import TreeModel
-from wardcast.operators.folds import with_folds, with_holdout
+from wardcast.operators.folds import TEST_FOLD, with_folds, with_holdout
 from wardcast.queries import training
 from wardcast.schema import FEATURES, TREE_NODES, VISITS
 
@@ -74,17 +75,34 @@ def test_every_boosted_leaf_is_a_newton_step_on_its_visits(data, train_rows):
     replay_rounds(trees, train_rows, check)
 
 
-def test_the_first_boosted_split_is_the_best_on_the_grid(data, train_rows):
-    (model,) = fit_boosting(data, BoostingSetting(n_rounds=1, max_depth=1))
-    for k, tree in brute_force.trees_of(dicts(model.nodes)).items():
-        gradients = np.array([1 / 3 - (row["los_class"] == k) for row in train_rows])
-        merits = {}
-        for feature, cuts in zip(FEATURES, data.grid.cuts):
-            for cut in cuts:
-                left = np.array([row[feature] <= cut for row in train_rows])
-                sides = (gradients[left], gradients[~left])
-                merits[feature, cut] = sum(side.sum() ** 2 / (len(side) * 4 / 9 + 1) for side in sides)
-        assert merits[tree[0]["feature"], tree[0]["threshold"]] == pytest.approx(max(merits.values()))
+def test_every_boosted_split_is_the_best_for_the_gradients_of_its_round(data, train_rows):
+    (model,) = fit_boosting(data, BoostingSetting(n_rounds=12, max_depth=3, learning_rate=0.3))
+    values = {name: np.array([row[name] for row in train_rows]) for name in FEATURES}
+    every_split = np.array([values[name] <= cut for name, cuts in zip(FEATURES, data.grid.cuts) for cut in cuts])
+    margins, truth = np.zeros((len(train_rows), 3)), np.eye(3)[[row["los_class"] for row in train_rows]]
+
+    def gains(goes_left: np.ndarray, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        sides = np.array([goes_left, ~goes_left])
+        gain = ((sides @ g) ** 2 / (sides @ h + 1)).sum(axis=0) - g.sum() ** 2 / (h.sum() + 1)
+        return np.where((sides @ h).min(axis=0) >= 1, gain, 0)
+
+    for tree_no, tree in brute_force.trees_of(dicts(model.nodes)).items():
+        k = tree_no % 3
+        if k == 0:
+            p = softmax(margins)
+        reached = [(tree[0], np.ones(len(train_rows), bool), 0)]
+        for node, own, depth in reached:
+            g, h = own * (p - truth)[:, k], own * (2 * p * (1 - p))[:, k]
+            if node["left_no"] == -1:
+                assert depth == 3 or gains(every_split, g, h).max() <= boosting.MIN_GAIN
+                margins[own, k] += node["scores"][k]
+                continue
+            left = values[node["feature"]] <= node["threshold"]
+            assert gains(left, g, h) == pytest.approx(gains(every_split, g, h).max())
+            reached += [
+                (tree[node["left_no"]], own & left, depth + 1),
+                (tree[node["right_no"]], own & ~left, depth + 1),
+            ]
 
 
 def test_boosting_does_not_depend_on_how_cells_are_spread(data, train_rows, monkeypatch):
@@ -151,7 +169,7 @@ def test_visits_that_cannot_be_told_apart_give_single_leaves(spark, stays):
         assert sum(with_predictions(data.cells, model).select(*PROBABILITIES).first()) == pytest.approx(1)
 
 
-def test_a_feature_with_more_values_than_bins_keeps_its_frequent_ones_apart(spark):
+def test_a_frequent_value_is_told_from_hundreds_of_rare_ones(spark):
     rare = [visit(f"r{n}", ward=f"ward {n:04}") for n in range(700)]
     visits = frame(spark, rare + [visit(f"f{n}", 9, ward="ward 0350x") for n in range(50)], VISITS)
     data = prepare(visits.selectExpr("*", "0 AS fold"), [PLAIN])
@@ -159,6 +177,37 @@ def test_a_feature_with_more_values_than_bins_keeps_its_frequent_ones_apart(spar
     assert with_predictions(data.vocabulary.encode(visits), model).where("predicted_class != los_class").count() == 0
 
 
+def test_both_families_tell_neighbouring_ages_apart(spark):
+    split = with_holdout(
+        frame(spark, [visit(str(n), 1 + 8 * (n % 4 > 1), age=6.0 + n % 4) for n in range(1200)], VISITS)
+    )
+    data = prepare(split, [PLAIN])
+    assert data.grid.age_cuts == (6.5, 7.5, 8.5)
+    for model in (*fit_boosting(data, BoostingSetting(n_rounds=3)), fit_forest(data, ForestSetting(13))):
+        predicted = with_predictions(data.vocabulary.encode(split).where("split_name = 'test'"), model)
+        assert predicted.where("predicted_class != los_class").isEmpty()
+
+
+@pytest.mark.parametrize("task_samples", [100_000, 395], ids=["in tasks", "tops by histograms"])
+def test_an_unlimited_forest_separates_400_alternating_wards(spark, monkeypatch, task_samples):
+    monkeypatch.setattr(forest, "TASK_SAMPLES", task_samples)
+    visits = frame(spark, [visit(str(n), 1 + 8 * (n % 2), ward=f"ward {n % 400:03}") for n in range(8000)], VISITS)
+    data = prepare(visits.selectExpr("*", "0 AS fold"), [PLAIN])
+    predicted = with_predictions(data.vocabulary.encode(visits), fit_forest(data, ForestSetting(5, 0)))
+    assert predicted.where("predicted_class != los_class").isEmpty()
+
+
+def test_age_cuts_are_exact_quantiles_that_no_test_visit_moves(spark):
+    ages = [-1e300, 1e300, *[30.0] * 300, *np.random.default_rng(0).uniform(-1, 95, 698).tolist()]
+    train = frame(spark, [visit(str(n), age=age) for n, age in enumerate(ages)], VISITS).selectExpr("*", "0 AS fold")
+    cuts = fit_age_cuts(train.repartition(7), 20)
+    assert list(cuts) == sorted(set(sorted(ages)[49:-1:50]))
+    assert all(row.age_band == np.searchsorted(cuts, row.age) for row in with_age_band(train, cuts).collect())
+    test = frame(spark, [visit(f"t{n}", age=n / 7, ward="new") for n in range(500)], VISITS)
+    grid = prepare(train.union(test.selectExpr("*", str(TEST_FOLD))), [PLAIN], age_bins=20).grid
+    assert grid == Grid(cuts, (1,) * 6)
+
+
 def test_search_scores_equal_those_of_separate_fits(spark):
     folded = with_folds(frame(spark, random_visits(500), VISITS), n_folds=2)
     data = prepare(folded, search_sets(n_folds=2))

@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from wardcast.session import materialize, ship_package
 _SCHEMA = "fit_no int, block_no int, payload binary"
 # Summaries of more tasks than this are first added up on the executors, this many at a time.
 MERGE_FAN_IN = 64
+# The fits that share the blocks stored under each fit_no, if not just that one.
+type Readers = Mapping[int, list[int]] | None
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,11 @@ class Blocks:
         counts = {fit: n_blocks[set_no] for fit, set_no in set_of_fit.items()}
         return cls(materialize(packed.select("fit_no", "block_no", "payload")), counts, n_tasks)
 
-    def total(self, summarize: Callable[[int, object], np.ndarray | None]) -> dict[int, np.ndarray]:
+    def total(self, summarize: Callable[[int, object], np.ndarray | None], readers: Readers = None) -> dict:
         """One pass: per fit, the sum of summarize(fit_no, block) over its blocks. None means the fit sits out."""
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _encode(_add_up((fit, 0, summarize(fit, block)) for fit, _, block in _decode(batches)))
+            yield _encode(_add_up((fit, 0, summarize(fit, block)) for fit, _, block in _decode(batches, readers)))
 
         def merge(table: pa.Table) -> pa.Table:
             return pa.table(_encode(_add_up(_decode(table.to_batches()))))
@@ -89,6 +91,7 @@ class Blocks:
         if self.n_tasks > MERGE_FAN_IN:
             sums = sums.withColumn("block_no", F.expr(f"int(spark_partition_id() / {MERGE_FAN_IN})"))
             sums = sums.groupBy("fit_no", "block_no").applyInArrow(merge, _SCHEMA)
+            sums = sums.groupBy("fit_no").applyInArrow(merge, _SCHEMA)
         return {fit: total for fit, _, total in _add_up(_decode(sums.toArrow().to_batches()))}
 
     def update(self, change: Callable[[int, object], object]) -> "Blocks":
@@ -105,6 +108,7 @@ class Blocks:
         gather: Callable[[int, int, list], pa.Table],
         schema: str,
         n_groups: int,
+        readers: Readers = None,
     ) -> DataFrame:
         """A shuffle: blocks scatter into (group, piece) pairs, and gather(fit_no, group, pieces) gives rows.
 
@@ -113,7 +117,7 @@ class Blocks:
         """
 
         def scatter_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, number, block in _decode(batches):
+            for fit, number, block in _decode(batches, readers):
                 for group, piece in scatter(fit, block):
                     yield _encode([(fit, number, piece)]).append_column("group_no", pa.array([group], pa.int32()))
 
@@ -126,10 +130,11 @@ class Blocks:
         return pieces.repartitionById(n_tasks, "group_no").groupBy("group_no").applyInArrow(gather_group, schema)
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, object]]:
+def _decode(batches: Iterable[pa.RecordBatch], readers: Readers = None) -> Iterator[tuple[int, int, object]]:
     for batch in batches:
         for fit, number, payload in zip(batch["fit_no"], batch["block_no"], batch["payload"]):
-            yield fit.as_py(), number.as_py(), pickle.loads(payload.as_buffer())
+            fits = readers[fit.as_py()] if readers else [fit.as_py()]
+            yield from product(fits, [number.as_py()], [pickle.loads(payload.as_buffer())])
 
 
 def _encode(entries: list[tuple[int, int, object]]) -> pa.RecordBatch:

@@ -19,6 +19,7 @@ from wardcast.models.boosting import BoostingSetting, fit_boosting
 from wardcast.models.bundle import Bundle, load_bundle
 from wardcast.models.forest import fit_forest
 from wardcast.models.forest_nodes import ForestSetting
+from wardcast.models.grid import AGE_BINS
 from wardcast.models.scoring import with_predictions
 from wardcast.models.training_data import TrainingData, TrainingSet, prepare
 from wardcast.models.tree_model import TreeModel
@@ -62,19 +63,21 @@ class _StayClassifier(Estimator):
     oversample = Param(Params._dummy(), "oversample", "whether to add synthetic long stays", TypeConverters.toBoolean)
     seed = Param(Params._dummy(), "seed", "seed of all random draws", TypeConverters.toInt)
     max_depth = Param(Params._dummy(), "max_depth", "greatest depth of a tree", TypeConverters.toInt)
+    age_bins = Param(Params._dummy(), "age_bins", "most ranges of age that trees tell apart", TypeConverters.toInt)
 
     _setting_type: type
 
     def __init__(self, **values):
         super().__init__()
-        self._setDefault(oversample=True, seed=DEFAULT_SEED, **asdict(self._setting_type()))
+        self._setDefault(oversample=True, seed=DEFAULT_SEED, age_bins=AGE_BINS, **asdict(self._setting_type()))
         self._set(**values)
 
     def _fit(self, dataset: DataFrame) -> StayModel:
         require_columns(dataset, (*FEATURES, "los_class"), "The training table")
         setting = self._setting_type(*(self.getOrDefault(field.name) for field in fields(self._setting_type)))
         sets = [TrainingSet(oversampled=self.getOrDefault(self.oversample))]
-        data = prepare(dataset.withColumn("fold", F.lit(0)), sets, self.getOrDefault(self.seed))
+        seed, age_bins = self.getOrDefault(self.seed), self.getOrDefault(self.age_bins)
+        data = prepare(dataset.withColumn("fold", F.lit(0)), sets, seed, age_bins=age_bins)
         model = self._grow(data, setting)
         return StayModel(Bundle({model.name: model}, data.vocabulary, model.name))
 

@@ -3,71 +3,106 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-
-from wardcast.schema import CATEGORIES, FEATURES
-
-# Upper ends of the age bands, in years: newborns, children, then steps of three years.
-AGE_CUTS = (0.1, 0.5, 1, 2, 5, 10, *range(15, 91, 3))
-# A bin must fit a byte, and a code takes up to two cuts.
-MAX_BINS = 256
-_MAX_SEPARATE_CODES = MAX_BINS // 2 - 1
-
-
-def bin_of(column: str, cuts: Sequence[float], first: int = 0) -> str:
-    """SQL for the number of sorted cuts below a value, as a binary search that stays in generated code."""
-    if not len(cuts):
-        return str(first)
-    middle = len(cuts) // 2
-    below, above = bin_of(column, cuts[:middle], first), bin_of(column, cuts[middle + 1 :], first + middle + 1)
-    return f"if({column} <= double('{float(cuts[middle])}'), {below}, {above})"
+from pyspark.sql import functions as F
+
+from wardcast.functions.expressions import exprs
+from wardcast.schema import CATEGORIES
+from wardcast.session import materialize
+
+AGE_BINS = 256
+# A cell is one long, in which the forest keeps two bits for the class.
+CELL_BITS = 62
+
+
+def fit_age_cuts(visits: DataFrame, n_bins: int = AGE_BINS) -> tuple[float, ...]:
+    """Cuts halfway between all distinct ages if there are at most `n_bins` of them, and else at exact quantiles."""
+    if n_bins < 2:
+        raise ValueError(f"Age needs two bins or more, not {n_bins}")
+    counts = materialize(visits.groupBy("age").agg(*exprs(n="count(*)")).where("age IS NOT NULL"))
+    ages = sorted(age for (age,) in counts.select("age").limit(n_bins + 1).collect())
+    if len(ages) <= n_bins:
+        return tuple(middle if (middle := low / 2 + high / 2) < high else low for low, high in pairwise(ages))
+    # Running counts are taken within bands. A logarithmic scale has few bands, however absurd the ages are.
+    banded = counts.selectExpr("*", "floor(32 * signum(age) * log1p(abs(age))) AS band")
+    bands = banded.groupBy("band").agg(*exprs(n="sum(n)"))
+    bands = bands.selectExpr("band", "sum(n) OVER (ORDER BY band) - n AS before", "sum(n) OVER () AS total")
+    running = banded.join(F.broadcast(bands), "band").selectExpr(
+        "*", "before + sum(n) OVER (PARTITION BY band ORDER BY age) AS so_far"
+    )
+    ends_a_bin = f"so_far < total AND so_far * {n_bins} DIV total > (so_far - n) * {n_bins} DIV total"
+    return tuple(sorted(age for (age,) in running.where(ends_a_bin).select("age").collect()))
+
+
+def with_age_band(rows: DataFrame, cuts: Sequence[float], age: str = "age") -> DataFrame:
+    """Add `age_band`, the number of sorted cuts below the age, by a binary search that stays in generated code."""
+    n_steps = len(cuts).bit_length()
+    padded = [*cuts, *[np.inf] * (2**n_steps - 1 - len(cuts))]
+    rows = rows.withColumn("age_band", F.lit(0))
+    for step in reversed(range(n_steps)):
+        middles = ", ".join(f"double('{float(cut)}')" for cut in padded[2**step - 1 :: 2 ** (step + 1)])
+        rows = rows.withColumn("age_band", F.expr(f"2 * age_band + if({age} <= array({middles})[age_band], 0, 1)"))
+    return rows
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Sorted cuts per feature. A cell is one number that holds each feature's bin in a byte of its own."""
+    """Sorted cuts for age, and a bin for every category code. A cell holds each feature's bin in bits of its own."""
 
-    cuts: tuple[tuple[float, ...], ...]
+    age_cuts: tuple[float, ...]
+    n_codes: tuple[int, ...]
 
     def __post_init__(self):
-        if max(map(len, self.cuts)) >= MAX_BINS:
-            raise ValueError(f"A feature can have at most {MAX_BINS - 1} cuts")
+        if self._n_bits.sum() > CELL_BITS:
+            raise ValueError(f"Features with {self.widths.tolist()} values do not fit a cell of {CELL_BITS} bits")
 
     @classmethod
-    def for_vocabulary(cls, counted: DataFrame, age_cuts: Sequence[float] = AGE_CUTS) -> "Grid":
-        """Cuts on both sides of every code. Past a feature's most frequent codes, adjacent ones share a bin."""
-        place = "row_number() OVER (PARTITION BY feature ORDER BY n_visits DESC, category_code) AS place"
-        codes = counted.selectExpr("feature", "category_code", place).where(f"place <= {_MAX_SEPARATE_CODES}").collect()
-        # There is no cut below code 0: like a number, the unseen code -1 goes the way of its neighbour.
-        around = {
-            name: {max(row.category_code + side, 0.5) for row in codes if row.feature == name for side in (-0.5, 0.5)}
-            for name in CATEGORIES
-        }
-        return cls((tuple(sorted(age_cuts)), *(tuple(sorted(cuts)) for cuts in around.values())))
-
-    def cell(self, columns: Sequence[str] = FEATURES) -> str:
-        """SQL for the cell of a row with encoded features."""
-        bins = (bin_of(column, cuts) for column, cuts in zip(columns, self.cuts))
-        return " + ".join(f"shiftleft(bigint({position}), {8 * byte})" for byte, position in enumerate(bins))
-
-    @staticmethod
-    def bins(cells: np.ndarray) -> np.ndarray:
+    def for_vocabulary(cls, entries: DataFrame, age_cuts: Sequence[float]) -> "Grid":
+        sizes = dict(entries.groupBy("feature").count().collect())
+        return cls(tuple(age_cuts), tuple(sizes.get(name, 1) for name in CATEGORIES))
+
+    @property
+    def cuts(self) -> list[np.ndarray]:
+        """The cuts of every feature. There is none below code 0: like a number, the unseen code -1 goes its way."""
+        return [np.array(self.age_cuts), *(np.arange(n - 1) + 0.5 for n in self.n_codes)]
+
+    def with_cell(self, encoded: DataFrame) -> DataFrame:
+        """Add the `cell` of rows with encoded features."""
+        bins = (f"least(age_band, {len(self.age_cuts)})", *(f"greatest({name}, 0)" for name in CATEGORIES))
+        cell = " + ".join(f"shiftleft(bigint({position}), {shift})" for position, shift in zip(bins, self.shifts))
+        return with_age_band(encoded, self.age_cuts).withColumn("cell", F.expr(cell)).drop("age_band")
+
+    def bins(self, cells: np.ndarray) -> np.ndarray:
         """The (cells, features) array of bins."""
-        return np.ascontiguousarray(cells, "<i8").view(np.uint8).reshape(-1, 8)[:, : len(FEATURES)]
+        return (cells >> self.shifts[:, None] & self.masks[:, None]).astype(np.min_scalar_type(self.masks.max())).T
 
     @cached_property
     def widths(self) -> np.ndarray:
         """The number of bins of each feature."""
-        return np.array([len(cuts) + 1 for cuts in self.cuts])
+        return np.array([len(self.age_cuts) + 1, *self.n_codes])
 
     @cached_property
     def starts(self) -> np.ndarray:
         """Where each feature begins when the bins of all features are laid end to end."""
         return self.widths.cumsum() - self.widths
 
+    @cached_property
+    def shifts(self) -> np.ndarray:
+        """Each feature's lowest bit in a cell."""
+        return self._n_bits.cumsum() - self._n_bits
+
+    @cached_property
+    def masks(self) -> np.ndarray:
+        return (1 << self._n_bits) - 1
+
     def thresholds(self, feature: np.ndarray, last_left_bin: np.ndarray) -> np.ndarray:
         """Splits between bins as splits between feature values."""
-        upper_ends = np.concatenate([(*cuts, np.inf) for cuts in self.cuts])
+        upper_ends = np.concatenate([np.append(cuts, np.inf) for cuts in self.cuts])
         return upper_ends[self.starts[feature] + last_left_bin]
+
+    @property
+    def _n_bits(self) -> np.ndarray:
+        return np.array([int(width - 1).bit_length() for width in self.widths])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
 from wardcast.models.ensemble import Ensemble, feature_matrix, list_array
-from wardcast.models.grid import bin_of
+from wardcast.models.grid import with_age_band
 from wardcast.operators.joins import look_up
 from wardcast.schema import FEATURES, TREE_NODES
 from wardcast.session import materialize, ship_package
@@ -76,7 +76,7 @@ class TreeModel:
         Cells are spread over all cores, because they are few in bytes and costly in time.
         """
         age, *codes = features
-        cells = rows.groupBy(*exprs(age_band=self._age_band(age)), *codes).agg(F.min(age).alias(age), *totals)
+        cells = self._with_age_band(rows, age).groupBy("age_band", *codes).agg(F.min(age).alias(age), *totals)
         return cells.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
     def per_cell(
@@ -85,8 +85,7 @@ class TreeModel:
         """Give every row the columns that `describe` adds to its cell."""
         age, *codes = features
         described = describe(self.cells(rows, features=features)).drop(age)
-        banded = rows.withColumn("age_band", F.expr(self._age_band(age)))
-        return look_up(banded, described, ["age_band", *codes], row_key).drop("age_band")
+        return look_up(self._with_age_band(rows, age), described, ["age_band", *codes], row_key).drop("age_band")
 
     def sum_over_trees(self, rows: DataFrame, features: Sequence[str], kernel: Kernel, width: int) -> DataFrame:
         """Add the array `totals`: the `width` numbers per row that the kernel sums over the trees it is given.
@@ -142,8 +141,10 @@ class TreeModel:
         totals = self.meet(cells, parts, "cell_id bigint, part array<double>").groupBy("cell_id")
         return cells.join(totals.agg(*exprs(totals=sums)), "cell_id").drop("cell_id")
 
-    def _age_band(self, age: str) -> str:
-        return bin_of(age, self._age_cuts) if len(self._age_cuts) <= _MAX_AGE_CUTS else age
+    def _with_age_band(self, rows: DataFrame, age: str) -> DataFrame:
+        if len(self._age_cuts) > _MAX_AGE_CUTS:
+            return rows.withColumn("age_band", F.col(age))
+        return with_age_band(rows, self._age_cuts, age)
 
     @cached_property
     def _age_cuts(self) -> np.ndarray:
