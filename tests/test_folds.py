@@ -1,8 +1,10 @@
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.support import dicts, frame, random_visits, save, stored, summary, visit
+from wardcast.operators import folds as dealing
 from wardcast.operators.folds import TEST_FOLD, refold_training, sample_rows, with_folds, with_holdout
 from wardcast.operators.joins import look_up
 from wardcast.plans.training import split_holdout
@@ -38,6 +40,21 @@ def test_folds_depend_on_the_seed_but_not_on_row_order(spark):
     assert first != folds(frame(spark, visits, VISITS), seed=7)
 
 
+def test_repair_reaches_the_lightest_of_many_lots():
+    shares = np.array([[2, 2, 0]] * 600 + [[1, 0, 0]] * 50 + [[0, 1, 0]] * 50) / 1250
+    folds = np.array([0, 1] * 300 + [0] * 50 + [1] * 50)
+    excess = np.array([[25, -25, 0], [-25, 25, 0]]) / 1250
+    assert dealing._swap_lots(shares, folds, excess)
+    assert shares[folds == 0].sum(axis=0) == pytest.approx([0.5, 0.5, 0]) and excess == pytest.approx(0 * excess)
+
+
+def test_folds_that_cannot_be_even_are_reported(spark, caplog):
+    with_folds(
+        spark.range(1000).selectExpr("id AS visit_id", "string(greatest(id, 500)) AS patient_id", "0 AS los_class")
+    )
+    assert "30.0 points off" in caplog.text
+
+
 def test_a_huge_patient_of_one_class_is_offset_by_the_others(spark):
     visits = spark.range(3_000_000).selectExpr(
         "string(id) AS visit_id",

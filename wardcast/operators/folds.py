@@ -1,5 +1,7 @@
 """Patient-grouped, stratified folds, and fixed-size samples. Draws are seeded hashes, so row order is irrelevant."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +18,11 @@ SAMPLE_SIZE = 500
 
 _LOTS = 4096
 _TOLERANCE = 0.01
-_SWAP_CANDIDATES = 200
+_LEAST_GAIN = 1e-8
 _COUNTS = tuple(f"n_{suffix}" for suffix in CLASS_SUFFIXES)
 
+_log = logging.getLogger(__name__)
+
 
 def with_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED, weight: str = "1") -> DataFrame:
     """Add `fold`, so that the folds have a similar class mix and no patient spans two; null is one patient.
@@ -27,7 +31,8 @@ def with_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SE
     a visit counts by `weight`. The visits are never shuffled, however many one patient has.
 
     Large lots all have the same class mix, so they cannot offset a huge patient with an unusual one.
-    Only then are patients also sorted by the classes they have, at the price of a join.
+    Only then are patients also sorted by the classes they have, at the price of a join. Folds that stay
+    more than a point off an even share of a class are reported by a warning.
     """
     hashed = visits.withColumn("lot", F.expr(f"pmod(xxhash64({seed}, patient_id), {_LOTS})"))
     folds, imbalance = _deal(hashed.groupBy("lot").agg(*class_counts(weight=weight)), n_folds)
@@ -39,7 +44,9 @@ def with_folds(visits: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_SE
         finer_folds, finer_imbalance = _deal(lots, n_folds)
         if finer_imbalance < 0.9 * imbalance:
             hashed = look_up(visits, patients.select("patient_id", "lot"), ["patient_id"], row_key="visit_id")
-            folds = finer_folds
+            folds, imbalance = finer_folds, finer_imbalance
+    if imbalance > _TOLERANCE:
+        _log.warning("Keeping patients whole leaves a fold %.1f points off its share of a class", 100 * imbalance)
     return hashed.join(F.broadcast(folds), "lot").drop("lot")
 
 
@@ -77,22 +84,29 @@ def _deal(lots: DataFrame, n_folds: int) -> tuple[DataFrame, float]:
         loads[folds[lot]] += share
 
     excess = loads - loads.mean(axis=0)
-    if (np.abs(excess) - 1 / totals).max() > _TOLERANCE:
-        _swap_lots(shares[:_SWAP_CANDIDATES], folds[:_SWAP_CANDIDATES], excess)
+    is_improving = True
+    while is_improving and (np.abs(excess) - 1 / totals).max() > _TOLERANCE:
+        is_improving = _swap_lots(shares, folds, excess)
     dealt = lots.sparkSession.createDataFrame(pa.table({"lot": table["lot"].take(order), "fold": folds}))
     return dealt, (np.abs(excess) - 1 / totals).max()
 
 
-def _swap_lots(shares: np.ndarray, folds: np.ndarray, excess: np.ndarray) -> None:
-    """Swap pairs of lots, in place, for as long as that evens out the folds."""
-    gained = shares[None, :] - shares[:, None]
-    while True:
-        before = excess[folds][:, None]
-        change = ((before + gained) ** 2 - before**2).sum(axis=2)
-        change = np.where(folds[:, None] == folds[None, :], 0, change + change.T)
-        first, second = np.unravel_index(change.argmin(), change.shape)
-        if change[first, second] > -1e-6:
-            return
-        excess[folds[first]] += gained[first, second]
-        excess[folds[second]] -= gained[first, second]
-        folds[[first, second]] = folds[[second, first]]
+def _swap_lots(shares: np.ndarray, folds: np.ndarray, excess: np.ndarray) -> bool:
+    """Swap each lot, in place, with whichever of all others evens out the folds most. Returns whether any did.
+
+    Lots with equal shares are of one kind, so a partner is chosen among the kinds that each fold holds.
+    """
+    kinds, kind_of = np.unique(shares, axis=0, return_inverse=True)
+    held, swapped = np.zeros((len(excess), len(kinds)), np.int64), False
+    np.add.at(held, (folds, kind_of), 1)
+    for lot, own_kind in enumerate(kind_of):
+        own_fold, gained = folds[lot], kinds - kinds[own_kind]
+        # Half the change in the sum of squared excesses, by the partner's fold and kind.
+        change = np.where(held > 0, (excess[own_fold] - excess) @ gained.T + (gained**2).sum(axis=1), 0)
+        fold, kind = np.unravel_index(change.argmin(), change.shape)
+        if change[fold, kind] < -_LEAST_GAIN:
+            folds[[lot, np.argmax((folds == fold) & (kind_of == kind))]] = fold, own_fold
+            excess[[own_fold, fold]] += [gained[kind], -gained[kind]]
+            held[[own_fold, fold, own_fold, fold], [own_kind, kind, kind, own_kind]] += [-1, -1, 1, 1]
+            swapped = True
+    return swapped
