@@ -112,5 +112,5 @@ def test_scores_round_halves_to_even_despite_noise(spark):
 
 
 def test_plain_decimals_have_no_exponent(spark):
-    values = [47.0, 0.0027, 0.0001, -0.000015, 1e7, 12345678.9, -1.5e12, 1e-30]
+    values = [47.0, 0.0027, 0.0001, -0.000015, 1e7, 12345678.9, -1.5e12, 1e-30, 2e23, 1e23, 5e-324, 2**63 / 3, 1.7e308]
     check(spark, numbers.plain_decimal, ["double"], {x: np.format_float_positional(x, trim="0") for x in values})

@@ -23,11 +23,13 @@ def round_score(score: Column | str, digits: int = 4) -> Column:
 
 def plain_decimal(number: str) -> Column:
     """A double in its shortest form without an exponent and with at least one decimal: '47.0', '0.0001'."""
-    text = f"string({number})"
-    exponent = f"int(substring_index({text}, 'E', -1))"
-    digits = f"regexp_replace({text}, '[-.]|0*E.*', '')"
+    # Java prints some large doubles with needless digits, so they are rounded to the fewest that read back the same.
+    rounded = f"transform(sequence(0, 16), places -> format_string('%.' || places || 'E', {number}))"
+    shortest = f"slice(filter({rounded}, written -> double(written) = {number}), 1, 1)"
+    exponent = "int(substring_index(written, 'E', -1))"
+    digits = "regexp_replace(written, '[-.]|E.*', '')"
     small = f"'0.' || repeat('0', -{exponent} - 1) || {digits}"
     padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
     large = f"overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0)"
-    spelled_out = f"if({number} < 0, '-', '') || if({exponent} < 0, {small}, {large})"
-    return F.expr(f"if(contains({text}, 'E'), {spelled_out}, {text})")
+    spelled_out = f"transform({shortest}, written -> if({exponent} < 0, {small}, {large}))[0]"
+    return F.expr(f"if(contains(string({number}), 'E'), if({number} < 0, '-', '') || {spelled_out}, string({number}))")
