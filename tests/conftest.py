@@ -25,13 +25,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(data_folder) -> str:
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_folder) -> str:
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")

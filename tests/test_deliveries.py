@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import KNOWN_CATEGORIES, assert_same_rows, dicts, line, save, stored, summary, workbook
-from wardcast.plans import scoring
+from tests.support import KNOWN_CATEGORIES, assert_same_rows, dicts, frame, line, save, stored, summary, workbook
 from wardcast.plans.cleaning import clean_workbooks
 from wardcast.plans.scoring import score_files, score_table, validate_files
 from wardcast.queries import files, streams
 from wardcast.schema import ARCHIVED_FILES, EXPORT_HEADERS, RAW_COLUMNS, UPLOAD_HEADERS
+from wardcast.sources.folder import current_edition
+from wardcast.sources.inbox import restore_inbox
 from wardcast.sources.sheets import UnreadableFileError, read_csv_sheet, read_workbook_sheet
 
 UPLOAD_HEADER = ",".join(UPLOAD_HEADERS)
@@ -186,7 +187,7 @@ def test_result_files_keep_each_uploads_columns_and_order(spark, uploads, small_
     score_files(spark, str(uploads), small_tables, f"{tmp_path}/out")
 
     def result(name: str) -> list[list[str]]:
-        file = tmp_path / "out" / "results" / f"{name}.scores.csv"
+        file = Path(current_edition(spark, f"{tmp_path}/out/results"), f"{name}.scores.csv")
         return list(csv.reader(io.StringIO(file.read_bytes().decode(), newline="")))
 
     header, first, second = result("good.csv")
@@ -198,17 +199,39 @@ def test_result_files_keep_each_uploads_columns_and_order(spark, uploads, small_
     assert sum(row["n_unknown"] for row in summary(tmp_path / "out", "uploads")) == 1
 
 
-def test_a_long_upload_is_scored_whole_and_in_order_across_several_files(spark, small_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(scoring, "ROWS_PER_RESULT_FILE", 30_000)
+def test_a_long_upload_is_scored_whole_and_in_order_across_several_files(spark, small_tables, tmp_path):
     content = "\n".join([f"n,{UPLOAD_HEADER}", *(f"{n},{UPLOAD_ROW}" for n in range(60_001))])
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "long.csv").write_text(content)
     (tmp_path / "inbox" / "spoilt at the end.csv").write_bytes(content.encode() + b"\xff")
-    assert score_files(spark, f"{tmp_path}/inbox", small_tables, str(tmp_path)).count() == 60_001
-    parts = [(tmp_path / "results" / f"long.csv.scores{suffix}.csv").read_text() for suffix in ("", "-2", "-3")]
+    assert score_files(spark, f"{tmp_path}/inbox", small_tables, str(tmp_path), rows_per_file=30_000).count() == 60_001
+    results = Path(current_edition(spark, f"{tmp_path}/results"))
+    parts = [(results / f"long.csv.scores{suffix}.csv").read_text() for suffix in ("", "-2", "-3")]
     assert [int(row["n"]) for part in parts for row in csv.DictReader(io.StringIO(part))] == list(range(60_001))
 
 
+def test_a_lone_carriage_return_is_text_and_ends_no_record():
+    sheet = read_csv_sheet(b'note,age\r\na\rb,1\n"c\r\nd\r",2\r\r\n\r,3\r')
+    assert [cells for _, cells in sheet.rows] == [["a\rb", "1"], ["c\r\nd\r", "2\r"], ["\r", "3\r"]]
+    assert not sheet.ends_in_quote
+
+
+def test_a_rerun_leaves_no_result_of_an_earlier_upload(spark, uploads, small_tables, tmp_path):
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "only.csv").write_text(f"{UPLOAD_HEADER}\n{UPLOAD_ROW}")
+    for inbox in (uploads, tmp_path / "later"):
+        score_files(spark, str(inbox), small_tables, f"{tmp_path}/out")
+    results = Path(current_edition(spark, f"{tmp_path}/out/results"))
+    assert [file.name for file in results.iterdir()] == ["only.csv.scores.csv"]
+
+
+def test_a_restored_file_is_rejected_under_its_whole_original_name(spark, small_tables, tmp_path):
+    file = {"file_id": 1, "file_name": f"é/{'long ' * 90}.csv", "received_at": datetime(2024, 1, 1), "file_bytes": b""}
+    restore_inbox(frame(spark, [file], ARCHIVED_FILES), f"{tmp_path}/inbox")
+    assert validate_files(spark, f"{tmp_path}/inbox", small_tables, f"{tmp_path}/out").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/out/rejected_files").first().original_name == file["file_name"]
+
+
 def test_generated_csv_uploads_match_a_plain_reader(spark, medium_tables):
     scanned = dicts(files.upload_file_scan(spark, medium_tables))
     verdicts = {row.file_id: row for row in files.validate_upload_files(spark, medium_tables).collect()}

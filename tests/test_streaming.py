@@ -1,15 +1,19 @@
 """Streams that are stopped, crash between storing and committing a batch, and get late corrections."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import form, line, save, upload, visit, workbook
+from tests.support import assert_same_rows, dicts, form, line, save, upload, visit, workbook
 from wardcast.models.bundle import load_bundle
+from wardcast.models.tree_model import TreeModel
+from wardcast.operators.encoding import Vocabulary
 from wardcast.schema import EXPORT_HEADERS, PREDICTION_LOG, RAW_COLUMNS, TABLES
 from wardcast.sources.folder import Manifests
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.streaming import admissions, predictions
-from wardcast.streaming.runner import replay, watch_folder
+from wardcast.streaming.runner import replay, stream_defaults, watch_folder
 
 
 class Feed:
@@ -125,6 +129,27 @@ def test_scores_are_appended_once_across_restarts(spark, tmp_path, output, bundl
     assert sorted(row.row_id for row in spark.read.parquet(f"{output}/scores").collect()) == [1, 2]
 
 
+def test_streams_score_alike_above_and_below_the_broadcast_limits_across_restarts(spark, tmp_path, bundle):
+    forest = TreeModel("forest", bundle.models["forest"].nodes, max_broadcast_nodes=5000)
+    large = replace(
+        bundle, models={"forest": forest}, active="forest", vocabulary=Vocabulary(bundle.vocabulary.entries, 3)
+    )
+    outputs = {f"{tmp_path}/small": replace(bundle, active="forest"), f"{tmp_path}/large": large}
+    uploads, forms = Feed(spark, tmp_path, "upload_rows"), Feed(spark, tmp_path, "intake_forms")
+    for first in (0, 20):
+        uploads.deliver(*(upload(n, age_text=str(2 * n)) for n in range(first, first + 20)))
+        forms.deliver(*(form(n, "a", age_years=4 * n, chapter="AJP"[n % 3]) for n in range(first + 20)))
+        for output, own in outputs.items():
+            predictions.append_scores(uploads.stream, own, output).awaitTermination()
+            predictions.maintain_daily_demand(forms.stream, own, f"{output}/forms").awaitTermination()
+    scores = [dicts(spark.read.parquet(f"{output}/scores")) for output in outputs]
+    demands = [dicts(MonthlyTable(spark, f"{output}/forms/daily_demand").read()) for output in outputs]
+    assert_same_rows(*scores)
+    assert_same_rows(*demands)
+    assert forest.ensemble is None and len(scores[0]) == 40
+    assert sum(demands[0][0][name] for name in ("n_invalid", "n_short", "n_medium", "n_long")) == 40
+
+
 def test_the_recall_warning_follows_the_log(spark, tmp_path, output, crash_and_resume):
     missed, found = (dict(zip(PREDICTION_LOG, ("run", "forest", "test", "a", 2, guess))) for guess in (0, 2))
     log = Feed(spark, tmp_path, "prediction_log")
@@ -150,6 +175,19 @@ def test_workbooks_are_loaded_once_even_when_empty_ones_come_alone(spark, tmp_pa
     assert sorted(row.file_name for row in rejected) == ["2.xlsx", "4.xlsx"]
 
 
+def test_empty_files_are_found_once_when_the_streams_log_is_compacted(spark, tmp_path, output):
+    (tmp_path / "in box").mkdir()
+    names = ["a b+c.xlsx", "50%.xlsx", "é.xlsx"]
+    for name in names:
+        (tmp_path / "in box" / name).touch()
+    (tmp_path / "in box" / "not empty+%20é.xlsx").write_bytes(b"x")
+    with stream_defaults(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        admissions.load_workbooks(spark, f"{tmp_path}/in box", output, files_per_batch=1).awaitTermination()
+    rejected = spark.read.parquet(f"{output}/rejected_files").collect()
+    assert sorted(row.file_name for row in rejected) == sorted([*names, "not empty+%20é.xlsx"])
+    assert all(row.received_at for row in rejected) and list(tmp_path.glob("output/checkpoint/sources/0/*.compact"))
+
+
 def test_a_replay_takes_several_batches(spark, small_tables, tmp_path):
     log = spark.read.parquet(f"{small_tables}/prediction_log.parquet")
     log.repartition(7).write.parquet(f"{tmp_path}/prediction_log.parquet")

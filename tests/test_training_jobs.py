@@ -20,10 +20,11 @@ from wardcast.models.scoring import PROBABILITIES
 from wardcast.models.training_data import OVERSAMPLED, prepare
 from wardcast.operators.folds import TEST_FOLD, with_folds
 from wardcast.plans import stages
-from wardcast.plans.training import train_models
+from wardcast.plans.training import DEFAULT_SETTINGS, train_models
 from wardcast.queries import training
 from wardcast.schema import FEATURES, VISITS
-from wardcast.sources.tables import read_csv
+from wardcast.sources.folder import Manifests
+from wardcast.sources.tables import read_csv, read_holdout
 
 HISTORY = random_visits(700)
 
@@ -141,6 +142,24 @@ def test_training_saves_both_models_and_the_champion(spark, tables, tmp_path):
     assert sum(row["n_validated"] for row in summary(tmp_path, "boosting_search")) == 2 * n_train
 
 
+def test_a_stop_during_retraining_leaves_a_matching_holdout_and_bundle(spark, tables, tmp_path, monkeypatch):
+    def published() -> tuple:
+        return load_bundle(spark, bundle).identity, sorted(read_holdout(spark, f"{bundle}/holdout.csv").collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setitem(DEFAULT_SETTINGS, "boosting", BoostingSetting(1))
+    bundle = f"{tmp_path}/bundle"
+    train_models(spark, f"{tables}/visit_history.parquet", bundle, search=False)
+    before = published()
+    recoded = save(tmp_path / "visits.parquet", [row | {"ward": row["ward"].swapcase()} for row in HISTORY], VISITS)
+    monkeypatch.setattr(Manifests, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        train_models(spark, recoded, bundle, search=False)
+    assert published() == before and len(list(tmp_path.glob("bundle/*/holdout.csv"))) == 2
+
+
 def test_stages_resume_after_a_stop_and_keep_what_was_finished(spark, small_tables, tmp_path, monkeypatch):
     locations = (f"{small_tables}/admission_lines.parquet", f"{small_tables}/upload_rows.parquet", str(tmp_path))
     evaluate = stages.evaluate_models

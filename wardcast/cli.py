@@ -32,6 +32,8 @@ COMMANDS: dict[str, Callable] = {
     "load-increment": history.load_increment,
     "refresh-ward-load": history.refresh_ward_load,
     "capacity": history.publish_capacity_report,
+    "months": history.list_months,
+    "month": history.view_month,
     "export-visits": history.export_visits,
     "vocabulary": training.save_vocabulary,
     "split": training.split_holdout,
@@ -46,10 +48,13 @@ COMMANDS: dict[str, Callable] = {
     "refresh-leaves": maintenance.refresh_leaves,
     "evaluate": evaluation.evaluate_models,
     "importance": evaluation.estimate_importance,
+    "tune-cutoff": evaluation.tune_cutoff,
     "report-runs": evaluation.report_logged_runs,
     "champions": evaluation.record_champions,
     "compare-runs": evaluation.compare_runs,
     "score": scoring.score_table,
+    "score-with-champions": scoring.score_with_champions,
+    "encode": scoring.encode_table,
     "score-files": scoring.score_files,
     "validate-files": scoring.validate_files,
     "answer-forms": scoring.answer_forms,

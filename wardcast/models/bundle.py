@@ -4,8 +4,8 @@ A save writes new Parquet folders and then publishes a manifest, so a reader get
 one and never a mix of the two.
 """
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -16,7 +16,7 @@ from wardcast.models.tree_model import BOOSTING, FAMILIES, TreeModel
 from wardcast.operators.encoding import Vocabulary
 from wardcast.schema import FEATURES, TREE_NODES, VOCABULARY, Schema, ddl
 from wardcast.session import side_by_side
-from wardcast.sources.folder import Folder, Manifests
+from wardcast.sources.folder import Edition, Folder, Manifests, new_edition
 from wardcast.sources.tables import load, write_parquet
 
 
@@ -44,29 +44,29 @@ class Bundle:
         return self.models[self.active]
 
     def save(self, path: str) -> None:
-        spark = self.vocabulary.entries.sparkSession
-        manifests, folder = Manifests(spark, path), f"parts-{uuid.uuid4().hex}"
-        parts = {"vocabulary": self.vocabulary.entries} | {name: model.nodes for name, model in self.models.items()}
-
-        def write(name: str) -> int:
-            return write_parquet(parts[name], f"{path}/{folder}/{name}").count()
-
-        sizes = side_by_side(spark, *(partial(write, name) for name in parts))
-        manifests.publish(
-            {
-                "folder": folder,
-                "rows": dict(zip(parts, sizes)),
-                "models": list(self.models),
-                "active": self.active,
-                "features": list(FEATURES),
-                "notes": self.notes,
-            }
-        )
+        with new_edition(self.vocabulary.entries.sparkSession, path) as edition:
+            self.write_into(edition)
+
+    def write_into(self, edition: Edition) -> None:
+        """Make an edition this bundle, so that it is published together with whatever else the edition holds."""
+        _write_parts(edition, self.vocabulary.entries, self.models)
+        edition.manifest.update(active=self.active, notes=self.notes)
+
+
+@contextmanager
+def new_vocabulary(entries: DataFrame, path: str) -> Iterator[tuple[Edition, DataFrame]]:
+    """An edition that holds a vocabulary and no model, with the stored entries. load_vocabulary reads it."""
+    if Manifests(entries.sparkSession, path).current.get("models"):
+        raise ValueError(f"The models at {path} need the vocabulary that they were fitted with")
+    with new_edition(entries.sparkSession, path) as edition:
+        yield edition, _write_parts(edition, entries, {})
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """A saved bundle, or the plain tables model_nodes and model_vocabulary of a folder, with boosting active."""
     manifest = _manifest(spark, path)
+    if manifest and not manifest["models"]:
+        raise IncompleteBundleError(f"There is a vocabulary at {path}, but no model")
     described = [manifest[key] for key in ("active", "notes", "folder")] if manifest else []
     return Bundle(_models(spark, path, manifest), _vocabulary(spark, path, manifest), *described)
 
@@ -77,7 +77,7 @@ def load_models(spark: SparkSession, path: str) -> dict[str, TreeModel]:
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Only the vocabulary of a bundle."""
+    """A vocabulary that was saved alone, or only that of a bundle."""
     return _vocabulary(spark, path, _manifest(spark, path))
 
 
@@ -89,12 +89,25 @@ def activate(spark: SparkSession, path: str, model_name: str) -> None:
     manifests.publish(manifests.current | {"active": model_name})
 
 
+def _write_parts(edition: Edition, entries: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
+    """Write a vocabulary and models, and note their sizes. Returns the stored entries."""
+    parts = {"vocabulary": entries} | {name: model.nodes for name, model in models.items()}
+
+    def write(name: str) -> tuple[DataFrame, int]:
+        stored = write_parquet(parts[name], f"{edition.path}/{name}")
+        return stored, stored.count()
+
+    stored, sizes = zip(*side_by_side(entries.sparkSession, *(partial(write, name) for name in parts)))
+    edition.manifest.update(rows=dict(zip(parts, sizes)), models=list(models), features=list(FEATURES))
+    return stored[0]
+
+
 def _manifest(spark: SparkSession, path: str) -> dict:
     manifest = Manifests(spark, path).current
     if not manifest and not Folder(spark, path).count("model_*.parquet"):
         raise IncompleteBundleError(f"No finished bundle is at {path}")
-    if manifest and tuple(manifest["features"]) != FEATURES:
-        raise IncompleteBundleError(f"The bundle at {path} is for the features {manifest['features']}")
+    if manifest and tuple(manifest.get("features", ())) != FEATURES:
+        raise IncompleteBundleError(f"The bundle at {path} is for the features {manifest.get('features')}")
     return manifest
 
 

@@ -13,6 +13,7 @@ from wardcast.models.bundle import Bundle
 from wardcast.models.ensemble import N_CLASSES, Ensemble
 from wardcast.models.tree_model import BOOSTING, TreeModel
 from wardcast.operators.encoding import CODED_FEATURES, with_form_age, with_scoring_age
+from wardcast.operators.joins import look_up
 from wardcast.operators.metrics import confusion_matrices
 from wardcast.schema import CLASS_SUFFIXES, CLASSES, FEATURES
 
@@ -60,12 +61,30 @@ def encode_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def score_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
-    """Uploaded rows with their features, flags and predictions. Also takes a stream."""
+    """Uploaded rows with their features, flags and predictions."""
     return with_predictions(encode_uploads(uploads, bundle), bundle.model, CODED_FEATURES)
 
 
+def score_by_champion(uploads: DataFrame, champions: DataFrame, bundle: Bundle) -> DataFrame:
+    """Uploaded rows scored by the champion (run_name, model_name) of the last run that sorts before their `period`."""
+    usable = champions.where(F.col("model_name").isin(list(bundle.models)))
+    # Runs and months, both few, lie on one line. A month comes before a run of the same name.
+    timeline = usable.selectExpr("run_name AS period", "struct(run_name, model_name) AS champion").unionByName(
+        uploads.select("period").distinct(), allowMissingColumns=True
+    )
+    serving = timeline.selectExpr("*", "max(champion) OVER (ORDER BY period, champion IS NOT NULL) AS serving")
+    schedule = serving.where("champion IS NULL").selectExpr(
+        "period", "serving.run_name", f"coalesce(serving.model_name, '{bundle.active}') AS chosen"
+    )
+    rows = encode_uploads(look_up(uploads, schedule, ["period"], "row_id"), bundle)
+    return for_each_model(
+        bundle.models.values(),
+        lambda model: with_predictions(rows.where(F.col("chosen") == model.name).drop("chosen"), model, CODED_FEATURES),
+    )
+
+
 def score_forms(forms: DataFrame, bundle: Bundle) -> DataFrame:
-    """Intake forms with their age, flags and predictions, which are null for invalid forms. Also takes a stream."""
+    """Intake forms with their age, flags and predictions, which are null for invalid forms."""
     scored = with_predictions(bundle.vocabulary.with_codes(with_form_age(forms)), bundle.model, CODED_FEATURES)
     return only_if_valid(scored, *PROBABILITIES, "predicted_class")
 

@@ -149,6 +149,23 @@ def cleaning_funnel(
             count_if(eligible), count_if(complete), count_if(usable)
         ) AS rows_left"""
     )
+    return funnel_of(left)
+
+
+def line_stage_counts(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row with the lines left after each of the funnel's first three stages."""
+    counts = F.count("*"), F.count_if(rules.approved()), F.count_if(rules.approved() & rules.plausible_stay())
+    return with_stays(export, rules).agg(*counts)
+
+
+def visit_stage_counts(rules: CleaningRules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates over deciding_lines: the visits left after each of the funnel's last three stages."""
+    counts = F.count("*"), F.count_if(rules.complete()), F.count_if("is_usable")
+    return [count.alias(stage) for count, stage in zip(counts, FUNNEL_STAGES[-3:])]
+
+
+def funnel_of(left: DataFrame) -> DataFrame:
+    """One row per stage, from one row whose array `rows_left` has a count for each."""
     return left.selectExpr("rows_left", f"posexplode(array{FUNNEL_STAGES}) AS (step, stage)").selectExpr(
         "step + 1 AS stage_no",
         "stage",

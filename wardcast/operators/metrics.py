@@ -196,6 +196,34 @@ def overfit_gap(matrices: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFram
     )
 
 
+def long_stay_cutoffs(cells: DataFrame, min_recall: float = MIN_LONG_RECALL) -> DataFrame:
+    """What each cut-off on p_long flags, from 0 to 1000 permille, given rows of p_long and their class counts.
+
+    `is_chosen` marks the highest cut-off whose rounded long-stay recall reaches the minimum. Rows are counted by the
+    last cut-off that they reach, so the running sums see 1,001 rows, however many there were.
+    """
+    estimate = "int(floor(p_long * 1000))"
+    reached = cells.selectExpr(
+        f"least({estimate} + int(p_long >= ({estimate} + 1) / 1000 - 1e-9), 1000) AS cutoff_permille",
+        "n_short + n_medium + n_long AS n",
+        "n_long",
+    )
+    every_cutoff = cells.sparkSession.range(1001, numPartitions=1).selectExpr("int(id)", "0L", "0L")
+    steps = reached.union(every_cutoff).groupBy("cutoff_permille").agg(*exprs(n="sum(n)", n_long="sum(n_long)"))
+    flagged = steps.selectExpr(
+        "cutoff_permille",
+        "sum(n) OVER (ORDER BY cutoff_permille DESC) AS n_flagged",
+        "sum(n_long) OVER (ORDER BY cutoff_permille DESC) AS long_found",
+        "sum(n_long) OVER () AS long_support",
+    )
+    return flagged.withColumn("reported_recall", round_quotient("long_found", "long_support", 4)).selectExpr(
+        *flagged.columns,
+        "zeroifnull(try_divide(long_found, n_flagged)) AS long_precision",
+        "zeroifnull(try_divide(long_found, long_support)) AS long_recall",
+        f"cutoff_permille <=> max(if(reported_recall >= {min_recall}D, cutoff_permille, NULL)) OVER () AS is_chosen",
+    )
+
+
 def select_champions(matrices: DataFrame) -> DataFrame:
     """Per run, the model with the highest macro-F1. Ties go to boosting, then to the first name."""
     run = Window.partitionBy("run_name")

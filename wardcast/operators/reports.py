@@ -53,35 +53,41 @@ def importance_documents(importances: DataFrame) -> DataFrame:
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
-    """Add `models`, the file's values by model name; null unless json_text is one complete JSON object."""
+    """Replace json_text by `models`, the file's values by model name; null unless it is one complete JSON object.
+
+    `is_current` marks each run's latest readable file of each kind. The functions below take this table.
+    Of a repeated key the last value counts. Spark allows that only by a setting, which is turned on for the session.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Parsing [<text>, 0] makes it refuse whatever follows the object.
     values = "try_variant_get(try_parse_json(concat('[', json_text, ',0]')), '$', 'array<variant>')"
     is_alone = r"size(parsed) = 2 AND json_text RLIKE r'\}\s*+\z'"
     models = F.expr(f"if({is_alone}, {_read_as('parsed[0]', _OBJECT)}, NULL)")
-    return with_columns_once(files.withColumn("parsed", F.expr(values)), {"models": models}).drop("parsed")
+    recency = Window.partitionBy("run_id", "report_kind").orderBy(
+        F.isnull("models"), F.desc("written_at"), F.desc("file_id")
+    )
+    return (
+        with_columns_once(files.withColumn("parsed", F.expr(values)), {"models": models})
+        .drop("parsed", "json_text")
+        .withColumn("is_current", (F.row_number().over(recency) == 1) & F.isnotnull("models"))
+    )
 
 
 def unreadable_reports(files: DataFrame) -> DataFrame:
     """The files that are null, empty, cut off or anything but one JSON object."""
-    return parse_reports(files).where("models IS NULL").select("file_id", "run_id", "report_kind", "written_at")
+    return files.where("models IS NULL").select("file_id", "run_id", "report_kind", "written_at")
 
 
 def runs_without_metrics(files: DataFrame) -> DataFrame:
     """The runs that have files, but no readable metrics report."""
-    per_run = parse_reports(files).groupBy("run_id")
+    per_run = files.groupBy("run_id")
     counted = per_run.agg(*exprs(n_files="count(*)", usable="bool_or(report_kind = 'metrics' AND models IS NOT NULL)"))
     return counted.where("NOT usable").drop("usable")
 
 
 def current_reports(files: DataFrame, kind: str) -> DataFrame:
     """Each run's latest readable report of a kind, as one row per run_id and model_name with its `value`."""
-    recency = Window.partitionBy("run_id").orderBy(F.desc("written_at"), F.desc("file_id"))
-    return (
-        _readable(files, kind)
-        .withColumn("place", F.row_number().over(recency))
-        .where("place = 1")
-        .selectExpr("run_id", "explode(models) AS (model_name, value)")
-    )
+    return _readable(files, kind).where("is_current").selectExpr("run_id", "explode(models) AS (model_name, value)")
 
 
 def stored_class_metrics(files: DataFrame) -> DataFrame:
@@ -159,7 +165,7 @@ def _documents(values: DataFrame, kind: str) -> DataFrame:
 
 
 def _readable(files: DataFrame, kind: str) -> DataFrame:
-    return parse_reports(files.where(F.col("report_kind") == kind)).where("models IS NOT NULL")
+    return files.where(F.col("report_kind") == kind).where("models IS NOT NULL")
 
 
 def _read_as(variant: str, layout: str) -> str:

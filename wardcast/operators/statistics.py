@@ -25,12 +25,18 @@ def by_category(rows: DataFrame, *keep: str | Column) -> DataFrame:
     return rows.unpivot(list(keep), list(CATEGORIES), "feature", "category")
 
 
-def stay_summary(visits: DataFrame) -> DataFrame:
+def count_alike(visits: DataFrame) -> DataFrame:
+    """Visits that the summaries below cannot tell apart, as one row with their number `n`, to pass as the weight."""
+    groups = visits.groupBy("los", "los_class", "chapter", "diagnosis_code", is_neonate("age").alias("is_neonate"))
+    return groups.agg(*exprs(age="min(age)", n="count(*)"))
+
+
+def stay_summary(visits: DataFrame, weight: str = "1") -> DataFrame:
     """One row: the spread of stay lengths, and the sizes of the groups that need watching."""
     per_length = visits.groupBy("los").agg(
-        *exprs(n="count(*)", perinatal=f"count_if(chapter = '{PERINATAL_CHAPTER}')"),
-        *exprs(long=f"count_if(los_class = {LONG})"),
-        F.count_if(is_neonate("age")).alias("neonates"),
+        *exprs(n=f"sum({weight})", perinatal=f"sum(if(chapter = '{PERINATAL_CHAPTER}', {weight}, 0))"),
+        *exprs(long=f"sum(if(los_class = {LONG}, {weight}, 0))"),
+        F.sum(F.when(is_neonate("age"), F.expr(weight))).alias("neonates"),
     )
     return per_length.agg(
         *exprs(n_visits="zeroifnull(sum(n))"),
@@ -47,15 +53,15 @@ def stay_summary(visits: DataFrame) -> DataFrame:
     )
 
 
-def class_sizes(visits: DataFrame) -> DataFrame:
+def class_sizes(visits: DataFrame, weight: str = "1") -> DataFrame:
     """Visits per stay class."""
-    return visits.groupBy("los_class").agg(*exprs(n_visits="count(*)"))
+    return visits.groupBy("los_class").agg(*exprs(n_visits=f"sum({weight})"))
 
 
-def class_shares(visits: DataFrame) -> DataFrame:
+def class_shares(visits: DataFrame, weight: str = "1") -> DataFrame:
     """Visits per stay class, also as a percentage of all."""
     share = round_quotient("100 * n_visits", "sum(n_visits) OVER ()", 2)
-    return class_sizes(visits).select(
+    return class_sizes(visits, weight).select(
         "los_class", class_name("los_class").alias("class_name"), "n_visits", share.alias("pct")
     )
 
@@ -65,20 +71,20 @@ def describe_chapters(rows: DataFrame, chapters: DataFrame) -> DataFrame:
     return rows.join(chapters, "chapter", "left").withColumn("chapter_title", F.coalesce("chapter_title", "chapter"))
 
 
-def chapter_counts(visits: DataFrame) -> DataFrame:
+def chapter_counts(visits: DataFrame, weight: str = "1") -> DataFrame:
     """Visits per diagnosis chapter, ranked. A chapter is one character, so the ranked table is small."""
     return (
         visits.where("chapter IS NOT NULL")
         .groupBy("chapter")
-        .agg(*exprs(n_visits="count(*)"))
+        .agg(*exprs(n_visits=f"sum({weight})"))
         .selectExpr("*", "rank() OVER (ORDER BY n_visits DESC) AS chapter_rank")
     )
 
 
-def top_diagnoses(visits: DataFrame, k: int = 10) -> DataFrame:
+def top_diagnoses(visits: DataFrame, k: int = 10, weight: str = "1") -> DataFrame:
     """The k most frequent primary diagnosis codes, ties by code."""
     order = (F.desc("n_visits"), "diagnosis_code")
-    counts = visits.where("diagnosis_code IS NOT NULL").groupBy("diagnosis_code").agg(*exprs(n_visits="count(*)"))
+    counts = visits.where("diagnosis_code IS NOT NULL").groupBy("diagnosis_code").agg(*exprs(n_visits=f"sum({weight})"))
     place = F.row_number().over(Window.orderBy(*order))
     return counts.orderBy(*order).limit(k).select(place.alias("code_rank"), "diagnosis_code", "n_visits")
 

@@ -6,16 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.functions.expressions import class_counts
 from wardcast.functions.labels import class_name
 from wardcast.models.bundle import load_models
 from wardcast.models.explanations import feature_importance
-from wardcast.models.scoring import for_each_model, holdout_matrices
+from wardcast.models.scoring import for_each_model, holdout_matrices, with_predictions
 from wardcast.models.tree_model import TreeModel
 from wardcast.operators import metrics, reports
 from wardcast.operators.folds import SAMPLE_SIZE, sample_rows
 from wardcast.schema import CLASS_SUFFIXES, PREDICTION_LOG, REPORT_FILES
 from wardcast.session import materialize, side_by_side
-from wardcast.sources.reports import holds_reports, read_reports, write_reports
+from wardcast.sources.folder import new_edition
+from wardcast.sources.reports import add_reports, holds_reports, read_reports, replace_reports
 from wardcast.sources.tables import conform, read_holdout, read_table, write_parquet, write_summaries
 
 
@@ -45,7 +47,7 @@ def evaluate_models(
     )
     side_by_side(
         spark,
-        lambda: write_reports(reduce(DataFrame.union, documents), f"{output}/reports"),
+        lambda: add_reports(reduce(DataFrame.union, documents), f"{output}/reports"),
         lambda: write_summaries(output, confusion_shares=metrics.confusion_cells(matrices, ["model_name"])),
     )
     return metrics.evaluation_summary(matrices, ["model_name"])
@@ -65,18 +67,35 @@ def estimate_importance(
     """
     rows, models = read_holdout(spark, holdout), load_models(spark, bundle).values()
     importances = _sampled_importances(rows, models, run_name, sample_size)
-    write_reports(reports.importance_documents(importances), f"{output}/reports")
+    add_reports(reports.importance_documents(importances), f"{output}/reports")
     return importances.selectExpr("model_name", "feature", "n_rows AS n_sampled", "importance", "importance_rank")
 
 
+def tune_cutoff(
+    spark: SparkSession, holdout: str, bundle: str, min_recall: float = metrics.MIN_LONG_RECALL
+) -> DataFrame:
+    """Find the long-stay probability from which each model must flag a patient to reach a recall, and at what cost.
+
+    Returns one row per model and cut-off, in tenths of a percent.
+    """
+    rows = read_holdout(spark, holdout)
+    return for_each_model(
+        load_models(spark, bundle).values(),
+        lambda model: metrics.long_stay_cutoffs(
+            with_predictions(model.cells(rows, *class_counts()), model), min_recall
+        ),
+    )
+
+
 def report_logged_runs(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Write a metrics and a confusion report for every run of a prediction log.
 
-    Writes them under reports. Returns one row per run, model and class, as read back from the files.
+    They replace all earlier ones under reports. Returns one row per run, model and class, as read back.
     """
     matrices = materialize(metrics.logged_test_matrices(_read_log(spark, log)))
-    write_reports(reports.metrics_documents(matrices).union(reports.confusion_documents(matrices)), f"{output}/reports")
-    files = read_reports(spark, f"{output}/reports").join(matrices.selectExpr("run_name AS run_id"), "run_id", "semi")
+    documents = reports.metrics_documents(matrices).union(reports.confusion_documents(matrices))
+    replace_reports(documents, f"{output}/reports")
+    files = reports.parse_reports(read_reports(spark, f"{output}/reports"))
     counts = (
         reports.stored_matrices(files)
         .selectExpr("run_id", "model_name", "posexplode(matrix) AS (actual_class, cells)")
@@ -94,9 +113,10 @@ def report_logged_runs(spark: SparkSession, log: str, output: str) -> DataFrame:
 
 
 def record_champions(spark: SparkSession, log: str, output: str) -> DataFrame:
-    """Choose each logged run's model to deploy by test macro-F1. Writes and returns the table champions."""
+    """Choose each logged run's model to deploy by test macro-F1, and record it for scoring. Returns the record."""
     champions = metrics.select_champions(metrics.logged_test_matrices(_read_log(spark, log)))
-    return write_parquet(champions, f"{output}/champions")
+    with new_edition(spark, output) as edition:
+        return write_parquet(champions, f"{edition.path}/champions")
 
 
 def scan_metric_reports(spark: SparkSession, report_files: str, output: str) -> DataFrame:
@@ -104,7 +124,8 @@ def scan_metric_reports(spark: SparkSession, report_files: str, output: str) ->
 
     Writes the summary unreadable_files.
     """
-    files = _read_report_files(spark, report_files).where("report_kind = 'metrics'")
+    files = reports.parse_reports(_read_report_files(spark, report_files).where("report_kind = 'metrics'"))
+    files = materialize(files.drop("is_current"))
     write_summaries(output, unreadable_files=reports.unreadable_reports(files))
     return reports.stored_class_metrics(files).drop("accuracy")
 
@@ -114,7 +135,7 @@ def compare_runs(spark: SparkSession, report_files: str, output: str) -> DataFra
 
     Writes the summaries unreadable_files and runs_without_metrics.
     """
-    files = _read_report_files(spark, report_files)
+    files = materialize(reports.parse_reports(_read_report_files(spark, report_files)))
     write_summaries(
         output,
         unreadable_files=reports.unreadable_reports(files),
@@ -134,7 +155,7 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """Reports from a folder that write_reports made, or from a table that holds their texts."""
+    """Reports from a folder that these jobs wrote, or from a table that holds their texts."""
     if holds_reports(spark, path):
         return read_reports(spark, path)
     return conform(read_table(spark, path, "The table of reports"), REPORT_FILES, "The table of reports")

@@ -1,6 +1,7 @@
 """Jobs that keep the stored visit table, and what is derived from it, up to date."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,26 @@ from wardcast.functions.expressions import exprs
 from wardcast.operators import capacity, cleaning
 from wardcast.operators.capacity import ALERT_SHARE, with_period
 from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules
+from wardcast.operators.joins import look_up
 from wardcast.plans.cleaning import read_export
-from wardcast.schema import VISITS
-from wardcast.session import side_by_side
+from wardcast.schema import VISITS, ddl
+from wardcast.session import materialize, side_by_side
+from wardcast.sources.keyed import KeyedTable
 from wardcast.sources.monthly import MonthlyTable, by_month
-from wardcast.sources.tables import read_csv, read_visits, write_csv, write_parquet
+from wardcast.sources.tables import (
+    conform,
+    read_csv,
+    read_period,
+    read_visits,
+    stored_periods,
+    write_csv,
+    write_parquet,
+)
 
 DECIDING_LINE_COLUMNS = (*VISITS, "source_row", "exported_at")
 
+_LOAD_COLUMNS = {name: VISITS[name] for name in ("admitted_at", "ward", "los", "los_class")}
+
 
 class ExportMismatchError(RuntimeError):
     """Visits did not come back from their CSV files as they were written."""
@@ -29,16 +42,45 @@ def publish_capacity_report(
 
     Writes and returns capacity_report, which has one folder per month.
     """
-    rows = read_visits(spark, visits, ("admitted_at", "ward", "los", "los_class"))
+    rows = read_visits(spark, visits, _LOAD_COLUMNS)
     report = by_month(capacity.capacity_report(rows, alert_share))
     return write_parquet(report, f"{output}/capacity_report", ["period"])
 
 
+def list_months(spark: SparkSession, visits: str) -> DataFrame:
+    """List the admission months that a visit table can be asked for, with their labels, and mark the latest."""
+    if periods := stored_periods(spark, visits):
+        return capacity.label_periods(spark.range(1).select(F.explode(F.lit(periods)).alias("period")))
+    return capacity.label_periods(with_period(read_visits(spark, visits, ["admitted_at"])).select("period").distinct())
+
+
+def view_month(
+    spark: SparkSession, visits: str, period: str | None = None, alert_share: float = ALERT_SHARE
+) -> DataFrame:
+    """Show the ward load, figures and long-stay alert of one admission month ('yyyy-MM'), by default the latest.
+
+    Of a table that is stored by month, as the cleaning jobs store it, no other month is read.
+    """
+    periods = stored_periods(spark, visits)
+    period = period or max(periods, default=None)
+    if period in periods:
+        rows = conform(read_period(spark, visits, period), _LOAD_COLUMNS, "The visit table")
+    elif periods:
+        rows = spark.createDataFrame([], ddl(_LOAD_COLUMNS))
+    else:
+        rows = read_visits(spark, visits, _LOAD_COLUMNS)
+    return capacity.capacity_report(capacity.filter_period(rows, period), alert_share).drop("is_latest")
+
+
+def visit_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["visit_id"])
+
+
 def store_history(spark: SparkSession, visits: str, table: str) -> DataFrame:
     """Start a stored visit table, with one folder per month, from a plain one. An existing table is left alone."""
-    history = MonthlyTable(spark, table)
+    history = visit_table(spark, table)
     if not history.exists():
-        history.write(with_period(read_visits(spark, visits)).selectExpr("*", "'kept' AS origin", "1 AS version"))
+        history.merge(with_period(read_visits(spark, visits)).selectExpr("*", "'kept' AS origin", "1 AS version"))
     return history.read()
 
 
@@ -47,10 +89,10 @@ def merge_export(spark: SparkSession, lines: str, table: str, rules: CleaningRul
 
     Returns the stored visits with their origin in this merge: 'inserted', 'updated' or 'kept'.
     """
-    history = MonthlyTable(spark, table)
+    history = visit_table(spark, table)
     visits = with_period(cleaning.clean_visits(read_export(spark, lines), rules=rules)).where("visit_id IS NOT NULL")
     updates = visits.selectExpr("*", "'inserted' AS origin", f"{history.version + 1} AS version")
-    history.merge(updates, ["visit_id"], on_replace={"origin": "'updated'"})
+    history.merge(updates, on_replace={"origin": "'updated'"})
     return history.read().selectExpr(*VISITS, f"if(version = {history.version}, origin, 'kept') AS origin")
 
 
@@ -69,7 +111,7 @@ def refresh_ward_load(spark: SparkSession, table: str, report: str) -> DataFrame
 
 
 def merge_deciding_lines(
-    table: MonthlyTable, export: DataFrame, columns: tuple[str, ...], rules: CleaningRules = DEFAULT_RULES, **notes
+    table: KeyedTable, export: DataFrame, columns: tuple[str, ...], rules: CleaningRules = DEFAULT_RULES, **notes
 ) -> None:
     """Let raw lines compete with the deciding lines stored so far; the lowest source_row wins.
 
@@ -78,24 +120,31 @@ def merge_deciding_lines(
     """
     deciding = with_period(cleaning.deciding_lines(export, rules=rules))
     rows = deciding.selectExpr(*columns, "is_usable", "period")
-    table.merge(rows, ["visit_id"], replace_if="new.source_row < stored.source_row", **notes)
+    table.merge(rows, replace_if="new.source_row < stored.source_row", **notes)
 
 
 def load_increment(
     spark: SparkSession, lines: str, table: str, until: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Clean the exports that came after the last loaded one, up to a time, into a stored visit table.
+    """Clean the exports that are not loaded yet, up to a time, into a stored visit table, in whatever order they came.
 
-    The loaded range is published together with the rows, so a stopped run is simply started again.
-    Returns the stored visits.
+    A ledger records each loaded exported_at with its number of lines, so an export that has gained lines is loaded
+    again. The ledger is published together with the rows, so a stopped run is simply started again. Returns the
+    stored visits.
     """
-    export, visits = read_export(spark, lines), MonthlyTable(spark, table)
-    loaded = datetime.fromisoformat(visits.notes["loaded_until"]) if visits.exists() else datetime.min
-    end = datetime.fromisoformat(until) if until else export.agg(F.max("exported_at")).first()[0] or loaded
-    if end > loaded or not visits.exists():
-        increment = export.where(f"exported_at > TIMESTAMP_NTZ '{loaded}' AND exported_at <= TIMESTAMP_NTZ '{end}'")
-        notes = {"loaded_after": str(loaded), "loaded_until": str(end)}
-        merge_deciding_lines(visits, increment, DECIDING_LINE_COLUMNS, rules, **notes)
+    export, visits = read_export(spark, lines), visit_table(spark, table)
+    if until:
+        export = export.where(f"exported_at <= TIMESTAMP_NTZ '{datetime.fromisoformat(until)}'")
+    present = export.groupBy("exported_at").agg(*exprs(n_lines="count(*)"))
+    loaded = spark.read.parquet(f"{table}/{visits.notes['ledger']}") if visits.exists() else present.limit(0)
+    due = materialize(present.subtract(loaded))
+    n_due, earliest = due.selectExpr("count(*)", "string(min(exported_at))").first()
+    if n_due or not visits.exists():
+        ledger = f"ledgers/{uuid4().hex}"
+        loaded.union(due).hint("rebalance").write.parquet(f"{table}/{ledger}")
+        recent = export.where(F.isnull("exported_at") | (F.col("exported_at") >= F.lit(earliest).cast("timestamp_ntz")))
+        increment = look_up(recent, due.select("exported_at"), ["exported_at"], "source_row")
+        merge_deciding_lines(visits, increment, DECIDING_LINE_COLUMNS, rules, ledger=ledger)
     return visits.read().where("is_usable").selectExpr(*DECIDING_LINE_COLUMNS)
 
 
@@ -104,7 +153,7 @@ def backfill_increments(spark: SparkSession, lines: str, table: str, increments:
     first, last = read_export(spark, lines).agg(F.min("exported_at"), F.max("exported_at")).first()
     for step in range(1, increments if first else 0):
         load_increment(spark, lines, table, until=str(first + (last - first) * step / increments))
-    return load_increment(spark, lines, table, until=last and str(last))
+    return load_increment(spark, lines, table)
 
 
 def export_visits(spark: SparkSession, visits: str, output: str) -> DataFrame:

@@ -15,6 +15,7 @@ from wardcast.plans.evaluation import evaluate_models
 from wardcast.plans.scoring import score_table
 from wardcast.plans.training import train_models
 from wardcast.sources.folder import Manifests
+from wardcast.sources.tables import read_table
 
 STAGES = ("clean", "train", "evaluate", "score")
 
@@ -52,6 +53,6 @@ def run_stages(
     if "train" not in progress.current["finished"]:
         return None
     champion = load_bundle(spark, bundle).model
-    return with_predictions(spark.read.parquet(f"{bundle}/encoded_visits.parquet"), champion).selectExpr(
+    return with_predictions(read_table(spark, f"{bundle}/encoded_visits.parquet"), champion).selectExpr(
         "visit_id", "patient_id", "los_class", "split_name", f"'{champion.name}' AS model_name", "predicted_class"
     )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.functions.expressions import class_counts, exprs
 from wardcast.models.boosting import BoostingSetting, fit_boosting
-from wardcast.models.bundle import Bundle, load_bundle
+from wardcast.models.bundle import Bundle, load_bundle, new_vocabulary
 from wardcast.models.forest import fit_forest
 from wardcast.models.forest_nodes import ForestSetting
+from wardcast.models.grid import AGE_BINS
 from wardcast.models.scoring import PROBABILITIES, for_each_model, with_predictions
 from wardcast.models.search import BOOSTING_GRID, FOREST_GRID, search_boosting, search_forest, search_sets
 from wardcast.models.training_data import OVERSAMPLED, PLAIN, TrainingData, prepare
@@ -21,6 +22,7 @@ from wardcast.operators.oversampling import fold_sets
 from wardcast.plans.maintenance import check_same_scores
 from wardcast.schema import CATEGORIES, CLASSES, DEFAULT_SEED, FEATURES
 from wardcast.session import materialize, side_by_side
+from wardcast.sources.folder import new_edition
 from wardcast.sources.tables import read_visits, write_csv, write_parquet, write_summaries
 
 TRAINING_COLUMNS = ("visit_id", "patient_id", *FEATURES, "los_class")
@@ -34,21 +36,23 @@ class PatientLeakError(RuntimeError):
 
 
 def save_vocabulary(spark: SparkSession, visits: str, output: str) -> DataFrame:
-    """Give every category value of a visit table its code. Writes and returns the table vocabulary."""
-    return write_parquet(fit_vocabulary(read_visits(spark, visits, CATEGORIES)), f"{output}/vocabulary")
+    """Give every category value of a visit table its code, and save the codes for scoring to load. Returns them."""
+    with new_vocabulary(fit_vocabulary(read_visits(spark, visits, CATEGORIES)), output) as (_, entries):
+        return entries
 
 
 def split_holdout(spark: SparkSession, visits: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Set a fifth of the visits aside by patient, and encode both sides with codes from the train side.
 
-    Writes vocabulary, holdout.csv and the summary split. Returns all visits, encoded, with their split_name.
+    Publishes the vocabulary and holdout.csv together, and writes the summary split. Returns all visits, encoded,
+    with their split_name.
     """
     split = with_holdout(read_visits(spark, visits, TRAINING_COLUMNS), seed=seed)
-    entries = write_parquet(fit_vocabulary(split.where("split_name = 'train'")), f"{output}/vocabulary")
-    encoded = Vocabulary(entries).encode(split)
-    side_by_side(
-        spark, lambda: _write_holdout(encoded, output), lambda: write_summaries(output, split=_split_sizes(split, "1"))
-    )
+    counts = materialize(split.groupBy("split_name", *CATEGORIES, "los_class").agg(*exprs(n="count(*)")))
+    with new_vocabulary(fit_vocabulary(counts.where("split_name = 'train'"), "n"), output) as (edition, entries):
+        encoded = Vocabulary(entries).encode(split)
+        _write_holdout(encoded, edition.path)
+    write_summaries(output, split=_split_sizes(counts))
     return encoded.selectExpr("visit_id", "patient_id", "split_name", *FEATURES, "los_class")
 
 
@@ -73,26 +77,31 @@ def write_fold_sets(spark: SparkSession, visits: str, output: str, seed: int = D
     return every_key.join(counts, keys, "left").fillna(0)
 
 
-def fit_model(spark: SparkSession, visits: str, bundle: str, family: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_model(
+    spark: SparkSession, visits: str, bundle: str, family: str, seed: int = DEFAULT_SEED, age_bins: int = AGE_BINS
+) -> DataFrame:
     """Fit one family ('boosting' or 'forest') with its default setting on the train side, without oversampling.
 
     Saves the bundle. Returns every visit with its split_name and predictions.
     """
     split = with_holdout(read_visits(spark, visits, TRAINING_COLUMNS), seed=seed)
-    data = prepare(split, [PLAIN], seed)
+    data = prepare(split, [PLAIN], seed, age_bins=age_bins)
     model = fit_default(data, family)
     Bundle({family: model}, data.vocabulary, family, {family: _default_notes(family)}).save(bundle)
     predicted = predict_visits(data, model, data.vocabulary.encode(split))
     return predicted.selectExpr("visit_id", "los_class", "split_name", *PROBABILITIES, "predicted_class")
 
 
-def search_settings(spark: SparkSession, visits: str, bundle: str, family: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def search_settings(
+    spark: SparkSession, visits: str, bundle: str, family: str, seed: int = DEFAULT_SEED, age_bins: int = AGE_BINS
+) -> DataFrame:
     """Choose one family's setting by patient-grouped cross-validation over all visits.
 
     Saves the refitted model with its setting and score. Returns the score of every setting and fold.
     """
     search = {BOOSTING: search_boosting, FOREST: search_forest}[family]
-    data = prepare(with_folds(read_visits(spark, visits, TRAINING_COLUMNS), seed=seed), search_sets(), seed)
+    folded = with_folds(read_visits(spark, visits, TRAINING_COLUMNS), seed=seed)
+    data = prepare(folded, search_sets(), seed, age_bins=age_bins)
     result = search(data)
     Bundle({family: result.model}, data.vocabulary, family, {family: result.notes()}).save(bundle)
     return result.scores
@@ -107,42 +116,41 @@ def train_models(
     seed: int = DEFAULT_SEED,
     boosting_grid: Sequence[BoostingSetting] = BOOSTING_GRID,
     forest_grid: Sequence[ForestSetting] = FOREST_GRID,
+    age_bins: int = AGE_BINS,
 ) -> DataFrame:
     """Train both families on the oversampled train side, and make the better one the bundle's active model.
 
     Without `search`, both get their default settings. The champion has the higher test macro-F1, which
     flatters that score a little; `choose_by_search` goes by the cross-validation score instead.
 
-    Beside the bundle, writes holdout.csv, encoded_visits.parquet and summaries of the split, the searches
-    and overfitting. Returns the predictions of the reloaded models for every visit.
+    The bundle's holdout.csv and encoded_visits.parquet are published in one step with its models, so their codes
+    always match. Also writes summaries of the split, the searches and overfitting. Returns the predictions of the
+    reloaded models for every visit.
     """
     if choose_by_search and not search:
         raise ValueError("Without a search there is no cross-validation score to choose by")
     split = with_holdout(read_visits(spark, visits, TRAINING_COLUMNS), seed=seed)
     if search:
-        data = prepare(refold_training(split, seed=seed), search_sets(), seed)
+        data = prepare(refold_training(split, seed=seed), search_sets(), seed, age_bins=age_bins)
         results = side_by_side(
             spark, lambda: search_boosting(data, boosting_grid), lambda: search_forest(data, forest_grid)
         )
         models = [result.model for result in results]
         notes = {result.model.name: result.notes() for result in results}
-        write_summaries(bundle, **{f"{result.model.name}_search": result.scores for result in results})
+        searches = {f"{result.model.name}_search": result.scores for result in results}
     else:
-        data = prepare(split, [OVERSAMPLED], seed)
-        models, notes = fit_both(data), {family: _default_notes(family) for family in FAMILIES}
+        data = prepare(split, [OVERSAMPLED], seed, age_bins=age_bins)
+        models, notes, searches = fit_both(data), {family: _default_notes(family) for family in FAMILIES}, {}
 
     matrices = materialize(for_each_model(models, lambda model: split_matrices(data, model)))
     champion = max(FAMILIES, key=lambda name: notes[name]["mean_f1"]) if choose_by_search else _best_on_test(matrices)
 
-    encoded = write_parquet(data.vocabulary.encode(split).drop("fold"), f"{bundle}/encoded_visits.parquet")
-    sizes = _split_sizes(data.visit_counts.selectExpr("*", _SPLIT_NAME), "n")
-    side_by_side(
-        spark,
-        lambda: _write_holdout(encoded, bundle),
-        lambda: write_summaries(bundle, split=sizes, overfitting=metrics.overfit_gap(matrices, ["model_name"])),
-    )
     trained = Bundle({model.name: model for model in models}, data.vocabulary, champion, notes)
-    trained.save(bundle)
+    with new_edition(spark, bundle) as edition:
+        encoded = write_parquet(data.vocabulary.encode(split).drop("fold"), f"{edition.path}/encoded_visits.parquet")
+        side_by_side(spark, lambda: _write_holdout(encoded, edition.path), lambda: trained.write_into(edition))
+    sizes = _split_sizes(data.visit_counts.selectExpr("*", _SPLIT_NAME))
+    write_summaries(bundle, split=sizes, overfitting=metrics.overfit_gap(matrices, ["model_name"]), **searches)
     reloaded = load_bundle(spark, bundle)
     check_same_scores(trained, reloaded, data.visit_counts)
     return for_each_model(reloaded.models.values(), lambda model: predict_visits(data, model, encoded)).selectExpr(
@@ -187,8 +195,8 @@ def _default_notes(family: str) -> dict:
     return {"setting": asdict(DEFAULT_SETTINGS[family])}
 
 
-def _split_sizes(split: DataFrame, weight: str) -> DataFrame:
-    return split.groupBy("split_name").agg(*exprs(n_visits=f"sum({weight})"), *class_counts(weight=weight))
+def _split_sizes(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("split_name").agg(*exprs(n_visits="sum(n)"), *class_counts(weight="n"))
 
 
 def _write_holdout(encoded: DataFrame, output: str) -> None:

@@ -1,7 +1,9 @@
 """Queries that clean the admission export and keep the visit table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardcast.functions.labels import MONTHS
 from wardcast.operators import capacity, cleaning, quality
 from wardcast.plans import history
 from wardcast.plans.cleaning import clean_export, quarantine_lines
@@ -159,6 +161,33 @@ RAW_WARD_LOAD_SQL = f"""
     SELECT {sql.month("admitted_at")} AS period, ward, {sql.class_counts()} FROM ({CLEAN_VISITS_SQL}) GROUP BY ALL"""
 
 
+def capacity_month_view(spark: SparkSession, sf_dir: str, period: str = "2025-01") -> DataFrame:
+    """The capacity views of a chosen month and of the latest, each served from that month of the cleaned visits."""
+    output = work_folder(spark, "clean")
+    clean_export(spark, table_path(sf_dir, "admission_lines"), output)
+    chosen, latest = (
+        history.view_month(spark, f"{output}/visits.parquet", asked).select(
+            F.lit(asked or "default").alias("request"), "*"
+        )
+        for asked in (period, None)
+    )
+    return chosen.union(latest)
+
+
+MONTH_VIEWS_SQL = f"""
+    WITH visits AS MATERIALIZED (SELECT *, {sql.month("admitted_at")} AS period FROM ({CLEAN_VISITS_SQL})),
+    requests(request, period) AS (VALUES ('2025-01', '2025-01'), ('default', (SELECT max(period) FROM visits))),
+    wards AS (SELECT period, ward, {sql.class_counts()} FROM visits GROUP BY ALL),
+    months AS (
+        SELECT period, count(*) AS month_visits, {sql.quotient("sum(los)", "count(*)", 1)} AS month_mean_los,
+            count(*) FILTER (los_class = 2) AS month_long, 10 * month_long > month_visits AS alert
+        FROM visits GROUP BY period
+    )
+    SELECT request, period, {list(MONTHS)}[period[6:]::INT] || ' ' || period[:4] AS period_label,
+        wards.* EXCLUDE (period), months.* EXCLUDE (period)
+    FROM requests JOIN wards USING (period) JOIN months USING (period)"""
+
+
 def incremental_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean visit table, built from the nightly exports in several increments."""
     return history.backfill_increments(spark, table_path(sf_dir, "admission_lines"), work_folder(spark, "visits"))

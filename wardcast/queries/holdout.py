@@ -66,6 +66,25 @@ HOLDOUT_METRICS_SQL = f"""
     FROM {overall_metrics_sql(_HOLDOUT_LOG)}"""
 
 
+def tune_long_stay_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For both stored models, what every cut-off on the long-stay probability flags, and which reaches 0.6 recall."""
+    return evaluation.tune_cutoff(spark, _holdout(sf_dir), sf_dir)
+
+
+LONG_STAY_CUTOFFS_SQL = f"""
+    WITH flagged AS (
+        SELECT model_name, cutoff_permille, count(*) FILTER (p_long >= cutoff_permille / 1000 - 1e-9) AS n_flagged,
+            count(*) FILTER (p_long >= cutoff_permille / 1000 - 1e-9 AND los_class = 2) AS long_found,
+            count(*) FILTER (los_class = 2) AS long_support
+        FROM (SELECT *, unnest(range(1001))::INT AS cutoff_permille FROM ({SCORED_HOLDOUT_SQL})) GROUP BY 1, 2
+    )
+    SELECT *, coalesce(long_found / nullif(n_flagged, 0), 0) AS long_precision,
+        coalesce(long_found / nullif(long_support, 0), 0) AS long_recall,
+        cutoff_permille IS NOT DISTINCT FROM max(cutoff_permille)
+            FILTER ({sql.quotient("long_found", "long_support", 4)} >= 0.6) OVER (PARTITION BY model_name) AS is_chosen
+    FROM flagged"""
+
+
 def holdout_loss_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored boosted model's holdout loss and accuracy after each round, to see how many it needs."""
     curve = loss_by_round(load(spark, sf_dir, "holdout_rows"), load_models(spark, sf_dir)[BOOSTING])

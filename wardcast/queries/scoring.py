@@ -7,10 +7,20 @@ from wardcast.models import explanations, scoring
 from wardcast.models.bundle import load_bundle, load_vocabulary
 from wardcast.models.tree_model import FOREST
 from wardcast.operators import capacity, cleaning, encoding, quality
-from wardcast.plans.scoring import answer_forms, score_table, swap_model, update_scores
+from wardcast.plans.evaluation import record_champions
+from wardcast.plans.scoring import (
+    answer_forms,
+    encode_table,
+    score_table,
+    score_with_champions,
+    swap_model,
+    update_scores,
+)
+from wardcast.plans.training import save_vocabulary
 from wardcast.queries import sql_fragments as sql
 from wardcast.queries.cleaning import CLEAN_VISITS_SQL
-from wardcast.schema import CATEGORIES
+from wardcast.queries.runs import CHAMPIONS_SQL
+from wardcast.queries.training import VOCABULARY_SQL
 from wardcast.session import work_folder
 from wardcast.sources.tables import load, table_path
 
@@ -28,9 +38,7 @@ UPLOAD_PREVIEW_SQL = f"""
 
 def encode_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Uploaded rows as the models' seven numeric features, with flags on what had to be guessed."""
-    coded = load_vocabulary(spark, sf_dir).with_codes(encoding.with_scoring_age(load(spark, sf_dir, "upload_rows")))
-    codes = (f"{name}_code AS {name}" for name in CATEGORIES)
-    return coded.selectExpr("row_id", "age", *codes, "age_defaulted", "is_neonate", "has_unknown")
+    return encode_table(spark, table_path(sf_dir, "upload_rows"), sf_dir)
 
 
 ENCODED_UPLOADS_SQL = f"""
@@ -39,6 +47,18 @@ ENCODED_UPLOADS_SQL = f"""
     FROM (SELECT row_id, {sql.age("age_text")} AS parsed, {sql.codes("u")} FROM upload_rows u)"""
 
 
+def encode_with_saved_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uploaded rows encoded by a vocabulary that was fitted on all visits, saved, and loaded again for scoring."""
+    saved = work_folder(spark, "vocabulary")
+    save_vocabulary(spark, table_path(sf_dir, "visit_history"), saved)
+    return encode_table(spark, table_path(sf_dir, "upload_rows"), saved).drop("age_defaulted", "is_neonate")
+
+
+FRESHLY_ENCODED_UPLOADS_SQL = f"""
+    WITH model_vocabulary AS MATERIALIZED ({VOCABULARY_SQL})
+    SELECT * EXCLUDE (age_defaulted, is_neonate) FROM ({ENCODED_UPLOADS_SQL})"""
+
+
 def unknown_category_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The uploaded category values that the stored models have never seen, and how often they come."""
     return encoding.unknown_categories(load(spark, sf_dir, "upload_rows"), load_vocabulary(spark, sf_dir))
@@ -66,6 +86,29 @@ SCORED_UPLOADS_SQL = f"""
     FROM ({UPLOAD_PREDICTIONS_SQL})"""
 
 
+def score_with_champion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every uploaded row, scored by the champion of the last training run before the month of its upload."""
+    champions = work_folder(spark, "champions")
+    record_champions(spark, table_path(sf_dir, "prediction_log"), champions)
+    return score_with_champions(
+        spark, champions, sf_dir, table_path(sf_dir, "upload_rows"), work_folder(spark, "scores")
+    )
+
+
+CHAMPION_SCORES_SQL = f"""
+    WITH champions AS (FROM ({CHAMPIONS_SQL}) WHERE model_name IN (SELECT model_name FROM model_nodes)),
+    served AS (
+        SELECT row_id, upload_id, run_name, coalesce(model_name, 'boosting') AS model_name
+        FROM upload_rows ASOF LEFT JOIN champions ON {sql.month("uploaded_at")} > run_name
+    ),
+    predicted AS (
+        SELECT 'boosting' AS model_name, * FROM {sql.predictions(ENCODED_UPLOADS_SQL)}
+        UNION ALL SELECT 'forest', * FROM {sql.predictions(ENCODED_UPLOADS_SQL, "forest")}
+    )
+    SELECT served.*, p_short, p_medium, p_long, predicted_class, has_unknown
+    FROM served JOIN predicted USING (row_id, model_name) JOIN ({ENCODED_UPLOADS_SQL}) USING (row_id)"""
+
+
 def prediction_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each upload's predictions by class, with the rows that deserve less trust."""
     return scoring.prediction_counts(_scored_uploads(spark, sf_dir), ["upload_id"])

@@ -64,7 +64,7 @@ def stream_score_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = work_folder(spark, "scores")
     uploads = replay(spark, sf_dir, "upload_rows")
     predictions.append_scores(uploads, load_bundle(spark, sf_dir), output).awaitTermination()
-    return spark.read.parquet(f"{output}/scores")
+    return spark.read.parquet(f"{output}/scores").drop("batch_no")
 
 
 UPLOAD_SCORES_SQL = f"""

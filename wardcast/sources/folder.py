@@ -2,7 +2,9 @@
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -32,6 +34,16 @@ class Folder:
         """Names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or ())
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. Hadoop sorts the matches, so only one is fetched."""
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, by its path within this folder."""
+        matches, depth = self._files.globStatus(self._child(pattern)) or (), pattern.count("/") + 1
+        return {"/".join(status.getPath().toString().split("/")[-depth:]): status.getLen() for status in matches}
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())
@@ -57,7 +69,7 @@ class Manifests:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, f"{path}/manifests")
-        self.version = self._folder.count("*.json")
+        self.version = int((self._folder.last_name("[0-9]" * 10 + ".json") or "0").removesuffix(".json"))
         self.current: dict = json.loads(self._folder.read_bytes(f"{self.version:010}.json")) if self.version else {}
 
     def publish(self, manifest: dict) -> None:
@@ -65,3 +77,27 @@ class Manifests:
         self._folder.write_bytes(f"{self.version + 1:010}.json", json.dumps(manifest, indent=2).encode())
         self.version += 1
         self.current = manifest
+
+
+@dataclass(frozen=True)
+class Edition:
+    """A folder for one complete set of outputs, and the manifest that will announce it."""
+
+    path: str
+    manifest: dict
+
+
+@contextmanager
+def new_edition(spark: SparkSession, path: str) -> Iterator[Edition]:
+    """A fresh folder under a path, published when the block ends well. Until then, readers get the last edition."""
+    manifests = Manifests(spark, path)
+    name = f"edition-{manifests.version + 1:04}-{uuid.uuid4().hex[:12]}"
+    edition = Edition(f"{path}/{name}", {"folder": name})
+    yield edition
+    manifests.publish(edition.manifest)
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder last published under a path, or the path itself if it has no editions."""
+    name = Manifests(spark, path).current.get("folder")
+    return f"{path}/{name}" if name else path

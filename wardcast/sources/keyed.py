@@ -1,0 +1,100 @@
+"""Merging into a monthly table at a cost that follows the batch, not the table's history.
+
+An index under <path>/index says in which months a key has been stored. A merge reads only the index buckets of its
+keys, opens only the months that these name, and rewrites only the files that lose a row. Index and table are sorted
+by key, so the few keys of a small batch also let Parquet skip most of each file.
+
+The index is published before the rows, so it may name a month too many but never misses one.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardcast.operators.joins import MAX_BROADCAST_ROWS, join_on, narrow_to
+from wardcast.schema import quoted
+from wardcast.session import materialize
+from wardcast.sources.monthly import MonthlyTable
+
+INDEX_BUCKETS = 16
+MAX_PUSHED_KEYS = 200
+
+
+class KeyedTable(MonthlyTable):
+    """A monthly table whose rows are unique by some keys, null equal to null. Rows are looked up by the first key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        # The index keeps its buckets the way a monthly table keeps its months.
+        self._index = MonthlyTable(spark, f"{path}/index")
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose first key is among those of the wanted rows, and perhaps others of their months."""
+        wanted = materialize(wanted.select(self.keys[0]).distinct())
+        return self._find(wanted, *self._summary(wanted)).drop("stored_in")
+
+    def merge(
+        self, updates: DataFrame, replace_if: str = "true", on_replace: Mapping[str, str] | None = None, **notes
+    ) -> None:
+        """Insert rows with new keys and replace rows with stored ones, even across months.
+
+        Keys must be unique among the updates too, so they cannot skew a join. `replace_if` is an SQL condition on
+        `new` and `stored`, and `on_replace` sets columns of the replacing rows.
+        """
+        keys, accepted, rewritten = self.keys, materialize(updates), set()
+        n_updates, buckets, gaining = self._summary(accepted, "collect_set(period)")
+        rows = entering = accepted
+        if self.exists():
+            stored = self._find(accepted, n_updates, buckets).selectExpr(*keys, "struct(*) AS stored")
+            pairs = join_on(accepted.selectExpr(*keys, "struct(*) AS new"), stored, keys, "inner")
+            matches = materialize(
+                pairs.selectExpr(
+                    *keys, "stored.stored_in", "stored.period AS left_period", f"({replace_if}) AS replaces"
+                )
+            )
+            n_matches, losing = matches.selectExpr("count(*)", "collect_set(if(replaces, stored_in, NULL))").first()
+            if n_matches <= MAX_BROADCAST_ROWS:
+                matches = F.broadcast(matches)
+            marks = {name: F.expr(f"if(replaces, {value}, {name})") for name, value in (on_replace or {}).items()}
+            accepted = join_on(accepted, matches, keys, "left").where("stored_in IS NULL OR replaces")
+            entering = accepted.where("period IS DISTINCT FROM left_period")
+            rows = accepted.withColumns(marks).drop("stored_in", "left_period", "replaces")
+            if rewritten := self._files_to_compact(gaining).union(losing):
+                kept = join_on(self._scan(rewritten).drop("stored_in"), matches.where("replaces"), keys, "left_anti")
+                rows = kept.unionByName(rows)
+        self._add_to_index(entering, buckets)
+        self._commit(rows, rewritten, keys, notes | {"indexed": [self.version + 1, keys[0]]})
+
+    def _find(self, wanted: DataFrame, n_wanted: int, buckets: list[str]) -> DataFrame:
+        if self.notes.get("indexed") != [self.version, self.keys[0]]:
+            # The table was last written without this index.
+            self._add_to_index(self.read(), ())
+        codes = self._hashed(wanted).select("key_code")
+        entries = _among(self._index.read(buckets), codes, "key_code", n_wanted).join(codes, "key_code", "left_semi")
+        periods = entries.agg(F.collect_set("month")).first()[0]
+        return _among(self._scan(self._files_of(periods)), wanted, self.keys[0], n_wanted)
+
+    def _add_to_index(self, rows: DataFrame, buckets: Sequence[str]) -> None:
+        entries = self._hashed(rows).selectExpr("key_code", "period AS month", "bucket AS period")
+        if small := self._index._files_to_compact(buckets):
+            entries = entries.unionByName(self._index._scan(small).drop("stored_in"))
+        self._index._commit(entries, small, ["key_code"], {})
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        coded = rows.selectExpr("*", f"xxhash64({quoted(self.keys[0])}) AS key_code")
+        return coded.selectExpr("*", f"string(pmod(key_code, {INDEX_BUCKETS})) AS bucket")
+
+    def _summary(self, rows: DataFrame, *more: str) -> tuple:
+        """The number of rows and their index buckets, followed by any further aggregates."""
+        return self._hashed(rows).selectExpr("count(*)", "collect_set(bucket)", *more).first()
+
+
+def _among(table: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
+    """A table cut down to about the wanted values of a key. A few values are pushed into its scan."""
+    if n_wanted > MAX_PUSHED_KEYS:
+        return narrow_to(table, wanted, [key], n_wanted)
+    values = {value for (value,) in wanted.select(key).collect()}
+    is_listed = F.col(key).isin(list(values - {None}))
+    return table.where(is_listed | F.isnull(key) if None in values else is_listed)

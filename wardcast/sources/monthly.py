@@ -2,25 +2,24 @@
 
 Overwriting month folders in place would lose rows when a job stops halfway, and would leave a month that
 has lost all its rows. So an update writes to new folders and then publishes a numbered manifest that names
-the current folders of every month. Nothing is ever deleted.
+the current files of every month. Nothing is ever deleted.
 
     <path>/months/write_id=<id>/period=<yyyy-MM>/*.parquet
     <path>/manifests/<version>.json
 """
 
+import hashlib
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardcast.operators.joins import MAX_BROADCAST_ROWS, join_on, narrow_to
 from wardcast.schema import ddl, quoted
-from wardcast.session import materialize
 from wardcast.sources.folder import Folder, Manifests
 
-# A month that has been added to this often is rewritten into one folder with its next change.
-MAX_FOLDERS_PER_MONTH = 16
+# Once a month has this many small files, its next write takes them in.
+MAX_SMALL_FILES = 16
+SMALL_FILE_BYTES = 16 << 20
 
 
 class MonthlyTable:
@@ -37,9 +36,9 @@ class MonthlyTable:
         return self._manifests.version
 
     @property
-    def writes(self) -> dict[str, list[str]]:
-        """For every month with rows, the ids of the writes that hold them."""
-        return self._manifests.current.get("writes", {})
+    def files(self) -> dict[str, dict[str, int]]:
+        """For every month with rows, the files that hold them, with their sizes."""
+        return self._manifests.current.get("files", {})
 
     @property
     def notes(self) -> dict:
@@ -49,86 +48,56 @@ class MonthlyTable:
     def exists(self) -> bool:
         return self.version > 0
 
-    def folders(self, periods: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that now hold the given months, by default all."""
-        return [
-            f"{self._months}/write_id={write_id}/period={period}"
-            for period, write_ids in self.writes.items()
-            if periods is None or period in periods
-            for write_id in write_ids
-        ]
-
-    def superseded_folders(self) -> list[str]:
-        """Month folders of earlier versions and of stopped writes, for a retention job to remove."""
-        writes = [f"{self._months}/{name}" for name in Folder(self._spark, self._months).names("write_id=*")]
-        present = {f"{write}/{name}" for write in writes for name in Folder(self._spark, write).names("period=*")}
-        return sorted(present - set(self.folders()))
+    def superseded_files(self) -> list[str]:
+        """Files of earlier versions and of stopped writes, for a retention job to remove."""
+        present = set(Folder(self._spark, self._months).sizes("*/*/*.parquet"))
+        return sorted(f"{self._months}/{name}" for name in present.difference(*self.files.values()))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given months, by default all. No other month's files are listed or opened."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        columns, folders = self._manifests.current["columns"], self.folders(periods)
-        if not folders:
-            return self._spark.createDataFrame([], ddl(columns)).limit(0)
-        reader = self._spark.read.schema(f"{ddl(columns)}, write_id string").option("basePath", self._months)
-        return reader.parquet(*folders).selectExpr(*map(quoted, columns))
+        return self._scan(self._files_of(periods)).drop("stored_in")
 
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **notes) -> None:
         """Add rows, drop what the `replacing` months held before, and keep notes, all in one step."""
-        write_id = uuid.uuid4().hex
-        folder = f"{self._months}/write_id={write_id}"
-        by_month(rows).write.partitionBy("period").parquet(folder)
-        writes = {period: write_ids for period, write_ids in self.writes.items() if period not in replacing}
-        for name in Folder(self._spark, folder).names("period=*"):
-            period = name.removeprefix("period=")
-            writes[period] = [*writes.get(period, ()), write_id]
-        self._manifests.publish(
-            {"columns": dict(rows.dtypes), "writes": dict(sorted(writes.items())), "notes": self.notes | notes}
-        )
-
-    def merge(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        replace_if: str = "true",
-        on_replace: Mapping[str, str] | None = None,
-        **notes,
-    ) -> None:
-        """Insert rows with new keys and replace rows with stored ones, even across months.
-
-        Keys must be unique on both sides, so they cannot skew a join; null equals null. `replace_if` is an
-        SQL condition on `new` and `stored`, and `on_replace` sets columns of the replacing rows.
-        Only months that lose a row are rewritten; the others are added to.
-        """
-        if not self.exists():
-            self.write(updates, **notes)
-            return
-        updates = materialize(updates)
-        n_updates, gaining = updates.selectExpr("count(*)", "collect_set(period)").first()
-        stored = narrow_to(self.read(), updates, keys, n_updates).selectExpr(*keys, "struct(*) AS stored")
-        pairs = join_on(updates.selectExpr(*keys, "struct(*) AS new"), stored, keys, "inner")
-        matches = materialize(pairs.selectExpr(*keys, "stored.period AS stored_period", f"({replace_if}) AS replaces"))
-        n_matches, losing = matches.selectExpr("count(*)", "collect_set(if(replaces, stored_period, NULL))").first()
-        if n_matches <= MAX_BROADCAST_ROWS:
-            matches = F.broadcast(matches)
-
-        marks = {name: F.expr(f"if(replaces, {value}, {name})") for name, value in (on_replace or {}).items()}
-        accepted = join_on(updates, matches, keys, "left").where("stored_period IS NULL OR replaces")
-        rows = accepted.withColumns(marks).drop("stored_period", "replaces")
-        crowded = {period for period in gaining if len(self.writes.get(period, ())) >= MAX_FOLDERS_PER_MONTH}
-        if rewritten := crowded.union(losing):
-            rows = join_on(self.read(rewritten), matches.where("replaces"), keys, "left_anti").unionByName(rows)
-        self.write(rows, rewritten, **notes)
+        self._commit(rows, self._files_of(replacing), (), notes)
 
     def refresh_from(self, source: "MonthlyTable", summarize: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Keep this table a month-by-month summary of another. Returns the months that had to be redone."""
-        seen, current = self.notes.get("source_writes", {}), source.writes
-        stale = sorted(period for period in seen.keys() | current.keys() if seen.get(period) != current.get(period))
+        current = {period: hashlib.sha1(str(sorted(own)).encode()).hexdigest() for period, own in source.files.items()}
+        stale = sorted({period for period, _ in current.items() ^ self.notes.get("source_files", {}).items()})
         if stale or not self.exists():
-            self.write(summarize(source.read(stale)), stale, source_writes=current)
+            self.write(summarize(source.read(stale)), stale, source_files=current)
         return stale
 
+    def _files_of(self, periods: Collection[str] | None) -> set[str]:
+        return {name for period, own in self.files.items() if periods is None or period in periods for name in own}
+
+    def _files_to_compact(self, periods: Collection[str]) -> set[str]:
+        small = ([name for name, size in self.files.get(own, {}).items() if size < SMALL_FILE_BYTES] for own in periods)
+        return {name for names in small if len(names) >= MAX_SMALL_FILES for name in names}
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, each with the file that it is `stored_in`."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        columns = self._manifests.current["columns"]
+        if not files:
+            return self._spark.createDataFrame([], f"{ddl(columns)}, stored_in string").limit(0)
+        reader = self._spark.read.schema(f"{ddl(columns)}, write_id string").option("basePath", self._months)
+        rows = reader.parquet(*(f"{self._months}/{name}" for name in sorted(files)))
+        return rows.selectExpr(*map(quoted, columns), "substring_index(_metadata.file_path, '/', -3) AS stored_in")
+
+    def _commit(self, rows: DataFrame, dropped: Collection[str], order: Sequence[str], notes: dict) -> None:
+        folder = f"write_id={uuid.uuid4().hex}"
+        by_month(rows).sortWithinPartitions("period", *order).write.partitionBy("period").parquet(
+            f"{self._months}/{folder}"
+        )
+        sizes = {name: size for own in self.files.values() for name, size in own.items() if name not in dropped}
+        files = {}
+        for name, size in (sizes | Folder(self._spark, self._months).sizes(f"{folder}/*/*.parquet")).items():
+            files.setdefault(name.split("/")[1].removeprefix("period="), {})[name] = size
+        self._manifests.publish({"columns": dict(rows.dtypes), "files": files, "notes": self.notes | notes})
+
 
 def by_month(rows: DataFrame) -> DataFrame:
     """Shuffle rows for a partitioned write: each month gets few files, and a huge month still gets many tasks."""

@@ -1,26 +1,36 @@
-"""Evaluation reports as JSON files keyed by model name: <folder>/run-<name>/<metrics|confusion|importance>.json."""
+"""Evaluation reports as JSON files keyed by model name: run-<name>/<metrics|confusion|importance>.json."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.sources.files import write_files
-from wardcast.sources.folder import Folder
+from wardcast.sources.folder import Folder, current_edition, new_edition
 
 _PATH = "/run-([^/]*)/([^/]*)[.]json$"
 
 
-def write_reports(documents: DataFrame, folder: str) -> None:
+def add_reports(documents: DataFrame, folder: str) -> None:
     """Write one file per row of run_id, report_kind and json_text. A run's earlier report of a kind is replaced."""
-    name = "concat('run-', url_encode(string(run_id)), '/', report_kind, '.json') AS name"
-    write_files(documents.selectExpr(name, "binary(json_text) AS content"), folder)
+    _write(documents, current_edition(documents.sparkSession, folder))
+
+
+def replace_reports(documents: DataFrame, folder: str) -> None:
+    """Make these the only reports of a folder, all at once, by publishing them as its new edition."""
+    with new_edition(documents.sparkSession, folder) as edition:
+        _write(documents, edition.path)
 
 
 def holds_reports(spark: SparkSession, folder: str) -> bool:
-    return Folder(spark, folder).count("run-*") > 0
+    edition = current_edition(spark, folder)
+    return edition != folder or Folder(spark, folder).count("run-*") > 0
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's reports as file_id, run_id (here a text), report_kind, written_at and json_text."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
+    """A folder's current reports as file_id, run_id (here a text), report_kind, written_at and json_text."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    edition = current_edition(spark, folder)
+    # Naming the runs keeps out any edition that was begun and never published.
+    has_runs = Folder(spark, edition).count("run-*") > 0
+    files = reader.load(f"{edition}/run-*") if has_runs else reader.load(edition).limit(0)
     return files.selectExpr(
         "xxhash64(path) AS file_id",
         f"url_decode(regexp_extract(path, '{_PATH}', 1)) AS run_id",
@@ -28,3 +38,8 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
         "cast(modificationTime AS timestamp_ntz) AS written_at",
         "string(content) AS json_text",
     )
+
+
+def _write(documents: DataFrame, folder: str) -> None:
+    name = "concat('run-', url_encode(string(run_id)), '/', report_kind, '.json') AS name"
+    write_files(documents.selectExpr(name, "binary(json_text) AS content"), folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wardcast.schema import HOLDOUT_ROWS, TABLES, VISITS, Schema, quoted, require_columns
 from wardcast.session import side_by_side
-from wardcast.sources.folder import Folder
+from wardcast.sources.folder import Folder, current_edition
 from wardcast.sources.monthly import MonthlyTable
 
 
@@ -22,10 +22,15 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, subject: str = "The table") -> DataFrame:
-    """The rows at a location: CSV (all text) if its name ends in .csv, else a monthly table or plain Parquet."""
+    """The rows at a location: CSV (all text) if its name ends in .csv, else a monthly table or plain Parquet.
+
+    In a folder with editions, such as a bundle, a name stands for the table of that name in the current edition.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if parent and Folder(spark, edition := current_edition(spark, parent)).exists(name):
+        path = f"{edition}/{name}"
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"{subject} is missing: there is nothing at {path}")
-    name = path.rstrip("/")
     if name.endswith(".csv"):
         return read_csv(spark, path)
     if not name.endswith(".parquet") and (table := MonthlyTable(spark, path)).exists():
@@ -53,6 +58,18 @@ def read_visits(spark: SparkSession, path: str, columns: Iterable[str] = VISITS)
     return conform(read_table(spark, path, subject), {name: VISITS[name] for name in columns}, subject)
 
 
+def stored_periods(spark: SparkSession, path: str) -> list[str]:
+    """The months of a table that is stored by month, in order, without opening any. Other tables have none."""
+    folders = Folder(spark, path).names("period=*")
+    return [name.removeprefix("period=") for name in folders] or sorted(MonthlyTable(spark, path).files)
+
+
+def read_period(spark: SparkSession, path: str, period: str) -> DataFrame:
+    """The rows of one of the stored_periods of a table. No other month is listed or opened."""
+    table = MonthlyTable(spark, path)
+    return table.read([period]) if table.exists() else spark.read.parquet(f"{path}/period={period}")
+
+
 def read_holdout(spark: SparkSession, path: str) -> DataFrame:
     """Encoded rows with their true classes."""
     return conform(read_table(spark, path, "The holdout"), HOLDOUT_ROWS, "The holdout")

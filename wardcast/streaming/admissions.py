@@ -12,13 +12,14 @@ from wardcast.functions.expressions import exprs
 from wardcast.functions.stays import month_period
 from wardcast.operators import capacity
 from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules
-from wardcast.plans.history import merge_deciding_lines
+from wardcast.plans.history import merge_deciding_lines, visit_table
 from wardcast.schema import VISITS
 from wardcast.sources.deliveries import EXPORTS, Deliveries, decode
-from wardcast.sources.inbox import empty_files, watch_inbox
+from wardcast.sources.inbox import empty_files_of_batch, watch_inbox, with_original_names
+from wardcast.sources.keyed import KeyedTable
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.sources.tables import write_parquet
-from wardcast.streaming.runner import for_each_batch, stream_defaults
+from wardcast.streaming.runner import checkpoint_of, for_each_batch, stream_defaults
 
 STAY_COLUMNS = ("visit_id", "source_row", "admitted_at", "ward", "los", "los_class")
 
@@ -29,7 +30,7 @@ def maintain_visits(
     """Keep one clean row per visit while export lines stream in, late and out of order. See stored_visits."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        visits = MonthlyTable(batch.sparkSession, f"{output}/visits")
+        visits = visit_table(batch.sparkSession, f"{output}/visits")
         merge_deciding_lines(visits, batch, (*VISITS, "source_row"), rules)
 
     return for_each_batch(lines, output, every, merge)
@@ -49,7 +50,7 @@ def maintain_alerts(
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        stays = MonthlyTable(batch.sparkSession, f"{output}/stays")
+        stays = visit_table(batch.sparkSession, f"{output}/stays")
         merge_deciding_lines(stays, batch, STAY_COLUMNS, rules)
         MonthlyTable(batch.sparkSession, f"{output}/alerts").refresh_from(
             stays, lambda rows: capacity.monthly_figures(capacity.ward_load(rows.where("is_usable")))
@@ -62,7 +63,7 @@ def maintain_ward_load(visits: DataFrame, output: str, every: str | None = None)
     """Keep the monthly table `ward_load` current from a stream of clean visits."""
 
     def merge(changed: DataFrame, _: int) -> None:
-        MonthlyTable(changed.sparkSession, f"{output}/ward_load").merge(changed, ["period", "ward"])
+        KeyedTable(changed.sparkSession, f"{output}/ward_load", ["period", "ward"]).merge(changed)
 
     with stream_defaults(visits.sparkSession):
         return for_each_batch(capacity.ward_load(visits), output, every, merge, mode="update")
@@ -77,12 +78,9 @@ def load_workbooks(
     """
 
     def load(files: DataFrame, batch_no: int) -> None:
-        empty = empty_files(files.sparkSession, inbox)
-        if batch_no:
-            known = files.sparkSession.read.parquet(f"{output}/rejected_files").where(f"batch_no < {batch_no}")
-            empty = empty.join(known, "file_name", "left_anti")
+        empty = empty_files_of_batch(files, checkpoint_of(output), batch_no)
         deliveries = decode(files.unionByName(empty), EXPORTS).stored(f"{output}/decoded/batch_no={batch_no}")
-        write_parquet(deliveries.rejected(), f"{output}/rejected_files/batch_no={batch_no}")
+        write_parquet(with_original_names(deliveries.rejected(), inbox), f"{output}/rejected_files/batch_no={batch_no}")
 
     return for_each_batch(watch_inbox(spark, inbox, files_per_batch), output, every, load)
 

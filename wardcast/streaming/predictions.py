@@ -3,43 +3,65 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardcast.functions.expressions import exprs
 from wardcast.models import scoring
 from wardcast.models.bundle import Bundle
 from wardcast.operators import capacity, metrics
 from wardcast.operators.capacity import with_period
 from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules, standardize
-from wardcast.operators.joins import look_up, narrow_to
-from wardcast.plans.history import merge_deciding_lines
+from wardcast.operators.joins import look_up
+from wardcast.plans.history import merge_deciding_lines, visit_table
 from wardcast.session import materialize, side_by_side
 from wardcast.sources.folder import Manifests
+from wardcast.sources.keyed import KeyedTable
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.sources.tables import write_parquet
-from wardcast.streaming.runner import STATE_ON_DISK, for_each_batch, start, stream_defaults
+from wardcast.streaming.runner import STATE_ON_DISK, for_each_batch, stream_defaults
 
 _FORECAST_COLUMNS = ("form_id", "visit_id", "predicted_class", "period")
 _STAY_COLUMNS = ("visit_id", "source_row", "los", "los_class")
 
 
 def append_scores(uploads: DataFrame, bundle: Bundle, output: str, every: str | None = None) -> StreamingQuery:
-    """Score a stream of uploaded rows into the Parquet table `scores`, each exactly once and without state."""
-    scores = scoring.score_uploads(uploads, bundle).selectExpr(
-        "row_id", "upload_id", *scoring.PROBABILITIES, "predicted_class", "has_unknown", "is_neonate"
-    )
-    return start(scores.writeStream.format("parquet").option("path", f"{output}/scores"), output, every)
+    """Score a stream of uploaded rows into the Parquet table `scores`, each exactly once and without state.
+
+    Batches are scored as plain tables, so models and vocabularies of any size will do. Each batch has a folder of
+    its own, so a repeated batch replaces itself.
+    """
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        scores = scoring.score_uploads(batch, bundle).selectExpr(
+            "row_id", "upload_id", *scoring.PROBABILITIES, "predicted_class", "has_unknown", "is_neonate"
+        )
+        write_parquet(scores, f"{output}/scores/batch_no={batch_no}")
+
+    return for_each_batch(uploads, output, every, append)
 
 
 def maintain_daily_demand(forms: DataFrame, bundle: Bundle, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the monthly table `daily_demand` current from a stream of intake forms; each form_id counts once."""
-    demand = capacity.daily_demand(scoring.score_forms(forms.dropDuplicates(["form_id"]), bundle))
+    """Keep the monthly table `daily_demand` current from a stream of intake forms; each form_id counts once.
+
+    The stream only drops repeats. Each batch is scored as a plain table, by a model of any size, and its counts
+    are added to those of its months. The table notes the last batch, so none is added twice.
+    """
 
-    def merge(changed: DataFrame, _: int) -> None:
-        table = MonthlyTable(changed.sparkSession, f"{output}/daily_demand")
-        table.merge(with_period(changed, "form_date"), ["form_date", "ward"])
+    def add(batch: DataFrame, batch_no: int) -> None:
+        # The stream's state is saved by reading the batch once, which a repeated batch needs as well.
+        new_forms, table = materialize(batch), MonthlyTable(batch.sparkSession, f"{output}/daily_demand")
+        if table.notes.get("batch_no") == batch_no:
+            return
+        counts = materialize(with_period(capacity.daily_demand(scoring.score_forms(new_forms, bundle)), "form_date"))
+        periods = counts.agg(F.collect_set("period")).first()[0]
+        if table.exists():
+            counts = counts.unionByName(table.read(periods))
+        sums = exprs(**{name: f"sum({name})" for name in counts.columns if name.startswith("n_")})
+        table.write(counts.groupBy("form_date", "ward", "period").agg(*sums), periods, batch_no=batch_no)
 
     with stream_defaults(forms.sparkSession, STATE_ON_DISK):
-        return for_each_batch(demand, output, every, merge, mode="update")
+        return for_each_batch(forms.dropDuplicates(["form_id"]), output, every, add)
 
 
 def pair_outcomes(
@@ -59,7 +81,8 @@ def pair_outcomes(
 
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        stays, forecasts = MonthlyTable(spark, f"{output}/stays"), MonthlyTable(spark, f"{output}/forecasts")
+        stays = visit_table(spark, f"{output}/stays")
+        forecasts = KeyedTable(spark, f"{output}/forecasts", ["visit_id", "form_id"])
         new_lines = batch.where("line IS NOT NULL").select("line.*")
         new_forms = batch.where("form.visit_id IS NOT NULL").select("form.*")
         scored = with_period(scoring.score_forms(new_forms, bundle).where("is_valid"), "submitted_at")
@@ -67,16 +90,14 @@ def pair_outcomes(
         def due_forecasts() -> DataFrame:
             due = scored.select(*_FORECAST_COLUMNS)
             if forecasts.exists():
-                mentioned = standardize(new_lines).select("visit_id")
-                affected = narrow_to(forecasts.read(), mentioned, ["visit_id"], mentioned.count())
-                due = due.union(affected.select(*_FORECAST_COLUMNS))
+                due = due.union(forecasts.find(standardize(new_lines)).select(*_FORECAST_COLUMNS))
             return materialize(due.distinct())
 
         merge_stays = partial(merge_deciding_lines, stays, new_lines, _STAY_COLUMNS, rules)
         due, _ = side_by_side(spark, due_forecasts, merge_stays)
-        outcomes = narrow_to(stays.read().where("is_usable"), due, ["visit_id"], due.count())
+        outcomes = stays.find(due).where("is_usable")
         pairs = look_up(due, outcomes.select("visit_id", "los", "los_class"), ["visit_id"], "form_id", how="left")
-        forecasts.merge(pairs, ["form_id"], replace_if="new.los IS DISTINCT FROM stored.los")
+        forecasts.merge(pairs, replace_if="new.los IS DISTINCT FROM stored.los")
 
     return for_each_batch(both, output, every, update)
 

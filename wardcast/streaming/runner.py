@@ -47,13 +47,17 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BA
     return watch_folder(spark, path, TABLES[name], max(n_files // batches, 1))
 
 
+def checkpoint_of(output: str) -> str:
+    return f"{output}/checkpoint"
+
+
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a stream that resumes from <output>/checkpoint.
 
     It runs at the given interval, such as '1 minute'. Without one it works off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
 
 
 def for_each_batch(
