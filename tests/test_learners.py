@@ -8,7 +8,8 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, random_visits, stored, visit
 from wardcast.models import blocks, boosting, forest
-from wardcast.models.boosting import BoostingSetting, fit_boosting, grow_boosted_trees
+from wardcast.models.boosting import BoostingSetting, fit_boosting, grow_boosted_trees, refit_leaves
+from wardcast.models.diagnostics import loss_by_round
 from wardcast.models.ensemble import softmax
 from wardcast.models.forest import fit_forest, held_out_votes
 from wardcast.models.forest_nodes import ForestSetting
@@ -20,6 +21,7 @@ from wardcast.models.tree_model import TreeModel
 from wardcast.operators.folds import TEST_FOLD, with_folds, with_holdout
 from wardcast.queries import training
 from wardcast.schema import FEATURES, TREE_NODES, VISITS
+from wardcast.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -242,3 +244,13 @@ def test_refreshed_leaves_match_a_refit_row_by_row(spark, small_tables):
     assert len(leaves) == len(expected)
     for leaf in leaves:
         assert (leaf.n_visits, leaf.score) == pytest.approx(expected[leaf.tree_no, leaf.node_no], abs=1e-11)
+
+
+def test_a_boosted_model_too_large_to_broadcast_is_measured_and_refitted_alike(spark, small_tables):
+    nodes = load(spark, small_tables, "model_nodes").where("model_name = 'boosting' AND tree_no < 21")
+    whole, large = TreeModel("boosting", nodes), TreeModel("boosting", nodes, max_broadcast_nodes=nodes.count() // 2)
+    rows = load(spark, small_tables, "holdout_rows")
+    assert len(list(large.in_parts())) > 2
+    assert_same_rows(dicts(loss_by_round(rows, large)), dicts(loss_by_round(rows, whole)))
+    columns = ("* EXCEPT (scores)", "scores[tree_no % 3] AS score")
+    assert_same_rows(*(dicts(refit_leaves(model, rows).selectExpr(*columns)) for model in (large, whole)))

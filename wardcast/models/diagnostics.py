@@ -1,38 +1,39 @@
 """Looks inside fitted models: the learning curve of boosting, and the shape and use of every tree."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import class_counts, exprs
 from wardcast.models.ensemble import LEAF, N_CLASSES, Ensemble, feature_matrix
 from wardcast.models.tree_model import TreeModel
 from wardcast.schema import CLASS_SUFFIXES, FEATURES
+from wardcast.session import materialize
 
 _COUNTS = tuple(f"n_{suffix}" for suffix in CLASS_SUFFIXES)
+_MARGINS = tuple(f"margin_{suffix}" for suffix in CLASS_SUFFIXES)
 _TREES_PER_GROUP = 10
 _CELLS_PER_CHUNK = 2048
 
 
 def loss_by_round(rows: DataFrame, model: TreeModel, weight: str = "1") -> DataFrame:
     """A boosted model's log loss and accuracy on encoded rows after each round; round 0 is before any tree."""
-    shared = model.broadcast
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
-        for batch in batches:
-            cells = feature_matrix(batch[name] for name in (*FEATURES, *_COUNTS))
-            n, loss, hits = trees.in_chunks(lambda chunk: _round_totals(trees, chunk)[None], cells).sum(axis=0)
-            yield pa.record_batch({"round_no": np.arange(len(n), dtype=np.int32), "n": n, "loss": loss, "hits": hits})
-
-    return (
-        model.cells(rows, *class_counts(weight=weight))
-        .mapInArrow(measure, "round_no int, n double, loss double, hits double")
-        .groupBy("round_no")
-        .agg(*exprs(n_rows="bigint(sum(n))", log_loss="sum(loss) / sum(n)", accuracy="sum(hits) / sum(n)"))
-    )
+    cells = model.cells(rows, *class_counts(weight=weight)).withColumns(dict.fromkeys(_MARGINS, F.lit(0.0)))
+    measured, earlier = [], None
+    for first_round, part in model.in_parts():
+        if earlier:
+            added = {name: F.expr(f"{name} + totals[{k}]") for k, name in enumerate(_MARGINS)}
+            cells = earlier.sum_over_trees(cells, FEATURES, Ensemble.outputs, N_CLASSES)
+            cells = materialize(cells.withColumns(added).drop("totals"))
+        totals = _measure_rounds(cells, part).where(f"round_no > 0 OR {first_round} = 0")
+        measured.append(totals.withColumn("round_no", F.col("round_no") + first_round))
+        earlier = part
+    per_round = reduce(DataFrame.union, measured).groupBy("round_no")
+    return per_round.agg(*exprs(n_rows="bigint(sum(n))", log_loss="sum(loss) / sum(n)", accuracy="sum(hits) / sum(n)"))
 
 
 def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
@@ -69,12 +70,25 @@ def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _measure_rounds(cells: DataFrame, model: TreeModel) -> DataFrame:
+    shared = model.broadcast
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = shared.value
+        for batch in batches:
+            rows = feature_matrix(batch[name] for name in (*FEATURES, *_COUNTS, *_MARGINS))
+            n, loss, hits = trees.in_chunks(lambda chunk: _round_totals(trees, chunk)[None], rows).sum(axis=0)
+            yield pa.record_batch({"round_no": np.arange(len(n), dtype=np.int32), "n": n, "loss": loss, "hits": hits})
+
+    return cells.mapInArrow(measure, "round_no int, n double, loss double, hits double")
+
+
 def _round_totals(trees: Ensemble, cells: np.ndarray) -> np.ndarray:
-    """Rows, summed loss and correct predictions per round, for cells given as features followed by class counts."""
-    features, counts = np.split(cells, [len(FEATURES)], axis=1)
+    """Rows, summed loss and correct predictions per round, for cells of features, class counts and first margins."""
+    features, counts, first_margins = np.split(cells, [len(FEATURES), -N_CLASSES], axis=1)
     scores = trees.scores.take(trees.leaves(features), axis=0)
     steps = scores.reshape(-1, N_CLASSES, len(cells), N_CLASSES).sum(axis=1)
-    margins = np.pad(steps, ((1, 0), (0, 0), (0, 0))).cumsum(axis=0).transpose(2, 0, 1).copy()
+    margins = np.concatenate([first_margins[None], steps]).cumsum(axis=0).transpose(2, 0, 1).copy()
     margins -= margins.max(axis=0)
     surprise = np.log(np.exp(margins).sum(axis=0)) - margins
     hits = np.select(margins == 0, counts.T).sum(axis=1)

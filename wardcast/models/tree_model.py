@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
-from wardcast.models.ensemble import Ensemble, feature_matrix, list_array
+from wardcast.models.ensemble import N_CLASSES, Ensemble, feature_matrix, list_array
 from wardcast.models.grid import with_age_band
 from wardcast.operators.joins import look_up
 from wardcast.schema import FEATURES, TREE_NODES
@@ -69,6 +69,19 @@ class TreeModel:
             raise ValueError(f"This step needs the whole model, which has over {self._max_broadcast_nodes} nodes")
         return self.nodes.sparkSession.sparkContext.broadcast(self.ensemble)
 
+    def in_parts(self) -> Iterator[tuple[int, "TreeModel"]]:
+        """A boosted model as consecutive models of whole rounds that can be broadcast, each after its first round."""
+        if self.ensemble is not None:
+            yield 0, self
+            return
+        sizes = self.nodes.groupBy(F.expr(f"tree_no DIV {N_CLASSES}")).count()
+        n_rounds, largest = sizes.selectExpr("count(*)", "max(count)").first()
+        step = max(self._max_broadcast_nodes // largest, 1)
+        for first in range(0, n_rounds, step):
+            nodes = self.nodes.withColumn("tree_no", F.col("tree_no") - first * N_CLASSES)
+            own = nodes.where(f"tree_no >= 0 AND tree_no < {step * N_CLASSES}")
+            yield first, TreeModel(self.name, own, max_broadcast_nodes=step * largest)
+
     def cells(self, rows: DataFrame, *totals: Column, features: Sequence[str] = FEATURES) -> DataFrame:
         """One row for each group of rows that the model cannot tell apart, with the given aggregates over it.
 
