@@ -11,6 +11,7 @@ word pairs with the items as any match must; that test saves most of the work an
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from wardcast.llm.arrays import bounds_of, chunks, find_all, lists, owners, rang
 from wardcast.llm.cgk import PADDING, WalkHashes, closest_passage
 from wardcast.llm.frames import boxed, text_of, unboxed, with_text_fields
 from wardcast.llm.texts import Words, bare_words
+from wardcast.operators.joins import look_up
 from wardcast.session import materialize
 
 MATCHES = "array<struct<edits: int, item_id: bigint, start: bigint, end: bigint>>"
@@ -61,10 +63,16 @@ def with_benchmark_matches(
     and an empty table on either side gives no match. The benchmark is indexed in blocks of `max_block_bytes` of text,
     with one pass over the documents for each.
     """
-    rows = docs.select(boxed(docs), F.array().cast(MATCHES).alias("matches"))
-    for block_no, items in enumerate(_blocks(benchmark, max_block_bytes)):
-        # A checkpoint between two passes keeps one index at a time in a task's memory.
-        rows = _with_more_matches(materialize(rows) if block_no else rows, ItemIndex(items, rules))
+    indexes = (ItemIndex(items, rules) for items in _blocks(benchmark, max_block_bytes))
+    rows = _with_matches(docs.select(boxed(docs), "text"), next(indexes))
+    # Each further block has a pass of its own, which keeps only its matches, so a task holds one index at a time.
+    digest = F.sha2(text_of(), 256).alias("digest")
+    passes = (_with_matches(docs.select("text"), index).select("text", F.explode_outer("matches")) for index in indexes)
+    further = [materialize(found.where("col IS NOT NULL").select(digest, "col")) for found in passes]
+    if further:
+        more = reduce(DataFrame.union, further).groupBy("digest").agg(F.collect_set("col").alias("more"))
+        rows = look_up(rows.select("row", "matches", digest), more, ["digest"], "to_json(row)", how="left")
+        rows = rows.withColumn("matches", F.coalesce(F.concat("matches", "more"), "matches"))
     return unboxed(rows.withColumn("matches", F.sort_array("matches")), ["matches"])
 
 
@@ -110,7 +118,7 @@ class ItemIndex:
         text, item, edits, first, after = found.reshape(-1, 5).T
         start, end = words.texts.char_offsets(text, np.stack([words.starts[first], words.ends[after - 1]]))
         matches = structs(edits=edits.astype(np.int32), item_id=self.item_ids.take(item), start=start, end=end)
-        return structs(more=lists(text, matches, len(strings)))
+        return structs(matches=lists(text, matches, len(strings)))
 
     def _regions(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The items that windows collide with, each with a stretch of words to check. Overlapping stretches merge."""
@@ -187,24 +195,20 @@ def _window_keys(hashes: WalkHashes, words: Words, starts: np.ndarray) -> Iterat
         yield some, hashes.keys(np.where(places < words.bounds[words.text[some] + 1, None], symbols, PADDING))
 
 
-def _with_more_matches(rows: DataFrame, index: ItemIndex) -> DataFrame:
+def _with_matches(rows: DataFrame, index: ItemIndex) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
-    rows = with_text_fields(
-        rows.select("*", "row.text"), lambda strings: shared.value.find(strings), {"more": MATCHES}, 2 << 20
-    )
-    return rows.select("row", F.concat("matches", "more").alias("matches"))
+    return with_text_fields(rows, lambda strings: shared.value.find(strings), {"matches": MATCHES}, 2 << 20)
 
 
 def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, fetched one block at a time. A block ends with the item that fills it."""
+    """The distinct items, fetched one block at a time. A block ends with the item that fills it, or the last."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of()).where("text <> ''").distinct()
     schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
     block, n_bytes = [], 0
     for item in items.orderBy("item_id", "text").toLocalIterator():
-        block.append(item.asDict())
-        n_bytes += len(item.text.encode())
         if n_bytes >= max_bytes:
             yield pa.RecordBatch.from_pylist(block, schema)
             block, n_bytes = [], 0
-    if block:
-        yield pa.RecordBatch.from_pylist(block, schema)
+        block.append(item.asDict())
+        n_bytes += len(item.text.encode())
+    yield pa.RecordBatch.from_pylist(block, schema)
