@@ -94,6 +94,7 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert format_conversations(turns(spark, [])).count() == 0
 
 
+@pytest.mark.usefixtures("either_join")
 def test_splitting_a_long_conversation_into_blocks_changes_nothing(spark):
     rng = random.Random(1)
     rows = turns(

@@ -56,6 +56,7 @@ def test_walks_fall_back_into_step_after_a_deletion():
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700], ids=["one block", "several blocks"])
+@pytest.mark.usefixtures("either_join")
 def test_matches_are_exact_and_reach_the_recall(spark, block_bytes):
     rng, items = random.Random(3), [prose(n, 1000 + n) for n in (5, 8, 13, 21, 34, 60, 64, 150)]
     texts = [

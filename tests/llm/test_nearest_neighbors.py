@@ -73,6 +73,7 @@ def test_recall_with_a_third_of_the_vectors_equal_and_one_far_off(spark, block_r
     ) >= 0.9
 
 
+@pytest.mark.usefixtures("either_join")
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     rows = [

@@ -13,7 +13,6 @@ from wardcast.llm.quality import QualityRules, Vocabulary, drop_low_quality, jud
 from wardcast.llm.queries import quality_verdicts
 from wardcast.llm.texts import spaced_words
 
-N_IDS = 1500
 VOCABULARY = Vocabulary(np.unique(spaced_words(strings([prose(2000)])).hashes.view(np.int64)))
 
 
@@ -38,7 +37,7 @@ class PlainKneserNey:
 
     def probability(self, gram: tuple) -> float:
         if not gram:
-            return 1 / (N_IDS - END)
+            return 1 / (VOCABULARY.n_ids - END)
         counts, lower = self.followers[gram[:-1]], self.probability(gram[1:])
         taken = {token: self.discounts[len(gram)][min(count, 3) - 1] for token, count in counts.items()}
         own = counts.get(gram[-1], 0) - taken.get(gram[-1], 0)
@@ -48,10 +47,10 @@ class PlainKneserNey:
 @pytest.mark.parametrize(("order", "n_texts"), [(1, 30), (3, 30), (4, 1), (2, 0)])
 def test_perplexities_equal_the_recursion_however_much_is_broadcast(spark, order, n_texts):
     training = [prose(200, seed) for seed in range(n_texts)]
-    model = fit_ngram_model(documents(spark, training), VOCABULARY.tokenize, N_IDS, order)
+    model = fit_ngram_model(documents(spark, training), VOCABULARY.tokenize, VOCABULARY.n_ids, order)
     plain, texts = PlainKneserNey(training, order), [*ODD_TEXTS, prose(200), prose(300, 77), "th th th"]
     context = ngrams(prose(200), order)[5][:-1]
-    assert sum(plain.probability((*context, token)) for token in range(END, N_IDS)) == pytest.approx(1)
+    assert sum(plain.probability((*context, token)) for token in range(END, VOCABULARY.n_ids)) == pytest.approx(1)
     expected = [
         math.exp(-np.mean([math.log(plain.probability(gram)) for gram in ngrams(text, order)])) for text in texts
     ]
@@ -61,6 +60,7 @@ def test_perplexities_equal_the_recursion_however_much_is_broadcast(spark, order
         assert [row.perplexity for row in found] == pytest.approx(expected) and found[0].weight == "mine"
 
 
+@pytest.mark.usefixtures("either_join")
 def test_junk_goes_and_each_language_gets_its_own_quantile(spark):
     good = [document(n, prose(150, n, "en" if n % 4 else "de"), "en" if n % 4 else "de") for n in range(240)]
     words = prose(150, 999).split()
@@ -77,7 +77,8 @@ def test_junk_goes_and_each_language_gets_its_own_quantile(spark):
     docs = documents(spark, rows, **clashing("keep", "trusted", "content_hash"))
     trusted = spark.range(200).selectExpr("explode(array(id, id, NULL)) AS doc_id")
     verdicts = dicts(judge_quality(docs, trusted))
-    assert len(verdicts) == len(rows) and len({row["threshold"] for row in verdicts}) == 4
+    assert len(verdicts) == len(rows)
+    assert len({round(row["threshold"] / 3 ** (10 / row["n_tokens"]), 6) for row in verdicts}) == 4
     assert sorted(row["doc_id"] for row in verdicts if not row["keep"]) == list(range(300, 305))
     kept = drop_low_quality(docs, trusted)
     assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - len(junk)

@@ -87,6 +87,7 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, links_per_task)
     assert sorted(map(tuple, connected_components(rows, links_per_task).collect())) == sorted(expected.items())
 
 
+@pytest.mark.usefixtures("either_join")
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     copied, repeated, nameless, alone = (prose(50, seed) for seed in range(4))
     rows = [

@@ -89,6 +89,7 @@ def test_damaged_frames_are_reported():
 
 
 @pytest.mark.parametrize("max_loaded_bytes", [1 << 30, 0], ids=["loaded", "streamed"])
+@pytest.mark.usefixtures("either_join")
 def test_odd_pages_come_back_unchanged(spark, tmp_path, max_loaded_bytes):
     pages, folder = frame(
         spark, PAGES, TABLES["pages"] | clashing("digest", "payload")

@@ -2,7 +2,7 @@
 
 The model's tokens are the frequent words of the trusted text, with their case and punctuation. Any other word is
 reduced to its shape, so names and jargon cost little, while menus, shouting and runs of symbols cost much. A word
-is another token the second, third and any later time in a row, which makes stuffing surprising too.
+is another token each further time that it comes in a row, which makes stuffing surprising too.
 """
 
 import math
@@ -32,16 +32,18 @@ _KINDS = (punctuation, ascii_uppercase, digits, ".?!", ",;:")
 _KIND_OF_BYTE = np.array(
     [max((k for k, own in enumerate(_KINDS, 1) if chr(byte) in own), default=0) for byte in range(256)]
 )
-_MAX_REPEATS = 3
-# How often a word has just been said, and the kinds of its first byte and of its last two.
-_SHAPES = (_MAX_REPEATS + 1, *[len(_KINDS) + 1] * 3)
-_FIRST_WORD_ID = FIRST_FREE_ID + math.prod(_SHAPES)
+# The kinds of a word's first byte and of its last two.
+_SHAPES = (len(_KINDS) + 1,) * 3
+_MAX_REPEATS = 64
+_FIRST_REPEAT_ID = FIRST_FREE_ID + math.prod(_SHAPES)
+_FIRST_WORD_ID = _FIRST_REPEAT_ID + _MAX_REPEATS
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A language's threshold is `tolerance` times the `quantile` of its perplexities.
 
+    A few tokens prove little, so every text may also use up the tolerance of `grace_tokens` that it does not have.
     The model learns from at most `max_trusted_documents`, drawn by hash.
     """
 
@@ -50,6 +52,7 @@ class QualityRules:
     max_trusted_documents: int = 10_000
     quantile: float = 0.9
     tolerance: float = 3.0
+    grace_tokens: int = 10
 
 
 @dataclass(frozen=True)
@@ -58,13 +61,18 @@ class Vocabulary:
 
     words: np.ndarray
 
+    @property
+    def n_ids(self) -> int:
+        return _FIRST_WORD_ID + len(self.words)
+
     def tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = spaced_words(strings)
         keys, repeats = _word_keys(words)
         places = (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)
-        shapes = np.ravel_multi_index((repeats, *(_KIND_OF_BYTE[words.texts.data[at]] for at in places)), _SHAPES)
+        shapes = np.ravel_multi_index([_KIND_OF_BYTE[words.texts.data[at]] for at in places], _SHAPES)
+        stand_ins = np.where(repeats > 0, _FIRST_REPEAT_ID + repeats - 1, FIRST_FREE_ID + shapes)
         known = pc.index_in(keys, pa.array(self.words)).fill_null(-1).to_numpy()
-        return np.where(known < 0, FIRST_FREE_ID + shapes, _FIRST_WORD_ID + known), words.bounds
+        return np.where(known < 0, stand_ins, _FIRST_WORD_ID + known), words.bounds
 
 
 def fit_quality_model(trusted: DataFrame, rules: QualityRules = QualityRules()) -> NgramModel:
@@ -81,7 +89,7 @@ def fit_quality_model(trusted: DataFrame, rules: QualityRules = QualityRules())
     # Words seen once are left to their shapes, which thereby learn how often new words come.
     frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(rules.vocabulary_size).collect()
     vocabulary = Vocabulary(np.array([row.word for row in frequent], np.int64))
-    return fit_ngram_model(trusted, vocabulary.tokenize, _FIRST_WORD_ID + len(frequent), rules.order)
+    return fit_ngram_model(trusted, vocabulary.tokenize, vocabulary.n_ids, rules.order)
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -102,7 +110,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules =
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).where("doc_id IS NOT NULL").distinct()
     rows = look_up(materialize(perplexities(rows, model)), trusted, ["doc_id"], "perplexity", how="left")
     thresholds = _thresholds(rows.withColumn("is_yardstick", F.expr("trusted <=> true AND NOT may_train")), rules)
-    rows = look_up(rows, thresholds, ["lang"], "doc_id")
+    grace = F.pow(rules.tolerance, rules.grace_tokens / F.col("n_tokens"))
+    rows = look_up(rows, thresholds, ["lang"], "doc_id").withColumn("threshold", F.col("threshold") * grace)
     return unboxed(rows.withColumn("keep", F.col("perplexity") <= F.col("threshold")), VERDICT)
 
 
