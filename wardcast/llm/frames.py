@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: text kernels, bounded selections and joins that bear hot keys."""
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,13 @@ def with_joined_sums(rows: DataFrame, keys: str, table: DataFrame) -> DataFrame:
     return rows.drop(keys).join(sums, "row_no", "left").withColumns(totals).drop("row_no", "found")
 
 
-def sample_documents(docs: DataFrame, ids: DataFrame, max_documents: int) -> DataFrame:
-    """The documents of at most `max_documents` of the given ids, drawn by hash. No other text is shuffled."""
-    drawn = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+def sample_documents(docs: DataFrame, strata: Iterable[DataFrame], max_documents: int) -> DataFrame:
+    """The `text` and `stratum` number of the documents of at most so many doc_ids from each table, drawn by hash.
+
+    The documents are scanned once and not shuffled.
+    """
+    drawn = (
+        ids.selectExpr("doc_id", f"{number} AS stratum").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+        for number, ids in enumerate(strata)
+    )
+    return docs.select("doc_id", text_of()).join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id").drop("doc_id")

@@ -104,8 +104,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules =
     train once. Input columns named like the results are replaced, and no rows give no rows.
     """
     may_train = F.xxhash64(text_of()) % 2 == 0
-    drawn = sample_documents(docs.select("doc_id", "text"), trusted_ids, rules.max_trusted_documents)
-    model = fit_quality_model(materialize(drawn.where(may_train).select(text_of()).distinct()), rules)
+    drawn = sample_documents(docs, [trusted_ids], rules.max_trusted_documents)
+    model = fit_quality_model(materialize(drawn.where(may_train).distinct()), rules)
     rows = docs.select(boxed(docs, "text"), "doc_id", "lang", may_train.alias("may_train"), "text")
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).where("doc_id IS NOT NULL").distinct()
     rows = look_up(materialize(perplexities(rows, model)), trusted, ["doc_id"], "perplexity", how="left")

@@ -68,14 +68,8 @@ def fit_on_documents(
     labels, null ids and copies of sampled texts are left out; a text with both labels is toxic. If no cue stands
     out, as when either class is missing, the field finds nothing toxic.
     """
-    drawn = [
-        sample_documents(docs.select("doc_id", "text"), labels.where(F.col("toxic") == label), max_documents // 2)
-        .select(text_of(), F.lit(bool(label)).alias("toxic"))
-        for label in (0, 1)
-    ]
-    sample = _bounded(
-        DataFrame.union(*drawn).groupBy("text").agg(F.max("toxic").alias("toxic")), max_documents, max_bytes
-    )
+    drawn = sample_documents(docs, [labels.where("toxic = 0"), labels.where("toxic = 1")], max_documents // 2)
+    sample = _bounded(drawn.groupBy("text").agg(F.expr("any(stratum = 1) AS toxic")), max_documents, max_bytes)
     uses, batches = np.zeros((2, 1 << SLOT_BITS), np.int64), []
     for batch in _batches(sample.filter(_is_original(sample["text"]))):
         words = bare_words(batch["text"])
