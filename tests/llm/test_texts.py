@@ -30,7 +30,9 @@ def test_spaced_words_are_those_between_ascii_white_space(texts):
 def test_bare_words_know_their_offsets_in_code_points(texts):
     words = bare_words(strings(texts))
     starts, ends = words.texts.char_offsets(words.text, np.stack([words.starts, words.ends]))
-    expected = [(number, *word.span()) for number, text in enumerate(texts) for word in re.finditer(r"[^\W_]+", text)]
+    expected = [
+        (number, *word.span()) for number, text in enumerate(texts) for word in re.finditer(r"中|[^\W_中]+", text)
+    ]
     assert list(zip(words.text, starts, ends)) == expected
 
 

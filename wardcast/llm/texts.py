@@ -12,6 +12,8 @@ from xxhash import xxh64_intdigest
 
 from wardcast.llm.arrays import bounds_of, chunks, owners, scramble
 
+# Kana and the common Han characters, each three bytes long.
+_UNSPACED = range(0x3040, 0xA000)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -38,12 +40,12 @@ class Texts:
 
 
 class Words:
-    """The runs of marked bytes in each text. Text i has the words bounds[i] to bounds[i + 1]."""
+    """The runs of marked bytes in each text, also cut at any `breaks`. Text i has words bounds[i] to bounds[i + 1]."""
 
-    def __init__(self, texts: Texts, inside: np.ndarray):
+    def __init__(self, texts: Texts, inside: np.ndarray, *breaks: np.ndarray):
         continued = np.zeros(len(inside) + 1, bool)
         continued[1:-1] = inside[1:] & inside[:-1]
-        continued[texts.bounds] = False
+        continued[np.concatenate([texts.bounds, *breaks])] = False
         self.texts = texts
         self.starts = np.flatnonzero(inside & ~continued[:-1])
         self.ends = np.flatnonzero(inside & ~continued[1:]) + 1
@@ -99,14 +101,19 @@ def spaced_words(strings: pa.Array) -> Words:
 
 
 def bare_words(strings: pa.Array) -> Words:
-    """Lower-cased runs of letters and digits in any script. Lower-casing keeps offsets in code points."""
+    """Lower-cased runs of letters and digits in any script. Lower-casing keeps offsets in code points.
+
+    Chinese and Japanese are written without spaces, so each of their characters is a word.
+    """
     texts = Texts.of(pc.utf8_lower(strings))
     data = texts.data
     inside = (data - ord("a") < 26) | (data - ord("0") < 10)
     wide = np.flatnonzero(data >= 0x80)
     code_points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
-    inside[wide] = _is_alphanumeric()[code_points][np.cumsum(data[wide] >= 0xC0) - 1]
-    return Words(texts, inside)
+    is_first_byte = data[wide] >= 0xC0
+    inside[wide] = _is_alphanumeric()[code_points][np.cumsum(is_first_byte) - 1]
+    alone = wide[is_first_byte][(code_points >= _UNSPACED.start) & (code_points < _UNSPACED.stop)]
+    return Words(texts, inside, alone, alone + 3)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
