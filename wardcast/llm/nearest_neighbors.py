@@ -5,8 +5,9 @@ shards of the buckets that it probes. A crowded shard is split into blocks of bo
 ranks the candidates of its buckets by exact distance, and the blocks' best are merged.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from wardcast.operators.joins import look_up
 from wardcast.session import materialize, ship_package
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
-_QUERIES_AT_ONCE = 256
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def _tuned_hashes(vectors: DataFrame, queries: DataFrame, k: int, rules: SearchR
 def _search(
     vectors: DataFrame, queries: DataFrame, hashes: StableHashes, n_shards: int, k: int, block_rows: int
 ) -> DataFrame:
-    entries = _by_shard(vectors, hashes.buckets, n_shards)
+    entries = _by_shard(vectors, hashes.buckets, n_shards, partial(_contenders, k=k))
     probes = _by_shard(queries, hashes.probes, n_shards)
     vector_blocks, query_blocks = (
         side.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias(name))
@@ -127,13 +128,18 @@ def _search(
     return _best(merged, k).select("query_id", "rank", "vec_id", "score")
 
 
-def _by_shard(rows: DataFrame, buckets_of, n_shards: int) -> DataFrame:
+def _by_shard(
+    rows: DataFrame,
+    buckets_of: Callable[[np.ndarray], np.ndarray],
+    n_shards: int,
+    condense: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+) -> DataFrame:
     """A copy of each row for every `shard` that it has buckets in, with those `buckets`."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                some = batch[start : start + _QUERIES_AT_ONCE]
+        for batch in map(condense, batches):
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch[start : start + _ROWS_AT_ONCE]
                 buckets = buckets_of(_matrix(some))
                 visits, visit = np.unique(
                     np.arange(len(some))[:, None] * n_shards + buckets % n_shards, return_inverse=True
@@ -153,6 +159,14 @@ def _by_shard(rows: DataFrame, buckets_of, n_shards: int) -> DataFrame:
     return materialize(located).select(*rows.columns, F.inline("shards"))
 
 
+def _contenders(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Equal vectors tie for every query, so their k + 1 least ids give the same answers as all of them would."""
+    _, vector = np.unique(_matrix(batch), axis=0, return_inverse=True)
+    pairs, rows = np.unique(np.column_stack([vector, batch["vec_id"]]), axis=0, return_index=True)
+    place = np.arange(len(rows)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
+    return batch.take(rows[place <= k])
+
+
 def _rank_candidates(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     """For each query of a block, the k nearest among the vectors that are in any of its buckets."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
