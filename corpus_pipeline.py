@@ -1,7 +1,8 @@
 """From raw documents to a plan of training sequences: drop junk, toxic texts, copies and benchmark leaks, then pack.
 
 Every stage takes (spark, docs, sf_dir), where the folder holds the `labels` and `benchmark` tables. The filters keep
-rows as they are, with any extra columns, and accept nulls anywhere, repeated rows and no rows at all.
+rows as they are, with extra columns of any names. All stages read whole texts of any length, and accept nulls
+anywhere and repeated rows. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from wardcast.llm.queries import load, packing_plan
 from wardcast.llm.simhash import drop_near_duplicates
 from wardcast.llm.toxicity import drop_toxic, fit_on_documents
 from wardcast.session import work_folder
-from wardcast.sources.folder import Folder
-from wardcast.sources.tables import table_path, write_parquet
+from wardcast.sources.folder import Manifests, new_edition
+from wardcast.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,14 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each writes <output>/<stage>.parquet, which the next one reads.
+    """Apply the stages to the folder's `documents`. Each publishes <output>/<stage>/rows.parquet for the next to read.
 
     The output defaults to a new folder in the shared one. Given the output of a stopped run, this resumes it.
     """
     output = output or work_folder(spark, "corpus")
     docs, resuming = load(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        path = table_path(output, name)
-        resuming = resuming and Folder(spark, path).exists("_SUCCESS")
-        docs = spark.read.parquet(path) if resuming else write_parquet(stage(spark, docs, sf_dir), path)
+        resuming = resuming and Manifests(spark, f"{output}/{name}").version > 0
+        if not resuming:
+            with new_edition(spark, f"{output}/{name}") as edition:
+                stage(spark, docs, sf_dir).write.parquet(f"{edition.path}/rows.parquet")
+        docs = read_table(spark, f"{output}/{name}/rows.parquet")
     return docs
