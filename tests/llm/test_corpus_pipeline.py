@@ -7,6 +7,7 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, clashing, document, document
 from tests.support import save
 from wardcast.llm.queries import TABLES
 from wardcast.session import materialize
+from wardcast.sources.tables import read_table
 
 ITEM = prose(30, 5000)
 CLEAN, TOXIC, JUNK, COPIES, LEAKS = range(200), range(200, 240), range(240, 245), range(245, 250), range(250, 255)
@@ -44,7 +45,7 @@ def test_each_stage_drops_its_own_kind_and_a_stopped_run_resumes(spark, tables,
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
     pieces, left = corpus_pipeline.run(spark, tables, str(tmp_path)), set(range(255))
     for (name, _), dropped in zip(stages, (JUNK, TOXIC, COPIES, LEAKS)):
-        kept, left = spark.read.parquet(f"{tmp_path}/{name}.parquet"), left - set(dropped)
+        kept, left = read_table(spark, f"{tmp_path}/{name}/rows.parquet"), left - set(dropped)
         assert kept.dtypes == list(DOCUMENTS.items()) and sorted(row.doc_id for row in kept.collect()) == sorted(left)
     assert sorted(row.doc_id for row in pieces.collect()) == list(CLEAN)
 
