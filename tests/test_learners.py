@@ -116,6 +116,13 @@ def test_boosting_does_not_depend_on_how_cells_are_spread(data, train_rows, monk
     np.testing.assert_allclose(spread.outputs(rows), together.outputs(rows), atol=1e-12)
 
 
+def test_fits_that_are_spread_by_fit_equal_those_spread_by_cell(data, monkeypatch):
+    requests = [(0, BoostingSetting(8, 3)), (0, BoostingSetting(3, 5, 0.3))]
+    by_cell = grow_boosted_trees(data, requests)
+    monkeypatch.setattr(boosting, "MANY_FITS", 2)
+    assert [trees.to_arrow() for trees in grow_boosted_trees(data, requests)] == [trees.to_arrow() for trees in by_cell]
+
+
 @pytest.mark.parametrize("task_samples", [100_000, 60], ids=["in tasks", "mostly by histograms"])
 def test_forests_are_whole_weighted_and_accurate(split, data, train_rows, monkeypatch, task_samples):
     monkeypatch.setattr(forest, "TASK_SAMPLES", task_samples)
