@@ -13,7 +13,7 @@ from string import ascii_uppercase, digits, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
@@ -124,16 +124,14 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRule
 
 
 def _thresholds(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each `lang` with its `threshold`. Rows are counted before any window, so a hot language costs nothing."""
-    step = (F.floor(_STEPS_PER_NAT * F.ln("perplexity")) + 1).alias("step")
-    counts = rows.groupBy("lang", step).agg(*exprs(n_all="count(*)", n_yardsticks="count_if(is_yardstick)"))
-    language = Window.partitionBy("lang")
-    counts = counts.withColumn(
-        "n", F.when(F.sum("n_yardsticks").over(language) > 0, F.col("n_yardsticks")).otherwise(F.col("n_all"))
+    """Each `lang` with its `threshold`. Tasks count their rows per step, so a hot language costs nothing."""
+    steps = rows.selectExpr("lang", "is_yardstick", f"floor({_STEPS_PER_NAT} * ln(perplexity)) + 1 AS step")
+    of_yardsticks, of_all = (
+        f"percentile_disc({rules.quantile}D) WITHIN GROUP (ORDER BY {step})"
+        for step in ("if(is_yardstick, step, NULL)", "step")
     )
-    reached = F.sum("n").over(language.orderBy("step")) >= rules.quantile * F.sum("n").over(language)
-    threshold = rules.tolerance * F.exp(F.min("step") / _STEPS_PER_NAT)
-    return counts.withColumn("reached", reached).where("reached").groupBy("lang").agg(threshold.alias("threshold"))
+    quantile = f"exp(coalesce({of_yardsticks}, {of_all}) / {_STEPS_PER_NAT})"
+    return steps.groupBy("lang").agg(*exprs(threshold=f"{rules.tolerance}D * {quantile}"))
 
 
 def _word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
