@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.llm.arrays import bounds_of
 from wardcast.llm.bin_completion import MAX_STEPS, Run, pack_lengths
 from wardcast.llm.frames import boxed, unboxed
 from wardcast.session import materialize
@@ -59,8 +60,10 @@ def _with_rank(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     lanes = pa.table({"length": lengths, "n_lanes": sizes * LANES // max(sizes.sum(), 1) + 1})
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(lanes)), "length")
     rows = rows.withColumn("lane", F.pmod(F.xxhash64("order"), "n_lanes"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = rows.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    filled = rows.groupBy("length", "lane").count().toArrow().sort_by([("length", "ascending"), ("lane", "ascending")])
+    length, so_far = filled["length"].to_numpy(), bounds_of(filled["count"].to_numpy())
+    before = pa.array(so_far[:-1] - so_far[np.searchsorted(length, length)])
+    starts = rows.sparkSession.createDataFrame(filled.drop_columns("count").append_column("before", before))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("order"))
     return rows.join(F.broadcast(starts), ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
 
