@@ -1,24 +1,27 @@
 """Cells packed into blocks of arrays, for fits that pass over the same cells many times.
 
 A pass is one Spark job: every task turns its blocks into a fixed-size summary, and the summaries are added
-up. Many fits share each pass. Blocks live in a reliable checkpoint, so a lost executor costs one task.
+up. Many fits share each pass. Blocks are cached over a reliable checkpoint, so a lost executor costs one task.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.session import materialize, ship_package
 
 _SCHEMA = "fit_no int, block_no int, payload binary"
-# Summaries of more tasks than this are first added up on the executors, this many at a time.
+# Summaries of more tasks than this are first added up on the executors.
 MERGE_FAN_IN = 64
 # The fits that share the blocks stored under each fit_no, if not just that one.
 type Readers = Mapping[int, list[int]] | None
@@ -81,18 +84,23 @@ class Blocks:
     def total(self, summarize: Callable[[int, object], np.ndarray | None], readers: Readers = None) -> dict:
         """One pass: per fit, the sum of summarize(fit_no, block) over its blocks. None means the fit sits out."""
 
-        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _encode(_add_up((fit, 0, summarize(fit, block)) for fit, _, block in _decode(batches, readers)))
+        def summarize_partition(blocks: Iterator[tuple[int, object]]) -> Iterator[dict]:
+            # A worker collects its garbage after every task. Going through all loaded modules would outlast the pass.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            parts = ({fit: summarize(fit, block)} for owner, block in blocks for fit in _fits_of(owner, readers))
+            yield reduce(_add_up, parts, {})
 
-        def merge(table: pa.Table) -> pa.Table:
-            return pa.table(_encode(_add_up(_decode(table.to_batches()))))
+        return self._cached.mapPartitions(summarize_partition).treeReduce(_add_up, 1 + (self.n_tasks > MERGE_FAN_IN))
 
-        sums = self.rows.mapInArrow(summarize_partition, _SCHEMA)
-        if self.n_tasks > MERGE_FAN_IN:
-            sums = sums.withColumn("block_no", F.expr(f"int(spark_partition_id() / {MERGE_FAN_IN})"))
-            sums = sums.groupBy("fit_no", "block_no").applyInArrow(merge, _SCHEMA)
-            sums = sums.groupBy("fit_no").applyInArrow(merge, _SCHEMA)
-        return {fit: total for fit, _, total in _add_up(_decode(sums.toArrow().to_batches()))}
+    @cached_property
+    def _cached(self) -> RDD:
+        """Passes run on an RDD, as Spark's own learners do: planning a query for each would cost more than the pass."""
+        return self.rows.rdd.map(lambda row: (row[0], pickle.loads(row[2]))).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Free the cache. Any later pass reads the checkpoint."""
+        self._cached.unpersist()
 
     def update(self, change: Callable[[int, object], object]) -> "Blocks":
         """The blocks after change(fit_no, block), in a new checkpoint."""
@@ -100,6 +108,7 @@ class Blocks:
         def change_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_encode([(fit, number, change(fit, block))]) for fit, number, block in _decode(batches))
 
+        self.release()
         return replace(self, rows=materialize(self.rows.mapInArrow(change_partition, _SCHEMA)))
 
     def regroup(
@@ -125,16 +134,20 @@ class Blocks:
             pieces = [piece for _, _, piece in _decode(table.sort_by("block_no").to_batches())]
             return gather(table["fit_no"][0].as_py(), key[0].as_py(), pieces)
 
+        self.release()
         pieces = self.rows.mapInArrow(scatter_partition, f"{_SCHEMA}, group_no int")
         n_tasks = min(n_groups, 2 * self.rows.sparkSession.sparkContext.defaultParallelism)
         return pieces.repartitionById(n_tasks, "group_no").groupBy("group_no").applyInArrow(gather_group, schema)
 
 
+def _fits_of(owner: int, readers: Readers) -> list[int]:
+    return readers[owner] if readers else [owner]
+
+
 def _decode(batches: Iterable[pa.RecordBatch], readers: Readers = None) -> Iterator[tuple[int, int, object]]:
     for batch in batches:
         for fit, number, payload in zip(batch["fit_no"], batch["block_no"], batch["payload"]):
-            fits = readers[fit.as_py()] if readers else [fit.as_py()]
-            yield from product(fits, [number.as_py()], [pickle.loads(payload.as_buffer())])
+            yield from product(_fits_of(fit.as_py(), readers), [number.as_py()], [pickle.loads(payload.as_buffer())])
 
 
 def _encode(entries: list[tuple[int, int, object]]) -> pa.RecordBatch:
@@ -147,9 +160,5 @@ def _encode(entries: list[tuple[int, int, object]]) -> pa.RecordBatch:
     )
 
 
-def _add_up(entries: Iterable[tuple[int, int, np.ndarray | None]]) -> list[tuple[int, int, np.ndarray]]:
-    totals = {}
-    for fit, _, part in entries:
-        if part is not None:
-            totals[fit] = totals[fit] + part if fit in totals else part
-    return [(fit, 0, total) for fit, total in totals.items()]
+def _add_up(totals: dict, more: dict) -> dict:
+    return totals | {fit: totals[fit] + own if fit in totals else own for fit, own in more.items() if own is not None}
