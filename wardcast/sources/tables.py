@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, path: str, subject: str = "The table") -> Da
     In a folder with editions, such as a bundle, a name stands for the table of that name in the current edition.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
-    if parent and Folder(spark, edition := current_edition(spark, parent)).exists(name):
+    is_in_folder = parent and not parent.rstrip("/").endswith(":")
+    if is_in_folder and Folder(spark, edition := current_edition(spark, parent)).exists(name):
         path = f"{edition}/{name}"
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"{subject} is missing: there is nothing at {path}")
