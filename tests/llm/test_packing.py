@@ -123,6 +123,7 @@ def test_sequences_hold_every_piece_at_its_offset_whatever_the_partitioning(spar
 
 def test_no_pieces_give_no_rows_and_oversized_ones_are_refused(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(), 32, 0), 32).count() == 0
+    assert token_pieces(spark.sql("SELECT '' AS text"), tokenizer_file(), 32, 7).collect() == [(0, 0, 1, b"\7\0\0\0")]
     with pytest.raises(ValueError, match="from 1 to 32"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 33 AS length"), 32)
 

@@ -84,3 +84,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> 31
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A process outlives its jobs, and would otherwise keep each one's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

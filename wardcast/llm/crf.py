@@ -79,7 +79,9 @@ def train_field(batches: Sequence[tuple[Chains, np.ndarray]], n_steps: int = 400
     prepared = []
     for chains, tags in batches:
         slots, places = np.unique(chains.features, return_inverse=True)
-        prepared.append((chains, tags, np.append(slots, [-2, -1]), places.ravel().astype(np.int32)))
+        prepared.append(
+            (chains, tags, np.append(slots, [-2, -1]), places.ravel().astype(np.min_scalar_type(len(slots))))
+        )
     for chains, tags, slots, places in islice(cycle(prepared), max(n_steps, len(prepared))):
         scores = weights.take(chains.features).sum(axis=0, dtype=float) + weights[-2]
         inside, both = forward_backward(scores, weights[-1], chains.has_next)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.llm.arrays import release_memory
 from wardcast.llm.texts import slices
 from wardcast.schema import Schema, ddl, quoted
 from wardcast.session import materialize, ship_package
@@ -31,6 +32,7 @@ def with_text_fields(
 
     @F.arrow_udf(ddl(fields))
     def text_fields(strings: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([kernel(part) for part in slices(strings, slice_bytes)])
 
     computed = text_fields(text_of())

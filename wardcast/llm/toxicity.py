@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import chunks, lists, owners, ranges, reduce_rows, scramble, structs
+from wardcast.llm.arrays import chunks, lists, owners, ranges, reduce_rows, release_memory, scramble, structs
 from wardcast.llm.crf import N_STEM_FEATURES, SLOT_BITS, Chains, Field, train_field
 from wardcast.llm.frames import boxed, sample_documents, text_of, unboxed, with_text_fields
 from wardcast.llm.texts import Words, bare_words, slices
@@ -70,7 +70,7 @@ def fit_on_documents(
     """
     drawn = sample_documents(docs, [labels.where("toxic = 0"), labels.where("toxic = 1")], max_documents // 2)
     sample = _bounded(drawn.groupBy("text").agg(F.expr("any(stratum = 1) AS toxic")), max_documents, max_bytes)
-    uses, batches = np.zeros((2, 1 << SLOT_BITS), np.int64), []
+    uses, batches = np.zeros((2, 1 << SLOT_BITS), np.int32), []
     for batch in _batches(sample.filter(_is_original(sample["text"]))):
         words = bare_words(batch["text"])
         chains, toxic = Chains.of(words), batch["toxic"].to_numpy(zero_copy_only=False)[words.text]
@@ -90,6 +90,7 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    release_memory()
     return with_text_fields(docs, lambda strings: _tag(strings, shared.value), VERDICT)
 
 
@@ -100,6 +101,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 
 def _fit(batches: list[tuple[Chains, np.ndarray]]) -> ToxicityModel:
     """Train the field on the tags, and then the curve, by Newton's method, on which texts have any."""
+    release_memory()
     field = train_field(batches)
     evidence = np.vstack(
         [np.empty((0, 4)), *(_evidence(field.marginals(chains), chains.bounds) for chains, _ in batches)]
