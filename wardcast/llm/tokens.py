@@ -1,7 +1,7 @@
 """Token ids from a tokenizer file, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from wardcast.llm.arrays import bounds_of, chunks, owners, ranges, release_memory
+from wardcast.llm.arrays import bounds_of, chunks, owners, ranges
 from wardcast.llm.frames import boxed, text_of, unboxed
 from wardcast.llm.texts import spaced_words
 from wardcast.schema import ddl
 from wardcast.session import ship_package
 
 PIECES = {"piece": "int", "start": "bigint", "length": "bigint", "ids": "binary"}
-MAX_REMEMBERED_BYTES = 40 << 20
-_SLICE_BYTES = 3 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _DIVIDER = "~"
 _IDS = pa.list_(pa.uint32())
@@ -38,12 +38,12 @@ def token_pieces(
     Set `by_word` for a tokenizer that drops white space and never merges across it. Words are then encoded once and
     remembered, which gives the same ids several times faster.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encode_words if by_word else shared.value.encode_texts
+        encoder = _encoder(definition.value)
+        encode = encoder.encode_words if by_word else encoder.encode_texts
         for batch in batches:
-            release_memory()
             # Ids take more room than their text, so they leave the task slice by slice.
             for part in chunks(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
                 yield _pieces(batch["row"][part], *encode(batch["text"][part]), end_id, max_tokens)
@@ -54,25 +54,14 @@ def token_pieces(
 
 
 class _Encoder:
-    """Turns texts into one array of ids and the bounds of each text in it.
-
-    It is broadcast while still empty. A worker keeps its copy, and the words in it, for as long as its tasks use it.
-    """
+    """Turns texts into one array of ids and the bounds of each text in it."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._memory = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _divider_ids(self) -> np.ndarray:
-        return self._encode(_DIVIDER)
+        self._divider_ids = self._encode(_DIVIDER)
 
     def encode_texts(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._encode(text) for text in strings.to_pylist()]
@@ -113,6 +102,12 @@ class _Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder per worker process, so that its memory serves one task after another."""
+    return _Encoder(definition)
+
+
 def _pieces(rows: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int, max_tokens: int) -> pa.RecordBatch:
     ids, n_ids = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     n_pieces = -(-n_ids // max_tokens)
