@@ -110,6 +110,17 @@ def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark, name, by_word):
     assert pieces[0]["pieces"] == pieces[0]["row"] == "mine"
 
 
+def test_encoding_by_word_keeps_the_ids_of_any_mix_of_letters_marks_and_stops(spark):
+    # Random characters, made up for the test.
+    draw = random.Random(0)
+    alphabets = [chr(code) for code in range(0x600)]
+    glue = [*"aZs.,;:!?'~ " * 60, *["<|endoftext|>", "'ll", "\u0301", "\u1100", "\u1161", "\u00a0"] * 20]
+    texts = [" ".join(f"{c} {c}{c} a{c} {c}a, {c}." for c in alphabets)]
+    texts += ["".join(draw.choices(alphabets + glue * n, k=2000)) for n in range(1, 60)]
+    pieces = token_pieces(documents(spark, texts), tokenizer_file(), 1 << 20, 0, by_word=True)
+    assert {piece["doc_id"]: piece["ids"] for piece in dicts(pieces)} == dict(enumerate(map(packed_ids, texts)))
+
+
 def test_sequences_hold_every_piece_at_its_offset_whatever_the_partitioning(spark):
     texts = [*(prose(n, n) for n in range(60)), *["same"] * 90, *[document(None, "twice")] * 2]
     pieces = token_pieces(documents(spark, texts, **clashing("offset", "rank")), tokenizer_file(), 32, 0, by_word=True)

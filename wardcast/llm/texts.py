@@ -14,6 +14,7 @@ from wardcast.llm.arrays import bounds_of, chunks, owners, scramble
 
 # Kana and the common Han characters, each three bytes long.
 _UNSPACED = range(0x3040, 0xA000)
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -97,7 +98,14 @@ class Words:
 def spaced_words(strings: pa.Array) -> Words:
     """Whatever stands between ASCII white space."""
     texts = Texts.of(strings)
-    return Words(texts, (texts.data != 0x20) & ((texts.data < 0x09) | (texts.data > 0x0D)))
+    return Words(texts, _is_printed(texts.data))
+
+
+def words_and_stops(strings: pa.Array) -> Words:
+    """Spaced words, also cut between a letter from A to Z and any of . , ; : ! ? right after it."""
+    texts = Texts.of(strings)
+    stops = np.flatnonzero(_IS_STOP.take(texts.data))
+    return Words(texts, _is_printed(texts.data), stops[(texts.data[stops - 1] | 0x20) - ord("a") < 26])
 
 
 def bare_words(strings: pa.Array) -> Words:
@@ -128,6 +136,10 @@ def slices(strings: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     return (strings[part] for part in chunks(pc.binary_length(strings).to_numpy(), max_bytes))
 
 
+def _is_printed(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 @cache
 def _is_alphanumeric() -> np.ndarray:
     return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))

@@ -1,6 +1,7 @@
 """Token ids from a tokenizer file, cut into pieces that fit a training sequence."""
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from wardcast.llm.arrays import bounds_of, lists, owners, ranges, structs
 from wardcast.llm.frames import boxed, unboxed, with_text_fields
-from wardcast.llm.texts import spaced_words
+from wardcast.llm.texts import words_and_stops
 from wardcast.schema import ddl
 
 PIECES = {"piece": "int", "start": "bigint", "length": "bigint", "ids": "binary"}
@@ -20,6 +21,8 @@ MAX_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _DIVIDER = "~"
 _IDS = pa.list_(pa.uint32())
+# Latin, Greek and Cyrillic end here. No two of their letters compose into one, so each can be normalized alone.
+_ALPHABETS_END = 0x530
 
 
 def token_pieces(
@@ -32,8 +35,8 @@ def token_pieces(
     columns with these names are replaced. A null or empty text is the end id alone. Repeated rows each get their
     pieces, and no rows give no rows.
 
-    Set `by_word` for a tokenizer that drops white space and never merges across it. Words are then encoded once and
-    remembered, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space, and makes each run of letters a word apart from the
+    punctuation after it. Words are then encoded once and remembered, which gives the same ids several times faster.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -62,7 +65,7 @@ class _Encoder:
         return np.concatenate(ids), bounds_of(np.array([len(own) for own in ids]))
 
     def encode_words(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = spaced_words(strings)
+        words = words_and_stops(strings)
         coded = words.strings().dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
@@ -72,17 +75,15 @@ class _Encoder:
         places = pc.index_in(self._memory["word"], words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        fresh = pa.table({"word": words.take(new), "ids": self._encode_each(words.take(new))})
-        ids = pa.chunked_array([*self._memory["ids"].filter(places.is_valid()).chunks, *fresh["ids"].chunks], _IDS)
+        letters = "".join(map(chr, self._spellings))
+        is_plain = pc.binary_length(pc.utf8_ltrim(words.take(new), letters)).to_numpy() == 0
+        plain, other = new[is_plain], new[~is_plain]
+        found = _in_calls(self._encode_letters, words.take(plain)) + _in_calls(self._encode_together, words.take(other))
+        fresh = pa.table({"word": words.take(np.append(plain, other)), "ids": pa.chunked_array(found, _IDS)})
+        ids = pa.chunked_array([*self._memory["ids"].filter(places.is_valid()).chunks, *found], _IDS)
         if self._memory.nbytes + fresh.nbytes <= MAX_REMEMBERED_BYTES:
-            self._memory = pa.concat_tables([self._memory, fresh])
-        return ids.combine_chunks().take(np.argsort(np.concatenate([known, new])))
-
-    def _encode_each(self, words: pa.Array) -> pa.ChunkedArray:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        return pa.chunked_array(
-            [self._encode_together(words[at : at + _WORDS_PER_CALL].to_pylist()) for at in starts], _IDS
-        )
+            self._memory = pa.concat_tables([self._memory, fresh.combine_chunks()])
+        return ids.combine_chunks().take(np.argsort(np.concatenate([known, plain, other])))
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
         """One call for many words, each followed by a divider. If a word holds the divider too, each gets a call."""
@@ -95,6 +96,24 @@ class _Encoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        """Words of letters alone go straight to the model. Normalizing and splitting would cost more than it does."""
+        tokenize = self._tokenizer.model.tokenize
+        spelled = " ".join(words).translate(self._spellings).split(" ")
+        return pa.array([[token.id for token in tokenize(word)] for word in spelled], _IDS)
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """By code point, what the tokenizer hands its model for each letter that it leaves inside a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            word = f"a{letter}a"
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(word) if normalizer is not None else word)
+            if len(parts) == 1:
+                spellings[ord(letter)] = parts[0][0][1:-1]
+        return spellings
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
@@ -102,6 +121,10 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _in_calls(encode: Callable[[list[str]], pa.ListArray], words: pa.Array) -> list[pa.ListArray]:
+    return [encode(words[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(words), _WORDS_PER_CALL)]
+
+
 def _pieces(ids: np.ndarray, n_ids: np.ndarray, max_tokens: int) -> pa.StructArray:
     n_pieces = -(-n_ids // max_tokens)
     text = owners(bounds_of(n_pieces))
