@@ -5,12 +5,18 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.schema import HOLDOUT_ROWS, TABLES, VISITS, Schema, quoted, require_columns
 from wardcast.session import side_by_side
 from wardcast.sources.folder import Folder, current_edition
 from wardcast.sources.monthly import MonthlyTable
 
+MAX_UNSPLIT_CSV_BYTES = 128 << 20
+_CSV_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
+# A line of whole fields. Spark's two CSV readers differ on a line of nothing but white space, so that is none.
+_CSV_RECORD = rf"\A(?![\x00-\x20]++\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\z"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -76,12 +82,18 @@ def read_holdout(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_table(spark, path, "The holdout"), HOLDOUT_ROWS, "The holdout")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """UTF-8 CSV with a header, doubled quotes and line breaks in quotes. "" is empty text; no value is null."""
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema | None = None, max_unsplit_bytes: int = MAX_UNSPLIT_CSV_BYTES
+) -> DataFrame:
+    """UTF-8 CSV with a header, doubled quotes and line breaks in quotes. "" is empty text; no value is null.
+
+    A file whose records may span lines can only be read from its start, by one task. So if a file is larger than
+    `max_unsplit_bytes`, a parallel scan first checks that every line is a whole record, and tasks then share the file.
+    """
     # By default the empty text is the null marker, which would turn "" into null as well.
     unused_marker = uuid.uuid4().hex
-    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "nullValue": unused_marker}
-    rows = spark.read.options(**options).csv(path)
+    options = {"header": True, "escape": '"', "enforceSchema": False, "nullValue": unused_marker}
+    rows = spark.read.options(**options, multiLine=not _should_split(spark, path, max_unsplit_bytes)).csv(path)
     return rows if schema is None else conform(rows, schema, f"The CSV table at {path}")
 
 
@@ -112,5 +124,14 @@ def write_summaries(output: str, **summaries: DataFrame) -> None:
     side_by_side(spark, *(partial(write, name, rows) for name, rows in summaries.items()))
 
 
+def _should_split(spark: SparkSession, path: str, max_unsplit_bytes: int) -> bool:
+    """Whether a CSV table has a large file, and all its lines are whole records with the same line ending."""
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    if lines.where(F.col("_metadata.file_size") > max_unsplit_bytes).isEmpty():
+        return False
+    endings = lines.select(F.when(line.rlike(_CSV_RECORD), line.endswith("\r"))).distinct().collect()
+    return len(endings) == 1 and endings[0][0] is not None
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
