@@ -5,6 +5,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, random_visits, save, stored, visit
 from wardcast.operators import neighbors
+from wardcast.operators.encoding import MAX_INLINE_ENTRIES
 from wardcast.operators.neighbors import nearest_neighbors, stand_ins
 from wardcast.operators.oversampling import TooFewLongStaysError, oversample, synthesize, target_size
 from wardcast.plans.training import write_fold_sets
@@ -94,6 +95,17 @@ def test_synthetic_rows_lie_between_real_neighbors(spark):
     assert_same_rows(dicts(oversample(frame(spark, visits[::-1], VISITS).repartition(7))), rows)
 
 
+@pytest.mark.parametrize("n_wards", [3, MAX_INLINE_ENTRIES + 1])
+def test_categories_travel_as_codes_and_come_back_as_given(spark, n_wards):
+    given = {"sex": None, "chapter": "-1", "care_type": "", "arrival_mode": "it's \\ é"}
+    visits = [visit(str(n), los=9, age=n / 8, ward=f"ward {n % n_wards}") | given for n in range(520)]
+    found = nearest_neighbors(frame(spark, visits, VISITS))
+    assert {kind for _, kind in found.rows.select("visit.*").select(*CATEGORIES).dtypes} == {"int"}
+    synthetic = dicts(synthesize(found, [0], 1000))
+    assert len(synthetic) == 480 and all(row | given == row for row in synthetic)
+    assert {row["ward"] for row in synthetic} <= {row["ward"] for row in visits}
+
+
 def test_counted_copies_are_searched_and_drawn_like_the_visits_they_stand_for(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "_MAX_WEIGHT", 20)
     distinct = [row | {"age": float(n)} for n, row in enumerate(random_visits(40))]

@@ -11,7 +11,8 @@ Sets are tried by rising number of differences m, and a visit is settled once it
 is at most m * V. The more data there is, the more visits settle at m = 0.
 
 To keep a common combination out of a single task, visits are cut by age into bands of bounded size. Windows
-run within a band, and a second window over just the bands' ends joins them up.
+run within a band, and a second window over just the bands' ends joins them up. Each visit is copied to 2k peers
+per set, so category texts are replaced by integer codes first.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
+from wardcast.operators.encoding import UNSEEN, Vocabulary, fit_vocabulary
 from wardcast.schema import CATEGORIES, FEATURES
 from wardcast.session import materialize
 
@@ -42,13 +44,21 @@ class Neighborhoods:
     """One row per visit and set (set_no, band, visit, weight, nearest), and the summed weight of each set.
 
     `visit` is a struct of visit_id and the features. `nearest` lists structs of squared_distance, differences
-    and `visit` by rising distance. Bands are numbered in the order of (age, visit_id).
+    and `visit` by rising distance. Bands are numbered in the order of (age, visit_id). Categories that were given
+    as texts are held as the codes of `vocabulary`.
     """
 
     rows: DataFrame
     n_rows: int
     sizes: dict[int, int]
     k: int
+    vocabulary: Vocabulary | None
+
+    def as_given(self, rows: DataFrame) -> DataFrame:
+        """Rows with categories taken from these visits, in the form in which the search was given them."""
+        if self.vocabulary is None:
+            return rows
+        return self.vocabulary.decode(rows.replace(UNSEEN, None, list(CATEGORIES)))
 
     def pairs(self) -> DataFrame:
         """One row per set, visit and neighbour."""
@@ -87,13 +97,14 @@ def nearest_neighbors(
     the visits is unsettled; those keep the nearest found so far, filled up by age alone.
     """
     sets = "set_no" if "set_no" in visits.columns else "0 AS set_no"
-    weight, variance = "1L AS weight", "var_pop(visit.age)"
+    weight, variance = "1L AS weight", "var_pop(age)"
     if "weight" in visits.columns:
-        mean, mean_square = (f"sum(weight * pow(visit.age, {power})) / sum(weight)" for power in (1, 2))
+        mean, mean_square = (f"sum(weight * pow(age, {power})) / sum(weight)" for power in (1, 2))
         weight, variance = "weight", f"greatest({mean_square} - pow({mean}, 2), 0)"
-    visit = f"struct(visit_id, {', '.join(FEATURES)}) AS visit"
-    points = materialize(visits.selectExpr(sets, "0 AS band", visit, weight))
-    summaries = points.groupBy("set_no").agg(*exprs(n="count(*)", size="sum(weight)", variance=variance)).collect()
+    visits = materialize(visits.selectExpr(sets, "visit_id", *FEATURES, weight))
+    coded, vocabulary = _coded(visits)
+    points = coded.selectExpr("set_no", "0 AS band", f"struct(visit_id, {', '.join(FEATURES)}) AS visit", "weight")
+    summaries = visits.groupBy("set_no").agg(*exprs(n="count(*)", size="sum(weight)", variance=variance)).collect()
     sizes = {summary.set_no: summary.size for summary in summaries}
     n_visits = n_unsettled = sum(summary.n for summary in summaries)
     # Past the square root, the window over the bands' ends would be longer than the windows within them.
@@ -127,7 +138,15 @@ def nearest_neighbors(
         unsettled = searched.where(f"NOT ({is_settled})")
         n_unsettled = unsettled.count()
     rows = reduce(DataFrame.unionByName, settled or [unsettled])
-    return Neighborhoods(rows.select("set_no", "band", "visit", "weight", "nearest"), n_visits, sizes, k)
+    return Neighborhoods(rows.select("set_no", "band", "visit", "weight", "nearest"), n_visits, sizes, k, vocabulary)
+
+
+def _coded(visits: DataFrame) -> tuple[DataFrame, Vocabulary | None]:
+    """The visits with codes for their category texts, and the vocabulary. Encoded visits need none."""
+    if any(kind != "string" for name, kind in visits.dtypes if name in CATEGORIES):
+        return visits, None
+    vocabulary = Vocabulary(materialize(fit_vocabulary(visits)))
+    return vocabulary.encode(visits), vocabulary
 
 
 def _reach(k: int) -> str:

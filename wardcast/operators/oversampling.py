@@ -70,7 +70,7 @@ def synthesize(long_stays: Neighborhoods, sets: Collection[int], target: int, se
         .selectExpr("*", f"position DIV {slot_size} AS slot")
     )
     fraction = f"shiftrightunsigned({draw('age')}, 11) / {2.0**53}D"
-    return (
+    return long_stays.as_given(
         draws.join(bases, ["set_no", "slot"])
         .where("position >= stop - weight AND position < stop")
         .selectExpr("*", f"int(pmod({draw('neighbor')}, {long_stays.k})) AS chosen")
