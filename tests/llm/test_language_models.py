@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -70,6 +70,28 @@ def test_counters_predict_from_their_counts_and_fall_back_on_shorter_contexts():
     assert last_bits == pytest.approx(np.array([[short, -short, short], [long, -long, short]]), abs=0.05)
 
 
+def test_no_counter_is_lost_to_another_context():
+    rng = np.random.default_rng(0)
+    seen, asked = (rng.integers(0, n_contexts * 256, 8000) for n_contexts in (1500, 2000))
+    tallies = Counter((shift, window >> shift) for window in seen.tolist() for shift in range(8))
+    odds = [
+        [(tallies[n, window >> n] + 0.4) / (tallies[n, window >> n ^ 1] + 0.4) for n in range(7, -1, -1)]
+        for window in [*seen.tolist(), *asked.tolist()]
+    ]
+    found = BitPredictors(*np.unique_counts(grams_of(seen, 2)), [2]).predict(np.append(seen, asked))[0]
+    assert np.array_equal(found, np.rint(mixing.LOGIT_STEPS * np.log(odds)))
+
+
+@pytest.mark.parametrize("max_entries", [0, 1500])
+def test_scores_are_the_same_however_few_contexts_are_broadcast(spark, model, max_entries):
+    texts = [*ODD_TEXTS, TRAINING[0], prose(300, 77), prose(99, 1, "de"), *[document(None, prose(20, 78))] * 2]
+    docs = documents(spark, texts, **clashing("score", "row_no", "entries", "wanted"))
+    split = fit_mixing_model(documents(spark, [*TRAINING, None]), max_entries=max_entries)
+    assert split.weights == pytest.approx(model.weights, abs=1e-5)
+    assert_same_rows(dicts(score_texts(docs, split)), dicts(score_texts(docs, model)))
+    assert score_texts(documents(spark, []), split).collect() == []
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one_after_adapting(model):
     start = prose(120, 77, "de").encode()
     texts = [start, *(start + bytes([byte]) for byte in range(256))]

@@ -7,11 +7,13 @@ under a leading 1 bit that shows its length, so grams of all orders share one ta
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.llm.arrays import lists
 from wardcast.llm.frames import text_of
 from wardcast.llm.texts import Texts, slices
 from wardcast.session import materialize, ship_package
@@ -41,6 +43,24 @@ def has_order(grams, order: int):
     return (grams >= _marker(order)) & (grams < 2 * _marker(order))
 
 
+def grams_outside(contexts: pd.Index, windows: np.ndarray, bounds: np.ndarray, orders: Sequence[int]) -> pa.ListArray:
+    """For each row of windows, its distinct grams whose contexts are not among the given ones.
+
+    With a context, all its shorter ends must be given too. That holds for the most frequent contexts.
+    """
+    at, places, grams = np.arange(len(windows)), [], []
+    for order in sorted(orders, reverse=True):
+        windows = grams_of(windows, order)
+        outside = np.flatnonzero(contexts.get_indexer(windows >> 8) < 0)
+        at, windows = at[outside], windows[outside]
+        places.append(at)
+        grams.append(windows)
+    number, grams = pd.factorize(np.concatenate(grams))
+    pairs = np.sort(np.searchsorted(bounds, np.concatenate(places), "right") - 1 << 32 | number)
+    row, number = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+    return lists(row, grams[number], len(bounds) - 1)
+
+
 def count_grams(
     labelled: DataFrame, orders: Sequence[int], prepare: Callable[[pa.Array], Texts] = Texts.of
 ) -> DataFrame:

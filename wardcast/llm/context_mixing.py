@@ -2,29 +2,34 @@
 
 The text is its words, A-Z lower-cased, with single spaces between them and a line feed for the end. Each bit is
 
-1. predicted by one counter per context length, found by hashing the context and the bits of the byte so far;
+1. predicted by one counter per context length, that of the context and the bits of the byte so far;
 2. mixed in the logistic domain, by the weights that a gate picks from the bit's place in its byte and word;
 3. refined by an adaptive map for that bit, which corrects each level of confidence by how it has fared so far.
 
 Counters and starting weights are learned from all training texts. While a text is coded, the weights and the map go
 on learning from the part already coded. Every text starts afresh, so its score depends on no other row.
+
+The counters grow with the corpus and stay a table. Those of the most frequent contexts, the hot keys, are broadcast
+as a hash table, and all others are joined to the texts that need them. No score depends on where that line is drawn.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import distinct, scramble, structs
-from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, has_order, windows_of
-from wardcast.llm.frames import frequency_floor, with_text_fields
+from wardcast.llm.arrays import distinct, structs
+from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, grams_outside, has_order, windows_of
+from wardcast.llm.frames import frequency_floor, with_joined_entries, with_joined_text_fields, with_text_fields
 from wardcast.llm.texts import Texts, spaced_words
+from wardcast.session import materialize
 
 SCORES = {"n_bytes": "bigint", "code_bits": "double", "bits_per_byte": "double", "score": "double"}
 
@@ -41,33 +46,66 @@ MAX_LOGIT = 30
 
 _PRIOR_COUNT = 0.4
 _TEXTS_AT_ONCE = 32
-_GRAMS_AT_ONCE = 1 << 11
-# For each byte, from its highest bit down: the bit, and the bits before it under a leading 1.
-_BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
-_BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
-_CELLS = 2 * _BITS_SO_FAR + _BITS
+# Stands for the logit of a counter that has counted nothing.
+_UNKNOWN = -128
+_ANSWERS = "shiftright(wanted, 8) = context AND wanted BETWEEN lowest AND highest"
+# For each byte, the zeros before its highest 1.
+_LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
+
+
+class _GramLogits:
+    """A hash table from sorted, counted grams to the logits of their eight bits, which are packed into one long."""
+
+    def __init__(self, grams: np.ndarray, logits: np.ndarray):
+        self.grams, self.logits = pd.Index(grams), logits
+
+    @classmethod
+    def of(cls, entries: pa.StructArray) -> "_GramLogits":
+        grams, places = distinct(entries.field("gram").to_numpy())
+        logits, by_gram = np.empty_like(grams), np.argsort(grams)
+        logits[places] = entries.field("logits").to_numpy()
+        return cls(grams[by_gram], logits[by_gram])
+
+    def look_up(self, grams: np.ndarray, logits: np.ndarray) -> None:
+        """Overwrite the logits of the bits whose contexts are known.
+
+        A gram that was never counted shares the counters of its closer neighbour, up to the bit where the two part.
+        """
+        if self.grams.empty:
+            return
+        counted, places = self.grams.to_numpy(), self.grams.get_indexer(grams)
+        new = np.flatnonzero(places < 0)
+        after = np.searchsorted(counted, grams[new])
+        neighbours = np.stack([after - 1, after]).clip(0, len(counted) - 1)
+        differences = counted[neighbours] ^ grams[new]
+        places[new], difference = np.choose(differences.argmin(axis=0), neighbours), differences.min(axis=0)
+        found = self.logits.take(places).view(np.int8).reshape(-1, 8)
+        ahead = np.where(difference < 256, _LEADING_ZEROS[difference & 255], -1)[:, None] - np.arange(8)
+        found[new] = np.select([ahead > 0, ahead == 0], [found[new], -found[new]], _UNKNOWN)
+        np.putmask(logits, found != _UNKNOWN, found)
 
 
 class BitPredictors:
-    """Counts of zeros and ones in a hash table. A check byte tells whose a slot is; the busier context keeps it."""
+    """The counters of some contexts, from the counts of all the bytes that follow them."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, orders: Sequence[int]):
-        self.orders = sorted(orders)
-        self._address_bits = max(16, (8 * len(grams)).bit_length())
-        self._checks = np.zeros((1 << self._address_bits) + 256, np.uint8)
-        self._counts = np.zeros((len(self._checks), 2), np.float32)
-        nodes, node = np.unique((grams & ~255)[:, None] | _BITS_SO_FAR[grams & 255], return_inverse=True)
-        tallies = np.bincount((2 * node + _BITS[grams & 255]).ravel(), counts.repeat(8), 2 * len(nodes)).reshape(-1, 2)
-        busiest_first = np.argsort(-tallies.sum(axis=1), kind="stable")
-        address, check = self._hash(nodes >> 8)
-        slots, first = np.unique((address + (nodes & 255))[busiest_first], return_index=True)
-        self._checks[slots], self._counts[slots] = check[busiest_first[first]], tallies[busiest_first[first]]
-
-    def predict(self, windows: np.ndarray, leave_out: int = 0) -> np.ndarray:
+        self.orders, self.contexts = sorted(orders), pd.Index(np.unique(grams >> 8))
+        counters = _counters(grams, counts)
+        self._all, self._left_out = (_GramLogits(counters["gram"], counters[name]) for name in ("logits", "left_out"))
+
+    def missing(self, windows: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """For each row of windows, the grams whose contexts are not held here."""
+        return grams_outside(self.contexts, windows, bounds, self.orders)
+
+    def predict(self, windows: np.ndarray, leave_out: bool = False, joined: pa.StructArray | None = None) -> np.ndarray:
         """By order, window and bit: the logit that was given to the bit which the window's last byte really has.
 
-        An unknown context repeats the next shorter one. `leave_out` is taken off the counts of the real bits.
+        The `joined` entries answer for the missing grams, and a context that was never seen repeats the next shorter
+        one. With `leave_out`, windows of the training texts are predicted without their own occurrence.
         """
+        tables = [self._left_out if leave_out else self._all]
+        if joined is not None:
+            tables.append(_GramLogits.of(joined))
         # Each order is predicted once per distinct gram, from the shortest up.
         levels, grams = [], windows
         for order in reversed(self.orders):
@@ -79,39 +117,31 @@ class BitPredictors:
         logits = np.zeros((1, len(grams), 8), np.int8)
         for grams, places in reversed(levels):
             logits = np.concatenate([logits, logits[-1:]])
-            for start in range(0, len(grams), _GRAMS_AT_ONCE):
-                some = slice(start, start + _GRAMS_AT_ONCE)
-                self._look_up(grams[some], leave_out, logits[-1, some])
+            for table in tables:
+                table.look_up(grams, logits[-1])
             logits = logits.take(places, axis=1)
         return logits[1:]
 
-    def _look_up(self, grams: np.ndarray, leave_out: int, logits: np.ndarray) -> None:
-        """Overwrite the logits of the bits whose contexts are known."""
-        address, check = self._hash(grams >> 8)
-        real = _CELLS.take(grams & 255, axis=0).ravel() + (2 * address).repeat(8)
-        same, other = np.maximum(self._counts.take(real) - leave_out, 0), self._counts.take(real ^ 1)
-        known = (self._checks.take(real >> 1) == check.repeat(8)) & (same + other > 0)
-        logit = np.rint(LOGIT_STEPS * np.log((same + _PRIOR_COUNT) / (other + _PRIOR_COUNT))).clip(-127, 127)
-        np.putmask(logits, known, logit.astype(np.int8))
-
-    def _hash(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = scramble(contexts.view(np.uint64))
-        return (hashes >> 64 - self._address_bits).view(np.int64), hashes.astype(np.uint8)
-
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Broadcast predictors, and the mixer's starting weights by order, place in the word and bit."""
+    """Broadcast predictors, and the mixer's starting weights by order, place in the word and bit.
+
+    `rare` holds the counters of the contexts that are not broadcast, if there are any.
+    """
 
     predictors: Broadcast
     weights: np.ndarray
+    rare: DataFrame | None = None
 
-    def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits of each text. Texts of like length are coded side by side."""
+    def code_lengths(self, texts: Texts, joined: pa.StructArray | None = None) -> np.ndarray:
+        """The bits of each text, given the entries joined to the texts. Texts of like length are coded side by side."""
+        if self.rare is not None and joined is None:
+            raise ValueError("Part of this model is a table, which score_texts joins to the texts")
         predictors = self.predictors.value
         windows, places = distinct(windows_of(texts, predictors.orders[-1]))
         # One more window, with no opinion, pads the last step of each text.
-        logits = np.pad(predictors.predict(windows), ((0, 0), (0, 1), (0, 0)))
+        logits = np.pad(predictors.predict(windows, joined=joined), ((0, 0), (0, 1), (0, 0)))
         gates, places = np.append(word_places(windows), 0), np.append(places, len(windows))
         longest_first = np.argsort(-np.diff(texts.bounds), kind="stable")
         nats = np.zeros(len(longest_first))
@@ -165,35 +195,46 @@ def fit_mixing_model(
 ) -> MixingModel:
     """Learn from the whole `text` of every row. Null is empty, and repeated rows count again.
 
-    The hash table is sized for the `max_entries` pairs of a context and a byte whose contexts are the most frequent.
+    Every count is kept. At most `max_entries` pairs of a context and a byte are broadcast, and the rest are joined.
     The starting weights take `n_passes` Newton steps over the counts of all training windows, each window predicted
     without its own occurrence. With no rows, every byte costs eight bits.
     """
     counts = count_grams(docs.select(F.lit(0).alias("label"), "text"), orders, modelled_texts)
-    frequent = counts.where(F.col("total") >= frequency_floor(counts, "total", max_entries))
-    entries = frequent.select("gram", "n").toArrow()
+    is_frequent = F.col("total") >= frequency_floor(counts, "total", max_entries)
+    entries = counts.where(is_frequent).select("gram", "n").toArrow()
+    rare = None if counts.where(~is_frequent).isEmpty() else _counter_table(counts.where(~is_frequent))
     predictors = BitPredictors(entries["gram"].to_numpy(), entries["n"].to_numpy(), orders)
     even = np.full((len(orders), WORD_PLACES, 8), 1 / len(orders))
     model = MixingModel(docs.sparkSession.sparkContext.broadcast(predictors), even)
     windows = counts.where(has_order(F.col("gram"), max(orders))).select("gram", "n")
+    if rare is not None:
+        windows = materialize(_with_rare_entries(windows, model.predictors, rare))
     for _ in range(n_passes):
         model = MixingModel(model.predictors, model.weights + _newton_step(windows, model))
-    return model
+    return replace(model, rare=rare)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add or replace `n_bytes`, `code_bits`, `bits_per_byte` and `score`, the log10 probability of the whole text.
 
-    Nothing is shuffled. A null or blank text is the end byte alone. Equal texts get equal scores, repeated rows
-    stay, and no rows give no rows.
+    Texts are shuffled once if the model has rare contexts to join, and otherwise not at all. A null or blank text is
+    the end byte alone. Equal texts get equal scores, repeated rows stay, and no rows give no rows.
     """
+    shared = replace(model, rare=None)
+
+    def missing(strings: pa.Array) -> pa.ListArray:
+        texts, predictors = modelled_texts(strings), shared.predictors.value
+        return predictors.missing(windows_of(texts, predictors.orders[-1]), texts.bounds)
 
-    def score(strings: pa.Array) -> pa.StructArray:
+    def score(strings: pa.Array, joined: pa.StructArray | None = None) -> pa.StructArray:
         texts = modelled_texts(strings)
-        bits, n_bytes = model.code_lengths(texts), np.diff(texts.bounds)
+        bits, n_bytes = shared.code_lengths(texts, joined), np.diff(texts.bounds)
         return structs(n_bytes=n_bytes, code_bits=bits, bits_per_byte=bits / n_bytes, score=-bits * math.log10(2))
 
-    return with_text_fields(docs, score, SCORES, SLICE_BYTES)
+    if model.rare is None:
+        return with_text_fields(docs, score, SCORES, SLICE_BYTES)
+    table = _entries(model.rare, "logits")
+    return with_joined_text_fields(docs, missing, table, F.expr(_ANSWERS), score, SCORES, SLICE_BYTES)
 
 
 def modelled_texts(strings: pa.Array) -> Texts:
@@ -210,6 +251,57 @@ def word_places(windows: np.ndarray) -> np.ndarray:
     return places
 
 
+def _counters(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """From the counts of whole contexts: each `gram`, in order, with its `logits` and those with one use `left_out`.
+
+    Of all counted grams it shares the most leading bits with those from `lowest` to `highest`, and answers for them.
+    """
+    by_gram = np.argsort(grams)
+    grams, counts = grams[by_gram], counts[by_gram]
+
+    def sharing(n_bits: int) -> np.ndarray:
+        run = np.cumsum(np.diff(grams >> 8 - n_bits, prepend=0) != 0)
+        return np.bincount(run, counts)[run]
+
+    logits, total = np.empty((2, len(grams), 8), np.int8), sharing(0)
+    for bit in range(8):
+        same = sharing(bit + 1)
+        for left_out in (0, 1):
+            logit = np.rint(LOGIT_STEPS * np.log((same - left_out + _PRIOR_COUNT) / (total - same + _PRIOR_COUNT)))
+            logits[left_out, :, bit] = np.where(total > left_out, logit.clip(-127, 127), _UNKNOWN)
+        total = same
+    lowest, highest = grams & ~255, grams | 255
+    later = np.flatnonzero(np.diff(grams >> 8) == 0) + 1
+    lowest[later] = grams[later] & -1 << 7 - _LEADING_ZEROS[grams[later] ^ grams[later - 1]]
+    highest[later - 1] = lowest[later] - 1
+    packed = logits.view(np.int64)[..., 0]
+    return {"gram": grams, "lowest": lowest, "highest": highest, "logits": packed[0], "left_out": packed[1]}
+
+
+def _counter_table(counts: DataFrame) -> DataFrame:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(_counters(*(field.to_numpy() for field in batch["followers"].flatten().flatten())))
+
+    # A context has 256 followers at most.
+    contexts = counts.groupBy(F.shiftright("gram", 8)).agg(F.collect_list(F.struct("gram", "n")).alias("followers"))
+    columns = "gram bigint, lowest bigint, highest bigint, logits bigint, left_out bigint"
+    return materialize(contexts.select("followers").mapInArrow(convert, columns))
+
+
+def _entries(counters: DataFrame, logits: str) -> DataFrame:
+    entry = f"struct(gram, {logits} AS logits) AS entry"
+    return counters.selectExpr("shiftright(gram, 8) AS context", "lowest", "highest", entry)
+
+
+def _with_rare_entries(windows: DataFrame, predictors: Broadcast, rare: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def missing(grams: pa.Array) -> pa.Array:
+        return predictors.value.missing(grams.to_numpy(), np.arange(len(grams) + 1))
+
+    return with_joined_entries(windows, "gram", missing("gram"), _entries(rare, "left_out"), F.expr(_ANSWERS))
+
+
 def _newton_step(windows: DataFrame, model: MixingModel) -> np.ndarray:
     """A damped step for every weight set. Each task sends one row per set: its Hessian, followed by its gradient."""
     n_orders = len(model.weights)
@@ -219,7 +311,8 @@ def _newton_step(windows: DataFrame, model: MixingModel) -> np.ndarray:
         sums = np.zeros(shape)
         for batch in batches:
             grams, counts = batch["gram"].to_numpy(), batch["n"].to_numpy()
-            logits, gates = model.predictors.value.predict(grams, leave_out=1), word_places(grams)
+            joined = batch["entries"].flatten() if "entries" in batch.schema.names else None
+            logits, gates = model.predictors.value.predict(grams, leave_out=True, joined=joined), word_places(grams)
             for gate, weights in enumerate(model.weights.transpose(1, 2, 0)):
                 inputs, n = np.ascontiguousarray(logits[:, gates == gate].T) / LOGIT_STEPS, counts[gates == gate, None]
                 error = 1 / (1 + np.exp((inputs @ weights[:, :, None]).clip(-MAX_LOGIT, MAX_LOGIT)))

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import release_memory
+from wardcast.llm.arrays import chunks, release_memory
 from wardcast.llm.texts import slices
 from wardcast.schema import Schema, ddl, quoted
 from wardcast.session import materialize, ship_package
@@ -80,6 +81,45 @@ def with_joined_sums(rows: DataFrame, keys: str, table: DataFrame) -> DataFrame:
     return rows.drop(keys).join(sums, "row_no", "left").withColumns(totals).drop("row_no", "found")
 
 
+def with_joined_entries(rows: DataFrame, row_key: str, wanted: Column, table: DataFrame, on: Column) -> DataFrame:
+    """Add `entries`: each `entry` of a table of any size that the row's array of keys meets, or null if none does.
+
+    The condition `on` sees one key at a time, as `wanted`. Only these and the unique `row_key` meet the table.
+    """
+    # A plain explode would have its array computed twice, once to filter out the empty ones.
+    found = rows.select(row_key, F.explode_outer(wanted).alias("wanted")).join(table, on)
+    return rows.join(found.groupBy(row_key).agg(F.collect_list("entry").alias("entries")), row_key, "left")
+
+
+def with_joined_text_fields(
+    docs: DataFrame,
+    keys_of: Callable[[pa.Array], pa.ListArray],
+    table: DataFrame,
+    on: Column,
+    kernel: Callable[[pa.Array, pa.StructArray], pa.StructArray],
+    fields: Schema,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like with_text_fields, for a kernel that also gets the entries which with_joined_entries finds for its texts."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf(ddl(fields))
+    def text_fields(strings: pa.Array, entries: pa.Array) -> pa.Array:
+        release_memory()
+        parts = chunks(pc.binary_length(strings).to_numpy(), slice_bytes)
+        return pa.concat_arrays([kernel(strings[part], entries[part].flatten()) for part in parts])
+
+    @F.arrow_udf("array<bigint>")
+    def keys(strings: pa.Array) -> pa.Array:
+        release_memory()
+        return pa.concat_arrays([keys_of(part) for part in slices(strings, slice_bytes)])
+
+    rows = materialize(docs.select(boxed(docs), F.monotonically_increasing_id().alias("row_no")))
+    rows = with_joined_entries(rows, "row_no", keys(text_of("row.text")), table, on)
+    computed = text_fields(text_of("row.text"), "entries")
+    return unboxed(rows.withColumns({name: computed[name] for name in fields}), fields)
+
+
 def sample_documents(docs: DataFrame, strata: Iterable[DataFrame], max_documents: int) -> DataFrame:
     """The `text` and `stratum` number of the documents of at most so many doc_ids from each table, drawn by hash.
 
