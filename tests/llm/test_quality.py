@@ -1,7 +1,9 @@
 """Kneser-Ney perplexities against the textbook recursion, and the filter against labels."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, clashing, document, documents, prose, strings
 from tests.support import dicts, stored
 from wardcast.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, fit_ngram_model, perplexities
-from wardcast.llm.quality import QualityRules, Vocabulary, drop_low_quality, judge_quality
+from wardcast.llm.quality import QualityRules, Vocabulary, drop_low_quality, fit_quality_model, judge_quality
 from wardcast.llm.queries import quality_verdicts
 from wardcast.llm.texts import spaced_words
 
@@ -84,6 +86,21 @@ def test_junk_goes_and_each_language_gets_its_own_quantile(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - len(junk)
 
 
+def test_every_repeated_trusted_word_is_a_token_of_its_own(spark):
+    text = " ".join(f"word{number}" for number in range(5000))
+    ids, _ = fit_quality_model(documents(spark, [text, text])).tokenize(strings([text]))
+    assert len(set(ids)) == 5000
+
+
+def test_gibberish_and_foreign_words_go_while_new_clean_text_stays(spark):
+    clean, rng = [prose(150, seed) for seed in range(240)], random.Random(0)
+    # Made up for the test: clean texts with every letter drawn at random, and another language filed as English.
+    gibberish = ["".join(c if c == " " else rng.choice(ascii_lowercase) for c in text) for text in clean[:20]]
+    foreign = [prose(150, seed, "de") for seed in range(5)]
+    kept = drop_low_quality(documents(spark, clean + gibberish + foreign), spark.range(200).toDF("doc_id"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(240))
+
+
 def test_without_tolerance_the_threshold_is_the_quantile_itself(spark):
     rows = [document(n, prose(20 + n, n), "known" if n < 40 else "other") for n in range(120)]
     rules = QualityRules(quantile=0.25, tolerance=1)

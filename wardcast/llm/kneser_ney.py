@@ -42,6 +42,8 @@ _FILTER_WORDS, _FILTER_BITS = 1_048_573, (59, 61)
 
 # Turns texts into one array of token ids, from FIRST_FREE_ID on, and the bounds of each text in it.
 type Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# From texts and their token ids: each text's log probability of what the ids leave unsaid, and in how many predictions.
+type Spell = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ class NgramModel:
     per_token: float
     tokenize: Tokenize
     order: int
+    spell: Spell | None = None
 
 
 def fit_ngram_model(docs: DataFrame, tokenize: Tokenize, n_ids: int, order: int = 3) -> NgramModel:
@@ -65,7 +68,7 @@ def fit_ngram_model(docs: DataFrame, tokenize: Tokenize, n_ids: int, order: int
     # A context has one row per token id at most, and so has a suffix.
     in_context = Window.partitionBy("context")
     discount, total = F.lit(discounts)[F.col("n") - 1][F.least("a", F.lit(3)) - 1], F.sum("a").over(in_context)
-    shares = materialize(
+    shares = _settle(
         counts.withColumn("context", F.shiftright("gram", bits)).select(
             "n",
             "gram",
@@ -84,7 +87,7 @@ def fit_ngram_model(docs: DataFrame, tokenize: Tokenize, n_ids: int, order: int
         lower = level.selectExpr("gram AS suffix", "own + left_over * lower AS lower")
     *shorter, longest = terms
     table = reduce(DataFrame.union, shorter).groupBy("gram").agg(*exprs(weight="sum(weight)", uses="max(uses)"))
-    table = materialize(table.union(longest))
+    table = _settle(table.union(longest))
     empty_context = table.where("gram = 0").agg(F.expr("zeroifnull(sum(weight))")).first()[0]
     return NgramModel(table, empty_context + math.log10(uniform), tokenize, order)
 
@@ -92,6 +95,7 @@ def fit_ngram_model(docs: DataFrame, tokenize: Tokenize, n_ids: int, order: int
 def perplexities(docs: DataFrame, model: NgramModel, max_broadcast_grams: int = MAX_BROADCAST_GRAMS) -> DataFrame:
     """Each row without its text, with `n_tokens` (the end included) and `perplexity` added or replaced.
 
+    The perplexity is per prediction: one for each token, and those that the model's `spell` adds.
     Texts are read whole, and a null text is the end alone. Repeated rows stay, and no rows give no rows.
     """
     is_frequent = F.col("uses") >= frequency_floor(model.table, "uses", max_broadcast_grams)
@@ -100,25 +104,28 @@ def perplexities(docs: DataFrame, model: NgramModel, max_broadcast_grams: int =
     shared = docs.sparkSession.sparkContext.broadcast(
         (pd.Index(frequent["gram"].to_numpy()), np.append(frequent["weight"].to_numpy(), 0), _bloom_filter(rare))
     )
-    tokenize, order = model.tokenize, model.order
+    tokenize, order, spell = model.tokenize, model.order, model.spell
 
     def score_frequent(strings: pa.Array) -> pa.StructArray:
         index, weights, bloom_filter = shared.value
-        grams, bounds = _grams(*tokenize(strings), order)
+        ids, bounds = tokenize(strings)
+        grams, bounds = _grams(ids, bounds, order)
         grams, n_tokens, bounds = grams.ravel(), np.diff(bounds) - 1, bounds * order
         places = index.get_indexer(grams)
         others = np.flatnonzero(places < 0)
         others = others[_may_hold(bloom_filter, grams[others])]
+        spelled, n_spelled = spell(strings, ids) if spell else (0, 0)
         return structs(
             n_tokens=n_tokens,
-            weight=reduce_rows(weights[places], bounds),
+            n_predictions=n_tokens + n_spelled,
+            weight=reduce_rows(weights[places], bounds) + spelled,
             rare=lists(owners(bounds)[others], grams[others], len(strings)),
         )
 
-    fields = {"n_tokens": "bigint", "weight": "double", "rare": "array<bigint>"}
+    fields = {"n_tokens": "bigint", "n_predictions": "bigint", "weight": "double", "rare": "array<bigint>"}
     rows = with_text_fields(docs.select(boxed(docs, "text"), "text"), score_frequent, fields)
     rows = with_joined_sums(rows.drop("text"), "rare", rare)
-    perplexity = F.pow(10, -(F.col("weight") / F.col("n_tokens") + model.per_token))
+    perplexity = F.pow(10, -(F.col("weight") + F.col("n_tokens") * model.per_token) / F.col("n_predictions"))
     return unboxed(rows.withColumn("perplexity", perplexity), ["n_tokens", "perplexity"])
 
 
@@ -149,10 +156,20 @@ def _adjusted_counts(docs: DataFrame, tokenize: Tokenize, order: int) -> DataFra
     levels = {order: materialize(level.groupBy("gram").agg(*exprs(a="sum(uses)", uses="sum(uses)")))}
     for n in range(order - 1, 0, -1):
         suffixes = levels[n + 1].groupBy(_suffix(63 // order * n).alias("gram"))
-        levels[n] = materialize(suffixes.agg(*exprs(a="count(*)", uses="sum(uses)")))
+        levels[n] = _settle(suffixes.agg(*exprs(a="count(*)", uses="sum(uses)")))
     return reduce(DataFrame.union, (level.withColumn("n", F.lit(n)) for n, level in levels.items()))
 
 
+def _settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint one step of the estimation, and have Spark free its shuffles now instead of at some later collection.
+
+    The rows must come from this module's own checkpoints alone, so that every shuffle behind them is this step's.
+    """
+    settled = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return settled
+
+
 def _suffix(n_bits: int) -> Column:
     return F.col("gram").bitwiseAND((1 << n_bits) - 1)
 

@@ -1,13 +1,14 @@
 """Quality filtering: drop what a model of trusted text finds far more surprising than is usual in its language.
 
-The model's tokens are the frequent words of the trusted text, with their case and punctuation. Any other word is
-reduced to its shape, so names and jargon cost little, while menus, shouting and runs of symbols cost much. A word
-is another token each further time that it comes in a row, which makes stuffing surprising too.
+The model's tokens are all repeated words of the trusted text, with their case and punctuation. Any other word takes
+two predictions: a token for its shape, and its spelling under a model of bytes. So plausible new words cost little,
+while gibberish, menus, shouting and runs of symbols cost much. A word is another token each further time that it
+comes in a row, which makes stuffing surprising too.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
+from wardcast.llm.arrays import bounds_of, distinct, ranges, reduce_rows
+from wardcast.llm.byte_grams import count_grams, windows_of
 from wardcast.llm.frames import SLICE_BYTES, boxed, sample_documents, text_of, unboxed
-from wardcast.llm.kneser_ney import FIRST_FREE_ID, NgramModel, fit_ngram_model, perplexities
-from wardcast.llm.texts import Words, slices, spaced_words
+from wardcast.llm.kneser_ney import FIRST_FREE_ID, NgramModel, Spell, fit_ngram_model, perplexities
+from wardcast.llm.language import ContextTree
+from wardcast.llm.texts import Texts, Words, slices, spaced_words
 from wardcast.operators.joins import look_up
 from wardcast.session import materialize, ship_package
 
@@ -37,6 +41,8 @@ _SHAPES = (len(_KINDS) + 1,) * 3
 _MAX_REPEATS = 64
 _FIRST_REPEAT_ID = FIRST_FREE_ID + math.prod(_SHAPES)
 _FIRST_WORD_ID = _FIRST_REPEAT_ID + _MAX_REPEATS
+# A byte is spelled given so many before it. The alphabet then bounds the counts, so all of them can be broadcast.
+_SPELLING_ORDER = 2
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,6 @@ class QualityRules:
     """
 
     order: int = 3
-    vocabulary_size: int = 2_000
     max_trusted_documents: int = 10_000
     quantile: float = 0.9
     tolerance: float = 3.0
@@ -76,7 +81,7 @@ class Vocabulary:
 
 
 def fit_quality_model(trusted: DataFrame, rules: QualityRules = QualityRules()) -> NgramModel:
-    """A Kneser-Ney model of the `text` of all given rows."""
+    """A Kneser-Ney model of the `text` of all given rows, which spells out the words that it has no token for."""
     ship_package(trusted.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +92,9 @@ def fit_quality_model(trusted: DataFrame, rules: QualityRules = QualityRules())
         *exprs(n="sum(n)")
     )
     # Words seen once are left to their shapes, which thereby learn how often new words come.
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(rules.vocabulary_size).collect()
-    vocabulary = Vocabulary(np.array([row.word for row in frequent], np.int64))
-    return fit_ngram_model(trusted, vocabulary.tokenize, vocabulary.n_ids, rules.order)
+    vocabulary = Vocabulary(np.sort(counts.where("n > 1").select("word").toArrow()["word"].to_numpy()))
+    model = fit_ngram_model(trusted, vocabulary.tokenize, vocabulary.n_ids, rules.order)
+    return model if trusted.isEmpty() else replace(model, spell=_fit_spelling(trusted, vocabulary))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -134,6 +139,36 @@ def _thresholds(rows: DataFrame, rules: QualityRules) -> DataFrame:
     return steps.groupBy("lang").agg(*exprs(threshold=f"{rules.tolerance}D * {quantile}"))
 
 
+def _fit_spelling(trusted: DataFrame, vocabulary: Vocabulary) -> Spell:
+    """Prediction by partial matching, learned from the words seen once, since new words are most like those."""
+
+    def new_words(strings: pa.Array) -> Texts:
+        return _unknown_words(strings, vocabulary.tokenize(strings)[0])[0]
+
+    counts = count_grams(trusted.selectExpr("0 AS label", "text"), range(_SPELLING_ORDER + 1), new_words)
+    grams, n = (column.to_numpy() for column in counts.select("gram", "n").toArrow().columns)
+    tree = trusted.sparkSession.sparkContext.broadcast(ContextTree(grams, n, _SPELLING_ORDER))
+
+    def spell(strings: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words, text = _unknown_words(strings, ids)
+        windows, places = distinct(windows_of(words, _SPELLING_ORDER))
+        bits = reduce_rows(tree.value.code_lengths(windows).take(places), words.bounds)
+        # A repeat tells nothing new, so it pays for its spelling without thinning out the mean.
+        is_new = ids[ids < _FIRST_WORD_ID] < _FIRST_REPEAT_ID
+        return -math.log10(2) * np.bincount(text, bits, len(strings)), np.bincount(text[is_new], minlength=len(strings))
+
+    return spell
+
+
+def _unknown_words(strings: pa.Array, ids: np.ndarray) -> tuple[Texts, np.ndarray]:
+    """The words without a token of their own, each with a space for its end, and the text that each belongs to."""
+    words, unknown = spaced_words(strings), np.flatnonzero(ids < _FIRST_WORD_ID)
+    sizes = words.lengths[unknown] + 1
+    data, bounds = words.texts.data.take(ranges(words.starts[unknown], sizes), mode="clip"), bounds_of(sizes)
+    data[bounds[1:] - 1] = ord(" ")
+    return Texts(data, bounds), words.text[unknown]
+
+
 def _word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word and of how many times it stands right before itself, and that number."""
     hashes, places = words.hashes.view(np.int64), np.arange(len(words))
