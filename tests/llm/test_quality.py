@@ -101,6 +101,14 @@ def test_gibberish_and_foreign_words_go_while_new_clean_text_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(240))
 
 
+def test_junk_does_not_raise_the_bar_of_a_language_without_trusted_documents(spark):
+    clean = [document(n, prose(150, n), "en" if n < 100 else None) for n in range(140)]
+    # Made up for the test: menus, as a fifth of the documents without a language.
+    junk = [document(n, " | ".join(prose(150, n).split()), None) for n in range(140, 150)]
+    kept = drop_low_quality(documents(spark, clean + junk), spark.range(100).toDF("doc_id"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(140))
+
+
 def test_without_tolerance_the_threshold_is_the_quantile_itself(spark):
     rows = [document(n, prose(20 + n, n), "known" if n < 40 else "other") for n in range(120)]
     rules = QualityRules(quantile=0.25, tolerance=1)

@@ -30,6 +30,8 @@ from wardcast.session import materialize, ship_package
 VERDICT = ("n_tokens", "perplexity", "threshold", "keep")
 # Quantiles are read off exact counts of all documents in steps of 0.1% of perplexity.
 _STEPS_PER_NAT = 1000
+# Junk fills the upper quantiles of unchecked documents, but reaches their median only where most of them are junk.
+_MAX_UNCHECKED_QUANTILE = 0.5
 
 # The kinds of character that a shape tells apart. Anything else, such as a small letter, is of kind 0.
 _KINDS = (punctuation, ascii_uppercase, digits, ".?!", ",;:")
@@ -102,7 +104,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules =
 
     The documents whose doc_id is among `trusted_ids` are split in two by a hash of their text. A bounded sample of
     one half trains the model. The other half is new to the model, like the corpus at large, so all its documents of
-    a language set that language's quantile. If there are none, all documents of the language do.
+    a language set that language's quantile. If there are none, all its documents do, by their median at most.
 
     Null is a language like any other, a null text is empty, and a null id is never trusted. Texts are read whole. A
     perplexity equal to the threshold is kept, and so is everything if nothing is trusted. Repeated rows stay, but
@@ -132,8 +134,11 @@ def _thresholds(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Each `lang` with its `threshold`. Tasks count their rows per step, so a hot language costs nothing."""
     steps = rows.selectExpr("lang", "is_yardstick", f"floor({_STEPS_PER_NAT} * ln(perplexity)) + 1 AS step")
     of_yardsticks, of_all = (
-        f"percentile_disc({rules.quantile}D) WITHIN GROUP (ORDER BY {step})"
-        for step in ("if(is_yardstick, step, NULL)", "step")
+        f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {step})"
+        for share, step in (
+            (rules.quantile, "if(is_yardstick, step, NULL)"),
+            (min(rules.quantile, _MAX_UNCHECKED_QUANTILE), "step"),
+        )
     )
     quantile = f"exp(coalesce({of_yardsticks}, {of_all}) / {_STEPS_PER_NAT})"
     return steps.groupBy("lang").agg(*exprs(threshold=f"{rules.tolerance}D * {quantile}"))
