@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, clashing, document, documents, plan_of, prose, strings
-from tests.support import dicts, stored
+from tests.support import assert_same_rows, dicts, stored
 from wardcast.llm.language import fit_language_trees, identify_languages
 from wardcast.llm.queries import document_languages
 
@@ -61,6 +61,14 @@ def test_pruned_trees_keep_their_bound_and_stay_whole_distributions(spark):
         assert [np.exp2(-tree.code_lengths(windows)).sum() for tree in pruned.trees.values()] == pytest.approx([1] * 3)
 
 
+@pytest.mark.parametrize("max_entries", [0, 400])
+def test_predictions_are_the_same_however_few_contexts_are_broadcast(spark, model, max_entries):
+    texts = [*ODD_TEXTS, *(prose(40, 9, lang) for lang in SYLLABLES), *[document(None, prose(3))] * 2]
+    docs = documents(spark, texts, **clashing("score", "entries"))
+    split = fit_language_trees(documents(spark, TRAINING), max_entries=max_entries)
+    assert_same_rows(dicts(identify_languages(docs, split)), dicts(identify_languages(docs, model)))
+
+
 def test_odd_texts_are_undetermined_and_long_ones_are_read_to_their_end(spark, model):
     texts = [*ODD_TEXTS, prose(5000, 1, "de") + prose(500_000, 2, "ru"), prose(12, 50)]
     predicted = identify_languages(documents(spark, texts, **clashing("score", "lang_pred")), model)

@@ -2,20 +2,36 @@
 
 Each language has a tree of byte contexts, counted over all its training texts and then frozen. A text belongs to the
 language whose tree codes it in the fewest bits.
+
+The most frequent contexts are broadcast. All others stay a table, and are joined to the texts that hold them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import distinct, find, reduce_rows, structs
-from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, has_order, windows_of
-from wardcast.llm.frames import frequency_floor, with_text_fields
+from wardcast.llm.arrays import distinct, find, lists, reduce_rows, structs
+from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, grams_outside, has_order, windows_of
+from wardcast.llm.frames import (
+    boxed,
+    frequency_floor,
+    text_of,
+    unboxed,
+    with_joined_entries,
+    with_joined_sums,
+    with_text_fields,
+)
 from wardcast.llm.texts import Texts
+from wardcast.operators.joins import look_up
+from wardcast.schema import ddl
+from wardcast.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -63,25 +79,52 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageTrees:
+    """The trees' frequent contexts, and a table of the `label`, `gram` and count `n` of any `rare` ones.
+
+    A label is a language's place among the trees.
+    """
+
     trees: dict[str, ContextTree]
     max_order: int
+    rare: DataFrame | None = None
+
+    @cached_property
+    def contexts(self) -> pd.Index:
+        return pd.Index(np.unique(np.concatenate([tree.contexts for tree in self.trees.values()])))
+
+    def grown_by(self, entries: pa.StructArray) -> "LanguageTrees":
+        """The trees with some of the rare contexts added. Entries may be repeated."""
+        label, grams, n = (field.to_numpy() for field in entries.flatten())
+        trees = dict(self.trees)
+        for own, (name, tree) in enumerate(self.trees.items()):
+            added, first = np.unique(grams[label == own], return_index=True)
+            if len(added):
+                counts = np.append(tree.counts, n[label == own][first])
+                trees[name] = ContextTree(np.append(tree.grams, added), counts, self.max_order)
+        return LanguageTrees(trees, self.max_order)
 
     def code_lengths(self, strings: pa.Array) -> np.ndarray:
         """The bits of each whole text (columns) in each language (rows). A repeated window is coded once."""
+        if self.rare is not None:
+            raise ValueError("Part of these trees is a table, which identify_languages joins to the texts")
         texts = Texts.of(strings)
-        windows, places = distinct(windows_of(texts, self.max_order))
+        return self.summed_code_lengths(windows_of(texts, self.max_order), texts.bounds)
+
+    def summed_code_lengths(self, windows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        windows, places = distinct(windows)
         # Sorted windows walk the trees in order, which is kinder to the caches.
         windows, ranks = np.unique(windows, return_inverse=True)
         bits = (tree.code_lengths(windows)[ranks] for tree in self.trees.values())
-        return np.array([reduce_rows(own.take(places), texts.bounds) for own in bits])
+        return np.array([reduce_rows(own.take(places), bounds) for own in bits])
 
     def predict(self, strings: pa.Array) -> pa.StructArray:
         n = len(strings)
         if not self.trees:
             return structs(lang_pred=pa.repeat(UNDETERMINED, n), score=np.zeros(n), code_bits=pa.nulls(n, pa.float64()))
-        bits = self.code_lengths(strings)
+        return self.choose(self.code_lengths(strings), _has_letter(strings))
+
+    def choose(self, bits: np.ndarray, has_letter: pa.Array) -> pa.StructArray:
         fewest = bits.min(axis=0)
-        has_letter = pc.match_substring_regex(strings, r"\p{L}")
         return structs(
             lang_pred=pc.if_else(has_letter, pa.array(list(self.trees)).take(bits.argmin(axis=0)), UNDETERMINED),
             score=pc.if_else(has_letter, 1 / np.exp2(fewest - bits).sum(axis=0), 0.0),
@@ -92,8 +135,8 @@ class LanguageTrees:
 def fit_language_trees(docs: DataFrame, max_order: int = 4, max_entries: int = 1_000_000) -> LanguageTrees:
     """Learn from the `text` and `lang` of every row. Rows that lack either teach nothing; repeated rows count again.
 
-    The trees are broadcast, so together they hold at most `max_entries` pairs of a context and a byte. Beyond that,
-    a branch ends where its context gets rare within its language, and shorter contexts answer for it.
+    Every count is kept. At most `max_entries` pairs of a context and a byte are broadcast, those of the contexts with
+    the largest share of any one language. The rest are joined, so no result depends on that number.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     names = sorted(name for (name,) in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
@@ -105,18 +148,71 @@ def fit_language_trees(docs: DataFrame, max_order: int = 4, max_entries: int = 1
     counts = count_grams(labelled.join(F.broadcast(labels), "lang"), range(max_order + 1))
     sizes = counts.groupBy("label").agg(F.max("total").alias("n_bytes"))
     counts = counts.join(F.broadcast(sizes), "label").selectExpr("label", "gram", "n", "total / n_bytes AS share")
-    entries = counts.where(F.col("share") >= frequency_floor(counts, "share", max_entries)).drop("share").toArrow()
-    label, grams, n = (entries[name].to_numpy() for name in ("label", "gram", "n"))
-    trees = {names[own]: ContextTree(grams[label == own], n[label == own], max_order) for own in np.unique(label)}
-    return LanguageTrees(trees, max_order)
+    # A context is broadcast for all languages or for none, so that one look-up tells whether a text must ask for it.
+    counts = materialize(counts.withColumn("share", F.max("share").over(Window.partitionBy(F.shiftright("gram", 8)))))
+    is_frequent = F.col("share") >= frequency_floor(counts, "share", max_entries)
+    frequent, rare = (counts.where(side).select("label", "gram", "n") for side in (is_frequent, ~is_frequent))
+    label, grams, n = (column.to_numpy() for column in frequent.toArrow().columns)
+    learned = sorted(row.label for row in sizes.collect())
+    trees = {names[own]: ContextTree(grams[label == own], n[label == own], max_order) for own in learned}
+    return LanguageTrees(trees, max_order, None if rare.isEmpty() else rare)
 
 
 def identify_languages(docs: DataFrame, model: LanguageTrees) -> DataFrame:
     """Add or replace `lang_pred`, its probability `score` under equal priors, and the text's `code_bits` in it.
 
-    Only `text` is read, whole at any length, and nothing is shuffled. Ties go to the language that sorts first. A
-    text that is null or has no letter, and any text if no language was learned, gets `und`, score 0 and null bits.
-    Repeated rows stay, and no rows give no rows.
+    Only `text` is read, whole at any length, and nothing is shuffled unless the model has rare contexts to join. Ties
+    go to the language that sorts first. A text that is null or has no letter, and any text if no language was
+    learned, gets `und`, score 0 and null bits. Repeated rows stay, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_fields(docs, lambda strings: shared.value.predict(strings), PREDICTION, SLICE_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+    if model.rare is None:
+        return with_text_fields(docs, lambda strings: shared.value.predict(strings), PREDICTION, SLICE_BYTES)
+    # Predictions come back by digest, so texts are shuffled only for a caller who goes on to read them.
+    digest = F.unhex(F.sha2(text_of(), 256)).alias("digest")
+    predicted = _predict_by_join(docs.select(digest, "text"), shared, model.rare).dropDuplicates(["digest"])
+    return unboxed(look_up(docs.select(boxed(docs), digest), predicted, ["digest"], "to_json(row)"), PREDICTION)
+
+
+def _predict_by_join(docs: DataFrame, shared: Broadcast, rare: DataFrame) -> DataFrame:
+    """Each row's `digest` and prediction. Bits add up, so each window with a rare context is coded once and joined."""
+    order, columns = shared.value.max_order, [f"bits_{label}" for label in range(len(shared.value.trees))]
+
+    def split(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        texts = Texts.of(strings)
+        windows = windows_of(texts, order)
+        at = np.flatnonzero(shared.value.contexts.get_indexer(grams_of(windows, order) >> 8) < 0)
+        others = lists(np.searchsorted(texts.bounds, at, "right") - 1, windows[at], len(strings))
+        return np.delete(windows, at), texts.bounds - np.searchsorted(at, texts.bounds), others
+
+    def code_frequent(strings: pa.Array) -> pa.StructArray:
+        windows, bounds, others = split(strings)
+        bits = shared.value.summed_code_lengths(windows, bounds)
+        return structs(has_letter=_has_letter(strings), others=others, **dict(zip(columns, bits)))
+
+    @F.arrow_udf("array<bigint>")
+    def missing(windows: pa.Array) -> pa.Array:
+        bounds = np.arange(len(windows) + 1)
+        return grams_outside(shared.value.contexts, windows.to_numpy() & ~255, bounds, range(order + 1))
+
+    @F.arrow_udf(ddl(dict.fromkeys(columns, "double")))
+    def code_others(windows: pa.Array, entries: pa.Array) -> pa.Array:
+        trees = shared.value.grown_by(entries.flatten()).trees.values()
+        return structs(**{name: tree.code_lengths(windows.to_numpy()) for name, tree in zip(columns, trees)})
+
+    @F.arrow_udf(ddl(PREDICTION))
+    def choose(bits: pa.Array, has_letter: pa.Array) -> pa.Array:
+        return shared.value.choose(bits.flatten().to_numpy().reshape(-1, len(columns)).T, has_letter)
+
+    listed = with_text_fields(docs, lambda strings: structs(others=split(strings)[2]), {"others": "array<bigint>"})
+    windows = materialize(listed.select(F.explode_outer("others").alias("key")).distinct()).dropna()
+    entries = rare.selectExpr("gram & ~255 AS context", "struct(label, gram, n) AS entry")
+    windows = with_joined_entries(windows, "key", missing("key"), entries, F.expr("wanted = context"))
+    coded = materialize(windows.select("key", code_others("key", "entries").alias("bits")).select("key", "bits.*"))
+    fields = {"has_letter": "boolean", "others": "array<bigint>"} | dict.fromkeys(columns, "double")
+    rows = with_joined_sums(with_text_fields(docs, code_frequent, fields, SLICE_BYTES).drop("text"), "others", coded)
+    return rows.select("digest", choose(F.array(*columns), "has_letter").alias("chosen")).select("digest", "chosen.*")
+
+
+def _has_letter(strings: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(strings, r"\p{L}")
