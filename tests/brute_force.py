@@ -27,10 +27,10 @@ def summed_scores(trees: dict, row: dict) -> np.ndarray:
     return np.sum([leaf_of(tree, row)["scores"] for tree in trees.values()], axis=0)
 
 
-def shapley(trees: dict, row: dict) -> dict[str, np.ndarray]:
-    """Each feature's Shapley value for the summed scores, from the worth of all 128 sets of features."""
-    sets = [frozenset(known) for size in range(len(FEATURES) + 1) for known in combinations(FEATURES, size)]
-    knows = {feature: np.array([[feature in known] for known in sets]) for feature in FEATURES}
+def shapley(trees: dict, row: dict, names: tuple[str, ...] = FEATURES) -> dict[str, np.ndarray]:
+    """Each feature's Shapley value for the summed scores, from the worth of all sets of features."""
+    sets = [frozenset(known) for size in range(len(names) + 1) for known in combinations(names, size)]
+    knows = {feature: np.array([[feature in known] for known in sets]) for feature in names}
 
     def expected(tree: dict, node: dict) -> np.ndarray:
         if node["left_no"] == -1:
@@ -44,11 +44,11 @@ def shapley(trees: dict, row: dict) -> dict[str, np.ndarray]:
     worth = dict(zip(sets, sum(expected(tree, tree[0]) for tree in trees.values())))
     return {
         feature: sum(
-            (worth[known | {feature}] - worth[known]) / (len(FEATURES) * math.comb(len(FEATURES) - 1, len(known)))
+            (worth[known | {feature}] - worth[known]) / (len(names) * math.comb(len(names) - 1, len(known)))
             for known in sets
             if feature not in known
         )
-        for feature in FEATURES
+        for feature in names
     }
 
 

@@ -1,5 +1,6 @@
 """The two learners, checked node by node against the visits that they were given."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -7,20 +8,21 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, random_visits, stored, visit
-from wardcast.models import blocks, boosting, forest
+from wardcast.models import boosting, forest
 from wardcast.models.boosting import BoostingSetting, fit_boosting, grow_boosted_trees, refit_leaves
 from wardcast.models.diagnostics import loss_by_round
+from wardcast.models.draws import poisson, xxhash64
 from wardcast.models.ensemble import softmax
 from wardcast.models.forest import fit_forest, held_out_votes
 from wardcast.models.forest_nodes import ForestSetting
-from wardcast.models.grid import Grid, fit_age_cuts, with_age_band
+from wardcast.models.grid import Grid, fit_cuts, with_band
 from wardcast.models.scoring import PROBABILITIES, with_predicted_class, with_predictions
 from wardcast.models.search import search_boosting, search_forest, search_sets
 from wardcast.models.training_data import PLAIN, prepare
 from wardcast.models.tree_model import TreeModel
 from wardcast.operators.folds import TEST_FOLD, with_folds, with_holdout
 from wardcast.queries import training
-from wardcast.schema import FEATURES, TREE_NODES, VISITS
+from wardcast.schema import CATEGORIES, FEATURES, STANDARD_FEATURES, TREE_NODES, VISITS
 from wardcast.sources.tables import load
 
 
@@ -107,26 +109,24 @@ def test_every_boosted_split_is_the_best_for_the_gradients_of_its_round(data, tr
             ]
 
 
-def test_boosting_does_not_depend_on_how_cells_are_spread(data, train_rows, monkeypatch):
-    request, rows = [(0, BoostingSetting(n_rounds=3))], np.array([[row[f] for f in FEATURES] for row in train_rows])
+def test_boosting_does_not_depend_on_how_cells_are_spread(data, monkeypatch):
+    request = [(0, BoostingSetting(n_rounds=3))]
     (together,) = grow_boosted_trees(data, request)
-    monkeypatch.setattr(boosting, "BLOCK_CELLS", 50)
-    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 1)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 150)
     (spread,) = grow_boosted_trees(data, request)
-    np.testing.assert_allclose(spread.outputs(rows), together.outputs(rows), atol=1e-12)
+    assert spread.to_arrow() == together.to_arrow()
 
 
-def test_fits_that_are_spread_by_fit_equal_those_spread_by_cell(data, monkeypatch):
-    requests = [(0, BoostingSetting(8, 3)), (0, BoostingSetting(3, 5, 0.3))]
-    by_cell = grow_boosted_trees(data, requests)
-    monkeypatch.setattr(boosting, "MANY_FITS", 2)
-    assert [trees.to_arrow() for trees in grow_boosted_trees(data, requests)] == [trees.to_arrow() for trees in by_cell]
+def test_fits_that_share_their_passes_equal_those_grown_alone(data, monkeypatch):
+    requests = [(0, BoostingSetting(4, 3)), (0, BoostingSetting(2, 5, 0.3))]
+    alone = [grow_boosted_trees(data, [request])[0].to_arrow() for request in requests]
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 4)
+    assert [trees.to_arrow() for trees in grow_boosted_trees(data, requests)] == alone
 
 
 @pytest.mark.parametrize("task_samples", [100_000, 60], ids=["in tasks", "mostly by histograms"])
 def test_forests_are_whole_weighted_and_accurate(split, data, train_rows, monkeypatch, task_samples):
     monkeypatch.setattr(forest, "TASK_SAMPLES", task_samples)
-    monkeypatch.setattr(forest, "BLOCK_SAMPLES", 300)
     model = fit_forest(data, ForestSetting(n_trees=30, max_depth=7))
     trees = brute_force.trees_of(dicts(model.nodes))
     assert list(trees) == list(range(30)) and max(map(depth_of, trees.values())) == 7
@@ -142,7 +142,6 @@ def test_forests_are_whole_weighted_and_accurate(split, data, train_rows, monkey
 @pytest.mark.parametrize(("task_samples", "max_depth"), [(100_000, 0), (60, 0), (60, 2)])
 def test_votes_without_stored_trees_equal_the_stored_forests(data, monkeypatch, task_samples, max_depth):
     monkeypatch.setattr(forest, "TASK_SAMPLES", task_samples)
-    monkeypatch.setattr(forest, "BLOCK_SAMPLES", 300)
     full = ForestSetting(n_trees=15, max_depth=max_depth)
     cut = ForestSetting(n_trees=9, max_depth=max_depth or 3)
     nodes = dicts(fit_forest(data, full).nodes)
@@ -162,6 +161,31 @@ def test_votes_without_stored_trees_equal_the_stored_forests(data, monkeypatch,
         assert_same_rows(dicts(votes.where(f"setting_no = {setting_no}").select(expected.columns)), dicts(expected))
 
 
+def test_a_forest_is_the_same_whether_queries_or_tasks_split_its_nodes(data, monkeypatch):
+    setting, stricter = ForestSetting(n_trees=8, max_depth=0), ForestSetting(n_trees=5, max_depth=0, min_split=700)
+
+    def forest_and_votes() -> tuple[list[dict], list[dict]]:
+        votes = with_predicted_class(held_out_votes(data, [0], [setting, stricter]))
+        return dicts(fit_forest(data, setting).nodes), dicts(votes)
+
+    in_tasks = forest_and_votes()
+    monkeypatch.setattr(forest, "TASK_SAMPLES", 300)
+    for found, expected in zip(forest_and_votes(), in_tasks):
+        assert_same_rows(found, expected, 0)
+
+
+def test_draws_equal_sparks_hashes_and_follow_the_poisson_law(spark):
+    keys = np.array([0, 1, -1, 2**63 - 1, -(2**63)])
+    hashed = frame(spark, [{"key": key} for key in keys.tolist()], {"key": "bigint"}).selectExpr("xxhash64(7L, key)")
+    assert xxhash64(7, keys).tolist() == [value for (value,) in hashed.collect()]
+    means = np.array([0, 1, 3, 5000, 10**10])
+    counts = poisson(means, xxhash64(means[:, None], np.arange(100_000)))
+    assert counts.mean(axis=1) == pytest.approx(means, rel=0.01)
+    assert counts.var(axis=1) == pytest.approx(means, rel=0.02)
+    chances = [math.exp(-1) / math.factorial(count) for count in range(5)]
+    assert np.bincount(counts[1])[:5] / 100_000 == pytest.approx(chances, abs=0.005)
+
+
 def test_an_unlimited_forest_learns_its_visits_and_min_split_restrains_it(split, data):
     deep, restrained = (fit_forest(data, ForestSetting(26, 0, min_split)) for min_split in (2, 60))
     predicted = dicts(with_predictions(data.vocabulary.encode(split).where("split_name = 'train'"), deep))
@@ -209,12 +233,12 @@ def test_an_unlimited_forest_separates_400_alternating_wards(spark, monkeypatch,
 def test_age_cuts_are_exact_quantiles_that_no_test_visit_moves(spark):
     ages = [-1e300, 1e300, *[30.0] * 300, *np.random.default_rng(0).uniform(-1, 95, 698).tolist()]
     train = frame(spark, [visit(str(n), age=age) for n, age in enumerate(ages)], VISITS).selectExpr("*", "0 AS fold")
-    cuts = fit_age_cuts(train.repartition(7), 20)
+    cuts = fit_cuts(train.repartition(7), "age", 20)
     assert list(cuts) == sorted(set(sorted(ages)[49:-1:50]))
-    assert all(row.age_band == np.searchsorted(cuts, row.age) for row in with_age_band(train, cuts).collect())
+    assert all(row.age_band == np.searchsorted(cuts, row.age) for row in with_band(train, "age", cuts).collect())
     test = frame(spark, [visit(f"t{n}", age=n / 7, ward="new") for n in range(500)], VISITS)
     grid = prepare(train.union(test.selectExpr("*", str(TEST_FOLD))), [PLAIN], age_bins=20).grid
-    assert grid == Grid(cuts, (1,) * 6)
+    assert grid == Grid(STANDARD_FEATURES, {"age": cuts}, dict.fromkeys(CATEGORIES, 1))
 
 
 def test_search_scores_equal_those_of_separate_fits(spark):

@@ -101,7 +101,7 @@ def test_categories_travel_as_codes_and_come_back_as_given(spark, n_wards):
     visits = [visit(str(n), los=9, age=n / 8, ward=f"ward {n % n_wards}") | given for n in range(520)]
     found = nearest_neighbors(frame(spark, visits, VISITS))
     assert {kind for _, kind in found.rows.select("visit.*").select(*CATEGORIES).dtypes} == {"int"}
-    synthetic = dicts(synthesize(found, [0], 1000))
+    synthetic = dicts(synthesize(found, {0: 1000}))
     assert len(synthetic) == 480 and all(row | given == row for row in synthetic)
     assert {row["ward"] for row in synthetic} <= {row["ward"] for row in visits}
 
@@ -119,7 +119,7 @@ def test_counted_copies_are_searched_and_drawn_like_the_visits_they_stand_for(sp
         nearest = sorted(truth[f"{row.visit.age}/0"].values())[:5]
         assert [entry.squared_distance**0.5 for entry in row.nearest] == pytest.approx(nearest)
     age_of = {row.visit.visit_id: row.visit.age for row in found.rows.collect()}
-    drawn = Counter(age_of[row["base_id"]] for row in dicts(synthesize(found, [0], 201 * len(copies))))
+    drawn = Counter(age_of[row["base_id"]] for row in dicts(synthesize(found, {0: 201 * len(copies)})))
     assert drawn.total() == 200 * len(copies)
     for row in counted:
         assert drawn[row["age"]] == pytest.approx(200 * row["n"], abs=4 * (200 * row["n"]) ** 0.5)

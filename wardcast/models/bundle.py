@@ -1,4 +1,4 @@
-"""Everything that scoring needs, kept together: models, their vocabulary, the feature order and the active model.
+"""Everything that scoring needs, kept together: models, their vocabulary, their features and the active model.
 
 A save writes new Parquet folders and then publishes a manifest, so a reader gets the old bundle or the new
 one and never a mix of the two.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.tree_model import BOOSTING, FAMILIES, TreeModel
 from wardcast.operators.encoding import Vocabulary
-from wardcast.schema import FEATURES, TREE_NODES, VOCABULARY, Schema, ddl
+from wardcast.schema import CATEGORIES, STANDARD_FEATURES, TREE_NODES, VOCABULARY, Features, Schema, ddl
 from wardcast.session import side_by_side
 from wardcast.sources.folder import Edition, Folder, Manifests, new_edition
 from wardcast.sources.tables import load, write_parquet
@@ -37,6 +37,12 @@ class Bundle:
     def __post_init__(self):
         if self.active not in self.models:
             raise IncompleteBundleError(f"The active model {self.active!r} is not among {list(self.models)}")
+        if any(model.features != self.features for model in self.models.values()):
+            raise ValueError("The models of a bundle must be fitted on the features of its vocabulary")
+
+    @property
+    def features(self) -> Features:
+        return self.vocabulary.features
 
     @property
     def model(self) -> TreeModel:
@@ -49,7 +55,7 @@ class Bundle:
 
     def write_into(self, edition: Edition) -> None:
         """Make an edition this bundle, so that it is published together with whatever else the edition holds."""
-        _write_parts(edition, self.vocabulary.entries, self.models)
+        _write_parts(edition, self.vocabulary.entries, self.models, self.features)
         edition.manifest.update(active=self.active, notes=self.notes)
 
 
@@ -59,7 +65,7 @@ def new_vocabulary(entries: DataFrame, path: str) -> Iterator[tuple[Edition, Dat
     if Manifests(entries.sparkSession, path).current.get("models"):
         raise ValueError(f"The models at {path} need the vocabulary that they were fitted with")
     with new_edition(entries.sparkSession, path) as edition:
-        yield edition, _write_parts(edition, entries, {})
+        yield edition, _write_parts(edition, entries, {}, STANDARD_FEATURES)
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -89,8 +95,10 @@ def activate(spark: SparkSession, path: str, model_name: str) -> None:
     manifests.publish(manifests.current | {"active": model_name})
 
 
-def _write_parts(edition: Edition, entries: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
-    """Write a vocabulary and models, and note their sizes. Returns the stored entries."""
+def _write_parts(
+    edition: Edition, entries: DataFrame, models: Mapping[str, TreeModel], features: Features
+) -> DataFrame:
+    """Write a vocabulary and models, and note their sizes and features. Returns the stored entries."""
     parts = {"vocabulary": entries} | {name: model.nodes for name, model in models.items()}
 
     def write(name: str) -> tuple[DataFrame, int]:
@@ -98,7 +106,8 @@ def _write_parts(edition: Edition, entries: DataFrame, models: Mapping[str, Tree
         return stored, stored.count()
 
     stored, sizes = zip(*side_by_side(entries.sparkSession, *(partial(write, name) for name in parts)))
-    edition.manifest.update(rows=dict(zip(parts, sizes)), models=list(models), features=list(FEATURES))
+    edition.manifest.update(rows=dict(zip(parts, sizes)), models=list(models))
+    edition.manifest.update(features=list(features.names), categories=list(features.categories))
     return stored[0]
 
 
@@ -106,25 +115,28 @@ def _manifest(spark: SparkSession, path: str) -> dict:
     manifest = Manifests(spark, path).current
     if not manifest and not Folder(spark, path).count("model_*.parquet"):
         raise IncompleteBundleError(f"No finished bundle is at {path}")
-    if manifest and tuple(manifest.get("features", ())) != FEATURES:
-        raise IncompleteBundleError(f"The bundle at {path} is for the features {manifest.get('features')}")
+    if manifest and not manifest.get("features"):
+        raise IncompleteBundleError(f"The bundle at {path} does not name its features")
     return manifest
 
 
+def _features(manifest: dict) -> Features:
+    """Bundles that list no categories were saved with the standard ones."""
+    return Features.of(manifest["features"], manifest.get("categories", CATEGORIES))
+
+
 def _models(spark: SparkSession, path: str, manifest: dict) -> dict[str, TreeModel]:
     if not manifest:
         nodes = load(spark, path, "model_nodes")
         return {name: TreeModel(name, nodes.where(f"model_name = '{name}'")) for name in FAMILIES}
-    return {
-        name: TreeModel(name, _whole_part(spark, path, manifest, name, TREE_NODES), manifest["rows"][name])
-        for name in manifest["models"]
-    }
+    nodes = {name: _whole_part(spark, path, manifest, name, TREE_NODES) for name in manifest["models"]}
+    return {name: TreeModel(name, nodes[name], manifest["rows"][name], features=_features(manifest)) for name in nodes}
 
 
 def _vocabulary(spark: SparkSession, path: str, manifest: dict) -> Vocabulary:
     if not manifest:
         return Vocabulary(load(spark, path, "model_vocabulary"))
-    return Vocabulary(_whole_part(spark, path, manifest, "vocabulary", VOCABULARY))
+    return Vocabulary(_whole_part(spark, path, manifest, "vocabulary", VOCABULARY), features=_features(manifest))
 
 
 def _whole_part(spark: SparkSession, path: str, manifest: dict, name: str, schema: Schema) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.expressions import class_counts, exprs
 from wardcast.models.ensemble import LEAF, N_CLASSES, Ensemble, feature_matrix
 from wardcast.models.tree_model import TreeModel
-from wardcast.schema import CLASS_SUFFIXES, FEATURES
+from wardcast.schema import CLASS_SUFFIXES
 from wardcast.session import materialize
 
 _COUNTS = tuple(f"n_{suffix}" for suffix in CLASS_SUFFIXES)
@@ -27,7 +27,7 @@ def loss_by_round(rows: DataFrame, model: TreeModel, weight: str = "1") -> DataF
     for first_round, part in model.in_parts():
         if earlier:
             added = {name: F.expr(f"{name} + totals[{k}]") for k, name in enumerate(_MARGINS)}
-            cells = earlier.sum_over_trees(cells, FEATURES, Ensemble.outputs, N_CLASSES)
+            cells = earlier.sum_over_trees(cells, model.features.names, Ensemble.outputs, N_CLASSES)
             cells = materialize(cells.withColumns(added).drop("totals"))
         totals = _measure_rounds(cells, part).where(f"round_no > 0 OR {first_round} = 0")
         measured.append(totals.withColumn("round_no", F.col("round_no") + first_round))
@@ -38,9 +38,10 @@ def loss_by_round(rows: DataFrame, model: TreeModel, weight: str = "1") -> DataF
 
 def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
     """Per tree: its nodes, leaves, depth and root cover, and how many leaves the encoded rows reach."""
+    names = model.features.names
 
     def shapes(nodes: pa.Table) -> pa.Table:
-        trees = Ensemble.from_arrow(nodes)
+        trees = Ensemble.from_arrow(nodes, names)
         depth, level = np.zeros(len(nodes), np.int32), trees.roots
         while len(level := level[trees.feature[level] != LEAF]):
             depth[trees.left[level]] = depth[trees.right[level]] = depth[level] + 1
@@ -58,7 +59,7 @@ def describe_trees(model: TreeModel, rows: DataFrame) -> DataFrame:
     def reached_leaves(trees: Ensemble, cells: pa.Table) -> pa.Table:
         is_reached = np.zeros(len(trees.feature), bool)
         for batch in cells.to_batches(_CELLS_PER_CHUNK):
-            is_reached[trees.leaves(feature_matrix(batch[name] for name in FEATURES))] = True
+            is_reached[trees.leaves(feature_matrix(batch[name] for name in names))] = True
         return pa.table({"tree_no": trees.tree_no[is_reached], "node_no": trees.node_no[is_reached]})
 
     shape = model.nodes.selectExpr("*", f"tree_no DIV {_TREES_PER_GROUP} AS tree_group").groupBy("tree_group")
@@ -76,7 +77,7 @@ def _measure_rounds(cells: DataFrame, model: TreeModel) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
         for batch in batches:
-            rows = feature_matrix(batch[name] for name in (*FEATURES, *_COUNTS, *_MARGINS))
+            rows = feature_matrix(batch[name] for name in (*trees.names, *_COUNTS, *_MARGINS))
             n, loss, hits = trees.in_chunks(lambda chunk: _round_totals(trees, chunk)[None], rows).sum(axis=0)
             yield pa.record_batch({"round_no": np.arange(len(n), dtype=np.int32), "n": n, "loss": loss, "hits": hits})
 
@@ -85,7 +86,7 @@ def _measure_rounds(cells: DataFrame, model: TreeModel) -> DataFrame:
 
 def _round_totals(trees: Ensemble, cells: np.ndarray) -> np.ndarray:
     """Rows, summed loss and correct predictions per round, for cells of features, class counts and first margins."""
-    features, counts, first_margins = np.split(cells, [len(FEATURES), -N_CLASSES], axis=1)
+    features, counts, first_margins = np.split(cells, [len(trees.names), -N_CLASSES], axis=1)
     scores = trees.scores.take(trees.leaves(features), axis=0)
     steps = scores.reshape(-1, N_CLASSES, len(cells), N_CLASSES).sum(axis=1)
     margins = np.concatenate([first_margins[None], steps]).cumsum(axis=0).transpose(2, 0, 1).copy()

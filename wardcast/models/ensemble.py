@@ -13,7 +13,6 @@ from wardcast.schema import CLASSES, FEATURES
 
 LEAF = -1
 N_CLASSES = len(CLASSES)
-N_FEATURES = len(FEATURES)
 
 # Six levels end in at most 64 nodes, one for each bit of a word.
 _LOOKUP_LEVELS = 6
@@ -33,7 +32,10 @@ class Boxes(NamedTuple):
 
 @dataclass
 class Ensemble:
-    """One entry per node of some trees. Roots and children are positions; a leaf's children mean nothing."""
+    """One entry per node of some trees. Roots and children are positions; a leaf's children mean nothing.
+
+    A node's feature is a position in `names`.
+    """
 
     roots: np.ndarray
     tree_no: np.ndarray
@@ -44,9 +46,10 @@ class Ensemble:
     right: np.ndarray
     cover: np.ndarray
     scores: np.ndarray
+    names: tuple[str, ...]
 
     @classmethod
-    def from_arrow(cls, nodes: pa.Table) -> "Ensemble":
+    def from_arrow(cls, nodes: pa.Table, names: tuple[str, ...] = FEATURES) -> "Ensemble":
         """From the rows of a node table, in any order. Fails unless every tree is whole."""
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         tree_no, node_no, left_no, right_no, threshold, cover = (
@@ -60,12 +63,12 @@ class Ensemble:
 
         roots = np.flatnonzero(node_no == 0)
         linked = np.concatenate([tree_keys[roots], (tree_keys + left_no)[~is_leaf], (tree_keys + right_no)[~is_leaf]])
-        feature = pc.index_in(nodes["feature"], pa.array(FEATURES)).fill_null(LEAF).to_numpy()
+        feature = pc.index_in(nodes["feature"], pa.array(names)).fill_null(LEAF).to_numpy()
         if not len(roots) or not np.array_equal(np.sort(linked), tree_keys + node_no) or LEAF in feature[~is_leaf]:
             raise ValueError("The model's trees are missing, not whole, or split on unknown features")
         scores = pc.list_flatten(nodes["scores"]).to_numpy().reshape(-1, N_CLASSES)
-        feature = np.where(is_leaf, LEAF, feature)
-        return cls(roots, tree_no, node_no, feature, threshold, position(left_no), position(right_no), cover, scores)
+        feature, left, right = np.where(is_leaf, LEAF, feature), position(left_no), position(right_no)
+        return cls(roots, tree_no, node_no, feature, threshold, left, right, cover, scores, names)
 
     def to_arrow(self) -> pa.Table:
         is_leaf = self.feature == LEAF
@@ -74,7 +77,7 @@ class Ensemble:
             {
                 "tree_no": pa.array(self.tree_no, pa.int32()),
                 "node_no": pa.array(self.node_no, pa.int32()),
-                "feature": pa.array(("", *FEATURES)).take(self.feature + 1),
+                "feature": pa.array(("", *self.names)).take(self.feature + 1),
                 "threshold": np.where(is_leaf, 0.0, self.threshold),
                 "left_no": pa.array(left_no, pa.int32()),
                 "right_no": pa.array(right_no, pa.int32()),
@@ -120,7 +123,7 @@ class Ensemble:
 
     def boxes(self, depth: float = np.inf) -> Boxes:
         """The leaves down to the given depth, and the inner nodes at that depth."""
-        shape = (len(self.roots), N_FEATURES)
+        shape = (len(self.roots), len(self.names))
         level = Boxes(self.roots, np.arange(shape[0]), np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape))
         ends = []
         while len(level.node):
@@ -174,14 +177,13 @@ class _TopLevels:
             flips = np.zeros((len(cuts) + 2, len(trees.roots)), word)
             np.add.at(flips, (start, boxes.tree), bit)
             np.subtract.at(flips, (stop, boxes.tree), bit)
-            bits = flips.cumsum(axis=0, dtype=word)
-            self._tables.append((cuts, bits, bits[cuts.searchsorted(np.arange(256))]))
+            self._tables.append((cuts, flips.cumsum(axis=0, dtype=word)))
 
     def reached(self, rows: np.ndarray) -> np.ndarray:
         """A (trees, rows) array of positions in `nodes`."""
         allowed = None
-        for values, (cuts, bits, bits_of_byte) in zip(rows.T, self._tables):
-            found = bits_of_byte.take(values, 0) if rows.dtype == np.uint8 else bits.take(cuts.searchsorted(values), 0)
+        for values, (cuts, bits) in zip(rows.T, self._tables):
+            found = bits.take(cuts.searchsorted(values), 0)
             allowed = found if allowed is None else np.bitwise_and(allowed, found, out=allowed)
         positions = np.bitwise_count(allowed - 1).T.astype(np.int64, order="C")
         positions += self._first[:, None]
@@ -198,6 +200,11 @@ def feature_matrix(columns) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(np.float64)
 
 
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more Arrow lists of the same length, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def list_array(matrix: np.ndarray) -> pa.ListArray:
     """One Arrow list per row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -20,12 +20,12 @@ from wardcast.models.bundle import Bundle, load_bundle
 from wardcast.models.forest import fit_forest
 from wardcast.models.forest_nodes import ForestSetting
 from wardcast.models.grid import AGE_BINS
-from wardcast.models.scoring import with_predictions
+from wardcast.models.scoring import score_rows
 from wardcast.models.training_data import TrainingData, TrainingSet, prepare
 from wardcast.models.tree_model import TreeModel
-from wardcast.operators.encoding import CODED_FEATURES
+from wardcast.operators.features import select_features
 from wardcast.operators.metrics import confusion_matrices, with_metrics
-from wardcast.schema import DEFAULT_SEED, FEATURES, require_columns
+from wardcast.schema import CATEGORIES, DEFAULT_SEED, FEATURES, Features
 
 
 class StayModel(Model, MLWritable, MLReadable):
@@ -36,9 +36,7 @@ class StayModel(Model, MLWritable, MLReadable):
         self.bundle = bundle
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, FEATURES, "The table to predict")
-        coded = self.bundle.vocabulary.with_codes(dataset)
-        return with_predictions(coded, self.bundle.model, CODED_FEATURES).drop(*CODED_FEATURES[1:])
+        return score_rows(dataset, self.bundle)
 
     def write(self) -> MLWriter:
         return _StayModelWriter(self)
@@ -63,21 +61,26 @@ class _StayClassifier(Estimator):
     oversample = Param(Params._dummy(), "oversample", "whether to add synthetic long stays", TypeConverters.toBoolean)
     seed = Param(Params._dummy(), "seed", "seed of all random draws", TypeConverters.toInt)
     max_depth = Param(Params._dummy(), "max_depth", "greatest depth of a tree", TypeConverters.toInt)
-    age_bins = Param(Params._dummy(), "age_bins", "most ranges of age that trees tell apart", TypeConverters.toInt)
+    age_bins = Param(Params._dummy(), "age_bins", "most ranges of a number that trees tell apart", TypeConverters.toInt)
+    features = Param(Params._dummy(), "features", "the columns to learn from, in order", TypeConverters.toListString)
+    categories = Param(Params._dummy(), "categories", "the features that are no numbers", TypeConverters.toListString)
+    target = Param(Params._dummy(), "target", "the column of classes 0, 1 and 2 to learn", TypeConverters.toString)
 
     _setting_type: type
 
     def __init__(self, **values):
         super().__init__()
         self._setDefault(oversample=True, seed=DEFAULT_SEED, age_bins=AGE_BINS, **asdict(self._setting_type()))
+        self._setDefault(features=FEATURES, categories=CATEGORIES, target="los_class")
         self._set(**values)
 
     def _fit(self, dataset: DataFrame) -> StayModel:
-        require_columns(dataset, (*FEATURES, "los_class"), "The training table")
+        features = Features.of(self.getOrDefault(self.features), self.getOrDefault(self.categories))
+        visits = select_features(dataset, features, self.getOrDefault(self.target), keep=())
         setting = self._setting_type(*(self.getOrDefault(field.name) for field in fields(self._setting_type)))
         sets = [TrainingSet(oversampled=self.getOrDefault(self.oversample))]
         seed, age_bins = self.getOrDefault(self.seed), self.getOrDefault(self.age_bins)
-        data = prepare(dataset.withColumn("fold", F.lit(0)), sets, seed, age_bins=age_bins)
+        data = prepare(visits.withColumn("fold", F.lit(0)), sets, seed, age_bins=age_bins, features=features)
         model = self._grow(data, setting)
         return StayModel(Bundle({model.name: model}, data.vocabulary, model.name))
 

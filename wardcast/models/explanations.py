@@ -9,28 +9,28 @@ from pyspark.sql import functions as F
 from wardcast.functions.expressions import exprs, per_class
 from wardcast.functions.numbers import plain_decimal
 from wardcast.models.bundle import Bundle
-from wardcast.models.ensemble import N_CLASSES, N_FEATURES, Ensemble
+from wardcast.models.ensemble import N_CLASSES, Ensemble
 from wardcast.models.scoring import PROBABILITIES, from_outputs, only_if_valid
 from wardcast.models.shapley import shapley_values
 from wardcast.models.tree_model import TreeModel
-from wardcast.operators.encoding import CODED_FEATURES, UNSEEN, Vocabulary, with_form_age
-from wardcast.schema import CATEGORIES, CLASSES, FEATURES, LONG
+from wardcast.operators.encoding import UNSEEN, Vocabulary, with_form_age
+from wardcast.schema import CLASSES, LONG, STANDARD_FEATURES, Features
 
 
 def contributions_by_class(rows: DataFrame, model: TreeModel, row_key: str = "row_id") -> DataFrame:
     """One row per encoded row and feature, with its Shapley value for each class and their unit."""
-    explained = model.per_cell(rows, FEATURES, row_key, lambda cells: _explain(cells, model, FEATURES).drop("totals"))
-    return explained.selectExpr(row_key, _by_feature("phi[{position}]", "phi")).select(
+    explained = model.per_cell(rows, model.features.names, row_key, lambda cells: _explain(cells, model).drop("totals"))
+    return explained.selectExpr(row_key, _by_feature(model.features, "phi[{position}]", "phi")).select(
         row_key, "feature", F.lit(model.unit).alias("unit"), *per_class("phi", "phi")
     )
 
 
 def feature_importance(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Each feature's mean absolute Shapley value over all rows and classes, to 5 decimals, with its rank."""
-    cells = _explain(model.cells(rows, *exprs(n="count(*)")), model, FEATURES)
+    cells = _explain(model.cells(rows, *exprs(n="count(*)")), model)
     weight = " + ".join(f"abs(phi[{{position}}][{k}])" for k in CLASSES)
     return (
-        cells.selectExpr("n", _by_feature(weight, "weight"))
+        cells.selectExpr("n", _by_feature(model.features, weight, "weight"))
         .groupBy("feature")
         .agg(*exprs(n_rows="sum(n)", importance=f"bround(sum(n * weight) / sum(n) / {N_CLASSES}, 5)"))
         .selectExpr(
@@ -45,12 +45,13 @@ def feature_importance(rows: DataFrame, model: TreeModel) -> DataFrame:
 
 def long_stay_drivers(rows: DataFrame, model: TreeModel, vocabulary: Vocabulary) -> DataFrame:
     """For every category code among encoded rows, how far it moves the model toward a long stay on average."""
-    cells = _explain(model.cells(rows, *exprs(n="count(*)")), model, FEATURES)
-    entries = ", ".join(f"'{name}', {name}, phi[{FEATURES.index(name)}][{LONG}]" for name in CATEGORIES)
+    cells = _explain(model.cells(rows, *exprs(n="count(*)")), model)
+    names, categories = model.features.names, model.features.categories
+    entries = ", ".join(f"'{name}', {name}, phi[{names.index(name)}][{LONG}]" for name in categories)
     means = {"mean_contribution": "sum(n * push) / sum(n)", "mean_abs_contribution": "sum(n * abs(push)) / sum(n)"}
     keys = ["feature", "category_code"]
     return (
-        cells.selectExpr("n", f"stack({len(CATEGORIES)}, {entries}) AS (feature, category_code, push)")
+        cells.selectExpr("n", f"stack({len(categories)}, {entries}) AS (feature, category_code, push)")
         .groupBy(*keys)
         .agg(*exprs(n_rows="sum(n)", **means))
         .join(vocabulary.entries, keys, "left")
@@ -59,23 +60,24 @@ def long_stay_drivers(rows: DataFrame, model: TreeModel, vocabulary: Vocabulary)
 
 
 def with_reasons(encoded: DataFrame, model: TreeModel, row_key: str) -> DataFrame:
-    """Add predictions to rows with CODED_FEATURES, and `reasons`.
+    """Add predictions to rows that have been through Vocabulary.with_codes, and `reasons`.
 
     That array holds each feature with its contribution to the predicted class, the largest in size first
     and ties by name.
     """
 
     def describe(cells: DataFrame) -> DataFrame:
+        values = {name: f"phi[{position}][predicted_class]" for position, name in enumerate(model.features.names)}
         entries = ", ".join(
             f"struct(-abs({value}) AS rank_key, '{name}' AS feature, {value} AS contribution)"
-            for name, value in ((name, f"phi[{position}][predicted_class]") for position, name in enumerate(FEATURES))
+            for name, value in values.items()
         )
         reason = "struct(entry.feature AS feature, entry.contribution AS contribution)"
         ranked = f"transform(sort_array(array({entries})), entry -> {reason})"
-        predicted = from_outputs(_explain(cells, model, CODED_FEATURES), model)
+        predicted = from_outputs(_explain(cells, model, model.features.coded), model)
         return predicted.selectExpr("* EXCEPT (totals, phi)", f"{ranked} AS reasons")
 
-    return model.per_cell(encoded, CODED_FEATURES, row_key, describe)
+    return model.per_cell(encoded, model.features.coded, row_key, describe)
 
 
 def answer_forms(forms: DataFrame, bundle: Bundle) -> DataFrame:
@@ -84,42 +86,45 @@ def answer_forms(forms: DataFrame, bundle: Bundle) -> DataFrame:
     return only_if_valid(with_reasons(encoded, bundle.model, "form_id"), *PROBABILITIES, "predicted_class", "reasons")
 
 
-def list_reasons(explained: DataFrame, *keep: str) -> DataFrame:
+def list_reasons(explained: DataFrame, *keep: str, features: Features = STANDARD_FEATURES) -> DataFrame:
     """One row per row and reason, captioned with the value that the model saw, as in 'ward = ICU'."""
     return (
-        explained.withColumn("age_seen", plain_decimal("age"))
+        explained.select("*", *(plain_decimal(name).alias(f"{name}_seen") for name in features.numbers))
         .selectExpr("*", "posexplode(reasons) AS (place, reason)")
         .select(
             *keep,
             *exprs(feature="reason.feature"),
             "predicted_class",
             *exprs(contribution="reason.contribution", raises="reason.contribution > 0", contribution_rank="place + 1"),
-            _caption().alias("caption"),
+            _caption(features).alias("caption"),
         )
     )
 
 
-def _caption() -> Column:
-    seen = " ".join(f"WHEN '{name}' THEN if({name}_code = {UNSEEN}, '{UNSEEN}', {name})" for name in CATEGORIES)
-    return F.expr(f"concat(reason.feature, ' = ', CASE reason.feature {seen} ELSE age_seen END)")
+def _caption(features: Features) -> Column:
+    seen = {name: f"if({name}_code = {UNSEEN}, '{UNSEEN}', {name})" for name in features.categories}
+    seen |= {name: f"{name}_seen" for name in features.numbers}
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in seen.items())
+    return F.expr(f"concat(reason.feature, ' = ', CASE reason.feature {cases} END)")
 
 
-def _explain(cells: DataFrame, model: TreeModel, features: Sequence[str]) -> DataFrame:
+def _explain(cells: DataFrame, model: TreeModel, features: Sequence[str] | None = None) -> DataFrame:
     """Add phi[feature][class], and `totals`, which starts with the summed leaf scores."""
+    features = features or model.features.names
 
     def of_feature(position: int) -> str:
-        values = (f"totals[{N_CLASSES + k * N_FEATURES + position}] / {model.divisor}" for k in CLASSES)
+        values = (f"totals[{N_CLASSES + k * len(features) + position}] / {model.divisor}" for k in CLASSES)
         return f"array({', '.join(values)})"
 
-    summed = model.sum_over_trees(cells, features, _outputs_and_values, N_CLASSES * (1 + N_FEATURES))
-    return summed.selectExpr("*", f"array({', '.join(map(of_feature, range(N_FEATURES)))}) AS phi")
+    summed = model.sum_over_trees(cells, features, _outputs_and_values, N_CLASSES * (1 + len(features)))
+    return summed.selectExpr("*", f"array({', '.join(map(of_feature, range(len(features))))}) AS phi")
 
 
 def _outputs_and_values(trees: Ensemble, rows: np.ndarray) -> np.ndarray:
-    return np.hstack([trees.outputs(rows), shapley_values(trees, rows).reshape(len(rows), N_CLASSES * N_FEATURES)])
+    return np.hstack([trees.outputs(rows), shapley_values(trees, rows).reshape(len(rows), N_CLASSES * rows.shape[1])])
 
 
-def _by_feature(value: str, name: str) -> str:
-    """SQL for seven rows of `feature` and a value, whose {position} is filled in with the feature's."""
-    entries = (f"'{feature}', {value.format(position=position)}" for position, feature in enumerate(FEATURES))
-    return f"stack({N_FEATURES}, {', '.join(entries)}) AS (feature, {name})"
+def _by_feature(features: Features, value: str, name: str) -> str:
+    """SQL for one row per `feature` with a value, whose {position} is filled in with the feature's."""
+    entries = (f"'{feature}', {value.format(position=position)}" for position, feature in enumerate(features.names))
+    return f"stack({len(features.names)}, {', '.join(entries)}) AS (feature, {name})"

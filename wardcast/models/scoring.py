@@ -12,10 +12,10 @@ from wardcast.functions.numbers import percent
 from wardcast.models.bundle import Bundle
 from wardcast.models.ensemble import N_CLASSES, Ensemble
 from wardcast.models.tree_model import BOOSTING, TreeModel
-from wardcast.operators.encoding import CODED_FEATURES, with_form_age, with_scoring_age
+from wardcast.operators.encoding import with_form_age, with_scoring_age
 from wardcast.operators.joins import look_up
 from wardcast.operators.metrics import confusion_matrices
-from wardcast.schema import CLASS_SUFFIXES, CLASSES, FEATURES
+from wardcast.schema import CLASS_SUFFIXES, CLASSES, require_columns
 
 PROBABILITIES = tuple(f"p_{suffix}" for suffix in CLASS_SUFFIXES)
 PERCENTAGES = tuple(f"pct_{suffix}" for suffix in CLASS_SUFFIXES)
@@ -27,11 +27,26 @@ def for_each_model(models: Iterable[TreeModel], result: Callable[[TreeModel], Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def with_predictions(rows: DataFrame, model: TreeModel, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add p_short, p_medium, p_long and predicted_class to encoded rows."""
+def with_predictions(rows: DataFrame, model: TreeModel, features: Sequence[str] | None = None) -> DataFrame:
+    """Add p_short, p_medium, p_long and predicted_class to encoded rows.
+
+    `features` names the columns that hold the model's features, if they are not named like those.
+    """
+    features = features or model.features.names
+    require_columns(rows, features, "The table to predict")
     return from_outputs(model.sum_over_trees(rows, features, Ensemble.outputs, N_CLASSES), model).drop("totals")
 
 
+def score_rows(rows: DataFrame, bundle: Bundle, model: TreeModel | None = None) -> DataFrame:
+    """Add has_unknown and the predictions of one of a bundle's models, by default the active one.
+
+    The rows need the features that were saved with the bundle, categories as texts, and keep all their columns.
+    """
+    require_columns(rows, bundle.features.names, "The table to predict")
+    coded = bundle.vocabulary.with_codes(rows)
+    return with_predictions(coded, model or bundle.model, bundle.features.coded).drop(*bundle.features.codes)
+
+
 def from_outputs(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Add the predictions to rows whose array `totals` starts with the model's summed leaf scores."""
     sums = [f"totals[{k}]" for k in CLASSES]
@@ -56,13 +71,13 @@ def with_readable_prediction(scored: DataFrame) -> DataFrame:
 
 
 def encode_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
-    """Add the model's features (CODED_FEATURES) and the flags on what had to be guessed. Inputs stay as they are."""
+    """Add the age, the category codes and the flags on what had to be guessed. Inputs stay as they are."""
     return bundle.vocabulary.with_codes(with_scoring_age(uploads))
 
 
 def score_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
     """Uploaded rows with their features, flags and predictions."""
-    return with_predictions(encode_uploads(uploads, bundle), bundle.model, CODED_FEATURES)
+    return with_predictions(encode_uploads(uploads, bundle), bundle.model, bundle.features.coded)
 
 
 def score_by_champion(uploads: DataFrame, champions: DataFrame, bundle: Bundle) -> DataFrame:
@@ -79,13 +94,13 @@ def score_by_champion(uploads: DataFrame, champions: DataFrame, bundle: Bundle)
     rows = encode_uploads(look_up(uploads, schedule, ["period"], "row_id"), bundle)
     return for_each_model(
         bundle.models.values(),
-        lambda model: with_predictions(rows.where(F.col("chosen") == model.name).drop("chosen"), model, CODED_FEATURES),
-    )
+        lambda model: with_predictions(rows.where(F.col("chosen") == model.name), model, bundle.features.coded),
+    ).drop("chosen")
 
 
 def score_forms(forms: DataFrame, bundle: Bundle) -> DataFrame:
     """Intake forms with their age, flags and predictions, which are null for invalid forms."""
-    scored = with_predictions(bundle.vocabulary.with_codes(with_form_age(forms)), bundle.model, CODED_FEATURES)
+    scored = with_predictions(bundle.vocabulary.with_codes(with_form_age(forms)), bundle.model, bundle.features.coded)
     return only_if_valid(scored, *PROBABILITIES, "predicted_class")
 
 
@@ -93,10 +108,11 @@ def only_if_valid(forms: DataFrame, *columns: str) -> DataFrame:
     return forms.withColumns({name: F.expr(f"if(is_valid, {name}, NULL)") for name in columns})
 
 
-def latest_forecasts(forms: DataFrame, bundle: Bundle) -> DataFrame:
-    """Each visit's latest valid form, scored."""
-    recency = Window.partitionBy("visit_id").orderBy(F.desc("submitted_at"), F.desc("form_id"))
-    valid = with_form_age(forms).where("is_valid AND visit_id IS NOT NULL")
+def latest_forecasts(forms: DataFrame, bundle: Bundle, keep_unnamed: bool = False) -> DataFrame:
+    """Each visit's latest valid form, scored. With `keep_unnamed`, a form without visit_id is a visit of its own."""
+    visit = Window.partitionBy("visit_id", F.expr("if(visit_id IS NULL, form_id, NULL)"))
+    recency = visit.orderBy(F.desc("submitted_at"), F.desc("form_id"))
+    valid = with_form_age(forms).where(f"is_valid AND (visit_id IS NOT NULL OR {keep_unnamed})")
     return score_forms(valid.withColumn("place", F.row_number().over(recency)).where("place = 1"), bundle).drop("place")
 
 

@@ -2,9 +2,9 @@
 
 Where a feature is unknown, both children count by their cover. A leaf's part in the worth of a set of
 known features is then its score, times the cover shares of the unknown features, provided that the row
-lies in the leaf's range on all known ones. A row therefore matters to a leaf only through seven bits,
-in or out of range per feature, and the leaf's answers to all 128 patterns can be tabulated first
-(as in Fast TreeSHAP; Yang 2021).
+lies in the leaf's range on all known ones. A row therefore matters to a leaf only through one bit per
+feature, in or out of range. For seven features, the leaf's answers to all 128 patterns are tabulated first
+(as in Fast TreeSHAP; Yang 2021). Any other number takes a slower way that needs no table.
 """
 
 import math
@@ -12,8 +12,10 @@ from functools import cache
 
 import numpy as np
 
-from wardcast.models.ensemble import N_CLASSES, N_FEATURES, Ensemble
+from wardcast.models.ensemble import N_CLASSES, Ensemble
+from wardcast.schema import FEATURES
 
+N_FEATURES = len(FEATURES)
 _N_SETS = 2**N_FEATURES
 _LEAVES_PER_CHUNK = 64
 _ROWS_PER_CHUNK = 512
@@ -23,6 +25,29 @@ _HALF = 4
 
 def shapley_values(ensemble: Ensemble, rows: np.ndarray) -> np.ndarray:
     """Contributions to the summed leaf scores, as a (rows, classes, features) array."""
+    return _from_tables(ensemble, rows) if len(ensemble.names) == N_FEATURES else _by_integration(ensemble, rows)
+
+
+def _by_integration(ensemble: Ensemble, rows: np.ndarray) -> np.ndarray:
+    """A Shapley value is the mean gain from a feature while the chance of knowing each other one goes from 0 to 1.
+
+    That gain is a polynomial in the chance (Owen 1972), so Gauss-Legendre quadrature gives the mean exactly.
+    """
+    leaves, result = ensemble.boxes(), np.zeros((len(rows), N_CLASSES, rows.shape[1]))
+    points, weights = np.polynomial.legendre.leggauss(rows.shape[1] // 2 + 1)
+    for first in range(0, len(leaves.node), _LEAVES_PER_CHUNK):
+        node, _, low, high, share = (part[first : first + _LEAVES_PER_CHUNK] for part in leaves)
+        for start in range(0, len(rows), _ROWS_PER_CHUNK):
+            values = np.nan_to_num(rows[start : start + _ROWS_PER_CHUNK, None], nan=np.inf)
+            inside, gains = (low < values) & (values <= high), 0
+            for chance, weight in zip((points + 1) / 2, weights / 2):
+                factors = chance * inside + (1 - chance) * share
+                gains += weight * factors.prod(axis=2, keepdims=True) / factors
+            result[start : start + _ROWS_PER_CHUNK] += ensemble.scores[node].T @ (gains * (inside - share))
+    return result
+
+
+def _from_tables(ensemble: Ensemble, rows: np.ndarray) -> np.ndarray:
     leaves = ensemble.boxes()
     distinct = [np.unique(values, return_inverse=True) for values in rows.T]
     result = np.zeros((2, N_CLASSES, len(rows) * _HALF))

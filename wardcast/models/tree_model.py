@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
 from wardcast.models.ensemble import N_CLASSES, Ensemble, feature_matrix, list_array
-from wardcast.models.grid import with_age_band
+from wardcast.models.grid import with_band
 from wardcast.operators.joins import look_up
-from wardcast.schema import FEATURES, TREE_NODES
+from wardcast.schema import STANDARD_FEATURES, TREE_NODES, Features
 from wardcast.session import materialize, ship_package
 
 BOOSTING, FOREST = FAMILIES = ("boosting", "forest")
 MAX_BROADCAST_NODES = 1_000_000
 
 _CELLS_PER_SHARD = 250_000
-_MAX_AGE_CUTS = 512
+_MAX_CUTS = 512
 
 Kernel = Callable[[Ensemble, np.ndarray], np.ndarray]
 
@@ -30,13 +30,19 @@ class TreeModel:
     """Boosted trees, whose summed scores are margins, or a forest, whose mean scores are probabilities."""
 
     def __init__(
-        self, name: str, nodes: DataFrame, n_nodes: int | None = None, max_broadcast_nodes: int = MAX_BROADCAST_NODES
+        self,
+        name: str,
+        nodes: DataFrame,
+        n_nodes: int | None = None,
+        max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+        features: Features = STANDARD_FEATURES,
     ):
         """`n_nodes`, if known, saves the attempt to fetch a model that is too large."""
         if name not in FAMILIES:
             raise ValueError(f"A model is one of {FAMILIES}, not {name!r}")
         self.name = name
         self.nodes = nodes.selectExpr(*TREE_NODES)
+        self.features = features
         self._n_nodes = n_nodes
         self._max_broadcast_nodes = max_broadcast_nodes
         ship_package(nodes.sparkSession)
@@ -58,10 +64,10 @@ class TreeModel:
     @cached_property
     def ensemble(self) -> Ensemble | None:
         """The trees in memory, or None if they have too many nodes for that."""
-        if self._n_nodes is not None:
-            return Ensemble.from_arrow(self.nodes.toArrow()) if self._n_nodes <= self._max_broadcast_nodes else None
-        nodes = self.nodes.limit(self._max_broadcast_nodes + 1).toArrow()
-        return Ensemble.from_arrow(nodes) if len(nodes) <= self._max_broadcast_nodes else None
+        if self._n_nodes is not None and self._n_nodes > self._max_broadcast_nodes:
+            return None
+        nodes = (self.nodes.limit(self._max_broadcast_nodes + 1) if self._n_nodes is None else self.nodes).toArrow()
+        return Ensemble.from_arrow(nodes, self.features.names) if len(nodes) <= self._max_broadcast_nodes else None
 
     @cached_property
     def broadcast(self) -> Broadcast:
@@ -80,25 +86,26 @@ class TreeModel:
         for first in range(0, n_rounds, step):
             nodes = self.nodes.withColumn("tree_no", F.col("tree_no") - first * N_CLASSES)
             own = nodes.where(f"tree_no >= 0 AND tree_no < {step * N_CLASSES}")
-            yield first, TreeModel(self.name, own, max_broadcast_nodes=step * largest)
+            yield first, TreeModel(self.name, own, max_broadcast_nodes=step * largest, features=self.features)
 
-    def cells(self, rows: DataFrame, *totals: Column, features: Sequence[str] = FEATURES) -> DataFrame:
+    def cells(self, rows: DataFrame, *totals: Column, features: Sequence[str] | None = None) -> DataFrame:
         """One row for each group of rows that the model cannot tell apart, with the given aggregates over it.
 
+        `features` names the columns that hold the model's features, if they are not named like those.
         The model's splits bound the number of cells, so work done per cell stops growing with the data.
         Cells are spread over all cores, because they are few in bytes and costly in time.
         """
-        age, *codes = features
-        cells = self._with_age_band(rows, age).groupBy("age_band", *codes).agg(F.min(age).alias(age), *totals)
+        banded, keys = self._with_bands(rows), self._cell_keys(features or self.features.names)
+        totals = (*(F.min(name).alias(name) for name in self.features.numbers), *totals)
+        cells = banded.groupBy(*keys).agg(*totals) if totals else banded.select(*keys).distinct()
         return cells.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
     def per_cell(
         self, rows: DataFrame, features: Sequence[str], row_key: str, describe: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Give every row the columns that `describe` adds to its cell."""
-        age, *codes = features
-        described = describe(self.cells(rows, features=features)).drop(age)
-        return look_up(self._with_age_band(rows, age), described, ["age_band", *codes], row_key).drop("age_band")
+        described = describe(self.cells(rows, features=features)).drop(*self.features.numbers)
+        return look_up(self._with_bands(rows), described, self._cell_keys(features), row_key).drop(*self.features.bands)
 
     def sum_over_trees(self, rows: DataFrame, features: Sequence[str], kernel: Kernel, width: int) -> DataFrame:
         """Add the array `totals`: the `width` numbers per row that the kernel sums over the trees it is given.
@@ -107,7 +114,7 @@ class TreeModel:
         """
         if self.ensemble is None:
             in_shards = partial(self._sum_in_shards, features=features, kernel=kernel, width=width)
-            are_cells = "age_band" in rows.columns
+            are_cells = any(band in rows.columns for band in self.features.bands)
             return in_shards(rows) if are_cells else self.per_cell(rows, features, "*", in_shards)
         shared = self.broadcast
 
@@ -142,7 +149,8 @@ class TreeModel:
         )
         keys = ("tree_shard", "cell_shard")
         pairs = trees.groupBy(*keys).cogroup(shards.groupBy(*keys))
-        return pairs.applyInArrow(lambda nodes, shard: function(Ensemble.from_arrow(nodes), shard), schema)
+        names = self.features.names
+        return pairs.applyInArrow(lambda nodes, shard: function(Ensemble.from_arrow(nodes, names), shard), schema)
 
     def _sum_in_shards(self, cells: DataFrame, features: Sequence[str], kernel: Kernel, width: int) -> DataFrame:
         def parts(trees: Ensemble, shard: pa.Table) -> pa.Table:
@@ -154,14 +162,22 @@ class TreeModel:
         totals = self.meet(cells, parts, "cell_id bigint, part array<double>").groupBy("cell_id")
         return cells.join(totals.agg(*exprs(totals=sums)), "cell_id").drop("cell_id")
 
-    def _with_age_band(self, rows: DataFrame, age: str) -> DataFrame:
-        if len(self._age_cuts) > _MAX_AGE_CUTS:
-            return rows.withColumn("age_band", F.col(age))
-        return with_age_band(rows, self._age_cuts, age)
+    def _cell_keys(self, features: Sequence[str]) -> list[str]:
+        return [*self.features.bands, *(name for name in features if name not in self.features.numbers)]
+
+    def _with_bands(self, rows: DataFrame) -> DataFrame:
+        for (name, cuts), band in zip(self._cuts.items(), self.features.bands):
+            rows = with_band(rows, name, cuts) if len(cuts) <= _MAX_CUTS else rows.withColumn(band, F.col(name))
+        return rows
 
     @cached_property
-    def _age_cuts(self) -> np.ndarray:
-        if self.ensemble:
-            return np.unique(self.ensemble.threshold[self.ensemble.feature == FEATURES.index("age")])
-        cuts = self.nodes.where("feature = 'age'").select("threshold").distinct().limit(_MAX_AGE_CUTS + 1)
-        return np.sort(cuts.toArrow()["threshold"].to_numpy())
+    def _cuts(self) -> dict[str, np.ndarray]:
+        """The distinct thresholds of each number; of a model that is a table, at most one more than _MAX_CUTS."""
+
+        def cuts_of(name: str) -> np.ndarray:
+            if trees := self.ensemble:
+                return np.unique(trees.threshold[trees.feature == trees.names.index(name)])
+            cuts = self.nodes.where(F.col("feature") == name).select("threshold").distinct().limit(_MAX_CUTS + 1)
+            return np.sort(cuts.toArrow()["threshold"].to_numpy())
+
+        return {name: cuts_of(name) for name in self.features.numbers}

@@ -10,67 +10,77 @@ from wardcast.functions.ages import age_from_parts, is_neonate, parse_age
 from wardcast.functions.expressions import exprs, literal
 from wardcast.operators.joins import look_up
 from wardcast.operators.statistics import by_category
-from wardcast.schema import CATEGORIES, SCORING_INPUTS, VOCABULARY, require_columns
+from wardcast.schema import SCORING_INPUTS, STANDARD_FEATURES, VOCABULARY, Features, quoted, require_columns
 
 UNSEEN = -1
-# Up to this many entries travel inside the plan as literal maps, which Spark searches linearly.
+# Up to this many entries of a feature travel inside the plan as a literal map, which Spark searches linearly.
 MAX_INLINE_ENTRIES = 512
 
-# The feature columns of rows that have been through Vocabulary.with_codes.
-CODED_FEATURES = ("age", *(f"{name}_code" for name in CATEGORIES))
-
 
 class Vocabulary:
     """A table of (feature, category, category_code), with lookups in both directions.
 
-    A vocabulary whose size has been checked to be small is looked up without a join. A larger one is
-    joined feature by feature, in a way that a dominant category cannot skew.
+    A feature that has been checked to have few entries is looked up without a join. Any other is joined,
+    in a way that a dominant category cannot skew.
     """
 
-    def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
+    def __init__(
+        self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES, features: Features = STANDARD_FEATURES
+    ):
         self.entries = entries.selectExpr(*VOCABULARY)
+        self.features = features
         self._max_inline_entries = max_inline_entries
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add <feature>_code by exact match, -1 for unseen values and null, and the flag has_unknown."""
         found = self._translate(rows, "category", "category_code", "code", default=str(UNSEEN))
-        return found.withColumn("has_unknown", F.expr(f"{UNSEEN} IN ({', '.join(CODED_FEATURES[1:])})"))
+        return found.withColumn("has_unknown", F.lit(UNSEEN).isin(*map(F.col, self.features.codes)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the six categories by their codes."""
-        return _replace_categories(self.with_codes(rows), rows.columns, "code")
+        """Replace the categories by their codes."""
+        return self._replace_categories(self.with_codes(rows), rows.columns, "code")
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Replace the six codes by their categories. A code without an entry becomes its own decimal text."""
+        """Replace the codes by their categories. A code without an entry becomes its own decimal text."""
         found = self._translate(rows, "category_code", "category", "text", default="string({feature})")
-        return _replace_categories(found, rows.columns, "text")
+        return self._replace_categories(found, rows.columns, "text")
 
     @cached_property
-    def _inline_entries(self) -> list[dict] | None:
-        """The entries with their categories as SQL constants, or None if there are too many."""
-        entries = self.entries.limit(self._max_inline_entries + 1).collect()
-        if len(entries) > self._max_inline_entries:
-            return None
-        return [entry.asDict() | {"category": literal(entry.category)} for entry in entries]
+    def _inline_entries(self) -> dict[str, list[dict]]:
+        """The entries of each feature that has few, with their categories as SQL constants."""
+        names, limit = self.features.categories, self._max_inline_entries
+        if len(entries := self.entries.limit(limit + 1).collect()) > limit:
+            sizes = dict(self.entries.groupBy("feature").count().collect())
+            names = [name for name in names if sizes.get(name, 0) <= limit]
+            entries = self.entries.where(F.col("feature").isin(names)).collect()
+        entries = [entry.asDict() | {"category": literal(entry.category)} for entry in entries]
+        return {name: [entry for entry in entries if entry["feature"] == name] for name in names}
 
     def _translate(self, rows: DataFrame, key: str, value: str, suffix: str, default: str) -> DataFrame:
+        require_columns(rows, self.features.categories, "The table")
         columns = {}
-        for name in CATEGORIES:
-            if self._inline_entries is None:
+        for name in self.features.categories:
+            if name in self._inline_entries:
+                pairs = [f"{entry[key]}, {entry[value]}" for entry in self._inline_entries[name]]
+                found = f"try_element_at(map({', '.join(pairs)}), {name})" if pairs else "NULL"
+            else:
                 found = f"{name}_{suffix}"
                 entries = self.entries.where(f"feature = '{name}'").select(*exprs(**{name: key, found: value}))
                 rows = look_up(rows, entries, [name], row_key="*", how="left")
-            else:
-                pairs = [f"{entry[key]}, {entry[value]}" for entry in self._inline_entries if entry["feature"] == name]
-                found = f"try_element_at(map({', '.join(pairs)}), {name})" if pairs else "NULL"
             columns[f"{name}_{suffix}"] = F.expr(f"coalesce({found}, {default.format(feature=name)})")
-        return rows.withColumns(columns)
+        return rows.withColumns(columns) if columns else rows
+
+    def _replace_categories(self, rows: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
+        categories = self.features.categories
+        return rows.selectExpr(
+            *(f"{name}_{suffix} AS {name}" if name in categories else quoted(name) for name in columns)
+        )
 
 
-def fit_vocabulary(visits: DataFrame, weight: str = "1") -> DataFrame:
+def fit_vocabulary(visits: DataFrame, weight: str = "1", features: Features = STANDARD_FEATURES) -> DataFrame:
     """Number each feature's distinct non-null values from 0 in code point order, and count their visits."""
     return (
-        by_category(visits, *exprs(weight=weight))
+        by_category(visits, *exprs(weight=weight), categories=features.categories)
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
         .agg(*exprs(n_visits="sum(weight)"))
@@ -130,7 +140,3 @@ def vocabulary_changes(visits: DataFrame, stored: Vocabulary) -> DataFrame:
             WHEN old_code != new_code THEN 'moved' ELSE 'same' END AS change_kind""",
         "coalesce(n_visits, 0) AS n_visits",
     )
-
-
-def _replace_categories(rows: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
-    return rows.selectExpr(*(f"{name}_{suffix} AS {name}" if name in CATEGORIES else f"`{name}`" for name in columns))

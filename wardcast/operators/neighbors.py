@@ -13,6 +13,8 @@ is at most m * V. The more data there is, the more visits settle at m = 0.
 To keep a common combination out of a single task, visits are cut by age into bands of bounded size. Windows
 run within a band, and a second window over just the bands' ends joins them up. Each visit is copied to 2k peers
 per set, so category texts are replaced by integer codes first.
+
+All this rests on age being the only number. For any other features, see box_search.
 """
 
 import math
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
 from wardcast.operators.encoding import UNSEEN, Vocabulary, fit_vocabulary
-from wardcast.schema import CATEGORIES, FEATURES
+from wardcast.schema import CATEGORIES, FEATURES, STANDARD_FEATURES, Features
 from wardcast.session import materialize
 
 N_NEIGHBORS = 5
@@ -44,8 +46,8 @@ class Neighborhoods:
     """One row per visit and set (set_no, band, visit, weight, nearest), and the summed weight of each set.
 
     `visit` is a struct of visit_id and the features. `nearest` lists structs of squared_distance, differences
-    and `visit` by rising distance. Bands are numbered in the order of (age, visit_id). Categories that were given
-    as texts are held as the codes of `vocabulary`.
+    and `visit` by rising distance. Bands are of bounded size, and the order by band, numbers and visit_id does not
+    depend on how the visits were stored. If there is a `vocabulary`, category texts are held as its codes.
     """
 
     rows: DataFrame
@@ -53,6 +55,7 @@ class Neighborhoods:
     sizes: dict[int, int]
     k: int
     vocabulary: Vocabulary | None
+    features: Features = STANDARD_FEATURES
 
     def as_given(self, rows: DataFrame) -> DataFrame:
         """Rows with categories taken from these visits, in the form in which the search was given them."""
@@ -71,7 +74,7 @@ class Neighborhoods:
         )
 
 
-def stand_ins(counted: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+def stand_ins(counted: DataFrame, k: int = N_NEIGHBORS, features: Features = STANDARD_FEATURES) -> DataFrame:
     """Weighted visits to search in the place of n visits per set_no and features, when their ids do not matter.
 
     Copies are interchangeable, and k + 1 of them already give each other all their neighbours. Only a
@@ -79,9 +82,12 @@ def stand_ins(counted: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """
     n_copies = f"greatest(least(n, {k + 1}), ceil(n / {_MAX_WEIGHT}))"
     # The hash skips nulls, so their places are hashed as well.
-    features = ", ".join(f"{name}, isnull({name})" for name in FEATURES)
-    return counted.selectExpr("*", f"explode(sequence(0, {n_copies} - 1)) AS copy").selectExpr(
-        "set_no", f"xxhash64({features}, copy) AS visit_id", *FEATURES, f"(n + copy) DIV {n_copies} AS weight"
+    values = ", ".join(f"{name}, isnull({name})" for name in features.names)
+    return counted.selectExpr("*", f"explode(sequence(0, {n_copies} - 1)) AS copy_no").selectExpr(
+        "set_no",
+        f"xxhash64({values}, copy_no) AS visit_id",
+        *features.names,
+        f"(n + copy_no) DIV {n_copies} AS stands_for",
     )
 
 
@@ -90,7 +96,7 @@ def nearest_neighbors(
 ) -> Neighborhoods:
     """Each visit's k nearest other visits.
 
-    With a column set_no, each numbered set is searched on its own. With a column weight, a row counts
+    With a column set_no, each numbered set is searched on its own. With a column stands_for, a row counts
     that often in the variance.
 
     The search is exact by default. With `unproven_share`, it ends as soon as no more than that share of
@@ -98,9 +104,9 @@ def nearest_neighbors(
     """
     sets = "set_no" if "set_no" in visits.columns else "0 AS set_no"
     weight, variance = "1L AS weight", "var_pop(age)"
-    if "weight" in visits.columns:
+    if "stands_for" in visits.columns:
         mean, mean_square = (f"sum(weight * pow(age, {power})) / sum(weight)" for power in (1, 2))
-        weight, variance = "weight", f"greatest({mean_square} - pow({mean}, 2), 0)"
+        weight, variance = "stands_for AS weight", f"greatest({mean_square} - pow({mean}, 2), 0)"
     visits = materialize(visits.selectExpr(sets, "visit_id", *FEATURES, weight))
     coded, vocabulary = _coded(visits)
     points = coded.selectExpr("set_no", "0 AS band", f"struct(visit_id, {', '.join(FEATURES)}) AS visit", "weight")

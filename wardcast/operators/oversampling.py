@@ -1,23 +1,28 @@
-"""Synthetic long stays between similar real ones (SMOTE-NC; Chawla et al. 2002)."""
+"""Synthetic visits between similar real ones (SMOTE-NC; Chawla et al. 2002)."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
+from wardcast.operators.box_search import nearest_in_boxes
 from wardcast.operators.folds import N_FOLDS
-from wardcast.operators.neighbors import Neighborhoods, nearest_neighbors
+from wardcast.operators.neighbors import N_NEIGHBORS, Neighborhoods, nearest_neighbors
 from wardcast.operators.statistics import class_sizes
-from wardcast.schema import CATEGORIES, DEFAULT_SEED, FEATURES, LONG
+from wardcast.schema import DEFAULT_SEED, LONG, STANDARD_FEATURES, Features
 
 GROWTH_FACTOR = 2.5
 
 
-class TooFewLongStaysError(ValueError):
-    """A long stay needs a full set of neighbours to be oversampled."""
+class TooFewVisitsError(ValueError):
+    """A visit needs a full set of neighbours in its class to be oversampled."""
+
+
+class TooFewLongStaysError(TooFewVisitsError):
+    """There are too few long stays to oversample."""
 
 
 def target_size(n_long: int, factor: float = GROWTH_FACTOR) -> int:
@@ -43,46 +48,53 @@ def oversampling_plan(visits: DataFrame, factor: float = GROWTH_FACTOR) -> DataF
     )
 
 
-def synthesize(long_stays: Neighborhoods, sets: Collection[int], target: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows that bring each of the given sets up to the target size.
+def find_neighbors(visits: DataFrame, features: Features = STANDARD_FEATURES) -> Neighborhoods:
+    """Each visit's exact nearest neighbours: by windows in age order for the standard features, and else by boxes."""
+    return nearest_neighbors(visits) if features == STANDARD_FEATURES else nearest_in_boxes(visits, features)
+
 
-    Each row draws a base visit and one of its neighbours. Its age lies between theirs, and each category
-    is the most frequent among the base's neighbours, the nearer winning a tie.
+def synthesize(found: Neighborhoods, targets: Mapping[int, int], seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rows that bring each of the given sets up to its target size.
+
+    Each row draws a base visit and one of its neighbours. All its numbers lie the same random fraction of the way
+    between theirs, and each category is the most frequent among the base's neighbours, the nearer winning a tie.
     """
-    sizes = {set_no: long_stays.sizes.get(set_no, 0) for set_no in sets}
-    if (fewest := min(sizes.values())) <= long_stays.k:
-        raise TooFewLongStaysError(f"Oversampling needs at least {long_stays.k + 1} long stays, but has {fewest}")
+    sizes, features = {set_no: found.sizes.get(set_no, 0) for set_no in targets}, found.features
+    if (fewest := min(sizes.values())) <= found.k:
+        raise TooFewLongStaysError(f"Oversampling needs at least {found.k + 1} long stays, but has {fewest}")
 
     def draw(purpose: str) -> str:
         return f"xxhash64({seed}, '{purpose}', set_no, id)"
 
     # A draw is a position, and a base owns as many positions as it weighs. They meet in slots of average weight.
-    slot_size = math.ceil(sum(long_stays.sizes.values()) / long_stays.n_rows)
-    bases = _bases(long_stays).selectExpr(
+    slot_size = math.ceil(sum(found.sizes.values()) / found.n_rows)
+    bases = _bases(found).selectExpr(
         "*", f"explode(sequence((stop - weight) DIV {slot_size}, (stop - 1) DIV {slot_size})) AS slot"
     )
-    set_sizes = ", ".join(f"{set_no}, {size}L" for set_no, size in sizes.items())
+    lacking = {set_no: target - sizes[set_no] for set_no, target in targets.items()}
+    sets = ", ".join(f"({set_no}, {size}L, {lacking[set_no]}L)" for set_no, size in sizes.items())
     draws = (
-        long_stays.rows.sparkSession.range(1, target - fewest + 1)
-        .selectExpr("id", f"explode(map({set_sizes})) AS (set_no, set_size)")
-        .where(f"id <= {target} - set_size")
+        found.rows.sparkSession.range(1, max(lacking.values()) + 1)
+        .selectExpr("id", f"inline(array({sets})) AS (set_no, set_size, lacking)")
+        .where("id <= lacking")
         .selectExpr("id", "set_no", f"pmod({draw('base')}, set_size) AS position")
         .selectExpr("*", f"position DIV {slot_size} AS slot")
     )
     fraction = f"shiftrightunsigned({draw('age')}, 11) / {2.0**53}D"
-    return long_stays.as_given(
+    values = {name: f"voted.{name}" for name in features.categories}
+    for position, name in enumerate(features.numbers):
+        values[name] = f"numbers[{position}] + {fraction} * (neighbors.{name}[chosen] - numbers[{position}])"
+    return found.as_given(
         draws.join(bases, ["set_no", "slot"])
         .where("position >= stop - weight AND position < stop")
-        .selectExpr("*", f"int(pmod({draw('neighbor')}, {long_stays.k})) AS chosen")
+        .selectExpr("*", f"int(pmod({draw('neighbor')}, {found.k})) AS chosen")
         .selectExpr(
             "set_no",
             "true AS is_synthetic",
             "string(id) AS row_key",
             "base_id",
-            "neighbor_ids[chosen] AS neighbor_id",
-            f"age + {fraction} * (neighbor_ages[chosen] - age) AS age",
-            *CATEGORIES,
-            f"{LONG} AS los_class",
+            "neighbors.visit_id[chosen] AS neighbor_id",
+            *(f"{values[name]} AS {name}" for name in features.names),
         )
     )
 
@@ -90,8 +102,35 @@ def synthesize(long_stays: Neighborhoods, sets: Collection[int], target: int, se
 def oversample(visits: DataFrame, factor: float = GROWTH_FACTOR, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every visit once, and the synthetic rows that grow the long-stay class by the factor."""
     long_stays = nearest_neighbors(visits.where(f"los_class = {LONG}"))
-    synthetic = synthesize(long_stays, [0], target_size(sum(long_stays.sizes.values()), factor), seed)
-    return _as_real_rows(visits).unionByName(synthetic.drop("set_no"))
+    synthetic = synthesize(long_stays, {0: target_size(sum(long_stays.sizes.values()), factor)}, seed)
+    return _as_real_rows(visits).unionByName(synthetic.drop("set_no").withColumn("los_class", F.lit(LONG)))
+
+
+def oversample_classes(
+    visits: DataFrame,
+    features: Features = STANDARD_FEATURES,
+    targets: Mapping[int, int] | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Every visit once, and the synthetic rows that grow each los_class to its target size, over any features.
+
+    A class without a target stays as it is. By default every class that occurs is grown to the size of the largest.
+    Fails if a target is below its class's size, or if a class that must grow has too few visits to have neighbours.
+    """
+    sizes = dict(visits.where("los_class IS NOT NULL").groupBy("los_class").count().collect())
+    targets = dict.fromkeys(sizes, max(sizes.values(), default=0)) if targets is None else targets
+    growing = {k: target for k, target in targets.items() if target != sizes.get(k, 0)}
+    for k, target in growing.items():
+        if target < (size := sizes.get(k, 0)):
+            raise ValueError(f"Class {k} has {size} visits, so it cannot be grown to {target}")
+        if size <= N_NEIGHBORS:
+            raise TooFewVisitsError(f"Oversampling class {k} needs at least {N_NEIGHBORS + 1} visits, but has {size}")
+    real = _as_real_rows(visits, features=features)
+    if not growing:
+        return real
+    in_sets = visits.where(F.col("los_class").isin(list(growing))).withColumn("set_no", F.col("los_class").cast("int"))
+    synthetic = synthesize(find_neighbors(in_sets, features), growing, seed)
+    return real.unionByName(synthetic.withColumnRenamed("set_no", "los_class"))
 
 
 def fold_sets(
@@ -105,28 +144,29 @@ def fold_sets(
     sides = sides.withColumn("side", F.expr("if(fold = set_no, 'validation', 'train')"))
     long_stays = nearest_neighbors(sides.where(f"los_class = {LONG} AND side = 'train'"))
     n_long = sum(long_stays.sizes.values()) // (n_folds - 1)
-    synthetic = synthesize(long_stays, range(n_folds), target_size(n_long, factor), seed)
+    synthetic = synthesize(long_stays, dict.fromkeys(range(n_folds), target_size(n_long, factor)), seed)
     return (
         _as_real_rows(sides, "set_no", "side", "patient_id")
-        .unionByName(synthetic.withColumn("side", F.lit("train")), allowMissingColumns=True)
+        .unionByName(synthetic.selectExpr("*", "'train' AS side", f"{LONG} AS los_class"), allowMissingColumns=True)
         .withColumnRenamed("set_no", "fold")
     )
 
 
-def _as_real_rows(visits: DataFrame, *keep: str) -> DataFrame:
+def _as_real_rows(visits: DataFrame, *keep: str, features: Features = STANDARD_FEATURES) -> DataFrame:
     return visits.selectExpr(
         *keep,
         "false AS is_synthetic",
         "visit_id AS row_key",
         "string(NULL) AS base_id",
         "string(NULL) AS neighbor_id",
-        *FEATURES,
+        *features.names,
         "los_class",
     )
 
 
-def _bases(long_stays: Neighborhoods) -> DataFrame:
+def _bases(found: Neighborhoods) -> DataFrame:
     """Each set's visits with their running weight (`stop`), and with what a synthetic row takes from them."""
+    numbers, categories = found.features.numbers, found.features.categories
 
     def most_frequent(name: str) -> str:
         values = f"nearest.visit.{name}"
@@ -136,21 +176,20 @@ def _bases(long_stays: Neighborhoods) -> DataFrame:
 
     # One row per set and band, and there are fewer bands than the square root of the visits.
     band_starts = (
-        long_stays.rows.groupBy("set_no", "band")
+        found.rows.groupBy("set_no", "band")
         .agg(*exprs(n="sum(weight)"))
         .selectExpr("set_no", "band", "sum(n) OVER (PARTITION BY set_no ORDER BY band) - n AS start")
     )
-    so_far = "PARTITION BY set_no, band ORDER BY age, base_id ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY set_no, band ORDER BY get(numbers, 0), base_id ROWS UNBOUNDED PRECEDING"
     return (
-        long_stays.rows.selectExpr(
+        found.rows.selectExpr(
             "set_no",
             "band",
             "weight",
             "visit.visit_id AS base_id",
-            "visit.age",
-            "nearest.visit.visit_id AS neighbor_ids",
-            "nearest.visit.age AS neighbor_ages",
-            *map(most_frequent, CATEGORIES),
+            f"cast(array({', '.join(f'visit.{name}' for name in numbers)}) AS array<double>) AS numbers",
+            f"struct({', '.join(f'nearest.visit.{name}' for name in ('visit_id', *numbers))}) AS neighbors",
+            f"struct({', '.join(map(most_frequent, categories))}) AS voted",
         )
         .join(F.broadcast(band_starts), ["set_no", "band"])
         .selectExpr("*", f"start + sum(weight) OVER ({so_far}) AS stop")

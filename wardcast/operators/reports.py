@@ -16,6 +16,7 @@ from wardcast.functions.labels import CLASS_NAMES
 from wardcast.functions.numbers import round_score
 from wardcast.operators.metrics import HEADLINE_METRICS, with_metrics
 from wardcast.schema import CLASSES, LONG
+from wardcast.session import defaults_within, materialize
 
 PER_CLASS_KEY = "per_kelas"
 CLASS_MEASURES = ("precision", "recall", "f1")
@@ -56,9 +57,8 @@ def parse_reports(files: DataFrame) -> DataFrame:
     """Replace json_text by `models`, the file's values by model name; null unless it is one complete JSON object.
 
     `is_current` marks each run's latest readable file of each kind. The functions below take this table.
-    Of a repeated key the last value counts. Spark allows that only by a setting, which is turned on for the session.
+    Of a repeated key the last value counts. Spark allows that only by a setting, so the files are parsed at once.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Parsing [<text>, 0] makes it refuse whatever follows the object.
     values = "try_variant_get(try_parse_json(concat('[', json_text, ',0]')), '$', 'array<variant>')"
     is_alone = r"size(parsed) = 2 AND json_text RLIKE r'\}\s*+\z'"
@@ -66,11 +66,13 @@ def parse_reports(files: DataFrame) -> DataFrame:
     recency = Window.partitionBy("run_id", "report_kind").orderBy(
         F.isnull("models"), F.desc("written_at"), F.desc("file_id")
     )
-    return (
+    parsed = (
         with_columns_once(files.withColumn("parsed", F.expr(values)), {"models": models})
         .drop("parsed", "json_text")
         .withColumn("is_current", (F.row_number().over(recency) == 1) & F.isnotnull("models"))
     )
+    with defaults_within(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(parsed)
 
 
 def unreadable_reports(files: DataFrame) -> DataFrame:

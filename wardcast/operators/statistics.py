@@ -20,9 +20,11 @@ PERINATAL_CHAPTER = "P"
 AGE_PERCENTILES = (5, 25, 50, 75, 95)
 
 
-def by_category(rows: DataFrame, *keep: str | Column) -> DataFrame:
-    """Six rows per row, each with one feature's name and its category."""
-    return rows.unpivot(list(keep), list(CATEGORIES), "feature", "category")
+def by_category(rows: DataFrame, *keep: str | Column, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """One row per row and categorical feature, with the feature's name and its category."""
+    if not categories:
+        return rows.select(*keep, *exprs(feature="''", category="''")).limit(0)
+    return rows.unpivot(list(keep), list(categories), "feature", "category")
 
 
 def count_alike(visits: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import class_counts
 from wardcast.functions.labels import class_name
-from wardcast.models.bundle import load_models
+from wardcast.models.bundle import IncompleteBundleError, load_models
 from wardcast.models.explanations import feature_importance
 from wardcast.models.scoring import for_each_model, holdout_matrices, with_predictions
 from wardcast.models.tree_model import TreeModel
@@ -34,7 +34,7 @@ def evaluate_models(
     Writes the metrics, confusion and importance reports under reports, and the summary confusion_shares.
     Returns each model's headline metrics with the long-stay warning.
     """
-    rows, models = read_holdout(spark, holdout), load_models(spark, bundle).values()
+    rows, models = _holdout_and_models(spark, holdout, bundle)
     matrices, importances = side_by_side(
         spark,
         lambda: materialize(holdout_matrices(rows, models).withColumn("run_name", F.lit(run_name))),
@@ -65,7 +65,7 @@ def estimate_importance(
 
     Writes the importance report under reports. Returns one row per model and feature.
     """
-    rows, models = read_holdout(spark, holdout), load_models(spark, bundle).values()
+    rows, models = _holdout_and_models(spark, holdout, bundle)
     importances = _sampled_importances(rows, models, run_name, sample_size)
     add_reports(reports.importance_documents(importances), f"{output}/reports")
     return importances.selectExpr("model_name", "feature", "n_rows AS n_sampled", "importance", "importance_rank")
@@ -78,9 +78,9 @@ def tune_cutoff(
 
     Returns one row per model and cut-off, in tenths of a percent.
     """
-    rows = read_holdout(spark, holdout)
+    rows, models = _holdout_and_models(spark, holdout, bundle)
     return for_each_model(
-        load_models(spark, bundle).values(),
+        models,
         lambda model: metrics.long_stay_cutoffs(
             with_predictions(model.cells(rows, *class_counts()), model), min_recall
         ),
@@ -135,7 +135,7 @@ def compare_runs(spark: SparkSession, report_files: str, output: str) -> DataFra
 
     Writes the summaries unreadable_files and runs_without_metrics.
     """
-    files = materialize(reports.parse_reports(_read_report_files(spark, report_files)))
+    files = reports.parse_reports(_read_report_files(spark, report_files))
     write_summaries(
         output,
         unreadable_files=reports.unreadable_reports(files),
@@ -159,3 +159,9 @@ def _read_report_files(spark: SparkSession, path: str) -> DataFrame:
     if holds_reports(spark, path):
         return read_reports(spark, path)
     return conform(read_table(spark, path, "The table of reports"), REPORT_FILES, "The table of reports")
+
+
+def _holdout_and_models(spark: SparkSession, holdout: str, bundle: str) -> tuple[DataFrame, list[TreeModel]]:
+    if not (models := list(load_models(spark, bundle).values())):
+        raise IncompleteBundleError(f"There is no model at {bundle}")
+    return read_holdout(spark, holdout, models[0].features), models

@@ -1,6 +1,6 @@
 """Jobs that prepare training data, fit models and save them as bundles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,20 @@ from wardcast.models.bundle import Bundle, load_bundle, new_vocabulary
 from wardcast.models.forest import fit_forest
 from wardcast.models.forest_nodes import ForestSetting
 from wardcast.models.grid import AGE_BINS
-from wardcast.models.scoring import PROBABILITIES, for_each_model, with_predictions
+from wardcast.models.scoring import PROBABILITIES, for_each_model, score_rows, with_predictions
 from wardcast.models.search import BOOSTING_GRID, FOREST_GRID, search_boosting, search_forest, search_sets
 from wardcast.models.training_data import OVERSAMPLED, PLAIN, TrainingData, prepare
 from wardcast.models.tree_model import BOOSTING, FAMILIES, FOREST, TreeModel
 from wardcast.operators import metrics
 from wardcast.operators.encoding import Vocabulary, fit_vocabulary
+from wardcast.operators.features import select_features, with_patient_history
 from wardcast.operators.folds import N_FOLDS, TEST_FOLD, refold_training, with_folds, with_holdout
-from wardcast.operators.oversampling import fold_sets
+from wardcast.operators.oversampling import fold_sets, oversample_classes
 from wardcast.plans.maintenance import check_same_scores
-from wardcast.schema import CATEGORIES, CLASSES, DEFAULT_SEED, FEATURES
+from wardcast.schema import CATEGORIES, CLASSES, DEFAULT_SEED, FEATURES, STANDARD_FEATURES, VISITS, Features
 from wardcast.session import materialize, side_by_side
 from wardcast.sources.folder import new_edition
-from wardcast.sources.tables import read_visits, write_csv, write_parquet, write_summaries
+from wardcast.sources.tables import read_table, read_visits, with_types, write_csv, write_parquet, write_summaries
 
 TRAINING_COLUMNS = ("visit_id", "patient_id", *FEATURES, "los_class")
 DEFAULT_SETTINGS = {BOOSTING: BoostingSetting(), FOREST: ForestSetting()}
@@ -41,6 +42,33 @@ def save_vocabulary(spark: SparkSession, visits: str, output: str) -> DataFrame:
         return entries
 
 
+def add_patient_history(spark: SparkSession, visits: str, output: str) -> DataFrame:
+    """Give every visit what was known at its admission about the patient's earlier stays, as further features.
+
+    Writes and returns visits.parquet, with n_prior, n_prior_long, prior_days, last_los and days_since_last.
+    """
+    rows = with_types(read_table(spark, visits, "The visit table"), VISITS)
+    with new_edition(spark, output) as edition:
+        return write_parquet(with_patient_history(rows), f"{edition.path}/visits.parquet")
+
+
+def oversample_visits(
+    spark: SparkSession,
+    visits: str,
+    numbers: Sequence[str] = STANDARD_FEATURES.numbers,
+    categories: Sequence[str] = CATEGORIES,
+    targets: Mapping[int, int] | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Grow stay classes to chosen sizes with synthetic visits, over chosen numeric and categorical features.
+
+    By default every class is grown to the size of the largest. Returns the real and the synthetic rows.
+    """
+    features = Features.of((*numbers, *categories), categories)
+    rows = select_features(read_table(spark, visits, "The visit table"), features, keep=["visit_id"])
+    return oversample_classes(rows, features, targets, seed)
+
+
 def split_holdout(spark: SparkSession, visits: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Set a fifth of the visits aside by patient, and encode both sides with codes from the train side.
 
@@ -163,6 +191,59 @@ def train_models(
     )
 
 
+def train_on_features(
+    spark: SparkSession,
+    visits: str,
+    bundle: str,
+    features: Sequence[str] = FEATURES,
+    categories: Sequence[str] | None = None,
+    label: str = "los_class",
+    oversample: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train both families on a chosen list of features, and save that list with them.
+
+    Features are columns of the visit table, or admit_hour and admit_month. Those among `categories` get codes, by
+    default those that a standard visit table holds as text, and all others are numbers. Oversampling needs every long
+    stay's numbers; without it, a missing number counts as larger than any. See train_on_split for what is saved.
+    """
+    if categories is None:
+        categories = [name for name in features if VISITS.get(name) == "string"]
+    chosen = Features.of(features, categories)
+    rows = select_features(read_table(spark, visits, "The visit table"), chosen, label)
+    return train_on_split(with_holdout(rows, seed=seed), bundle, chosen, label, oversample, seed)
+
+
+def train_on_split(
+    split: DataFrame,
+    bundle: str,
+    features: Features,
+    label: str = "los_class",
+    oversample: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit both families with their default settings on the train side of a split, by the given features.
+
+    Publishes the models, their vocabulary, the features with their kinds and holdout.csv as one bundle, whose active
+    model is the better on the test side. Writes the summary fits, with each model's test macro-F1 and long-stay recall.
+    Returns every visit's predictions by the reloaded models, which go by the saved features alone.
+    """
+    spark = split.sparkSession
+    data = prepare(split, [OVERSAMPLED if oversample else PLAIN], seed, features=features)
+    models = fit_both(data)
+    matrices = materialize(for_each_model(models, lambda model: split_matrices(data, model)))
+    notes = {family: _default_notes(family) for family in FAMILIES} | {"label": label}
+    trained = Bundle({model.name: model for model in models}, data.vocabulary, _best_on_test(matrices), notes)
+    with new_edition(spark, bundle) as edition:
+        _write_holdout(data.vocabulary.encode(split), edition.path, features)
+        trained.write_into(edition)
+    measured = metrics.with_metrics(matrices.where("split_name = 'test'"))
+    write_summaries(bundle, fits=measured.select("model_name", "n_rows", "f1_macro", "long_recall"))
+    saved = load_bundle(spark, bundle)
+    predicted = for_each_model(saved.models.values(), lambda model: score_rows(split, saved, model))
+    return predicted.select("visit_id", "model_name", "los_class", "split_name", *PROBABILITIES, "predicted_class")
+
+
 def fit_default(data: TrainingData, family: str) -> TreeModel:
     """A family's model with its default setting, on the first training set."""
     setting = DEFAULT_SETTINGS[family]
@@ -199,6 +280,6 @@ def _split_sizes(counts: DataFrame) -> DataFrame:
     return counts.groupBy("split_name").agg(*exprs(n_visits="sum(n)"), *class_counts(weight="n"))
 
 
-def _write_holdout(encoded: DataFrame, output: str) -> None:
-    rows = encoded.where("split_name = 'test'").selectExpr("xxhash64(visit_id) AS row_id", *FEATURES, "los_class")
+def _write_holdout(encoded: DataFrame, output: str, features: Features = STANDARD_FEATURES) -> None:
+    rows = encoded.where("split_name = 'test'").selectExpr("xxhash64(visit_id) AS row_id", *features.names, "los_class")
     write_csv(rows, f"{output}/holdout.csv")

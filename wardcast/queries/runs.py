@@ -185,7 +185,7 @@ STORED_CLASS_METRICS_SQL = f"""
 
 def report_confusion_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's current confusion report, flattened into cells with their share of the actual class."""
-    matrices = reports.stored_matrices(reports.parse_reports(load(spark, sf_dir, "report_files")))
+    matrices = reports.stored_matrices(_parsed_reports(spark, sf_dir, "confusion"))
     return metrics.confusion_cells(matrices, ["run_id", "model_name"])
 
 
@@ -200,7 +200,7 @@ STORED_CONFUSION_SQL = rf"""
 
 def report_importance_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's current importance report, with the features ranked within each model."""
-    return reports.stored_importances(reports.parse_reports(load(spark, sf_dir, "report_files")))
+    return reports.stored_importances(_parsed_reports(spark, sf_dir, "importance"))
 
 
 STORED_IMPORTANCES_SQL = f"""
@@ -232,3 +232,7 @@ REPORT_COMPARISON_SQL = f"""
 
 def _test_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.logged_test_matrices(load(spark, sf_dir, "prediction_log"))
+
+
+def _parsed_reports(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
+    return reports.parse_reports(load(spark, sf_dir, "report_files").where(f"report_kind = '{kind}'"))

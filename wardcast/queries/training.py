@@ -1,19 +1,27 @@
 """Queries that split, encode and oversample the stored visits, and fit models on them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.models.bundle import load_vocabulary
 from wardcast.models.tree_model import BOOSTING, FOREST
 from wardcast.operators import encoding, oversampling
-from wardcast.operators.folds import with_folds
+from wardcast.operators.features import HISTORY_FEATURES, select_features
+from wardcast.operators.folds import with_folds, with_holdout
 from wardcast.operators.neighbors import nearest_neighbors
 from wardcast.plans import experiments, maintenance, training
 from wardcast.plans.stages import run_stages
 from wardcast.queries import sql_fragments as sql
-from wardcast.schema import LONG
-from wardcast.session import work_folder
+from wardcast.schema import CATEGORIES, FEATURES, LONG, Features
+from wardcast.session import side_by_side, work_folder
 from wardcast.sources.tables import load, table_path
 
+FEATURE_LISTS = {
+    "extended": Features.of((*FEATURES, "diagnosis_code", "admit_hour"), (*CATEGORIES, "diagnosis_code")),
+    "minimal": Features.of(("diagnosis_code", "admit_hour"), ["diagnosis_code"]),
+}
+
 
 def stratified_group_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every visit's fold: five folds with a similar class mix that keep each patient's visits together."""
@@ -77,6 +85,28 @@ def oversample_long_stays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return oversampling.oversample(load(spark, sf_dir, "visit_history"))
 
 
+def oversample_to_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All visits, and the synthetic ones that grow every class to the largest, over two numbers and four categories."""
+    numbers, categories = ("age", "admit_hour"), ("chapter", "ward", "care_type", "arrival_mode")
+    return training.oversample_visits(spark, _visits(sf_dir), numbers, categories)
+
+
+def patient_history_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every visit, what was known at its admission about the patient's earlier stays."""
+    visits = training.add_patient_history(spark, _visits(sf_dir), work_folder(spark, "history-features"))
+    return visits.select("visit_id", "patient_id", *HISTORY_FEATURES)
+
+
+PATIENT_HISTORY_SQL = """
+    WITH known AS (SELECT *, admitted_at + to_days(los + 1) AS known_at FROM visit_history)
+    SELECT v.visit_id, v.patient_id, count(k.known_at) AS n_prior, count(*) FILTER (k.los_class = 2) AS n_prior_long,
+        coalesce(sum(k.los), 0)::BIGINT AS prior_days,
+        first(k.los ORDER BY k.known_at DESC, k.visit_id DESC) AS last_los,
+        ((epoch_us(v.admitted_at) - epoch_us(max(k.known_at))) // 86400000000)::INT AS days_since_last
+    FROM visit_history v LEFT JOIN known k ON k.patient_id = v.patient_id AND k.known_at <= v.admitted_at
+    GROUP BY v.visit_id, v.patient_id, v.admitted_at"""
+
+
 def resampled_fold_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sizes of the five stored cross-validation sets, whose train sides are oversampled."""
     return training.write_fold_sets(spark, _visits(sf_dir), work_folder(spark, "folds"))
@@ -107,6 +137,17 @@ def train_stay_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.train_models(spark, _visits(sf_dir), work_folder(spark, "bundle"))
 
 
+def train_on_chosen_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every visit's predictions by both families, fitted on one split with a longer and with a shorter feature list."""
+    split = with_holdout(select_features(load(spark, sf_dir, "visit_history"), FEATURE_LISTS["extended"]))
+
+    def train(list_name: str) -> DataFrame:
+        predicted = training.train_on_split(split, work_folder(spark, "bundle"), FEATURE_LISTS[list_name])
+        return predicted.selectExpr("visit_id", f"'{list_name}' AS list_name", "* EXCEPT (visit_id)")
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(train, name) for name in FEATURE_LISTS)))
+
+
 def oversampling_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every visit's prediction by boosted trees fitted with and without oversampling."""
     return experiments.compare_oversampling(spark, _visits(sf_dir), work_folder(spark, "oversampling"))

@@ -1,6 +1,7 @@
 """Column names, stay classes and the declared schema of every table."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,14 @@ CLASS_SUFFIXES = ("short", "medium", "long")
 
 DEFAULT_SEED = 42
 
+# Columns that training and scoring keep beside the features, and whose names no feature can therefore have.
+_WORKING_COLUMNS = (
+    *("visit_id", "patient_id", "los_class", "split_name", "fold", "lot", "salt", "set_no", "held_out", "oversampled"),
+    *("n", "n_train", "n_check", "cell", "copy_no", "stands_for", "is_synthetic", "row_key", "base_id", "neighbor_id"),
+    *("has_unknown", "totals", "probabilities", "predicted_class", "model_name"),
+    *(f"{prefix}_{suffix}" for prefix in ("n", "p") for suffix in CLASS_SUFFIXES),
+)
+
 # Headers of the hospital's admission export, with their standard names.
 EXPORT_HEADERS = {
     "rm": "patient_id",
@@ -129,6 +138,53 @@ class MissingColumnsError(ValueError):
         super().__init__(f"{subject} lacks the columns: {', '.join(self.missing)}")
 
 
+@dataclass(frozen=True)
+class Features:
+    """A model's inputs in order. Those that are `categories` get codes, and all others are numbers."""
+
+    names: tuple[str, ...]
+    categories: tuple[str, ...]
+
+    @classmethod
+    def of(cls, names: Iterable[str], categories: Iterable[str]) -> "Features":
+        """A checked feature list. The order in which the categories are given does not matter."""
+        names, categories = tuple(names), set(categories)
+        features = cls(names, tuple(name for name in names if name in categories))
+        if not names or len({name.lower() for name in names}) < len(names):
+            raise ValueError(f"A model needs one or more different features, not {list(names)}")
+        if unlisted := sorted(categories.difference(names)):
+            raise ValueError(f"These categories are not among the features: {', '.join(unlisted)}")
+        taken = {*_WORKING_COLUMNS, *features.bands, *features.codes}
+        if unfit := [name for name in names if not (name.isascii() and name.isidentifier()) or name.lower() in taken]:
+            raise ValueError(f"These columns need other names to serve as features: {', '.join(unfit)}")
+        return features
+
+    @property
+    def numbers(self) -> tuple[str, ...]:
+        return tuple(name for name in self.names if name not in self.categories)
+
+    @property
+    def bands(self) -> tuple[str, ...]:
+        """The working columns that say between which two cuts each number lies."""
+        return tuple(f"{name}_band" for name in self.numbers)
+
+    @property
+    def codes(self) -> tuple[str, ...]:
+        return tuple(f"{name}_code" for name in self.categories)
+
+    @property
+    def coded(self) -> tuple[str, ...]:
+        """The columns that a model reads from rows which have their codes beside their category texts."""
+        return tuple(f"{name}_code" if name in self.categories else name for name in self.names)
+
+    @property
+    def schema(self) -> Schema:
+        return {name: "string" if name in self.categories else "double" for name in self.names}
+
+
+STANDARD_FEATURES = Features(FEATURES, CATEGORIES)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], subject: str) -> None:
     """Fail before any work is done, naming every absent column. Like Spark, this ignores case."""
     present = {name.lower() for name in rows.columns}

@@ -4,8 +4,9 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -25,10 +26,25 @@ def build_session(app_name: str = "wardcast", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement.
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def defaults_within(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """SQL settings for the work done within, unless the user has chosen others."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary folder."""
     context = spark.sparkContext
@@ -54,9 +70,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def for_short_queries(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which is set up for hundreds of short queries of known shape.
+
+    Planning such a query anew after each stage takes longer than running it. The caller's session stays as it is.
+    """
+    spark, name = rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.codegen.wholeStage", False)
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.schema import HOLDOUT_ROWS, TABLES, VISITS, Schema, quoted, require_columns
+from wardcast.schema import STANDARD_FEATURES, TABLES, VISITS, Features, Schema, quoted, require_columns
 from wardcast.session import side_by_side
 from wardcast.sources.folder import Folder, current_edition
 from wardcast.sources.monthly import MonthlyTable
@@ -77,9 +77,10 @@ def read_period(spark: SparkSession, path: str, period: str) -> DataFrame:
     return table.read([period]) if table.exists() else spark.read.parquet(f"{path}/period={period}")
 
 
-def read_holdout(spark: SparkSession, path: str) -> DataFrame:
+def read_holdout(spark: SparkSession, path: str, features: Features = STANDARD_FEATURES) -> DataFrame:
     """Encoded rows with their true classes."""
-    return conform(read_table(spark, path, "The holdout"), HOLDOUT_ROWS, "The holdout")
+    columns = {"row_id": "bigint", **features.schema, **dict.fromkeys(features.categories, "int"), "los_class": "int"}
+    return conform(read_table(spark, path, "The holdout"), columns, "The holdout")
 
 
 def read_csv(
