@@ -13,7 +13,7 @@ from wardcast.schema import EXPORT_HEADERS, PREDICTION_LOG, RAW_COLUMNS, TABLES
 from wardcast.sources.folder import Manifests
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.streaming import admissions, predictions
-from wardcast.streaming.runner import replay, stream_defaults, watch_folder
+from wardcast.streaming.runner import replay, watch_folder
 
 
 class Feed:
@@ -66,6 +66,26 @@ def test_a_late_first_line_replaces_or_removes_a_visit(spark, tmp_path, output,
     assert sorted(map(tuple, visits)) == [(1, "replaced", 9), (12, None, 1)]
 
 
+def test_the_state_store_decides_and_names_the_months_to_retract_from(spark, tmp_path, output):
+    def in_month(month: int, source_row: int, visit_id: str, **changes) -> dict:
+        return line(source_row, visit_id, admitted=f"2024-0{month}-05 08:00:00", **changes)
+
+    lines = Feed(spark, tmp_path, "admission_lines")
+    lines.deliver(in_month(1, 10, "moves"), in_month(2, 11, "untouched"), in_month(2, 5, "barred", usia="?"))
+    admissions.maintain_visits(lines.stream, output).awaitTermination()
+    # Spoilt on purpose, so that any attempt to look for a visit in February fails.
+    (february,) = tmp_path.glob("output/visits/months/*/period=2024-02/*/*.parquet")
+    february.write_bytes(b"spoilt by the test")
+    lines.deliver(in_month(3, 1, "moves"), in_month(3, 6, "barred"))
+    admissions.maintain_visits(lines.stream, output).awaitTermination()
+
+    visits = MonthlyTable(spark, f"{output}/visits")
+    assert sorted(visits.folders) == ["2024-02", "2024-03"]
+    assert visits.read(["2024-03"]).select("visit_id", "source_row").collect() == [("moves", 1)]
+    state = spark.read.format("statestore").load(f"{output}/checkpoint").select("key.visit_id")
+    assert sorted(visit_id for (visit_id,) in state.collect()) == ["barred", "moves", "untouched"]
+
+
 def test_an_alert_is_withdrawn_and_an_emptied_month_disappears(spark, tmp_path, output, crash_and_resume):
     def alerts() -> dict:
         return dict(MonthlyTable(spark, f"{output}/alerts").read().select("period", "alert").collect())
@@ -175,17 +195,22 @@ def test_workbooks_are_loaded_once_even_when_empty_ones_come_alone(spark, tmp_pa
     assert sorted(row.file_name for row in rejected) == ["2.xlsx", "4.xlsx"]
 
 
-def test_empty_files_are_found_once_when_the_streams_log_is_compacted(spark, tmp_path, output):
+def test_files_of_any_name_are_found_once_even_if_a_batch_dies(spark, tmp_path, output, monkeypatch):
+    def die(*_):
+        raise RuntimeError("killed by the test")
+
     (tmp_path / "in box").mkdir()
     names = ["a b+c.xlsx", "50%.xlsx", "é.xlsx"]
     for name in names:
         (tmp_path / "in box" / name).touch()
     (tmp_path / "in box" / "not empty+%20é.xlsx").write_bytes(b"x")
-    with stream_defaults(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-        admissions.load_workbooks(spark, f"{tmp_path}/in box", output, files_per_batch=1).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed by the test"):
+        patch.setattr(admissions, "write_parquet", die)
+        admissions.load_workbooks(spark, f"{tmp_path}/in box", output, files_per_batch=1)
+    admissions.load_workbooks(spark, f"{tmp_path}/in box", output, files_per_batch=1).awaitTermination()
     rejected = spark.read.parquet(f"{output}/rejected_files").collect()
     assert sorted(row.file_name for row in rejected) == sorted([*names, "not empty+%20é.xlsx"])
-    assert all(row.received_at for row in rejected) and list(tmp_path.glob("output/checkpoint/sources/0/*.compact"))
+    assert all(row.received_at for row in rejected) and sorted(row.batch_no for row in rejected) == [0, 1, 2, 3]
 
 
 def test_a_replay_takes_several_batches(spark, small_tables, tmp_path):

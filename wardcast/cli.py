@@ -6,7 +6,7 @@ A command's arguments are those of its job function, so the two cannot drift apa
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,7 @@ COMMANDS: dict[str, Callable] = {
     "quarantine": cleaning.quarantine_lines,
     "store-history": history.store_history,
     "merge-export": history.merge_export,
+    "rebucket": history.rebucket,
     "load-increment": history.load_increment,
     "refresh-ward-load": history.refresh_ward_load,
     "capacity": history.publish_capacity_report,
@@ -36,11 +37,14 @@ COMMANDS: dict[str, Callable] = {
     "month": history.view_month,
     "export-visits": history.export_visits,
     "vocabulary": training.save_vocabulary,
+    "patient-history": training.add_patient_history,
+    "oversample": training.oversample_visits,
     "split": training.split_holdout,
     "fold-sets": training.write_fold_sets,
     "fit": training.fit_model,
     "search": training.search_settings,
     "train": training.train_models,
+    "train-features": training.train_on_features,
     "compare-oversampling": experiments.compare_oversampling,
     "out-of-fold": experiments.predict_out_of_fold,
     "backtest": experiments.backtest,
@@ -53,11 +57,13 @@ COMMANDS: dict[str, Callable] = {
     "champions": evaluation.record_champions,
     "compare-runs": evaluation.compare_runs,
     "score": scoring.score_table,
+    "score-visits": scoring.score_visits,
     "score-with-champions": scoring.score_with_champions,
     "encode": scoring.encode_table,
     "score-files": scoring.score_files,
     "validate-files": scoring.validate_files,
     "answer-forms": scoring.answer_forms,
+    "forecast-beds": scoring.forecast_beds,
     "update-scores": scoring.update_scores,
     "swap-model": scoring.swap_model,
     "stream-visits": admissions.maintain_visits,
@@ -124,6 +130,18 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind in (int, float, str, int | None, str | None):
         value_type = getattr(kind, "__args__", [kind])[0]
         command.add_argument(flag, type=value_type, default=default, help="default: %(default)s")
+    elif kind in (Sequence[str], Sequence[str] | None):
+        command.add_argument(flag, type=_names, default=default, metavar="NAME,...", help="default: %(default)s")
+    elif kind == Mapping[int, int] | None:
+        command.add_argument(flag, type=_sizes, metavar="CLASS=SIZE,...")
+
+
+def _names(text: str) -> list[str]:
+    return text.replace(",", " ").split()
+
+
+def _sizes(text: str) -> dict[int, int]:
+    return dict(map(int, pair.split("=")) for pair in _names(text))
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:

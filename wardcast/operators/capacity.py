@@ -13,10 +13,12 @@ from wardcast.functions.expressions import class_counts, exprs
 from wardcast.functions.labels import month_label
 from wardcast.functions.numbers import round_quotient
 from wardcast.functions.stays import month_period
-from wardcast.schema import LONG
+from wardcast.schema import CLASS_SUFFIXES, CLASSES, LONG
 from wardcast.session import materialize
 
 ALERT_SHARE = 0.1
+# The longest stay that cleaning keeps uses a bed on so many dates.
+FORECAST_DAYS = 19
 
 _ALL_CLASSES = "n_short + n_medium + n_long"
 
@@ -116,6 +118,37 @@ def daily_census(visits: DataFrame) -> DataFrame:
     )
 
 
+def staying_shares(visits: DataFrame, n_days: int = FORECAST_DAYS) -> list[list[float]]:
+    """Per class and day since admission, the share of its visits that still use a bed. All do on day 0."""
+    stays = visits.where(f"los_class IN {CLASSES}").groupBy("los_class", F.expr(f"least(greatest(los, 0), {n_days})"))
+    counts = [[0] * (n_days + 1) for _ in CLASSES]
+    for k, days, n in stays.count().collect():
+        counts[k][days] = n
+    return [[1.0, *(sum(own[day + 1 :]) / max(sum(own), 1) for day in range(1, n_days))] for own in counts]
+
+
+def expected_census(forecasts: DataFrame, shares: list[list[float]]) -> DataFrame:
+    """The beds that each ward can expect to have in use on each date, and the long stays' part of them.
+
+    A scored form starts on the date of submitted_at. Its chance of using a bed some days later is the staying share of
+    each class, weighted by the form's probability of that class. Forms are summed before they are spread over dates.
+    """
+    expected = {f"n_{suffix}": f"sum(p_{suffix})" for suffix in CLASS_SUFFIXES}
+    starts = forecasts.groupBy("ward", F.to_date("submitted_at").alias("admitted_on")).agg(
+        *exprs(n="count(*)", **expected)
+    )
+    beds = [F.col(name) * F.lit(own)[F.col("day")] for name, own in zip(expected, shares)]
+    return (
+        starts.selectExpr("*", f"explode(sequence(0, {len(shares[0]) - 1})) AS day")
+        .groupBy("ward", *exprs(census_date="date_add(admitted_on, day)"))
+        .agg(
+            *exprs(n_admitted="sum(if(day = 0, n, 0))"),
+            F.sum(sum(beds)).alias("expected_beds"),
+            F.sum(beds[LONG]).alias("expected_long_beds"),
+        )
+    )
+
+
 def predicted_ward_load(scored_uploads: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:
     """Predicted stays per upload month and ward, with the number of long stays that the probabilities imply."""
     return (

@@ -112,8 +112,12 @@ def deciding_lines(
     export: DataFrame, order: Sequence[str] = INPUT_ORDER, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The deciding line of every visit in a raw export, with the visit columns and is_usable."""
-    deciding = with_features(first_per_visit(eligible_lines(export, rules), order), rules)
-    return deciding.withColumn("is_usable", rules.complete() & F.isnotnull("age"))
+    return as_visits(first_per_visit(eligible_lines(export, rules), order), rules)
+
+
+def as_visits(eligible: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Eligible lines with the visit columns, and whether a visit that they decide `is_usable`."""
+    return with_features(eligible, rules).withColumn("is_usable", rules.complete() & F.isnotnull("age"))
 
 
 def clean_visits(

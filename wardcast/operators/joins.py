@@ -9,7 +9,6 @@ from wardcast.schema import quoted
 from wardcast.session import materialize
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_HASHES = 5_000_000
 SALTS = 1024
 
 
@@ -34,18 +33,6 @@ def look_up(
     return join_on(salted, copies, [*keys, "salt"], how).drop("salt")
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
-    """A large table cut down, ahead of a join, to about the rows whose keys are among the `n_wanted` given rows.
-
-    Few keys are broadcast as hashes, which spares the table its shuffle. For many, the table is left whole.
-    """
-    if n_wanted > MAX_BROADCAST_HASHES:
-        return table
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS key_hash"
-    hashes = F.broadcast(wanted.selectExpr(key_hash))
-    return table.selectExpr("*", key_hash).join(hashes, "key_hash", "left_semi").drop("key_hash")
-
-
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join on columns of the same names in which null equals null."""
     same_keys = F.expr(" AND ".join(f"asking.{quoted(key)} <=> entry.{quoted(key)}" for key in keys))

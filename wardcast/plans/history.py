@@ -14,7 +14,7 @@ from wardcast.operators.joins import look_up
 from wardcast.plans.cleaning import read_export
 from wardcast.schema import VISITS, ddl
 from wardcast.session import materialize, side_by_side
-from wardcast.sources.keyed import KeyedTable
+from wardcast.sources.merges import apply_changes, merge
 from wardcast.sources.monthly import MonthlyTable, by_month
 from wardcast.sources.tables import (
     conform,
@@ -72,27 +72,32 @@ def view_month(
     return capacity.capacity_report(capacity.filter_period(rows, period), alert_share).drop("is_latest")
 
 
-def visit_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["visit_id"])
-
-
 def store_history(spark: SparkSession, visits: str, table: str) -> DataFrame:
     """Start a stored visit table, with one folder per month, from a plain one. An existing table is left alone."""
-    history = visit_table(spark, table)
+    history = MonthlyTable(spark, table)
     if not history.exists():
-        history.merge(with_period(read_visits(spark, visits)).selectExpr("*", "'kept' AS origin", "1 AS version"))
+        rows = with_period(read_visits(spark, visits)).selectExpr("*", "'kept' AS origin", "1 AS version")
+        apply_changes(history, rows, rows.limit(0), ["visit_id"])
     return history.read()
 
 
+def rebucket(spark: SparkSession, table: str, n_buckets: int = 64) -> None:
+    """Rewrite a stored table that has outgrown its buckets, so that a merge rewrites less of each month."""
+    stored = MonthlyTable(spark, table)
+    if stored.key is None:
+        raise ValueError(f"No table with a key is stored at {table}")
+    stored.bucket_by(stored.key, n_buckets)
+
+
 def merge_export(spark: SparkSession, lines: str, table: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Merge the clean visits of an export into a stored visit table, so that corrections replace old rows.
 
     Returns the stored visits with their origin in this merge: 'inserted', 'updated' or 'kept'.
     """
-    history = visit_table(spark, table)
+    history = MonthlyTable(spark, table)
     visits = with_period(cleaning.clean_visits(read_export(spark, lines), rules=rules)).where("visit_id IS NOT NULL")
     updates = visits.selectExpr("*", "'inserted' AS origin", f"{history.version + 1} AS version")
-    history.merge(updates, on_replace={"origin": "'updated'"})
+    merge(history, updates, "visit_id", on_replace={"origin": "'updated'"})
     return history.read().selectExpr(*VISITS, f"if(version = {history.version}, origin, 'kept') AS origin")
 
 
@@ -110,19 +115,6 @@ def refresh_ward_load(spark: SparkSession, table: str, report: str) -> DataFrame
     return load.read()
 
 
-def merge_deciding_lines(
-    table: KeyedTable, export: DataFrame, columns: tuple[str, ...], rules: CleaningRules = DEFAULT_RULES, **notes
-) -> None:
-    """Let raw lines compete with the deciding lines stored so far; the lowest source_row wins.
-
-    Lines that make their visit unusable are stored too, marked by is_usable, because they must go on
-    beating later lines. Merging the same lines again changes nothing.
-    """
-    deciding = with_period(cleaning.deciding_lines(export, rules=rules))
-    rows = deciding.selectExpr(*columns, "is_usable", "period")
-    table.merge(rows, replace_if="new.source_row < stored.source_row", **notes)
-
-
 def load_increment(
     spark: SparkSession, lines: str, table: str, until: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -131,8 +123,11 @@ def load_increment(
     A ledger records each loaded exported_at with its number of lines, so an export that has gained lines is loaded
     again. The ledger is published together with the rows, so a stopped run is simply started again. Returns the
     stored visits.
+
+    New lines compete with the stored ones, and the lowest source_row wins. Lines that make their visit unusable are
+    stored too, marked by is_usable, because they must go on beating later lines.
     """
-    export, visits = read_export(spark, lines), visit_table(spark, table)
+    export, visits = read_export(spark, lines), MonthlyTable(spark, table)
     if until:
         export = export.where(f"exported_at <= TIMESTAMP_NTZ '{datetime.fromisoformat(until)}'")
     present = export.groupBy("exported_at").agg(*exprs(n_lines="count(*)"))
@@ -144,7 +139,8 @@ def load_increment(
         loaded.union(due).hint("rebalance").write.parquet(f"{table}/{ledger}")
         recent = export.where(F.isnull("exported_at") | (F.col("exported_at") >= F.lit(earliest).cast("timestamp_ntz")))
         increment = look_up(recent, due.select("exported_at"), ["exported_at"], "source_row")
-        merge_deciding_lines(visits, increment, DECIDING_LINE_COLUMNS, rules, ledger=ledger)
+        deciding = cleaning.deciding_lines(increment, rules=rules).selectExpr(*DECIDING_LINE_COLUMNS, "is_usable")
+        merge(visits, with_period(deciding), "visit_id", replace_if="new.source_row < stored.source_row", ledger=ledger)
     return visits.read().where("is_usable").selectExpr(*DECIDING_LINE_COLUMNS)
 
 

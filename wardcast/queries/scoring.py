@@ -11,6 +11,7 @@ from wardcast.plans.evaluation import record_champions
 from wardcast.plans.scoring import (
     answer_forms,
     encode_table,
+    forecast_beds,
     score_table,
     score_with_champions,
     swap_model,
@@ -193,5 +194,26 @@ FORECAST_VERSUS_ACTUAL_SQL = f"""
     FROM ({CLEAN_VISITS_SQL}) LEFT JOIN latest USING (visit_id) GROUP BY ALL"""
 
 
+def forecast_bed_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The beds that each ward can expect to have in use on each date, from the predictions made at admission."""
+    forms, visits = table_path(sf_dir, "intake_forms"), table_path(sf_dir, "visit_history")
+    return forecast_beds(spark, forms, visits, sf_dir, work_folder(spark, "beds"))
+
+
+BED_FORECAST_SQL = f"""
+    WITH kept AS (
+        SELECT ward, submitted_at::DATE AS admitted_on, [p_short, p_medium, p_long] AS p
+        FROM (SELECT DISTINCT * FROM intake_forms) JOIN {sql.predictions(_VALID_FORMS)} ON form_id = row_id
+        QUALIFY visit_id IS NULL
+            OR row_number() OVER (PARTITION BY visit_id ORDER BY submitted_at DESC, form_id DESC) = 1
+    ), shares AS (
+        SELECT k, d::INT AS day, if(d = 0, 1, coalesce(avg((los > d)::INT), 0)) AS share
+        FROM range(3) classes(k) CROSS JOIN range(19) days(d) LEFT JOIN visit_history ON los_class = k GROUP BY k, d
+    )
+    SELECT ward, admitted_on + day AS census_date, count(*) FILTER (day = 0 AND k = 0) AS n_admitted,
+        sum(p[k + 1] * share) AS expected_beds, sum(p[k + 1] * share) FILTER (k = 2) AS expected_long_beds
+    FROM kept, shares GROUP BY ALL"""
+
+
 def _scored_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_uploads(load(spark, sf_dir, "upload_rows"), load_bundle(spark, sf_dir))

@@ -39,10 +39,10 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or ()
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes of each file that matches a glob pattern, by its path within this folder."""
+    def paths(self, pattern: str) -> list[str]:
+        """The paths within this folder of the entries that match a glob pattern of any depth."""
         matches, depth = self._files.globStatus(self._child(pattern)) or (), pattern.count("/") + 1
-        return {"/".join(status.getPath().toString().split("/")[-depth:]): status.getLen() for status in matches}
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""

@@ -1,25 +1,26 @@
-"""A Parquet table with folders per month, whose updates are all or nothing.
+"""A Parquet table that is partitioned by month and by bucket of a key, and whose updates are all or nothing.
 
-Overwriting month folders in place would lose rows when a job stops halfway, and would leave a month that
-has lost all its rows. So an update writes to new folders and then publishes a numbered manifest that names
-the current files of every month. Nothing is ever deleted.
+Overwriting partitions in place would lose rows when a job stops halfway, and would leave a partition that has lost all
+its rows. So an update writes the partitions that it changes to a new folder, and then publishes a numbered manifest
+that points each partition to its current folder. Nothing is ever deleted.
 
-    <path>/months/write_id=<id>/period=<yyyy-MM>/*.parquet
+    <path>/months/write_id=<id>/period=<yyyy-MM>/bucket=<number>/*.parquet
     <path>/manifests/<version>.json
 """
 
-import hashlib
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.schema import ddl, quoted
 from wardcast.sources.folder import Folder, Manifests
 
-# Once a month has this many small files, its next write takes them in.
-MAX_SMALL_FILES = 16
-SMALL_FILE_BYTES = 16 << 20
+# What Spark calls the folder of a null partition value.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
+type Partition = tuple[str, int]
 
 
 class MonthlyTable:
@@ -30,15 +31,18 @@ class MonthlyTable:
         self._spark = spark
         self._months = f"{path}/months"
         self._manifests = Manifests(spark, path)
+        if "files" in self._manifests.current:
+            raise ValueError(f"The table at {path} has the layout of an earlier version, and must be built again")
+        self.key, self.n_buckets = self._manifests.current.get("buckets", (None, 1))
 
     @property
     def version(self) -> int:
         return self._manifests.version
 
     @property
-    def files(self) -> dict[str, dict[str, int]]:
-        """For every month with rows, the files that hold them, with their sizes."""
-        return self._manifests.current.get("files", {})
+    def folders(self) -> dict[str, dict[str, str]]:
+        """For every month and bucket with rows, the write that holds them."""
+        return self._manifests.current.get("folders", {})
 
     @property
     def notes(self) -> dict:
@@ -48,55 +52,79 @@ class MonthlyTable:
     def exists(self) -> bool:
         return self.version > 0
 
-    def superseded_files(self) -> list[str]:
-        """Files of earlier versions and of stopped writes, for a retention job to remove."""
-        present = set(Folder(self._spark, self._months).sizes("*/*/*.parquet"))
-        return sorted(f"{self._months}/{name}" for name in present.difference(*self.files.values()))
+    def partitions(self, periods: Collection[str | None] | None = None) -> set[Partition]:
+        """The partitions with rows in the given months, by default in all."""
+        months = self.folders if periods is None else {period or _NO_PERIOD for period in periods}
+        return {(period, int(bucket)) for period in months for bucket in self.folders.get(period, ())}
+
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions in which some rows belong, with their number in each."""
+        counts = self._with_bucket(rows).groupBy("period", "bucket").count().collect()
+        return {(period or _NO_PERIOD, bucket): n for period, bucket, n in counts}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given months, by default all. No other month's files are listed or opened."""
-        return self._scan(self._files_of(periods)).drop("stored_in")
+        """The rows of the given months, by default all."""
+        return self.read_partitions(self.partitions(periods))
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. No other is listed or opened."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        columns = self._manifests.current["columns"]
+        if not (folders := sorted(map(self._folder_of, self.partitions().intersection(partitions)))):
+            return self._spark.createDataFrame([], ddl(columns)).limit(0)
+        schema = f"{ddl(columns)}, write_id string, bucket int"
+        reader = self._spark.read.schema(schema).option("basePath", self._months)
+        return reader.parquet(*(f"{self._months}/{folder}" for folder in folders)).selectExpr(*map(quoted, columns))
 
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **notes) -> None:
-        """Add rows, drop what the `replacing` months held before, and keep notes, all in one step."""
-        self._commit(rows, self._files_of(replacing), (), notes)
+        """Like write_partitions, with whole months to replace."""
+        self.write_partitions(rows, self.partitions(replacing), **notes)
+
+    def write_partitions(self, rows: DataFrame, replacing: Collection[Partition], **notes) -> None:
+        """Replace the rows' partitions, empty any others of `replacing`, and keep notes, in one step."""
+        write_id, partition = uuid.uuid4().hex, ("period", "bucket")
+        # Sorted keys let Parquet's statistics skip most of a file when a merge looks for some.
+        order = (*partition, self.key) if self.key else partition
+        spread = self._with_bucket(rows).hint("rebalance", *partition).sortWithinPartitions(*order)
+        spread.write.partitionBy(*partition).parquet(f"{self._months}/write_id={write_id}")
+        folders = {}
+        for period, bucket in self.partitions().difference(replacing):
+            folders.setdefault(period, {})[str(bucket)] = self.folders[period][str(bucket)]
+        for written in Folder(self._spark, self._months).paths(f"write_id={write_id}/period=*/bucket=*"):
+            _, period, bucket = (part.partition("=")[2] for part in written.split("/"))
+            folders.setdefault(period, {})[bucket] = write_id
+        layout = {"columns": dict(rows.dtypes), "buckets": [self.key, self.n_buckets]}
+        self._manifests.publish(layout | {"folders": folders, "notes": self.notes | notes})
+
+    def bucket_by(self, key: str, n_buckets: int) -> None:
+        """Split every month into so many buckets by a hash of a column. A table that exists is rewritten for that."""
+        if n_buckets < 1:
+            raise ValueError(f"A table needs one bucket or more, not {n_buckets}")
+        self.key, self.n_buckets = key, n_buckets
+        if self.exists():
+            self.write_partitions(self.read(), self.partitions())
 
     def refresh_from(self, source: "MonthlyTable", summarize: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Keep this table a month-by-month summary of another. Returns the months that had to be redone."""
-        current = {period: hashlib.sha1(str(sorted(own)).encode()).hexdigest() for period, own in source.files.items()}
-        stale = sorted({period for period, _ in current.items() ^ self.notes.get("source_files", {}).items()})
+        before, now = self.notes.get("source_folders", {}), source.folders
+        stale = sorted(period for period in before | now if before.get(period) != now.get(period))
         if stale or not self.exists():
-            self.write(summarize(source.read(stale)), stale, source_files=current)
+            self.write(summarize(source.read(stale)), stale, source_folders=now)
         return stale
 
-    def _files_of(self, periods: Collection[str] | None) -> set[str]:
-        return {name for period, own in self.files.items() if periods is None or period in periods for name in own}
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier versions and of stopped writes, for a retention job to remove."""
+        present = set(Folder(self._spark, self._months).paths("write_id=*/period=*/bucket=*"))
+        return sorted(f"{self._months}/{name}" for name in present.difference(map(self._folder_of, self.partitions())))
 
-    def _files_to_compact(self, periods: Collection[str]) -> set[str]:
-        small = ([name for name, size in self.files.get(own, {}).items() if size < SMALL_FILE_BYTES] for own in periods)
-        return {name for names in small if len(names) >= MAX_SMALL_FILES for name in names}
+    def _folder_of(self, partition: Partition) -> str:
+        period, bucket = partition
+        return f"write_id={self.folders[period][str(bucket)]}/period={period}/bucket={bucket}"
 
-    def _scan(self, files: Collection[str]) -> DataFrame:
-        """The rows of some files, each with the file that it is `stored_in`."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        columns = self._manifests.current["columns"]
-        if not files:
-            return self._spark.createDataFrame([], f"{ddl(columns)}, stored_in string").limit(0)
-        reader = self._spark.read.schema(f"{ddl(columns)}, write_id string").option("basePath", self._months)
-        rows = reader.parquet(*(f"{self._months}/{name}" for name in sorted(files)))
-        return rows.selectExpr(*map(quoted, columns), "substring_index(_metadata.file_path, '/', -3) AS stored_in")
-
-    def _commit(self, rows: DataFrame, dropped: Collection[str], order: Sequence[str], notes: dict) -> None:
-        folder = f"write_id={uuid.uuid4().hex}"
-        by_month(rows).sortWithinPartitions("period", *order).write.partitionBy("period").parquet(
-            f"{self._months}/{folder}"
-        )
-        sizes = {name: size for own in self.files.values() for name, size in own.items() if name not in dropped}
-        files = {}
-        for name, size in (sizes | Folder(self._spark, self._months).sizes(f"{folder}/*/*.parquet")).items():
-            files.setdefault(name.split("/")[1].removeprefix("period="), {})[name] = size
-        self._manifests.publish({"columns": dict(rows.dtypes), "files": files, "notes": self.notes | notes})
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(self.key), self.n_buckets) if self.key else F.lit(0)
+        return rows.withColumn("bucket", bucket.cast("int"))
 
 
 def by_month(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def read_visits(spark: SparkSession, path: str, columns: Iterable[str] = VISITS)
 def stored_periods(spark: SparkSession, path: str) -> list[str]:
     """The months of a table that is stored by month, in order, without opening any. Other tables have none."""
     folders = Folder(spark, path).names("period=*")
-    return [name.removeprefix("period=") for name in folders] or sorted(MonthlyTable(spark, path).files)
+    return [name.removeprefix("period=") for name in folders] or sorted(MonthlyTable(spark, path).folders)
 
 
 def read_period(spark: SparkSession, path: str, period: str) -> DataFrame:

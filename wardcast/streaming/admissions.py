@@ -1,9 +1,11 @@
 """Streams of export lines, admission workbooks and clean visits.
 
-The deciding line of every visit is kept in a stored monthly table rather than in the stream's state. It
-has to be kept for good, and there it is also the result that other jobs read.
+The line that decides each visit so far is kept in Spark's state store, by an ordinary streaming aggregation. Lines are
+reduced to one per visit before the shuffle, so an id with countless lines costs no more than any other.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,34 +13,45 @@ from pyspark.sql.streaming import StreamingQuery
 from wardcast.functions.expressions import exprs
 from wardcast.functions.stays import month_period
 from wardcast.operators import capacity
-from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules
-from wardcast.plans.history import merge_deciding_lines, visit_table
+from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules, as_visits, eligible_lines
 from wardcast.schema import VISITS
+from wardcast.session import materialize
 from wardcast.sources.deliveries import EXPORTS, Deliveries, decode
-from wardcast.sources.inbox import empty_files_of_batch, watch_inbox, with_original_names
-from wardcast.sources.keyed import KeyedTable
+from wardcast.sources.inbox import watch_inbox, with_original_names
+from wardcast.sources.merges import apply_changes
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.sources.tables import write_parquet
-from wardcast.streaming.runner import checkpoint_of, for_each_batch, stream_defaults
+from wardcast.streaming.runner import STATE_ON_DISK, for_each_batch, stream_defaults
+
+STAY_COLUMNS = ("visit_id", "admitted_at", "ward", "los", "los_class")
+
+
+def deciding_line_updates(lines: DataFrame, columns: Iterable[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """A stream, in update mode, of the visits that have got an eligible line. All null ids form one visit.
 
-STAY_COLUMNS = ("visit_id", "source_row", "admitted_at", "ward", "los", "los_class")
+    `line` holds the given columns of the visit's lowest source_row so far, with its `period`. It is null if that line
+    leaves the visit unusable. `periods` lists the months of all its usable lines, and so all months from which an
+    earlier version of the visit has to be retracted.
+    """
+    candidates = capacity.with_period(as_visits(eligible_lines(lines, rules), rules))
+    return candidates.groupBy("visit_id").agg(
+        *exprs(
+            line=f"min_by(if(is_usable, struct({', '.join(columns)}, period), NULL), source_row)",
+            periods="collect_set(if(is_usable, period, NULL))",
+        )
+    )
 
 
 def maintain_visits(
     lines: DataFrame, output: str, every: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep one clean row per visit while export lines stream in, late and out of order. See stored_visits."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        visits = visit_table(batch.sparkSession, f"{output}/visits")
-        merge_deciding_lines(visits, batch, (*VISITS, "source_row"), rules)
-
-    return for_each_batch(lines, output, every, merge)
+    return _keep_visits(deciding_line_updates(lines, (*VISITS, "source_row"), rules), output, "visits", every)
 
 
 def stored_visits(spark: SparkSession, output: str) -> DataFrame:
     """The visits that maintain_visits has stored, with the source_row of their deciding line."""
-    return MonthlyTable(spark, f"{output}/visits").read().where("is_usable").selectExpr(*VISITS, "source_row")
+    return MonthlyTable(spark, f"{output}/visits").read().drop("period")
 
 
 def maintain_alerts(
@@ -49,24 +62,22 @@ def maintain_alerts(
     A late line can change, move or remove a visit, so the months that a batch touched are counted again.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        stays = visit_table(batch.sparkSession, f"{output}/stays")
-        merge_deciding_lines(stays, batch, STAY_COLUMNS, rules)
-        MonthlyTable(batch.sparkSession, f"{output}/alerts").refresh_from(
-            stays, lambda rows: capacity.monthly_figures(capacity.ward_load(rows.where("is_usable")))
-        )
+    def recount(spark: SparkSession, stays: MonthlyTable) -> None:
+        alerts = MonthlyTable(spark, f"{output}/alerts")
+        alerts.refresh_from(stays, lambda rows: capacity.monthly_figures(capacity.ward_load(rows)))
 
-    return for_each_batch(lines, output, every, update)
+    return _keep_visits(deciding_line_updates(lines, STAY_COLUMNS, rules), output, "stays", every, recount)
 
 
 def maintain_ward_load(visits: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the monthly table `ward_load` current from a stream of clean visits."""
 
-    def merge(changed: DataFrame, _: int) -> None:
-        KeyedTable(changed.sparkSession, f"{output}/ward_load", ["period", "ward"]).merge(changed)
+    def store(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
+        apply_changes(MonthlyTable(batch.sparkSession, f"{output}/ward_load"), changed, changed, ["ward", "period"])
 
     with stream_defaults(visits.sparkSession):
-        return for_each_batch(capacity.ward_load(visits), output, every, merge, mode="update")
+        return for_each_batch(capacity.ward_load(visits), output, every, store, mode="update")
 
 
 def load_workbooks(
@@ -78,11 +89,18 @@ def load_workbooks(
     """
 
     def load(files: DataFrame, batch_no: int) -> None:
-        empty = empty_files_of_batch(files, checkpoint_of(output), batch_no)
-        deliveries = decode(files.unionByName(empty), EXPORTS).stored(f"{output}/decoded/batch_no={batch_no}")
+        deliveries = decode(files, EXPORTS).stored(f"{output}/decoded/batch_no={batch_no}")
         write_parquet(with_original_names(deliveries.rejected(), inbox), f"{output}/rejected_files/batch_no={batch_no}")
 
-    return for_each_batch(watch_inbox(spark, inbox, files_per_batch), output, every, load)
+    files = watch_inbox(spark, inbox, f"{output}/arrivals", files_per_batch)
+    query = for_each_batch(files, output, every or "0 seconds", load)
+    if every is None:
+        # Spark's trigger for what is available would take only one batch from a Python source.
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
 
 
 def loaded_workbooks(spark: SparkSession, output: str) -> Deliveries:
@@ -106,3 +124,23 @@ def inbox_report(workbooks: Deliveries, rules: CleaningRules = DEFAULT_RULES) ->
             )
         )
     )
+
+
+def _keep_visits(
+    updates: DataFrame,
+    output: str,
+    name: str,
+    every: str | None,
+    afterwards: Callable[[SparkSession, MonthlyTable], None] | None = None,
+) -> StreamingQuery:
+    """Apply deciding_line_updates to a monthly table. A visit is always retracted first, so a batch can be repeated."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        changes, table = materialize(batch), MonthlyTable(batch.sparkSession, f"{output}/{name}")
+        retracted = changes.selectExpr("visit_id", "explode(periods) AS period")
+        apply_changes(table, changes.where("line IS NOT NULL").select("line.*"), retracted, ["visit_id"])
+        if afterwards:
+            afterwards(batch.sparkSession, table)
+
+    with stream_defaults(updates.sparkSession, STATE_ON_DISK):
+        return for_each_batch(updates, output, every, store, mode="update")

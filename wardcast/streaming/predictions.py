@@ -1,7 +1,5 @@
 """Streams of uploads, intake forms and logged predictions. A stream keeps the bundle that it was started with."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +9,16 @@ from wardcast.models import scoring
 from wardcast.models.bundle import Bundle
 from wardcast.operators import capacity, metrics
 from wardcast.operators.capacity import with_period
-from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules, standardize
+from wardcast.operators.cleaning import DEFAULT_RULES, CleaningRules, as_visits, eligible_lines
 from wardcast.operators.joins import look_up
-from wardcast.plans.history import merge_deciding_lines, visit_table
-from wardcast.session import materialize, side_by_side
+from wardcast.session import materialize
 from wardcast.sources.folder import Manifests
-from wardcast.sources.keyed import KeyedTable
+from wardcast.sources.merges import apply_changes
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.sources.tables import write_parquet
 from wardcast.streaming.runner import STATE_ON_DISK, for_each_batch, stream_defaults
 
 _FORECAST_COLUMNS = ("form_id", "visit_id", "predicted_class", "period")
-_STAY_COLUMNS = ("visit_id", "source_row", "los", "los_class")
 
 
 def append_scores(uploads: DataFrame, bundle: Bundle, output: str, every: str | None = None) -> StreamingQuery:
@@ -74,32 +70,32 @@ def pair_outcomes(
 ) -> StreamingQuery:
     """Pair each form's prediction with its visit's real stay, whichever comes first. See stored_outcomes.
 
-    A join of the two streams could not take a pair back when a late line corrects the visit. So every
-    forecast and every stay is stored, and a batch revisits the forecasts that it can affect.
+    A join of the two streams could not take a pair back when a late line corrects the visit. So one aggregation keeps
+    both in Spark's state: an entry per form, and an entry per visit with the stay of its deciding line and the months
+    of its forms. Whenever a visit's entry is updated, its stored forecasts are retracted and paired anew.
     """
-    both = forms.selectExpr("struct(*) AS form").unionByName(lines.selectExpr("struct(*) AS line"), True)
+    named = with_period(forms.where("visit_id IS NOT NULL"), "submitted_at")
+    stays = as_visits(eligible_lines(lines, rules), rules).where("visit_id IS NOT NULL")
+    events = named.selectExpr("visit_id", "period", "explode(array(struct(*), NULL)) AS form").unionByName(
+        stays.selectExpr("visit_id", "source_row", "if(is_usable, struct(los, los_class), NULL) AS stay"), True
+    )
+    entries = events.groupBy("visit_id", "form").agg(
+        *exprs(stay="min_by(stay, source_row)", periods="collect_set(period)")
+    )
 
     def update(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        stays = visit_table(spark, f"{output}/stays")
-        forecasts = KeyedTable(spark, f"{output}/forecasts", ["visit_id", "form_id"])
-        new_lines = batch.where("line IS NOT NULL").select("line.*")
-        new_forms = batch.where("form.visit_id IS NOT NULL").select("form.*")
-        scored = with_period(scoring.score_forms(new_forms, bundle).where("is_valid"), "submitted_at")
-
-        def due_forecasts() -> DataFrame:
-            due = scored.select(*_FORECAST_COLUMNS)
-            if forecasts.exists():
-                due = due.union(forecasts.find(standardize(new_lines)).select(*_FORECAST_COLUMNS))
-            return materialize(due.distinct())
-
-        merge_stays = partial(merge_deciding_lines, stays, new_lines, _STAY_COLUMNS, rules)
-        due, _ = side_by_side(spark, due_forecasts, merge_stays)
-        outcomes = stays.find(due).where("is_usable")
-        pairs = look_up(due, outcomes.select("visit_id", "los", "los_class"), ["visit_id"], "form_id", how="left")
-        forecasts.merge(pairs, replace_if="new.los IS DISTINCT FROM stored.los")
-
-    return for_each_batch(both, output, every, update)
+        changes, forecasts = materialize(batch), MonthlyTable(batch.sparkSession, f"{output}/forecasts")
+        visits, new_forms = changes.where("form IS NULL"), changes.where("form IS NOT NULL").select("form.*")
+        retracted = visits.selectExpr("visit_id", "explode(periods) AS period")
+        due = scoring.score_forms(new_forms, bundle).where("is_valid").select(*_FORECAST_COLUMNS)
+        if forecasts.exists():
+            due = due.union(forecasts.read_partitions(forecasts.partitions_of(retracted)).select(*_FORECAST_COLUMNS))
+        outcomes = visits.where("size(periods) > 0").select("visit_id", "stay.*")
+        pairs = materialize(look_up(due.distinct(), outcomes, ["visit_id"], "form_id"))
+        apply_changes(forecasts, pairs, retracted, ["visit_id"])
+
+    with stream_defaults(forms.sparkSession, STATE_ON_DISK):
+        return for_each_batch(entries, output, every, update, mode="update")
 
 
 def stored_outcomes(spark: SparkSession, output: str) -> DataFrame:

@@ -4,14 +4,14 @@ No job here uses a watermark: lines and forms come months late, and none may be
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardcast.schema import TABLES, Schema, ddl
-from wardcast.session import work_folder
+from wardcast.session import defaults_within, work_folder
 from wardcast.sources.folder import Folder
 from wardcast.sources.tables import load, table_path
 
@@ -47,17 +47,13 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BA
     return watch_folder(spark, path, TABLES[name], max(n_files // batches, 1))
 
 
-def checkpoint_of(output: str) -> str:
-    return f"{output}/checkpoint"
-
-
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start a stream that resumes from <output>/checkpoint.
 
     It runs at the given interval, such as '1 minute'. Without one it works off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -67,19 +63,11 @@ def for_each_batch(
     return start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, every)
 
 
-@contextmanager
-def stream_defaults(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+def stream_defaults(spark: SparkSession, settings: Mapping[str, str] | None = None) -> AbstractContextManager:
     """Settings for the streams started within, unless the user has chosen others. A stream keeps its own copy.
 
     State is split over the shuffle partitions for good, and adaptive execution cannot merge them, so their
     default here follows the cluster.
     """
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(settings or {})}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return defaults_within(spark, partitions | dict(settings or {}))
