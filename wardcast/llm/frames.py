@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.llm.arrays import chunks, release_memory
 from wardcast.llm.texts import slices
 from wardcast.schema import Schema, ddl, quoted
-from wardcast.session import materialize, ship_package
+from wardcast.session import materialize, ship_package, work_folder
 
 SLICE_BYTES = 1 << 20
 
@@ -52,6 +52,13 @@ def unboxed(rows: DataFrame, added: Iterable[str] = ()) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder. For bulky rows, Parquet takes a fraction of a checkpoint's room."""
+    folder = work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def frequency_floor(rows: DataFrame, frequency: str, max_rows: int) -> float:
     """A floor for a positive column that at most `max_rows` rows reach; infinite if too many tie at the top.
 

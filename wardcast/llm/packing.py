@@ -34,7 +34,7 @@ def pack_pieces(
     rows = materialize(pieces.select(boxed(pieces), F.col("length").cast("bigint"), order))
     counts = dict(rows.groupBy("length").count().limit(max_tokens + 1).collect())
     slots = pieces.sparkSession.createDataFrame(_slots(pack_lengths(counts, max_tokens, max_steps).runs))
-    placed = _with_rank(rows, counts).join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    placed = with_rank(rows, counts).join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     placed = placed.selectExpr(
         "row",
         "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
@@ -54,7 +54,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _with_rank(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+def with_rank(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A length gets lanes in proportion to its share of the pieces."""
     lengths, sizes = np.array(list(counts.items()), np.int64).reshape(-1, 2).T
     lanes = pa.table({"length": lengths, "n_lanes": sizes * LANES // max(sizes.sum(), 1) + 1})

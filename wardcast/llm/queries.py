@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from wardcast.llm.context_mixing import fit_mixing_model, score_texts
 from wardcast.llm.decontamination import with_benchmark_matches
 from wardcast.llm.language import fit_language_trees, identify_languages
+from wardcast.llm.lexical_search import search_documents
 from wardcast.llm.nearest_neighbors import nearest_neighbors
 from wardcast.llm.packing import pack_pieces
 from wardcast.llm.quality import judge_quality
+from wardcast.llm.shortest_pack import pack_shortest_first
 from wardcast.llm.simhash import near_duplicate_groups
 from wardcast.llm.tokens import token_pieces
 from wardcast.llm.toxicity import TOXIC_FROM, fit_on_documents, tag_toxicity
 from wardcast.llm.unigrams import unigram_scores
 from wardcast.llm.warc import page_index, read_archives, write_archives
-from wardcast.session import work_folder
+from wardcast.llm.whitening import fit_whitening, identity_error, takes_part, whiten
+from wardcast.session import materialize, work_folder
 from wardcast.sources.tables import conform, table_path
 
 TABLES = {
@@ -29,6 +32,7 @@ TABLES = {
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
+WHITENED_COMPONENTS = 8
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,11 +84,27 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The placed pieces of documents, each with a checksum for its ids. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, SEQUENCE_TOKENS, END_ID, by_word=True)
+    pieces = document_pieces(docs, tokenizer_folder=tokenizer_folder)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_pieces(
+    docs: DataFrame, end_id: int = END_ID, tokenizer_folder: str | None = None, with_total: bool = False
+) -> DataFrame:
+    """The token ids of documents, in pieces that fit a sequence. The folder defaults to TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    texts = docs.select("doc_id", "text")
+    return token_pieces(texts, tokenizer_file, SEQUENCE_TOKENS, end_id, by_word=True, with_total=with_total)
+
+
+def shortest_first_packs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, of which at most 0.1% are padding."""
+    pieces = document_pieces(load(spark, sf_dir, "documents"), end_id=1, with_total=True)
+    return pack_shortest_first(pieces.drop("piece"), SEQUENCE_TOKENS).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out, to measure the accuracy on."""
     docs = load(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -142,6 +162,63 @@ def embedding_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbors(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings, taken as whole numbers far from zero, on their eight leading components with unit variance.
+
+    One row per vector and component. `deviation` is the vector's squared distance from the mean, times n squared so
+    that it is whole; it is null where a long cannot hold it.
+    """
+    vectors = spark.read.parquet(table_path(sf_dir, "embeddings")).where(takes_part("embedding"))
+    steps = vectors.selectExpr("vec_id", "transform(embedding, c -> floor(1024 * double(c)) + 100000D) AS embedding")
+    model = fit_whitening(steps, WHITENED_COMPONENTS)
+
+    def squared_gap(x: Column, dimension: Column) -> Column:
+        total = F.get(F.lit(model.moments.sums.tolist()), dimension).try_cast("bigint")
+        gap = F.try_subtract(F.try_multiply(x.try_cast("bigint"), F.lit(model.moments.n)), total)
+        return F.try_multiply(gap, gap)
+
+    deviation = F.aggregate(F.transform("embedding", squared_gap), F.lit(0).cast("bigint"), F.try_add)
+    rows = materialize(whiten(steps, model).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (position, whitened)").select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.moments.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()), "position").cast("double").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf FROM texts, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) found(term) GROUP BY ALL
+), lengths AS (
+    SELECT id, count(*) OVER () AS n_documents, 10 + 90 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM terms WHERE NOT is_item GROUP BY id
+), postings AS (
+    SELECT id, term, tf, m, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w
+    FROM terms JOIN lengths USING (id) WHERE NOT is_item
+), scores AS (
+    SELECT i.id AS item_id, d.id AS doc_id,
+        sum(w::BIGINT * (1000000000 * d.tf // (1000 * d.tf + 8 * m)))::BIGINT AS score
+    FROM terms i JOIN postings d USING (term) WHERE i.is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return search_documents(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is in one of so many folds, by the CRC-32 of its doc_id as text. A row without id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -26,14 +26,14 @@ _ALPHABETS_END = 0x530
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False, with_total: bool = False
 ) -> DataFrame:
     """One row per piece of a text's ids followed by `end_id`, with the document's other columns. Nothing is shuffled.
 
     Only documents of more than `max_tokens` ids are cut, into full pieces and a rest. `piece` counts from 0, `start`
     is the number of ids before it, and `ids` holds its `length` ids as little-endian unsigned 32-bit numbers. Input
     columns with these names are replaced. A null or empty text is the end id alone. Repeated rows each get their
-    pieces, and no rows give no rows.
+    pieces, and no rows give no rows. `with_total` also adds `doc_tokens`, the number of ids in all pieces of the text.
 
     Set `by_word` for a tokenizer that drops white space, and makes each run of letters a word apart from the
     punctuation after it. Words are then encoded once and remembered, which gives the same ids several times faster.
@@ -46,8 +46,9 @@ def token_pieces(
         return _pieces(np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     rows = docs.select(boxed(docs, "text"), "text")
-    rows = with_text_fields(rows, cut, {"pieces": f"array<struct<{ddl(PIECES)}>>"}, slice_bytes=4 << 20)
-    return unboxed(rows.select("row", F.inline_outer("pieces")), PIECES)
+    fields = PIECES | {"doc_tokens": "bigint"}
+    rows = with_text_fields(rows, cut, {"pieces": f"array<struct<{ddl(fields)}>>"}, slice_bytes=4 << 20)
+    return unboxed(rows.select("row", F.inline_outer("pieces")), fields if with_total else PIECES)
 
 
 class _Encoder:
@@ -132,5 +133,6 @@ def _pieces(ids: np.ndarray, n_ids: np.ndarray, max_tokens: int) -> pa.StructArr
     length = np.minimum(n_ids[text] - piece * max_tokens, max_tokens)
     buffers = [None, pa.py_buffer(bounds_of(4 * length)), pa.py_buffer(ids.astype("<u4", copy=False))]
     packed = pa.Array.from_buffers(pa.large_binary(), len(piece), buffers).cast(pa.binary())
-    pieces = structs(piece=piece.astype(np.int32), start=piece * max_tokens, length=length, ids=packed)
+    start = piece * max_tokens
+    pieces = structs(piece=piece.astype(np.int32), start=start, length=length, ids=packed, doc_tokens=n_ids[text])
     return structs(pieces=lists(text, pieces, len(n_ids)))
