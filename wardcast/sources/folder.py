@@ -27,6 +27,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def remove(self) -> None:
+        """Delete the folder and all that it holds. This is only for a work folder that the same run has made."""
+        self._files.delete(self._root, True)
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
