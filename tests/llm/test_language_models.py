@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, clashing, document, documents, prose, strings
 from tests.support import arrow, assert_same_rows, dicts, stored
 from wardcast.llm import context_mixing as mixing
+from wardcast.llm import frames
 from wardcast.llm.byte_grams import grams_of, windows_of
 from wardcast.llm.context_mixing import BitPredictors, fit_mixing_model, modelled_texts, score_texts, word_places
 from wardcast.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
@@ -83,13 +84,15 @@ def test_no_counter_is_lost_to_another_context():
 
 
 @pytest.mark.parametrize("max_entries", [0, 1500])
-def test_scores_are_the_same_however_few_contexts_are_broadcast(spark, model, max_entries):
+def test_scores_are_the_same_however_few_contexts_are_broadcast(spark, model, monkeypatch, max_entries):
+    monkeypatch.setattr(frames, "BLOCK_BYTES", 100_000)
     texts = [*ODD_TEXTS, TRAINING[0], prose(300, 77), prose(99, 1, "de"), *[document(None, prose(20, 78))] * 2]
-    docs = documents(spark, texts, **clashing("score", "row_no", "entries", "wanted"))
+    docs = documents(spark, [prose(200_000, 5), *texts], **clashing("score", "block", "given", "wanted")).coalesce(2)
     split = fit_mixing_model(documents(spark, [*TRAINING, None]), max_entries=max_entries)
     assert split.weights == pytest.approx(model.weights, abs=1e-5)
     assert_same_rows(dicts(score_texts(docs, split)), dicts(score_texts(docs, model)))
     assert score_texts(documents(spark, []), split).collect() == []
+    assert score_texts(docs.where("doc_id = 4").select("text"), split).count() == 1
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one_after_adapting(model):

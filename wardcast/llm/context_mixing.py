@@ -10,7 +10,7 @@ Counters and starting weights are learned from all training texts. While a text
 on learning from the part already coded. Every text starts afresh, so its score depends on no other row.
 
 The counters grow with the corpus and stay a table. Those of the most frequent contexts, the hot keys, are broadcast
-as a hash table, and all others are joined to the texts that need them. No score depends on where that line is drawn.
+as a hash table, and all others are joined to blocks of texts. No score depends on where that line is drawn.
 """
 
 import math
@@ -25,11 +25,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import distinct, structs
-from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, grams_outside, has_order, windows_of
-from wardcast.llm.frames import frequency_floor, with_joined_entries, with_joined_text_fields, with_text_fields
-from wardcast.llm.texts import Texts, spaced_words
-from wardcast.session import materialize
+from wardcast.llm.arrays import distinct, release_memory, structs
+from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, has_order, windows_of
+from wardcast.llm.frames import (
+    boxed,
+    frequency_floor,
+    map_blocks_with_entries,
+    stored,
+    text_of,
+    unboxed,
+    with_text_fields,
+)
+from wardcast.llm.texts import Texts, slices, spaced_words
+from wardcast.schema import ddl
 
 SCORES = {"n_bytes": "bigint", "code_bits": "double", "bits_per_byte": "double", "score": "double"}
 
@@ -48,7 +56,8 @@ _PRIOR_COUNT = 0.4
 _TEXTS_AT_ONCE = 32
 # Stands for the logit of a counter that has counted nothing.
 _UNKNOWN = -128
-_ANSWERS = "shiftright(wanted, 8) = context AND wanted BETWEEN lowest AND highest"
+# A training window takes about as much memory to predict as so many bytes of text.
+_WINDOW_BYTES = 128
 # For each byte, the zeros before its highest 1.
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
@@ -59,13 +68,6 @@ class _GramLogits:
     def __init__(self, grams: np.ndarray, logits: np.ndarray):
         self.grams, self.logits = pd.Index(grams), logits
 
-    @classmethod
-    def of(cls, entries: pa.StructArray) -> "_GramLogits":
-        grams, places = distinct(entries.field("gram").to_numpy())
-        logits, by_gram = np.empty_like(grams), np.argsort(grams)
-        logits[places] = entries.field("logits").to_numpy()
-        return cls(grams[by_gram], logits[by_gram])
-
     def look_up(self, grams: np.ndarray, logits: np.ndarray) -> None:
         """Overwrite the logits of the bits whose contexts are known.
 
@@ -90,22 +92,31 @@ class BitPredictors:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, orders: Sequence[int]):
         self.orders, self.contexts = sorted(orders), pd.Index(np.unique(grams >> 8))
-        counters = _counters(grams, counts)
-        self._all, self._left_out = (_GramLogits(counters["gram"], counters[name]) for name in ("logits", "left_out"))
-
-    def missing(self, windows: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """For each row of windows, the grams whose contexts are not held here."""
-        return grams_outside(self.contexts, windows, bounds, self.orders)
+        self._all, self._left_out = (_GramLogits(*_counters(grams, counts, leave_out)) for leave_out in (False, True))
+
+    def joined_with(self, contexts: pa.Table, leave_out: bool = False) -> _GramLogits:
+        """The counters held here and those of rows whose `followers` list each gram of a context with its count."""
+        grams, logits = _counters(*pc.list_flatten(contexts["followers"]).to_numpy().reshape(-1, 2).T, leave_out)
+        held = self._left_out if leave_out else self._all
+        places = held.grams.to_numpy().searchsorted(grams)
+        return _GramLogits(np.insert(held.grams.to_numpy(), places, grams), np.insert(held.logits, places, logits))
+
+    def missing(self, windows: np.ndarray) -> np.ndarray:
+        """The distinct contexts of some windows that are not held here. With a context, its shorter ends are held."""
+        found = []
+        for order in reversed(self.orders):
+            windows = pd.unique(grams_of(windows, order) & ~255)
+            windows = windows[self.contexts.get_indexer(windows >> 8) < 0]
+            found.append(windows >> 8)
+        return np.concatenate(found)
 
-    def predict(self, windows: np.ndarray, leave_out: bool = False, joined: pa.StructArray | None = None) -> np.ndarray:
+    def predict(self, windows: np.ndarray, leave_out: bool = False, joined: _GramLogits | None = None) -> np.ndarray:
         """By order, window and bit: the logit that was given to the bit which the window's last byte really has.
 
-        The `joined` entries answer for the missing grams, and a context that was never seen repeats the next shorter
+        Any `joined` counters stand in for those held here, and a context that was never seen repeats the next shorter
         one. With `leave_out`, windows of the training texts are predicted without their own occurrence.
         """
-        tables = [self._left_out if leave_out else self._all]
-        if joined is not None:
-            tables.append(_GramLogits.of(joined))
+        table = joined or (self._left_out if leave_out else self._all)
         # Each order is predicted once per distinct gram, from the shortest up.
         levels, grams = [], windows
         for order in reversed(self.orders):
@@ -117,8 +128,7 @@ class BitPredictors:
         logits = np.zeros((1, len(grams), 8), np.int8)
         for grams, places in reversed(levels):
             logits = np.concatenate([logits, logits[-1:]])
-            for table in tables:
-                table.look_up(grams, logits[-1])
+            table.look_up(grams, logits[-1])
             logits = logits.take(places, axis=1)
         return logits[1:]
 
@@ -127,22 +137,22 @@ class BitPredictors:
 class MixingModel:
     """Broadcast predictors, and the mixer's starting weights by order, place in the word and bit.
 
-    `rare` holds the counters of the contexts that are not broadcast, if there are any.
+    `rare` has a row with the `followers` of each `context` that is not broadcast, if there are any.
     """
 
     predictors: Broadcast
     weights: np.ndarray
     rare: DataFrame | None = None
 
-    def code_lengths(self, texts: Texts, joined: pa.StructArray | None = None) -> np.ndarray:
-        """The bits of each text, given the entries joined to the texts. Texts of like length are coded side by side."""
+    def code_lengths(self, texts: Texts, joined: _GramLogits | None = None) -> np.ndarray:
+        """The bits of each text, given the counters joined to them. Texts of like length are coded side by side."""
         if self.rare is not None and joined is None:
             raise ValueError("Part of this model is a table, which score_texts joins to the texts")
         predictors = self.predictors.value
         windows, places = distinct(windows_of(texts, predictors.orders[-1]))
         # One more window, with no opinion, pads the last step of each text.
-        logits = np.pad(predictors.predict(windows, joined=joined), ((0, 0), (0, 1), (0, 0)))
-        gates, places = np.append(word_places(windows), 0), np.append(places, len(windows))
+        logits = np.pad(predictors.predict(windows, joined=joined).view(np.int64)[..., 0].T.copy(), ((0, 1), (0, 0)))
+        gates, places = np.append(word_places(windows), 0).astype(np.int8), np.append(places, len(windows))
         longest_first = np.argsort(-np.diff(texts.bounds), kind="stable")
         nats = np.zeros(len(longest_first))
         for first in range(0, len(longest_first), _TEXTS_AT_ONCE):
@@ -153,7 +163,9 @@ class MixingModel:
                 at, ends = at[:n_open], ends[:n_open]
                 is_real = at < ends
                 step = places.take(np.where(is_real, at, -1))
-                nats[group[:n_open]] += coder.code(logits.take(step, axis=1), gates.take(step), is_real)
+                # All logits of a window lie side by side, so fetching them costs one miss of the cache.
+                by_order = logits.take(step, axis=0).transpose(2, 0, 1).copy()[..., None].view(np.int8)
+                nats[group[:n_open]] += coder.code(by_order, gates.take(step), is_real)
                 at += STEP_BYTES
         return nats / math.log(2)
 
@@ -177,17 +189,19 @@ class _Coder:
         weights = self.weights.reshape(n_orders, -1, 8).take(text * WORD_PLACES + gates, axis=1)
         mixed = np.einsum("otsb,otsb->tsb", weights, inputs).clip(-MAX_LOGIT, MAX_LOGIT)
 
-        side = np.sign(mixed)
+        side = (mixed * np.float32(1e30)).clip(-1, 1)
         level = np.abs(mixed).clip(0, CONFIDENCE_LEVELS - 1).astype(np.intp)
         level += self.maps[:n_texts]
-        inverse_probability = 1 + np.exp(-mixed - side * self.corrections.take(level))
-        cost = is_real[:, None].astype(np.float32) @ np.log(inverse_probability)
+        inverse_probability = 1 + np.exp(-mixed - side * self.corrections.take(level, mode="wrap"))
+        # One logarithm serves a product of 16. A padding bit has no opinion, and so costs exactly log 2.
+        products = inverse_probability.reshape(n_texts, 16, -1).prod(axis=1, dtype=float)
+        cost = np.log(products).sum(axis=1) - 8 * math.log(2) * (STEP_BYTES - np.count_nonzero(is_real, axis=1))
 
         error = 1 - 1 / inverse_probability
         self.corrections += MAP_RATE * np.bincount(level.ravel(), (side * error).ravel(), len(self.corrections))
         inputs *= MIXER_RATE / LOGIT_STEPS**2 * error
         self.weights[:, :n_texts] += (gates[:, None] == np.arange(WORD_PLACES)[:, None]).astype(np.float32) @ inputs
-        return cost.sum(axis=(1, 2), dtype=float)
+        return cost
 
 
 def fit_mixing_model(
@@ -202,39 +216,55 @@ def fit_mixing_model(
     counts = count_grams(docs.select(F.lit(0).alias("label"), "text"), orders, modelled_texts)
     is_frequent = F.col("total") >= frequency_floor(counts, "total", max_entries)
     entries = counts.where(is_frequent).select("gram", "n").toArrow()
-    rare = None if counts.where(~is_frequent).isEmpty() else _counter_table(counts.where(~is_frequent))
+    rare = None if counts.where(~is_frequent).isEmpty() else _by_context(counts.where(~is_frequent))
     predictors = BitPredictors(entries["gram"].to_numpy(), entries["n"].to_numpy(), orders)
     even = np.full((len(orders), WORD_PLACES, 8), 1 / len(orders))
     model = MixingModel(docs.sparkSession.sparkContext.broadcast(predictors), even)
     windows = counts.where(has_order(F.col("gram"), max(orders))).select("gram", "n")
-    if rare is not None:
-        windows = materialize(_with_rare_entries(windows, model.predictors, rare))
+    windows = _with_left_out_logits(windows, model.predictors, rare)
     for _ in range(n_passes):
-        model = MixingModel(model.predictors, model.weights + _newton_step(windows, model))
+        model = MixingModel(model.predictors, model.weights + _newton_step(windows, model.weights))
     return replace(model, rare=rare)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """Add or replace `n_bytes`, `code_bits`, `bits_per_byte` and `score`, the log10 probability of the whole text.
 
-    Texts are shuffled once if the model has rare contexts to join, and otherwise not at all. A null or blank text is
+    Texts are never shuffled, but are stored once if the model has rare contexts to join. A null or blank text is
     the end byte alone. Equal texts get equal scores, repeated rows stay, and no rows give no rows.
     """
     shared = replace(model, rare=None)
 
-    def missing(strings: pa.Array) -> pa.ListArray:
-        texts, predictors = modelled_texts(strings), shared.predictors.value
-        return predictors.missing(windows_of(texts, predictors.orders[-1]), texts.bounds)
-
-    def score(strings: pa.Array, joined: pa.StructArray | None = None) -> pa.StructArray:
+    def score(strings: pa.Array, joined: _GramLogits | None = None) -> pa.StructArray:
         texts = modelled_texts(strings)
         bits, n_bytes = shared.code_lengths(texts, joined), np.diff(texts.bounds)
         return structs(n_bytes=n_bytes, code_bits=bits, bits_per_byte=bits / n_bytes, score=-bits * math.log10(2))
 
     if model.rare is None:
         return with_text_fields(docs, score, SCORES, SLICE_BYTES)
-    table = _entries(model.rare, "logits")
-    return with_joined_text_fields(docs, missing, table, F.expr(_ANSWERS), score, SCORES, SLICE_BYTES)
+
+    def sizes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return pc.binary_length(rows["text"]).to_numpy() + _WINDOW_BYTES
+
+    def missing(rows: pa.RecordBatch) -> np.ndarray:
+        predictors = shared.predictors.value
+        return predictors.missing(windows_of(modelled_texts(rows["text"]), predictors.orders[-1]))
+
+    def score_block(block: pa.Table, contexts: pa.Table) -> pa.Table:
+        release_memory()
+        # Texts of like length fill the steps in which they are coded side by side.
+        block, joined = block.take(np.argsort(sizes(block))), shared.predictors.value.joined_with(contexts)
+        parts = (part for texts in block["text"].chunks for part in slices(texts, SLICE_BYTES))
+        return block.append_column("scores", pa.concat_arrays([score(part, joined) for part in parts]))
+
+    # A text travels once, as it is read. Only where that is not how it was given does the given one travel too.
+    given = F.when(~F.col("text").eqNullSafe(text_of()), F.struct("text")).alias("given")
+    rows = docs.select(boxed(docs, "text"), text_of(), given)
+    schema = rows.selectExpr("*", f"cast(NULL AS struct<{ddl(SCORES)}>) AS scores").schema.toNullable()
+    scored = map_blocks_with_entries(rows, sizes, missing, model.rare, score_block, schema)
+    return unboxed(
+        scored.selectExpr("row", "if(given IS NULL, text, given.text) AS text", "scores.*"), ["text", *SCORES]
+    )
 
 
 def modelled_texts(strings: pa.Array) -> Texts:
@@ -251,11 +281,8 @@ def word_places(windows: np.ndarray) -> np.ndarray:
     return places
 
 
-def _counters(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """From the counts of whole contexts: each `gram`, in order, with its `logits` and those with one use `left_out`.
-
-    Of all counted grams it shares the most leading bits with those from `lowest` to `highest`, and answers for them.
-    """
+def _counters(grams: np.ndarray, counts: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    """From the counts of whole contexts: the grams in order and their packed logits, if asked with one use left out."""
     by_gram = np.argsort(grams)
     grams, counts = grams[by_gram], counts[by_gram]
 
@@ -263,57 +290,55 @@ def _counters(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         run = np.cumsum(np.diff(grams >> 8 - n_bits, prepend=0) != 0)
         return np.bincount(run, counts)[run]
 
-    logits, total = np.empty((2, len(grams), 8), np.int8), sharing(0)
+    logits, total = np.empty((len(grams), 8), np.int8), sharing(0)
     for bit in range(8):
         same = sharing(bit + 1)
-        for left_out in (0, 1):
-            logit = np.rint(LOGIT_STEPS * np.log((same - left_out + _PRIOR_COUNT) / (total - same + _PRIOR_COUNT)))
-            logits[left_out, :, bit] = np.where(total > left_out, logit.clip(-127, 127), _UNKNOWN)
-        total = same
-    lowest, highest = grams & ~255, grams | 255
-    later = np.flatnonzero(np.diff(grams >> 8) == 0) + 1
-    lowest[later] = grams[later] & -1 << 7 - _LEADING_ZEROS[grams[later] ^ grams[later - 1]]
-    highest[later - 1] = lowest[later] - 1
-    packed = logits.view(np.int64)[..., 0]
-    return {"gram": grams, "lowest": lowest, "highest": highest, "logits": packed[0], "left_out": packed[1]}
-
-
-def _counter_table(counts: DataFrame) -> DataFrame:
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(_counters(*(field.to_numpy() for field in batch["followers"].flatten().flatten())))
-
-    # A context has 256 followers at most.
-    contexts = counts.groupBy(F.shiftright("gram", 8)).agg(F.collect_list(F.struct("gram", "n")).alias("followers"))
-    columns = "gram bigint, lowest bigint, highest bigint, logits bigint, left_out bigint"
-    return materialize(contexts.select("followers").mapInArrow(convert, columns))
-
-
-def _entries(counters: DataFrame, logits: str) -> DataFrame:
-    entry = f"struct(gram, {logits} AS logits) AS entry"
-    return counters.selectExpr("shiftright(gram, 8) AS context", "lowest", "highest", entry)
+        logit = np.rint(LOGIT_STEPS * np.log((same - leave_out + _PRIOR_COUNT) / (total - same + _PRIOR_COUNT)))
+        logits[:, bit], total = np.where(total > leave_out, logit.clip(-127, 127), _UNKNOWN), same
+    return grams, logits.view(np.int64)[:, 0]
 
 
-def _with_rare_entries(windows: DataFrame, predictors: Broadcast, rare: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def missing(grams: pa.Array) -> pa.Array:
-        return predictors.value.missing(grams.to_numpy(), np.arange(len(grams) + 1))
-
-    return with_joined_entries(windows, "gram", missing("gram"), _entries(rare, "left_out"), F.expr(_ANSWERS))
-
-
-def _newton_step(windows: DataFrame, model: MixingModel) -> np.ndarray:
+def _by_context(counts: DataFrame) -> DataFrame:
+    # A context has 256 followers at most.
+    contexts = counts.groupBy(F.shiftright("gram", 8).alias("context"))
+    return stored(contexts.agg(F.flatten(F.collect_list(F.array("gram", "n"))).alias("followers")))
+
+
+def _with_left_out_logits(windows: DataFrame, predictors: Broadcast, rare: DataFrame | None) -> DataFrame:
+    """For each counted training window: its `gate`, its count `n`, and one long of packed `logits` per order."""
+
+    def predict(block: pa.Table | pa.RecordBatch, contexts: pa.Table | None = None) -> pa.RecordBatch:
+        grams = block["gram"].to_numpy()
+        joined = None if contexts is None else predictors.value.joined_with(contexts, leave_out=True)
+        packed = predictors.value.predict(grams, leave_out=True, joined=joined).view(np.int64)[..., 0].T
+        logits = pa.ListArray.from_arrays(np.arange(len(grams) + 1, dtype=np.int32) * packed.shape[1], packed.ravel())
+        return pa.record_batch({"gate": word_places(grams), "n": block["n"].to_numpy(), "logits": logits})
+
+    schema = "gate bigint, n bigint, logits array<bigint>"
+    if rare is None:
+        return stored(windows.mapInArrow(lambda batches: map(predict, batches), schema))
+    predicted = map_blocks_with_entries(
+        windows,
+        lambda block: np.full(len(block), _WINDOW_BYTES),
+        lambda block: predictors.value.missing(block["gram"].to_numpy()),
+        rare,
+        lambda block, contexts: pa.table(predict(block, contexts)),
+        schema,
+    )
+    return stored(predicted)
+
+
+def _newton_step(windows: DataFrame, all_weights: np.ndarray) -> np.ndarray:
     """A damped step for every weight set. Each task sends one row per set: its Hessian, followed by its gradient."""
-    n_orders = len(model.weights)
+    n_orders = len(all_weights)
     shape = (WORD_PLACES, 8, n_orders + 1, n_orders)
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            grams, counts = batch["gram"].to_numpy(), batch["n"].to_numpy()
-            joined = batch["entries"].flatten() if "entries" in batch.schema.names else None
-            logits, gates = model.predictors.value.predict(grams, leave_out=True, joined=joined), word_places(grams)
-            for gate, weights in enumerate(model.weights.transpose(1, 2, 0)):
+            gates, counts = batch["gate"].to_numpy(), batch["n"].to_numpy()
+            logits = batch["logits"].flatten().to_numpy().view(np.int8).reshape(-1, n_orders, 8).swapaxes(0, 1)
+            for gate, weights in enumerate(all_weights.transpose(1, 2, 0)):
                 inputs, n = np.ascontiguousarray(logits[:, gates == gate].T) / LOGIT_STEPS, counts[gates == gate, None]
                 error = 1 / (1 + np.exp((inputs @ weights[:, :, None]).clip(-MAX_LOGIT, MAX_LOGIT)))
                 sums[gate] += np.concatenate([n * error * (1 - error) * inputs, n * error], axis=2).mT @ inputs

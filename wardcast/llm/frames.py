@@ -1,19 +1,31 @@
 """What the corpus operators share on the Spark side: text kernels, bounded selections and joins that bear hot keys."""
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from wardcast.llm.arrays import chunks, release_memory
+from wardcast.llm.arrays import chunks, lists, release_memory
 from wardcast.llm.texts import slices
 from wardcast.schema import Schema, ddl, quoted
-from wardcast.session import materialize, ship_package, work_folder
+from wardcast.session import defaults_within, materialize, ship_package, work_folder
+from wardcast.sources.folder import Folder
 
 SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 32 << 20
+# Parquet cannot store a struct without fields, so an empty box holds this one.
+_NO_COLUMNS = "no columns"
+# A key is hot if it comes so often in such a sample of the rows. Only so many of the hottest, if short, are broadcast.
+_HOT_SAMPLE, _HOT_FROM = 0.01, 3
+_MAX_HOT_KEYS, _MAX_HOT_KEY_BYTES = 100_000, 128
+_FILTER_WORDS = 1 << 20
 
 
 def text_of(column: str = "text") -> Column:
@@ -42,23 +54,38 @@ def with_text_fields(
 
 def boxed(rows: DataFrame, *without: str) -> Column:
     """The caller's columns inside one struct named `row`, where no working column can clash with them."""
-    return F.struct(*(quoted(name) for name in rows.columns if name.lower() not in without)).alias("row")
+    columns = [quoted(name) for name in rows.columns if name.lower() not in without]
+    return F.struct(*columns or [F.lit(0).alias(_NO_COLUMNS)]).alias("row")
 
 
 def unboxed(rows: DataFrame, added: Iterable[str] = ()) -> DataFrame:
     """The boxed columns again, followed by the added ones, which replace any of the same names."""
     added = list(added)
-    kept = (name for name in rows.schema["row"].dataType.names if name.lower() not in added)
+    kept = (name for name in rows.schema["row"].dataType.names if name.lower() not in (*added, _NO_COLUMNS))
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once, into the shared folder. For bulky rows, Parquet takes a fraction of a checkpoint's room."""
-    folder = work_folder(rows.sparkSession, "rows")
+    folder = folder or work_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For work in many steps: gives a function like `stored`, whose tables are removed when the block ends.
+
+    Within the block, Spark also frees each query's shuffles as soon as it has run, instead of at some later time.
+    """
+    folder = Folder(spark, work_folder(spark, "scratch"))
+    try:
+        with defaults_within(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda rows: stored(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
 def frequency_floor(rows: DataFrame, frequency: str, max_rows: int) -> float:
     """A floor for a positive column that at most `max_rows` rows reach; infinite if too many tie at the top.
 
@@ -74,15 +101,38 @@ def frequency_floor(rows: DataFrame, frequency: str, max_rows: int) -> float:
     return floor
 
 
+def hash_filter(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for tasks that all 64-bit hashes of a column pass, and few others. It is broadcast at a fixed size."""
+    by_word = rows.groupBy(F.expr(f"shiftright({column}, 6) & {_FILTER_WORDS - 1}").alias("word"))
+    filled = by_word.agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits")).toArrow()
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(words)
+    return lambda hashes: shared.value.take(hashes >> 6 & _FILTER_WORDS - 1) >> (hashes & 63) & 1 == 1
+
+
+def join_hot_and_cold(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored rows to a table of any size with one row per key, which no key can skew.
+
+    A sample of the rows tells their hot keys. The entries of those are broadcast, and only the other rows are shuffled.
+    """
+    sample = rows.select(key).sample(_HOT_SAMPLE, seed=0)
+    counts = sample.where(F.octet_length(F.col(key).cast("string")) <= _MAX_HOT_KEY_BYTES).groupBy(key).count()
+    hottest = counts.where(F.col("count") >= _HOT_FROM).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    hot = F.broadcast(materialize(hottest.select(key)))
+    cold = rows.join(hot, key, "left_anti").join(table, key)
+    return cold.unionByName(rows.join(F.broadcast(table.join(hot, key, "left_semi")), key))
+
+
 def with_joined_sums(rows: DataFrame, keys: str, table: DataFrame) -> DataFrame:
     """Join each row's array of keys to a table of any size, and add up the values found.
 
     The table's first column is its key. Each other column is summed into the rows' column of the same name. Only
-    keys and row numbers meet the table. The numbers are fixed by a checkpoint, so ids may be null or repeated.
+    keys and row numbers meet the table. The numbers are fixed by storing the rows, so ids may be null or repeated.
     """
     key, *values = table.columns
-    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    found = rows.select("row_no", F.explode(keys).alias(key)).join(table, key)
+    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    found = join_hot_and_cold(rows.select("row_no", F.explode(keys).alias(key)), table, key)
     sums = found.groupBy("row_no").agg(F.struct(*(F.sum(name).alias(name) for name in values)).alias("found"))
     totals = {name: F.col(name) + F.zeroifnull(F.col("found")[name]) for name in values}
     return rows.drop(keys).join(sums, "row_no", "left").withColumns(totals).drop("row_no", "found")
@@ -98,33 +148,39 @@ def with_joined_entries(rows: DataFrame, row_key: str, wanted: Column, table: Da
     return rows.join(found.groupBy(row_key).agg(F.collect_list("entry").alias("entries")), row_key, "left")
 
 
-def with_joined_text_fields(
-    docs: DataFrame,
-    keys_of: Callable[[pa.Array], pa.ListArray],
+def map_blocks_with_entries(
+    rows: DataFrame,
+    sizes_of: Callable[[pa.RecordBatch], np.ndarray],
+    keys_of: Callable[[pa.RecordBatch], np.ndarray],
     table: DataFrame,
-    on: Column,
-    kernel: Callable[[pa.Array, pa.StructArray], pa.StructArray],
-    fields: Schema,
-    slice_bytes: int = SLICE_BYTES,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
-    """Like with_text_fields, for a kernel that also gets the entries which with_joined_entries finds for its texts."""
-    ship_package(docs.sparkSession)
-
-    @F.arrow_udf(ddl(fields))
-    def text_fields(strings: pa.Array, entries: pa.Array) -> pa.Array:
-        release_memory()
-        parts = chunks(pc.binary_length(strings).to_numpy(), slice_bytes)
-        return pa.concat_arrays([kernel(strings[part], entries[part].flatten()) for part in parts])
-
-    @F.arrow_udf("array<bigint>")
-    def keys(strings: pa.Array) -> pa.Array:
-        release_memory()
-        return pa.concat_arrays([keys_of(part) for part in slices(strings, slice_bytes)])
+    """The rows of kernel(block, entries) for blocks of rows, each with the entries that it needs of any table.
 
-    rows = materialize(docs.select(boxed(docs), F.monotonically_increasing_id().alias("row_no")))
-    rows = with_joined_entries(rows, "row_no", keys(text_of("row.text")), table, on)
-    computed = text_fields(text_of("row.text"), "entries")
-    return unboxed(rows.withColumns({name: computed[name] for name in fields}), fields)
+    A block is a run of rows whose sizes add up to about BLOCK_BYTES, so no value can crowd one. It asks once for each
+    of the distinct keys of its rows, which meet the table's first column. The rows are stored in buckets by block, so
+    the answers are shuffled to them and they stay where they are.
+    """
+    spark, block_bytes = rows.sparkSession, BLOCK_BYTES
+    ship_package(spark)
+
+    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, n_bytes, asked = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64)
+        for batch in batches:
+            for part in chunks(sizes := sizes_of(batch), block_bytes // 16):
+                if n_bytes >= block_bytes:
+                    block, n_bytes, asked = block + 1, 0, asked[:0]
+                new = np.setdiff1d(keys_of(some := batch[part]), asked, assume_unique=True)
+                asked, n_bytes = np.append(asked, new), n_bytes + sizes[part].sum()
+                numbered = some.append_column("block", pa.repeat(block, len(some)))
+                yield numbered.append_column("wanted", lists(np.zeros_like(new), new, len(some)))
+
+    columns = StructType([*rows.schema]).add("block", LongType()).add("wanted", ArrayType(LongType()))
+    blocks, key = _stored_in_buckets(rows.mapInArrow(cut_blocks, columns), "block"), table.columns[0]
+    questions = blocks.select(F.col("block").alias("asking"), F.explode("wanted").alias(key))
+    meeting = blocks.drop("wanted").groupBy("block").cogroup(questions.join(table, key).drop(key).groupBy("asking"))
+    return meeting.applyInArrow(lambda block, entries: kernel(block.drop_columns("block"), entries), schema)
 
 
 def sample_documents(docs: DataFrame, strata: Iterable[DataFrame], max_documents: int) -> DataFrame:
@@ -137,3 +193,29 @@ def sample_documents(docs: DataFrame, strata: Iterable[DataFrame], max_documents
         for number, ids in enumerate(strata)
     )
     return docs.select("doc_id", text_of()).join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id").drop("doc_id")
+
+
+def bounded_texts(rows: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """Of rows with distinct texts, as many as fit both bounds, in the order of the hash `draw`. Texts stay whole."""
+    rows = materialize(rows.withColumn("draw", F.xxhash64("text")))
+    chosen = []
+    for draw, n_bytes in rows.select("draw", F.octet_length("text")).orderBy("draw").limit(max_documents).collect():
+        if n_bytes <= max_bytes:
+            chosen.append(draw)
+            max_bytes -= n_bytes
+    chosen = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
+    return rows.join(F.broadcast(chosen), "draw")
+
+
+def _stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like stored, with as many buckets as a shuffle has partitions. The catalog knows the table only for a moment."""
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(n_partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(n_buckets, key).saveAsTable(
+        name, "parquet", path=work_folder(spark, "rows"), compression="zstd"
+    )
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -135,7 +135,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing, beside a unigram baseline. A seventh is held out."""
     docs = load(spark, sf_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
     trains = ~F.col("held_out")
-    scored = unigram_scores(score_texts(docs, fit_mixing_model(docs.where(trains))), trains)
+    scored = unigram_scores(score_texts(docs, fit_mixing_model(docs.where(trains))), trains, corpus=docs)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

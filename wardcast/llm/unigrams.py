@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
 from wardcast.llm.arrays import lists, reduce_rows, structs
-from wardcast.llm.frames import boxed, frequency_floor, text_of, unboxed, with_joined_sums, with_text_fields
+from wardcast.llm.frames import boxed, frequency_floor, stored, text_of, unboxed, with_joined_sums, with_text_fields
 from wardcast.llm.texts import slices, spaced_words
-from wardcast.session import materialize, ship_package
+from wardcast.session import ship_package
 
 MAX_BROADCAST_WORDS = 250_000
 MAX_BROADCAST_WORD_BYTES = 64
@@ -25,15 +25,23 @@ MAX_BROADCAST_WORD_BYTES = 64
 _END = ""
 
 
-def unigram_scores(docs: DataFrame, is_training: Column, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame,
+    is_training: Column,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    corpus: DataFrame | None = None,
+) -> DataFrame:
     """Each row without its text, with `n_tokens`, `n_known`, `train_tokens` and `base_score` added or replaced.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and then one end. `base_score` sums
     log10((c + 1) / (N + V + 1)) over them, where c is a token's count among the N tokens (V distinct) of the rows for
     which `is_training` is true. `n_known` counts those with c > 0. Texts are read whole; null is empty. Repeated
     rows count again and stay. With no training rows every score is 0, and no rows give no rows.
+
+    Tokens are counted in `corpus` if that is given, so that rows which are costly to compute are computed only once.
     """
-    counts = materialize(_count_tokens(docs.select(F.coalesce(is_training, F.lit(False)).alias("trains"), text_of())))
+    trains = F.coalesce(is_training, F.lit(False)).alias("trains")
+    counts = stored(_count_tokens((docs if corpus is None else corpus).select(trains, text_of())))
     n_tokens, n_distinct, n_ends = counts.agg(
         *exprs(n="zeroifnull(sum(c))", v="count_if(c > 0)", ends=f"zeroifnull(max(if(word = '{_END}', c, 0)))")
     ).first()
@@ -73,7 +81,7 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for trains in (False, True):
-                for strings in slices(batch["text"].filter(pc.equal(batch["trains"], trains)), 4 << 20):
+                for strings in slices(batch["text"].filter(pc.equal(batch["trains"], trains)), 16 << 20):
                     words, uses = spaced_words(pc.ascii_lower(strings)).strings().value_counts().flatten()
                     words = pa.concat_arrays([words.cast(pa.string()), pa.array([_END])])
                     uses = np.append(uses, len(strings))
