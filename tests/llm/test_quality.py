@@ -9,24 +9,45 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, clashing, document, documents, prose, strings
-from tests.support import dicts, stored
+from tests.support import dicts, frame, stored
 from wardcast.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, fit_ngram_model, perplexities
 from wardcast.llm.quality import QualityRules, Vocabulary, drop_low_quality, fit_quality_model, judge_quality
-from wardcast.llm.queries import quality_verdicts
+from wardcast.llm.queries import TABLES, quality_verdicts
 from wardcast.llm.texts import spaced_words
 
 VOCABULARY = Vocabulary(np.unique(spaced_words(strings([prose(2000)])).hashes.view(np.int64)))
 
 
-def ngrams(text: str | None, order: int) -> list[tuple]:
-    ids = [*[BEGIN] * (order - 1), *VOCABULARY.tokenize(strings([text or ""]))[0].tolist(), END]
+def spelling_bits(training: list[bytes], word: bytes) -> float:
+    """Prediction by partial matching from two bytes down, with escape method C and exclusion."""
+
+    def steps(own: bytes) -> list[tuple[bytes, int]]:
+        return [((b"\xff\xff" + own)[at : at + 2], byte) for at, byte in enumerate(own)]
+
+    seen, bits = [step for own in training for step in steps(own)], 0.0
+    for context, byte in steps(word):
+        excluded = set()
+        for start in range(3):
+            counts = Counter(own for before, own in seen if before[start:] == context[start:] and own not in excluded)
+            if counts:
+                bits -= math.log2((counts[byte] or len(counts)) / (counts.total() + len(counts)))
+            if byte in counts:
+                break
+            excluded |= counts.keys()
+        else:
+            bits += math.log2(256 - len(excluded))
+    return bits
+
+
+def ngrams(text: str | None, order: int, vocabulary: Vocabulary = VOCABULARY) -> list[tuple]:
+    ids = [*[BEGIN] * (order - 1), *vocabulary.tokenize(strings([text or ""]))[0].tolist(), END]
     return [tuple(ids[at : at + order]) for at in range(len(ids) - order + 1)]
 
 
 class PlainKneserNey:
-    def __init__(self, texts: list[str], order: int):
-        counts = Counter(gram for text in texts for gram in ngrams(text, order))
-        self.followers, self.discounts = defaultdict(dict), {}
+    def __init__(self, texts: list[str], order: int, vocabulary: Vocabulary = VOCABULARY):
+        counts = Counter(gram for text in texts for gram in ngrams(text, order, vocabulary))
+        self.followers, self.discounts, self.vocabulary = defaultdict(dict), {}, vocabulary
         for n in range(order, 0, -1):
             t = Counter(counts.values())
             self.discounts[n] = FALLBACK_DISCOUNTS
@@ -39,7 +60,7 @@ class PlainKneserNey:
 
     def probability(self, gram: tuple) -> float:
         if not gram:
-            return 1 / (VOCABULARY.n_ids - END)
+            return 1 / (self.vocabulary.n_ids - END)
         counts, lower = self.followers[gram[:-1]], self.probability(gram[1:])
         taken = {token: self.discounts[len(gram)][min(count, 3) - 1] for token, count in counts.items()}
         own = counts.get(gram[-1], 0) - taken.get(gram[-1], 0)
@@ -62,6 +83,45 @@ def test_perplexities_equal_the_recursion_however_much_is_broadcast(spark, order
         assert [row.perplexity for row in found] == pytest.approx(expected) and found[0].weight == "mine"
 
 
+def test_the_quality_figures_equal_the_recursion_with_spelling(spark):
+    training, texts = [prose(200, seed) for seed in range(20)], [prose(80, 77), "qux th Zébu 42", ""]
+    model = fit_quality_model(documents(spark, training))
+    plain = PlainKneserNey(training, 3, model.tokenize.__self__)
+    uses = Counter(gram[-1] for text in training for gram in ngrams(text, 3, plain.vocabulary))
+
+    def unknown_words(text: str) -> list[tuple[bytes, bool]]:
+        """Each word without a token of its own, and whether it repeats the word before it."""
+        words, ids = text.split(), model.tokenize(strings([text]))[0]
+        first_word_id = plain.vocabulary.n_ids - len(plain.vocabulary.words)
+        return [
+            (f"{word} ".encode(), word == last) for word, last, n in zip(words, ["", *words], ids) if n < first_word_id
+        ]
+
+    seen_once = [word for text in training for word, _ in unknown_words(text)]
+    for text, found in zip(texts, perplexities(documents(spark, texts), model).orderBy("doc_id").collect()):
+        grams, new = ngrams(text, 3, plain.vocabulary), unknown_words(text)
+        bits = -sum(math.log2(plain.probability(gram)) for gram in grams)
+        spelling = sum(spelling_bits(seen_once, word) for word, _ in new)
+        n_predictions = len(grams) + sum(not repeats for _, repeats in new)
+        assert found.perplexity == pytest.approx(2 ** ((bits + spelling) / n_predictions))
+        alone = -sum(math.log2((uses[gram[-1]] + 1) / (uses.total() + plain.vocabulary.n_ids - END)) for gram in grams)
+        assert found.disorder == pytest.approx(2 ** ((bits - alone) / len(grams)))
+
+
+def test_shuffled_texts_go_while_held_out_good_ones_stay(spark, data_folder):
+    docs, rng = stored(f"{data_folder}/sf0.1", "documents"), random.Random(0)
+    good = [row for row in stored(f"{data_folder}/sf0.1", "labels") if row["quality"] == 1]
+    trusted, held_out = ({row["doc_id"] for row in part} for part in (good[400:], good[:400]))
+    rows = [row for row in docs if row["doc_id"] in trusted or row["doc_id"] in held_out]
+    # Deliberately spoilt: every held-out text once more, with its words in a random order.
+    for row in [row for row in rows if row["doc_id"] in held_out]:
+        words = row["text"].split()
+        rows.append(row | {"doc_id": -1 - row["doc_id"], "text": " ".join(rng.sample(words, len(words)))})
+    verdicts = by_id(judge_quality(documents(spark, rows), frame(spark, good[400:], TABLES["labels"])))
+    assert np.mean([verdicts[doc_id]["keep"] for doc_id in held_out]) >= 0.99
+    assert np.mean([verdicts[-1 - doc_id]["keep"] for doc_id in held_out]) <= 0.2
+
+
 @pytest.mark.usefixtures("either_join")
 def test_junk_goes_and_each_language_gets_its_own_quantile(spark):
     good = [document(n, prose(150, n, "en" if n % 4 else "de"), "en" if n % 4 else "de") for n in range(240)]

@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
@@ -25,13 +25,16 @@ from wardcast.llm.frames import (
     SLICE_BYTES,
     boxed,
     frequency_floor,
+    join_hot_and_cold,
+    scratch_space,
+    stored,
     text_of,
     unboxed,
     with_joined_sums,
     with_text_fields,
 )
 from wardcast.llm.texts import slices
-from wardcast.session import materialize, ship_package
+from wardcast.session import ship_package
 
 BEGIN, END, FIRST_FREE_ID = 1, 2, 3
 MAX_BROADCAST_GRAMS = 500_000
@@ -44,89 +47,93 @@ _FILTER_WORDS, _FILTER_BITS = 1_048_573, (59, 61)
 type Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # From texts and their token ids: each text's log probability of what the ids leave unsaid, and in how many predictions.
 type Spell = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]
+type Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`table` has a row of `gram`, `weight` and `uses` for each seen n-gram. Logarithms are to base 10."""
+    """`table` has a row of `gram`, `weight` and `uses` for each seen n-gram. Logarithms are to base 10.
+
+    `orderless` gives the log probability of each token id by its frequency alone.
+    """
 
     table: DataFrame
     per_token: float
+    orderless: np.ndarray
     tokenize: Tokenize
     order: int
     spell: Spell | None = None
 
 
+def max_ids(order: int) -> int:
+    """How many token ids an n-gram of this order has room for."""
+    return 1 << 63 // order
+
+
 def fit_ngram_model(docs: DataFrame, tokenize: Tokenize, n_ids: int, order: int = 3) -> NgramModel:
     """Estimate from the whole `text` of every row; all ids are below `n_ids`. No rows give a uniform model."""
-    bits = 63 // order
-    if n_ids > 1 << bits:
-        raise ValueError(f"An order of {order} allows at most {1 << bits} token ids")
-    counts = _adjusted_counts(docs, tokenize, order)
-    sizes = counts.where("a <= 4").groupBy("n", "a").count().collect()
-    discounts = [_discounts({a: size for own, a, size in sizes if own == n}) for n in range(1, order + 1)]
-    # A context has one row per token id at most, and so has a suffix.
-    in_context = Window.partitionBy("context")
-    discount, total = F.lit(discounts)[F.col("n") - 1][F.least("a", F.lit(3)) - 1], F.sum("a").over(in_context)
-    shares = _settle(
-        counts.withColumn("context", F.shiftright("gram", bits)).select(
-            "n",
-            "gram",
-            "uses",
-            ((F.col("a") - discount) / total).alias("own"),
-            (F.sum(discount).over(in_context) / total).alias("left_over"),
-        )
-    )
+    if n_ids > max_ids(order):
+        raise ValueError(f"An order of {order} allows at most {max_ids(order)} token ids")
     uniform = 1 / (n_ids - END)
-    backoffs = shares.groupBy(F.shiftright("gram", bits).alias("gram"))
-    terms, lower = [backoffs.agg(*exprs(weight="log10(max(left_over))", uses="sum(uses)"))], None
-    for n in range(1, order + 1):
-        level = shares.where(F.col("n") == n).withColumn("suffix", _suffix(bits * (n - 1)))
-        level = level.withColumn("lower", F.lit(uniform)) if lower is None else level.join(lower, "suffix")
-        terms.append(level.selectExpr("gram", "log10(1 + own / (left_over * lower)) AS weight", "uses"))
-        lower = level.selectExpr("gram AS suffix", "own + left_over * lower AS lower")
-    *shorter, longest = terms
-    table = reduce(DataFrame.union, shorter).groupBy("gram").agg(*exprs(weight="sum(weight)", uses="max(uses)"))
-    table = _settle(table.union(longest))
+    with scratch_space(docs.sparkSession) as store:
+        counts, terms, lower = _adjusted_counts(docs, tokenize, order, store), [], uniform
+        for n in range(1, order + 1):
+            backoffs, level = _estimate_level(counts[n], lower, n, 63 // order, store)
+            level = store(level) if n < order else stored(level.drop("probability"))
+            terms += [backoffs, level.drop("probability")]
+            lower = level.drop("weight", "uses")
+        *shorter, longest = terms
+        merged = reduce(DataFrame.union, shorter).groupBy("gram").agg(*exprs(weight="sum(weight)", uses="max(uses)"))
+        table = stored(merged).union(longest)
+        ids, uses = (column.to_numpy() for column in counts[1].select("gram", "uses").toArrow().columns)
     empty_context = table.where("gram = 0").agg(F.expr("zeroifnull(sum(weight))")).first()[0]
-    return NgramModel(table, empty_context + math.log10(uniform), tokenize, order)
+    orderless = np.log10((np.bincount(ids, uses, n_ids) + 1) / (uses.sum() + n_ids - END))
+    return NgramModel(table, empty_context + math.log10(uniform), orderless, tokenize, order)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, max_broadcast_grams: int = MAX_BROADCAST_GRAMS) -> DataFrame:
-    """Each row without its text, with `n_tokens` (the end included) and `perplexity` added or replaced.
+    """Each row without its text, with `n_tokens` (the end included), `perplexity` and `disorder` added or replaced.
 
-    The perplexity is per prediction: one for each token, and those that the model's `spell` adds.
+    The perplexity is per prediction: one for each token, and those that the model's `spell` adds. `disorder` is the
+    tokens' perplexity over what it is by their frequencies alone. So it tells of their order and not of their choice.
     Texts are read whole, and a null text is the end alone. Repeated rows stay, and no rows give no rows.
     """
     is_frequent = F.col("uses") >= frequency_floor(model.table, "uses", max_broadcast_grams)
     frequent, rare = (model.table.where(side).select("gram", "weight") for side in (is_frequent, ~is_frequent))
-    frequent = frequent.toArrow()
+    grams, weights = (column.to_numpy() for column in frequent.toArrow().columns)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (pd.Index(frequent["gram"].to_numpy()), np.append(frequent["weight"].to_numpy(), 0), _bloom_filter(rare))
+        (pd.Index(grams), np.append(weights, 0), _bloom_filter(rare), model.orderless)
     )
-    tokenize, order, spell = model.tokenize, model.order, model.spell
+    tokenize, order, spell, per_token = model.tokenize, model.order, model.spell, model.per_token
 
     def score_frequent(strings: pa.Array) -> pa.StructArray:
-        index, weights, bloom_filter = shared.value
+        index, weights, bloom_filter, orderless = shared.value
         ids, bounds = tokenize(strings)
+        by_frequency = reduce_rows(orderless.take(ids), bounds) + orderless[END]
         grams, bounds = _grams(ids, bounds, order)
         grams, n_tokens, bounds = grams.ravel(), np.diff(bounds) - 1, bounds * order
         places = index.get_indexer(grams)
         others = np.flatnonzero(places < 0)
         others = others[_may_hold(bloom_filter, grams[others])]
-        spelled, n_spelled = spell(strings, ids) if spell else (0, 0)
+        spelled, n_spelled = spell(strings, ids) if spell else (np.zeros(len(strings)), 0)
         return structs(
             n_tokens=n_tokens,
             n_predictions=n_tokens + n_spelled,
-            weight=reduce_rows(weights[places], bounds) + spelled,
+            weight=reduce_rows(weights[places], bounds) + n_tokens * per_token,
+            spelled=spelled,
+            by_frequency=by_frequency,
             rare=lists(owners(bounds)[others], grams[others], len(strings)),
         )
 
-    fields = {"n_tokens": "bigint", "n_predictions": "bigint", "weight": "double", "rare": "array<bigint>"}
+    logarithms = dict.fromkeys(("weight", "spelled", "by_frequency"), "double")
+    fields = {"n_tokens": "bigint", "n_predictions": "bigint", **logarithms, "rare": "array<bigint>"}
     rows = with_text_fields(docs.select(boxed(docs, "text"), "text"), score_frequent, fields)
     rows = with_joined_sums(rows.drop("text"), "rare", rare)
-    perplexity = F.pow(10, -(F.col("weight") + F.col("n_tokens") * model.per_token) / F.col("n_predictions"))
-    return unboxed(rows.withColumn("perplexity", perplexity), ["n_tokens", "perplexity"])
+    figures = exprs(
+        perplexity="pow(10, -(weight + spelled) / n_predictions)",
+        disorder="pow(10, (by_frequency - weight) / n_tokens)",
+    )
+    return unboxed(rows.select("row", "n_tokens", *figures), ["n_tokens", "perplexity", "disorder"])
 
 
 def _grams(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +150,8 @@ def _grams(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray,
     return np.stack(grams, axis=1), bounds
 
 
-def _adjusted_counts(docs: DataFrame, tokenize: Tokenize, order: int) -> DataFrame:
-    """Each `gram` of order `n` with its `uses` and `a`: its uses at the top order, else its distinct predecessors."""
+def _adjusted_counts(docs: DataFrame, tokenize: Tokenize, order: int, store: Store) -> dict[int, DataFrame]:
+    """By order, each `gram` with its `uses` and `a`: its uses at the top order, else its distinct predecessors."""
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,21 +160,35 @@ def _adjusted_counts(docs: DataFrame, tokenize: Tokenize, order: int) -> DataFra
             yield pa.record_batch(list(np.unique_counts(np.delete(grams[:, -1], bounds[:-1]))), ["gram", "uses"])
 
     level = docs.select(text_of()).mapInArrow(count, "gram bigint, uses bigint")
-    levels = {order: materialize(level.groupBy("gram").agg(*exprs(a="sum(uses)", uses="sum(uses)")))}
+    levels = {order: store(level.groupBy("gram").agg(*exprs(a="sum(uses)", uses="sum(uses)")))}
     for n in range(order - 1, 0, -1):
         suffixes = levels[n + 1].groupBy(_suffix(63 // order * n).alias("gram"))
-        levels[n] = _settle(suffixes.agg(*exprs(a="count(*)", uses="sum(uses)")))
-    return reduce(DataFrame.union, (level.withColumn("n", F.lit(n)) for n, level in levels.items()))
+        levels[n] = store(suffixes.agg(*exprs(a="count(*)", uses="sum(uses)")))
+    return levels
 
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint one step of the estimation, and have Spark free its shuffles now instead of at some later collection.
+def _estimate_level(
+    counts: DataFrame, lower: DataFrame | float, n: int, bits: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The back-off weights of one order's contexts, and its n-grams' weights, each with its `probability`.
 
-    The rows must come from this module's own checkpoints alone, so that every shuffle behind them is this step's.
+    `lower` holds the probabilities of the order below, or is the one probability of all tokens below the first.
     """
-    settled = materialize(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return settled
+    discounts = _discounts(dict(counts.where("a <= 4").groupBy("a").count().collect()))
+    discount = F.lit(discounts)[F.least("a", F.lit(3)) - 1]
+    level = counts.withColumn("context", F.shiftright("gram", bits))
+    left_over = (F.sum(discount) / F.sum("a")).alias("left_over")
+    contexts = store(level.groupBy("context").agg(left_over, *exprs(total="sum(a)", uses="sum(uses)")))
+    level = join_hot_and_cold(level, contexts.drop("uses"), "context")
+    level = level.select("gram", "uses", "left_over", ((F.col("a") - discount) / F.col("total")).alias("own"))
+    if n == 1:
+        level = level.withColumn("lower", F.lit(lower))
+    else:
+        suffixed = store(level).withColumn("suffix", _suffix(bits * (n - 1)))
+        level = join_hot_and_cold(suffixed, lower.toDF("suffix", "lower"), "suffix")
+    return contexts.selectExpr("context AS gram", "log10(left_over) AS weight", "uses"), level.selectExpr(
+        "gram", "log10(1 + own / (left_over * lower)) AS weight", "uses", "own + left_over * lower AS probability"
+    )
 
 
 def _suffix(n_bits: int) -> Column:
@@ -186,7 +207,9 @@ def _discounts(n_grams: dict[int, int]) -> list[float]:
 
 def _bloom_filter(grams: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(gram % {modulus}))" for modulus in _FILTER_BITS)
-    filled = grams.groupBy((F.col("gram") % _FILTER_WORDS).alias("word")).agg(*exprs(bits=f"bit_or({bits})")).toArrow()
+    by_word = grams.groupBy((F.col("gram") % _FILTER_WORDS).alias("word"))
+    with scratch_space(grams.sparkSession) as store:
+        filled = store(by_word.agg(*exprs(bits=f"bit_or({bits})"))).toArrow()
     words = np.zeros(_FILTER_WORDS, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words

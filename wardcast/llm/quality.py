@@ -4,6 +4,9 @@ The model's tokens are all repeated words of the trusted text, with their case a
 two predictions: a token for its shape, and its spelling under a model of bytes. So plausible new words cost little,
 while gibberish, menus, shouting and runs of symbols cost much. A word is another token each further time that it
 comes in a row, which makes stuffing surprising too.
+
+Clean texts differ so much in their choice of words that a perplexity hides whether the words are in order. So word
+order has a figure and a threshold of its own.
 """
 
 import math
@@ -20,14 +23,14 @@ from pyspark.sql import functions as F
 from wardcast.functions.expressions import exprs
 from wardcast.llm.arrays import bounds_of, distinct, ranges, reduce_rows
 from wardcast.llm.byte_grams import count_grams, windows_of
-from wardcast.llm.frames import SLICE_BYTES, boxed, sample_documents, text_of, unboxed
-from wardcast.llm.kneser_ney import FIRST_FREE_ID, NgramModel, Spell, fit_ngram_model, perplexities
+from wardcast.llm.frames import SLICE_BYTES, bounded_texts, boxed, sample_documents, text_of, unboxed
+from wardcast.llm.kneser_ney import FIRST_FREE_ID, NgramModel, Spell, fit_ngram_model, max_ids, perplexities
 from wardcast.llm.language import ContextTree
 from wardcast.llm.texts import Texts, Words, slices, spaced_words
 from wardcast.operators.joins import look_up
 from wardcast.session import materialize, ship_package
 
-VERDICT = ("n_tokens", "perplexity", "threshold", "keep")
+VERDICT = ("n_tokens", "perplexity", "threshold", "disorder", "disorder_threshold", "keep")
 # Quantiles are read off exact counts of all documents in steps of 0.1% of perplexity.
 _STEPS_PER_NAT = 1000
 # Junk fills the upper quantiles of unchecked documents, but reaches their median only where most of them are junk.
@@ -52,14 +55,19 @@ class QualityRules:
     """A language's threshold is `tolerance` times the `quantile` of its perplexities.
 
     A few tokens prove little, so every text may also use up the tolerance of `grace_tokens` that it does not have.
-    The model learns from at most `max_trusted_documents`, drawn by hash.
+    The threshold for disorder is `disorder_tolerance` times the same quantile of that figure. Chance moves a mean over
+    few tokens further, so for a text of n tokens that factor is raised to the power sqrt(1 + 100 / n).
+
+    The model learns from at most `max_training_documents` whole texts of `max_training_bytes` in all, drawn by hash.
     """
 
     order: int = 3
-    max_trusted_documents: int = 10_000
+    max_training_documents: int = 5_000
+    max_training_bytes: int = 64 << 20
     quantile: float = 0.9
     tolerance: float = 3.0
     grace_tokens: int = 10
+    disorder_tolerance: float = 1.4
 
 
 @dataclass(frozen=True)
@@ -94,32 +102,39 @@ def fit_quality_model(trusted: DataFrame, rules: QualityRules = QualityRules())
         *exprs(n="sum(n)")
     )
     # Words seen once are left to their shapes, which thereby learn how often new words come.
-    vocabulary = Vocabulary(np.sort(counts.where("n > 1").select("word").toArrow()["word"].to_numpy()))
+    repeated = materialize(counts.where("n > 1").select("word"))
+    if _FIRST_WORD_ID + repeated.count() > max_ids(rules.order):
+        raise ValueError(f"The trusted text has too many different words for an order of {rules.order}")
+    vocabulary = Vocabulary(np.sort(repeated.toArrow()["word"].to_numpy()))
     model = fit_ngram_model(trusted, vocabulary.tokenize, vocabulary.n_ids, rules.order)
     return model if trusted.isEmpty() else replace(model, spell=_fit_spelling(trusted, vocabulary))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row of doc_id, `lang` and `text` without its text, with `n_tokens`, `perplexity`, `threshold` and `keep`.
+    """Each row of doc_id, `lang` and `text` without its text, with the columns of VERDICT.
 
     The documents whose doc_id is among `trusted_ids` are split in two by a hash of their text. A bounded sample of
     one half trains the model. The other half is new to the model, like the corpus at large, so all its documents of
     a language set that language's quantile. If there are none, all its documents do, by their median at most.
 
     Null is a language like any other, a null text is empty, and a null id is never trusted. Texts are read whole. A
-    perplexity equal to the threshold is kept, and so is everything if nothing is trusted. Repeated rows stay, but
+    text is kept unless a figure exceeds its threshold, and always if nothing is trusted. Repeated rows stay, but
     train once. Input columns named like the results are replaced, and no rows give no rows.
     """
     may_train = F.xxhash64(text_of()) % 2 == 0
-    drawn = sample_documents(docs, [trusted_ids], rules.max_trusted_documents)
-    model = fit_quality_model(materialize(drawn.where(may_train).distinct()), rules)
+    drawn = sample_documents(docs, [trusted_ids], 2 * rules.max_training_documents).where(may_train).distinct()
+    model = fit_quality_model(bounded_texts(drawn, rules.max_training_documents, rules.max_training_bytes), rules)
     rows = docs.select(boxed(docs, "text"), "doc_id", "lang", may_train.alias("may_train"), "text")
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).where("doc_id IS NOT NULL").distinct()
     rows = look_up(materialize(perplexities(rows, model)), trusted, ["doc_id"], "perplexity", how="left")
-    thresholds = _thresholds(rows.withColumn("is_yardstick", F.expr("trusted <=> true AND NOT may_train")), rules)
-    grace = F.pow(rules.tolerance, rules.grace_tokens / F.col("n_tokens"))
-    rows = look_up(rows, thresholds, ["lang"], "doc_id").withColumn("threshold", F.col("threshold") * grace)
-    return unboxed(rows.withColumn("keep", F.col("perplexity") <= F.col("threshold")), VERDICT)
+    quantiles = _quantiles(rows.withColumn("is_yardstick", F.expr("trusted <=> true AND NOT may_train")), rules)
+    bars = exprs(
+        threshold=f"usual_perplexity * pow({rules.tolerance}D, 1 + {rules.grace_tokens} / n_tokens)",
+        disorder_threshold=f"usual_disorder * pow({rules.disorder_tolerance}D, sqrt(1 + 100 / n_tokens))",
+    )
+    rows = look_up(rows, quantiles, ["lang"], "doc_id").select("*", *bars)
+    keep = F.expr("perplexity <= threshold AND disorder <= disorder_threshold")
+    return unboxed(rows.withColumn("keep", keep), VERDICT)
 
 
 def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -130,18 +145,23 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRule
     return unboxed(look_up(rows.select("row", *identity), rejected, identity, "doc_id", how="left_anti"))
 
 
-def _thresholds(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each `lang` with its `threshold`. Tasks count their rows per step, so a hot language costs nothing."""
-    steps = rows.selectExpr("lang", "is_yardstick", f"floor({_STEPS_PER_NAT} * ln(perplexity)) + 1 AS step")
-    of_yardsticks, of_all = (
-        f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {step})"
-        for share, step in (
-            (rules.quantile, "if(is_yardstick, step, NULL)"),
-            (min(rules.quantile, _MAX_UNCHECKED_QUANTILE), "step"),
+def _quantiles(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each `lang` with its usual_perplexity and usual_disorder. Tasks count rows per step, so no language is hot."""
+
+    def quantile(figure: str) -> str:
+        step = f"floor({_STEPS_PER_NAT} * ln({figure})) + 1"
+        of_yardsticks, of_all = (
+            f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {value})"
+            for share, value in (
+                (rules.quantile, f"if(is_yardstick, {step}, NULL)"),
+                (min(rules.quantile, _MAX_UNCHECKED_QUANTILE), step),
+            )
         )
+        return f"exp(coalesce({of_yardsticks}, {of_all}) / {_STEPS_PER_NAT})"
+
+    return rows.groupBy("lang").agg(
+        *exprs(usual_perplexity=quantile("perplexity"), usual_disorder=quantile("disorder"))
     )
-    quantile = f"exp(coalesce({of_yardsticks}, {of_all}) / {_STEPS_PER_NAT})"
-    return steps.groupBy("lang").agg(*exprs(threshold=f"{rules.tolerance}D * {quantile}"))
 
 
 def _fit_spelling(trusted: DataFrame, vocabulary: Vocabulary) -> Spell:
