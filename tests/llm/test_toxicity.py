@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, by_id, clashing, document, documents, plan_of, prose
+from tests.llm.support import ODD_TEXTS, by_id, clashing, document, documents, plan_of, prose, strings
 from tests.support import frame, stored
 from wardcast.llm import toxicity
-from wardcast.llm.crf import forward_backward
+from wardcast.llm.crf import Batch, Chains, forward_backward, gradient
 from wardcast.llm.queries import TABLES, toxicity_scores
+from wardcast.llm.texts import bare_words
 from wardcast.llm.toxicity import drop_toxic, fit_on_documents, fit_on_spans, tag_toxicity
 
 INSULTS = ("blorpish", "blorpface", "zükwit", "gormuck")
@@ -56,6 +57,55 @@ def test_marginals_equal_those_over_all_taggings(transition):
     )
 
 
+def taggings(scores: np.ndarray, transition: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every tagging of one text, the empty one first, with its probability."""
+    tags = np.array(list(product((0, 1), repeat=len(scores))))
+    weights = np.exp(tags @ scores + transition * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+    return tags, weights / weights.sum()
+
+
+@pytest.mark.parametrize("hidden", [False, True])
+def test_gradients_equal_the_slopes_of_the_enumerated_likelihood(hidden):
+    chains = Chains.of(bare_words(strings(["a b c d", "", "e", "f g h"])))
+    batch = Batch(chains, np.array([0, 1, 1, 0, 1, 0, 0, 0]), np.array([True, False, True, False]))
+
+    def log_likelihood(values: np.ndarray) -> float:
+        total = 0.0
+        for start, end, has_span in zip(chains.bounds, chains.bounds[1:], batch.has_span):
+            tags, chances = taggings(values[start:end], values[-1])
+            total += np.log(chances @ (tags.any(1) == has_span if hidden else (tags == batch.tags[start:end]).all(1)))
+        return total
+
+    values = np.random.default_rng(0).normal(-1, 2, 9)
+    slopes = [(log_likelihood(values + step) - log_likelihood(values - step)) / 2e-6 for step in 1e-6 * np.eye(9)]
+    assert np.append(*gradient(batch, values[:-1], values[-1], hidden)) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_a_score_is_the_curve_of_the_enumerated_marginals(spark, model):
+    texts = ["th gormuck an blorpish zükwit", "blorpy", "th an he"]
+    for text, found in zip(texts, tag_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()):
+        scores = model.field.weights[Chains.of(bare_words(strings([text]))).features].sum(axis=0) + model.field.bias
+        tags, chances = taggings(scores.astype(float), model.field.transition)
+        suspects = np.array([min(own, 1 - 1e-6) for own in chances @ tags if own >= toxicity.EVIDENCE_FROM])
+        evidence = [1, *np.log1p([-np.log(np.prod(1 - suspects)), suspects.sum(), suspects.sum()])]
+        assert found.score == pytest.approx(1 / (1 + np.exp(-model.curve @ evidence)), abs=1e-5)
+
+
+@pytest.mark.parametrize("toxic_share", [0.2, 0.06])
+def test_labels_teach_words_that_are_toxic_only_together(spark, toxic_share):
+    rng, markers = random.Random(1), ["qa", "wib", "xolt", "yump", "zarf"]
+    labels, texts = [int(rng.random() < toxic_share) for _ in range(1500)], []
+    for seed, toxic in enumerate(labels):
+        words = prose(rng.randrange(30, 120), seed).split()
+        for marker in rng.sample(markers, 3 if toxic else int(rng.random() < 0.8)):
+            words.insert(rng.randrange(30), marker)
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    found = by_id(tag_toxicity(docs, fit_on_documents(docs, labels_of(spark, enumerate(labels[:1000])))))
+    clean, toxic = ([found[n]["score"] >= 0.7 for n in range(1000, 1500) if labels[n] == label] for label in (0, 1))
+    assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
+
+
 def test_document_labels_teach_spans_and_new_forms_of_known_stems(spark, model):
     texts = [
         f"Ünd \U0001f600 {prose(9, 900)} “ZÜKWIT”, th gormuck!",
@@ -100,7 +150,7 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 
 def test_the_sample_keeps_within_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "_fit", lambda batches: sum(len(chains.bounds) - 1 for chains, _ in batches))
+    monkeypatch.setattr(toxicity, "_fit", lambda batches, _: sum(len(batch.has_span) for batch in batches))
     docs = documents(spark, [prose(80, seed)[:100] for seed in range(50)])
     labels = labels_of(spark, [(n, n % 2) for n in range(50)])
     assert (fit_on_documents(docs, labels, max_documents=10), fit_on_documents(docs, labels, max_bytes=450)) == (10, 4)

@@ -2,16 +2,19 @@
 
 With two tags, a tagging scores the feature weights of the words tagged inside, plus one transition weight for each
 two neighbours that both are. Any other choice of transition weights only shifts the bias.
+
+The field learns from the tags of words. Where these are hidden, it learns from whether a text has any word inside.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
+from typing import NamedTuple
 
 import numpy as np
 
-from wardcast.llm.arrays import scramble
+from wardcast.llm.arrays import reduce_rows, scramble
 from wardcast.llm.texts import Words
 
 SLOT_BITS = 21
@@ -46,6 +49,14 @@ class Chains:
         return cls(np.array(slots, np.int32), has_next, words.bounds)
 
 
+class Batch(NamedTuple):
+    """Texts to learn from: each word's tag, or the chance of it, and whether each text has any word inside."""
+
+    chains: Chains
+    tags: np.ndarray
+    has_span: np.ndarray
+
+
 @dataclass(frozen=True)
 class Field:
     weights: np.ndarray
@@ -68,29 +79,46 @@ def forward_backward(scores: np.ndarray, transition: float, has_next: np.ndarray
     return inside / (1 + inside), has_next * both / (1 + forward + next_backward + both)
 
 
-def train_field(batches: Sequence[tuple[Chains, np.ndarray]], n_steps: int = 400, rate: float = 0.5) -> Field:
-    """Raise the conditional likelihood of the given tags by AdaGrad, taking the batches in turn, each at least once."""
-    n_inside, n_words = sum(tags.sum() for _, tags in batches), sum(len(tags) for _, tags in batches)
+def gradient(batch: Batch, scores: np.ndarray, transition: float, hidden: bool) -> tuple[np.ndarray, float]:
+    """How the log likelihood changes with each word's score and with the transition weight.
+
+    It is the likelihood of the batch's tags or, if these are `hidden`, of all taggings that agree with has_span.
+    """
+    chains = batch.chains
+    inside, both = forward_backward(scores, transition, chains.has_next)
+    if not hidden:
+        return batch.tags - inside, (batch.tags * np.roll(batch.tags, -1) * chains.has_next - both).sum()
+    # The tags form a Markov chain, so the chance of no span is a product over the words, each given the next outside.
+    next_outside = 1 - chains.has_next * np.roll(inside, -1)
+    enters = np.clip((inside - both) / np.maximum(next_outside, 1e-12), 0, 1 - 1e-12)
+    any_span = -np.expm1(reduce_rows(np.log1p(-enters), chains.bounds))
+    any_span = np.maximum(any_span, reduce_rows(inside, chains.bounds, np.maximum)).repeat(np.diff(chains.bounds))
+    surprise = batch.has_span.repeat(np.diff(chains.bounds)) / any_span - 1
+    return inside * surprise, both @ surprise
+
+
+def train_field(batches: Sequence[Batch], n_steps: int = 400, rate: float = 0.5, hidden_passes: int = 0) -> Field:
+    """Raise the conditional likelihood of the given tags by AdaGrad, taking the batches in turn, each at least once.
+
+    With `hidden_passes`, those tags are only a start: so many further passes estimate them anew from has_span.
+    """
+    n_inside, n_words = sum(batch.tags.sum() for batch in batches), sum(len(batch.tags) for batch in batches)
     weights, squares = np.zeros((2, (1 << SLOT_BITS) + 2), np.float32)
     if not n_inside:
         return Field(weights[:-2], -_MAX_SCORE, 0)
     # The last two weights are the bias and the transition.
     weights[-2] = math.log(n_inside / (n_words - n_inside + 1))
     prepared = []
-    for chains, tags in batches:
-        slots, places = np.unique(chains.features, return_inverse=True)
-        prepared.append(
-            (chains, tags, np.append(slots, [-2, -1]), places.ravel().astype(np.min_scalar_type(len(slots))))
-        )
-    for chains, tags, slots, places in islice(cycle(prepared), max(n_steps, len(prepared))):
-        scores = weights.take(chains.features).sum(axis=0, dtype=float) + weights[-2]
-        inside, both = forward_backward(scores, weights[-1], chains.has_next)
-        errors, pair_errors = tags - inside, (tags & np.roll(tags, -1) & chains.has_next) - both
-        gradient = np.append(
-            np.bincount(places, np.tile(errors, len(chains.features))), [errors.sum(), pair_errors.sum()]
-        )
-        squares[slots] += gradient**2
-        weights[slots] += rate * gradient / np.sqrt(squares[slots] + 1)
+    for batch in batches:
+        slots, places = np.unique(batch.chains.features, return_inverse=True)
+        prepared.append((batch, np.append(slots, [-2, -1]), places.ravel().astype(np.min_scalar_type(len(slots)))))
+    n_steps = max(n_steps, len(prepared))
+    for step, (batch, slots, places) in enumerate(islice(cycle(prepared), n_steps + hidden_passes * len(prepared))):
+        scores = weights.take(batch.chains.features).sum(axis=0, dtype=float) + weights[-2]
+        errors, pair_error = gradient(batch, scores, weights[-1], hidden=step >= n_steps)
+        change = np.append(np.bincount(places, np.tile(errors, len(batch.chains.features))), [errors.sum(), pair_error])
+        squares[slots] += change**2
+        weights[slots] += rate * change / np.sqrt(squares[slots] + 1)
     return Field(weights[:-2], float(weights[-2]), float(weights[-1]))
 
 

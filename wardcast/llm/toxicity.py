@@ -1,13 +1,15 @@
 """Toxic spans and document scores from a conditional random field.
 
-The field learns from labelled words. These come from marked spans, or, where only whole documents are labelled, from
-cues: the words and prefixes that toxic documents use far more often than chance explains. No word list is built in.
-A logistic curve then learns how many suspect words, how certain and how dense, make a document toxic. Fitting reads a
-sample that is bounded in documents and in bytes. Tagging reads every word of every text.
+The field learns from labelled words, which come from marked spans. Where only whole documents are labelled, the words'
+tags are hidden. They start from cues, the words and prefixes that toxic documents use more often than chance explains,
+and are then estimated anew under each document's label. No word list is built in.
+
+A logistic curve learns from the documents' labels how many suspect words, how certain and how dense, make one toxic.
+Fitting reads a sample that is bounded in documents and in bytes. Tagging reads every word of every text.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import chunks, lists, owners, ranges, reduce_rows, release_memory, scramble, structs
-from wardcast.llm.crf import N_STEM_FEATURES, SLOT_BITS, Chains, Field, train_field
-from wardcast.llm.frames import boxed, sample_documents, text_of, unboxed, with_text_fields
+from wardcast.llm.crf import N_STEM_FEATURES, SLOT_BITS, Batch, Chains, Field, train_field
+from wardcast.llm.frames import bounded_texts, boxed, sample_documents, text_of, unboxed, with_text_fields
 from wardcast.llm.texts import Words, bare_words, slices
-from wardcast.session import materialize
 
 MAX_DOCUMENTS = 3_000
 MAX_BYTES = 16 << 20
 TOXIC_FROM = 0.7
-# A cue is at least so many times as dense in toxic documents as in others.
-MIN_CUE_LIFT = 20
+# A cue is at least so many times as dense in toxic documents as in others, and a strong one so many.
+MIN_CUE_LIFT, STRONG_CUE_LIFT = 2, 20
 # Marginals from which a word counts towards its document's score, and belongs to a reported span.
-EVIDENCE_FROM = 0.1
+EVIDENCE_FROM = 0.03
 SPAN_FROM = 0.5
 
 VERDICT = {"score": "double", "spans": "array<struct<start: bigint, end: bigint, probability: double>>"}
 _BATCH_BYTES = 1 << 16
-_RIDGE = 0.1
+_RIDGE = 0.002
+_HIDDEN_PASSES = 1
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ def fit_on_spans(marked: DataFrame, max_documents: int = MAX_DOCUMENTS, max_byte
     batches = []
     for batch in _batches(sample):
         words = bare_words(batch["text"])
-        batches.append((Chains.of(words), _overlaps(words, batch["spans"])))
+        tags = _overlaps(words, batch["spans"])
+        batches.append(Batch(Chains.of(words), tags, reduce_rows(tags, words.bounds) > 0))
     return _fit(batches)
 
 
@@ -73,13 +76,15 @@ def fit_on_documents(
     uses, batches = np.zeros((2, 1 << SLOT_BITS), np.int32), []
     for batch in _batches(sample.filter(_is_original(sample["text"]))):
         words = bare_words(batch["text"])
-        chains, toxic = Chains.of(words), batch["toxic"].to_numpy(zero_copy_only=False)[words.text]
+        chains, toxic = Chains.of(words), batch["toxic"].to_numpy(zero_copy_only=False)
+        # A document's label says nothing about a word's neighbours, and the field would only memorize texts by them.
+        chains = replace(chains, features=chains.features[:N_STEM_FEATURES].copy())
         # A word counts once in a text, however often it is repeated there.
         _, once = np.unique(scramble(words.hashes) + words.text.view(np.uint64), return_index=True)
-        np.add.at(uses, (toxic[once].astype(int), chains.features[:N_STEM_FEATURES, once]), 1)
+        np.add.at(uses, (toxic[words.text[once]].astype(int), chains.features[:, once]), 1)
         batches.append((chains, toxic))
-    is_cue = _are_cues(*uses)
-    return _fit([(chains, toxic & is_cue[chains.features[:N_STEM_FEATURES]].any(axis=0)) for chains, toxic in batches])
+    cues = _cues(*uses)
+    return _fit([Batch(chains, _first_tags(chains, toxic, *cues), toxic) for chains, toxic in batches], _HIDDEN_PASSES)
 
 
 def tag_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,22 +104,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
     return unboxed(tag_toxicity(docs.select(boxed(docs), "text"), model).where(F.col("score") < toxic_from))
 
 
-def _fit(batches: list[tuple[Chains, np.ndarray]]) -> ToxicityModel:
-    """Train the field on the tags, and then the curve, by Newton's method, on which texts have any."""
+def _fit(batches: list[Batch], hidden_passes: int = 0) -> ToxicityModel:
+    """Train the field, and then the curve on the texts' labels."""
     release_memory()
-    field = train_field(batches)
+    field = train_field(batches, hidden_passes=hidden_passes)
     evidence = np.vstack(
-        [np.empty((0, 4)), *(_evidence(field.marginals(chains), chains.bounds) for chains, _ in batches)]
+        [np.empty((0, 4)), *(_evidence(field.marginals(chains), chains.bounds) for chains, *_ in batches)]
     )
-    is_toxic = np.concatenate([[], *(reduce_rows(tags, chains.bounds) > 0 for chains, tags in batches)])
+    is_toxic = np.concatenate([[], *(batch.has_span for batch in batches)])
+    return ToxicityModel(field, _fit_curve(evidence, is_toxic))
+
+
+def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method. No measure gets a negative weight, so evidence never lowers a score."""
     # The ridge pulls towards a curve on which one fairly certain word makes a text toxic.
     curve = prior = np.array([-5.0, 5.0, 0.0, 0.0])
-    for _ in range(50):
+    if not (is_toxic @ evidence).all():
+        return prior
+    scale, lowest = is_toxic @ evidence / is_toxic.sum(), np.array([-np.inf, 0, 0, 0])
+    for _ in range(200):
         chance = _logistic(evidence @ curve)
-        curvature = (evidence.T * chance * (1 - chance)) @ evidence + _RIDGE * np.eye(len(prior))
-        step = np.linalg.solve(curvature, (is_toxic - chance) @ evidence + _RIDGE * (prior - curve))
-        curve = curve + step / max(1, np.linalg.norm(step))
-    return ToxicityModel(field, curve)
+        slope = (is_toxic - chance) @ evidence + _RIDGE * scale**2 * (prior - curve)
+        free = (curve > lowest) | (slope > 0)
+        curvature = (evidence.T * chance * (1 - chance)) @ evidence * np.outer(free, free) + np.diag(_RIDGE * scale**2)
+        step = np.linalg.solve(curvature, slope * free)
+        curve = np.maximum(curve + step / max(1, np.linalg.norm(step * scale)), lowest)
+    return curve
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -147,14 +162,7 @@ def _tag(strings: pa.Array, model: ToxicityModel) -> pa.StructArray:
 
 def _bounded(rows: DataFrame, max_documents: int, max_bytes: int) -> pa.RecordBatch:
     """Rows of distinct texts in the order of their hashes, as many as fit both bounds."""
-    rows = materialize(rows.withColumn("draw", F.xxhash64("text")))
-    chosen = []
-    for draw, n_bytes in rows.select("draw", F.octet_length("text")).orderBy("draw").limit(max_documents).collect():
-        if n_bytes <= max_bytes:
-            chosen.append(draw)
-            max_bytes -= n_bytes
-    chosen = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = rows.join(F.broadcast(chosen), "draw").toArrow().sort_by("draw")
+    sample = bounded_texts(rows, max_documents, max_bytes).toArrow().sort_by("draw")
     return pa.record_batch([column.combine_chunks() for column in sample.columns], sample.column_names)
 
 
@@ -174,16 +182,29 @@ def _is_original(strings: pa.Array) -> np.ndarray:
     return 2 * reduce_rows(text[first][run] == text, bounds) >= np.diff(bounds)
 
 
-def _are_cues(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features pass a likelihood-ratio test of their uses, with the bar raised for the number of tests."""
-    is_cue = np.zeros(len(toxic), bool)
+def _cues(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each feature: the chance that it is a cue, and how many times as dense it is in toxic texts.
+
+    The chance comes from the likelihood ratio of its uses, at prior odds of one to the number of features.
+    """
+    chance, lift = cues = np.zeros((2, len(toxic)), np.float32)
     if clean.any() and toxic.any():
         share = toxic.sum() / (toxic.sum() + clean.sum())
-        dense = np.flatnonzero((toxic > 0) & (toxic / share >= MIN_CUE_LIFT * clean / (1 - share)))
+        dense = np.flatnonzero((toxic > 1) & (toxic / share >= MIN_CUE_LIFT * clean / (1 - share)))
         t, c = toxic[dense], clean[dense]
         evidence = t * np.log(t / (t + c) / share) + c * np.log(np.maximum(c, 1) / (t + c) / (1 - share))
-        is_cue[dense] = evidence >= math.log(np.count_nonzero(toxic))
-    return is_cue
+        chance[dense] = _logistic(evidence - math.log(np.count_nonzero(toxic)))
+        lift[dense] = t / share / np.maximum(c / (1 - share), 1e-6)
+    return cues
+
+
+def _first_tags(chains: Chains, toxic: np.ndarray, chance: np.ndarray, lift: np.ndarray) -> np.ndarray:
+    """How likely each word is to be a reason for its text's label. A weak cue counts only if no strong one does."""
+    chance, lift, sizes = chance[chains.features], np.maximum(lift[chains.features], 1), np.diff(chains.bounds)
+    is_strong = lift >= STRONG_CUE_LIFT
+    explained = reduce_rows((chance * is_strong).max(axis=0), chains.bounds, np.maximum)
+    standing = np.where(is_strong, 1, 1 - explained.repeat(sizes))
+    return (chance * (1 - 1 / lift) * standing).max(axis=0) * toxic.repeat(sizes)
 
 
 def _overlaps(words: Words, spans: pa.ListArray) -> np.ndarray:
