@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, clashing, document, documents, plan_of, prose
-from tests.support import dicts, frame, stored
+from tests.support import assert_same_rows, dicts, frame, stored
 from wardcast.llm.cgk import WalkHashes, closest_passage
 from wardcast.llm.decontamination import MatchRules, drop_contaminated, with_benchmark_matches
 from wardcast.llm.queries import TABLES, benchmark_contamination
@@ -94,6 +94,8 @@ def test_odd_rows_on_both_sides(spark):
     place = {"edits": 0, "start": long.index("WIE"), "end": len(long)}
     assert found[7]["matches"] == [place | {"item_id": None}, place | {"item_id": 1}]
     assert [match["start"] for match in found[10]["matches"]] == [0, 0] and found[7]["more"] == "mine"
+    joined = with_benchmark_matches(docs, items, max_block_bytes=20)
+    assert_same_rows(dicts(joined), dicts(with_benchmark_matches(docs, items)))
     kept = drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == [*range(7), 8, 9]
     assert "Exchange" not in plan_of(kept)
@@ -103,6 +105,7 @@ def test_an_empty_table_on_either_side_gives_no_match(spark):
     for items in ([], [(1, "?")]):
         assert drop_contaminated(documents(spark, ODD_TEXTS), benchmark(spark, items)).count() == len(ODD_TEXTS)
     assert with_benchmark_matches(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
+    assert with_benchmark_matches(documents(spark, []), benchmark(spark, [(1, "?!")]), max_block_bytes=1).count() == 0
     with pytest.raises(ValueError, match="below 1"):
         MatchRules(max_edit_share=1)
 

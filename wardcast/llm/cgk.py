@@ -6,6 +6,7 @@ few edits mean a small Hamming distance between what was written, and a few samp
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -30,6 +31,7 @@ class WalkHashes:
     multipliers: np.ndarray
 
     @classmethod
+    @cache
     def for_recall(cls, size: int, n_edits: int, recall: float, seed: int) -> "WalkHashes":
         """Hashes for strings of `size` symbols, with as many walks as it takes to reach the recall.
 

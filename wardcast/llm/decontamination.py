@@ -4,34 +4,43 @@ Texts are compared as lower-cased words, without punctuation. Items are grouped
 into a window of each size at every word. Windows and items meet in the hash tables of their CGK embeddings, and each
 meeting is settled by the exact edit distance between the whole item and the text around the window.
 
-The index of the items is broadcast, so documents are never shuffled. A window is embedded only if it shares as many
-word pairs with the items as any match must; that test saves most of the work and loses nothing.
+A window is embedded only if it shares as many word pairs with the indexed items as any match must; that test saves most
+of the work and loses nothing. The index of a small benchmark is broadcast, so documents are never shuffled.
+
+A large benchmark stays a table. A join counts the runs of words that each text shares with each item, and so finds the
+few items that the text can hold at all. Tasks then index just those for a handful of texts at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import bounds_of, chunks, find_all, lists, owners, ranges, scramble, structs
 from wardcast.llm.cgk import PADDING, WalkHashes, closest_passage
-from wardcast.llm.frames import boxed, text_of, unboxed, with_text_fields
-from wardcast.llm.texts import Words, bare_words
+from wardcast.llm.frames import boxed, hash_filter, stored, text_of, unboxed, with_text_fields
+from wardcast.llm.texts import Words, bare_words, slices
 from wardcast.operators.joins import look_up
 from wardcast.session import materialize
 
 MATCHES = "array<struct<edits: int, item_id: bigint, start: bigint, end: bigint>>"
-MAX_BLOCK_BYTES = 2 << 20
+# The word pairs of a larger index let too many windows through.
+MAX_BLOCK_BYTES = 256 << 10
 # A longer item is indexed in equal parts. Where the whole has few enough edits, so has one of its parts.
 MAX_PART_WORDS = 64
 # Window sizes grow by a quarter, and a part goes with the largest size that it fills.
 WINDOW_SIZES = np.unique((1.25 ** np.arange(math.log(MAX_PART_WORDS, 1.25))).astype(np.int64))
 
+_MAX_RUN_WORDS = 3
+_PAIRS_PER_GROUP = 200
+_MAX_BROADCAST_KEYS = 2_000_000
+_SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -60,19 +69,18 @@ def with_benchmark_matches(
     `benchmark` has rows of `item_id` and `text`. Start and end are in code points, and are those of the item's
     closest passage, the first among equals. Texts are read whole. One that is null or has no word matches nothing,
     as document or as item. A null item_id is reported as such. Repeated items count once, repeated documents stay,
-    and an empty table on either side gives no match. The benchmark is indexed in blocks of `max_block_bytes` of text,
-    with one pass over the documents for each.
+    and an empty table on either side gives no match. No index holds much more than `max_block_bytes` of text, and a
+    larger benchmark is joined instead of broadcast. The passes over the documents do not grow with it.
     """
-    indexes = (ItemIndex(items, rules) for items in _blocks(benchmark, max_block_bytes))
-    rows = _with_matches(docs.select(boxed(docs), "text"), next(indexes))
-    # Each further block has a pass of its own, which keeps only its matches, so a task holds one index at a time.
-    digest = F.sha2(text_of(), 256).alias("digest")
-    passes = (_with_matches(docs.select("text"), index).select("text", F.explode_outer("matches")) for index in indexes)
-    further = [materialize(found.where("col IS NOT NULL").select(digest, "col")) for found in passes]
-    if further:
-        more = reduce(DataFrame.union, further).groupBy("digest").agg(F.collect_set("col").alias("more"))
-        rows = look_up(rows.select("row", "matches", digest), more, ["digest"], "to_json(row)", how="left")
-        rows = rows.withColumn("matches", F.coalesce(F.concat("matches", "more"), "matches"))
+    items = benchmark.select(F.col("item_id").cast("bigint"), text_of()).where("text <> ''").distinct()
+    rows = docs.select(boxed(docs), "text")
+    if benchmark.select(F.zeroifnull(F.sum(F.octet_length(text_of())))).first()[0] <= max_block_bytes:
+        shared = rows.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), rules))
+        rows = with_text_fields(rows, lambda strings: shared.value.find(strings), {"matches": MATCHES}, _SLICE_BYTES)
+    else:
+        found = _matches_by_join(docs.select(text_of()), items, rules, max_block_bytes)
+        rows = look_up(rows.select("row", _digest()), found, ["digest"], "to_json(row)", how="left")
+        rows = rows.withColumn("matches", F.coalesce("matches", F.array()))
     return unboxed(rows.withColumn("matches", F.sort_array("matches")), ["matches"])
 
 
@@ -85,9 +93,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 class ItemIndex:
     """The hash tables of one block of items, by window size."""
 
-    def __init__(self, items: pa.RecordBatch, rules: MatchRules):
-        words = bare_words(items["text"])
-        self.item_ids, self.hashes, self.bounds = items["item_id"], words.hashes, words.bounds
+    def __init__(self, items: pa.Table, rules: MatchRules):
+        words = bare_words(items["text"].combine_chunks())
+        self.item_ids, self.hashes, self.bounds = items["item_id"].combine_chunks(), words.hashes, words.bounds
         self.lengths = np.diff(words.bounds)
         self.max_edits = rules.max_edits(self.lengths)
         n_parts = -(-self.lengths // MAX_PART_WORDS)
@@ -195,20 +203,79 @@ def _window_keys(hashes: WalkHashes, words: Words, starts: np.ndarray) -> Iterat
         yield some, hashes.keys(np.where(places < words.bounds[words.text[some] + 1, None], symbols, PADDING))
 
 
-def _with_matches(rows: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(index)
-    return with_text_fields(rows, lambda strings: shared.value.find(strings), {"matches": MATCHES}, 2 << 20)
-
+def _digest() -> Column:
+    return F.sha2(text_of(), 256).alias("digest")
+
+
+def _matches_by_join(texts: DataFrame, items: DataFrame, rules: MatchRules, max_block_bytes: int) -> DataFrame:
+    """The `digest` and `matches` of each distinct text that has any."""
+    # Keys only route. Two texts or items with the same key merely meet more candidates than they need.
+    texts, items = texts.withColumn("text_key", F.xxhash64("text")), stored(
+        items.withColumn("item_key", F.xxhash64("text"))
+    )
+    pairs = materialize(_possible_pairs(texts, items, rules))
+    n_pairs = pairs.count()
+    group = F.pmod("text_key", n_pairs // _PAIRS_PER_GROUP + 1)
+    candidates = pairs.select("text_key", group.alias("text_group")).distinct()
+    # Copies of a text are dropped before they are shuffled, so they crowd no task.
+    if n_pairs <= _MAX_BROADCAST_KEYS:
+        suspects = texts.join(F.broadcast(candidates), "text_key").distinct()
+    else:
+        suspects = texts.distinct().join(candidates, "text_key")
+    wanted = pairs.select("item_key", group.alias("item_group")).distinct().join(items, "item_key")
+
+    def match(own_texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        found = []
+        for block in chunks(pc.binary_length(own_items["text"]).to_numpy(), max_block_bytes):
+            index = ItemIndex(own_items[block], rules)
+            parts = slices(own_texts["text"].combine_chunks(), _SLICE_BYTES)
+            matches = pa.concat_arrays([index.find(strings).field("matches") for strings in parts])
+            found.append(pa.table({"digest": own_texts["digest"], "matches": matches}))
+        return pa.concat_tables(found)
+
+    meeting = suspects.select("*", _digest()).groupBy("text_group").cogroup(wanted.groupBy("item_group"))
+    found = meeting.applyInArrow(match, f"digest string, matches {MATCHES}").select("digest", F.explode("matches"))
+    return found.groupBy("digest").agg(F.collect_list("col").alias("matches"))
+
+
+def _possible_pairs(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """The `text_key` and `item_key` of all pairs that can match.
+
+    An edit spoils at most q of an item's runs of q words, so a matching text holds all the others (Ukkonen, 1992).
+    Each item takes the longest runs of which some must be left.
+    """
 
-def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, fetched one block at a time. A block ends with the item that fills it, or the last."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_of()).where("text <> ''").distinct()
-    schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    block, n_bytes = [], 0
-    for item in items.orderBy("item_id", "text").toLocalIterator():
-        if n_bytes >= max_bytes:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, n_bytes = [], 0
-        block.append(item.asDict())
-        n_bytes += len(item.text.encode())
-    yield pa.RecordBatch.from_pylist(block, schema)
+    def item_runs(strings: pa.Array) -> pa.StructArray:
+        words = bare_words(strings)
+        n_words = np.diff(words.bounds)
+        edits = rules.max_edits(n_words)
+        q = (n_words // (edits + 1)).clip(1, _MAX_RUN_WORDS)
+        runs, fits = (by_length[q[words.text] - 1, np.arange(len(words))] for by_length in _runs(words))
+        return structs(needed=n_words - q + 1 - q * edits, runs=lists(words.text[fits], runs[fits], len(strings)))
+
+    listed = with_text_fields(
+        items.drop("item_id").distinct(), item_runs, {"needed": "bigint", "runs": "array<bigint>"}
+    )
+    offered = stored(listed.select("item_key", "needed", F.explode_outer("runs").alias("run"))).dropna()
+    is_offered = hash_filter(offered, "run")
+
+    def text_runs(strings: pa.Array) -> pa.StructArray:
+        words = bare_words(strings)
+        runs, fits = _runs(words)
+        length, word = np.nonzero(fits & is_offered(runs))
+        distinct, number = np.unique_inverse(runs[length, word])
+        text, number = np.divmod(np.unique(words.text[word] << 32 | number), 1 << 32)
+        return structs(runs=lists(text, distinct[number], len(strings)))
+
+    held = with_text_fields(texts, text_runs, {"runs": "array<bigint>"}).select("text_key", "runs").distinct()
+    shared = held.select("text_key", F.explode_outer("runs").alias("run")).join(offered, "run")
+    return shared.groupBy("text_key", "item_key", "needed").count().where("count >= needed").drop("needed", "count")
+
+
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """By length and first word: the hash of each run of words, and whether it ends within its text."""
+    runs = [words.hashes]
+    for length in range(1, _MAX_RUN_WORDS):
+        runs.append(scramble(runs[-1] + 3 * np.roll(words.hashes, -length)))
+    words_left = words.bounds[words.text + 1] - np.arange(len(words))
+    return np.array(runs).view(np.int64), np.arange(_MAX_RUN_WORDS)[:, None] < words_left

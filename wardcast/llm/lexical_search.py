@@ -8,13 +8,12 @@ Items that fit one block are broadcast. More of them stay a table, whose blocks
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 from wardcast.functions.expressions import exprs
 from wardcast.llm.arrays import chunks, lists, structs
 from wardcast.llm.fp_tree import DocumentTree, Leaders, Queries, Ranking
-from wardcast.llm.frames import stored, with_text_fields
+from wardcast.llm.frames import hash_filter, stored, with_text_fields
 from wardcast.llm.texts import Texts, Words
 from wardcast.operators.joins import look_up
 from wardcast.session import materialize
@@ -33,8 +32,6 @@ SHARD_TERMS = 4_000_000
 # A tree has at most so many documents, and fewer if documents times terms would exceed the cells.
 TREE_DOCUMENTS = 4096
 TREE_CELLS = 8_000_000
-# The items' terms reach the documents as a filter of so many longs. The few others that pass it are dropped later.
-_FILTER_WORDS = 1 << 20
 _VECTOR = {"n": "bigint", "terms": "array<bigint>", "tfs": "array<int>"}
 
 
@@ -56,9 +53,10 @@ def search_documents(
         raise ValueError(f"A search returns one document or more, not {k}")
     asked = with_text_fields(items.select("item_id", "text"), _term_vectors, _VECTOR)
     asked = materialize(asked.selectExpr("item_id", "explode_outer(terms) AS term").dropna(subset="term").distinct())
-    wanted = _term_filter(asked)
+    # The few other terms that pass this filter find no item later on.
+    is_wanted = hash_filter(asked, "term")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    vectors = stored(with_text_fields(texts, lambda part: _term_vectors(part, wanted.value), _VECTOR).drop("text"))
+    vectors = stored(with_text_fields(texts, lambda part: _term_vectors(part, is_wanted), _VECTOR).drop("text"))
     n_documents, n_terms = vectors.selectExpr("count_if(n > 0)", "greatest(sum(n), 1)").first()
 
     weight = f"floor(1000 * ln({2 * n_documents + 2}D / (2 * df + 1)))"
@@ -73,13 +71,13 @@ def search_documents(
     return found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
 
-def _term_vectors(strings: pa.Array, wanted: np.ndarray | None = None) -> pa.StructArray:
+def _term_vectors(strings: pa.Array, is_wanted: Callable | None = None) -> pa.StructArray:
     """Each text's number of terms, and those distinct ones that pass the filter with their frequencies."""
     texts = Texts.of(pc.ascii_lower(strings))
     words = Words(texts, (texts.data - ord("a") < 26) | (texts.data - ord("0") < 10) | (texts.data >= 0x80))
     terms, text = words.hashes.view(np.int64), words.text
-    if wanted is not None:
-        passes = np.flatnonzero(wanted.take(terms >> 6 & _FILTER_WORDS - 1) >> (terms & 63) & 1)
+    if is_wanted:
+        passes = np.flatnonzero(is_wanted(terms))
         terms, text = terms[passes], text[passes]
     number, terms = pd.factorize(terms)
     pairs, tfs = np.unique(text << 32 | number, return_counts=True)
@@ -90,14 +88,6 @@ def _term_vectors(strings: pa.Array, wanted: np.ndarray | None = None) -> pa.Str
     )
 
 
-def _term_filter(asked: DataFrame) -> Broadcast:
-    by_word = asked.groupBy(F.expr(f"shiftright(term, 6) & {_FILTER_WORDS - 1}").alias("word"))
-    filled = by_word.agg(*exprs(bits="bit_or(shiftleft(1L, int(term & 63)))")).toArrow()
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return asked.sparkSession.sparkContext.broadcast(words)
-
-
 def _document_frequencies(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(*exprs(df="count(*)"))
 
