@@ -91,6 +91,15 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    points = {n: point[: 3 if n >= 90 else 4] for n, point in enumerate(clustered(150).tolist())}
+    vectors = vectors_of(spark, points.items())
+    found = nearest_neighbors(vectors, vectors.where("vec_id % 100 = 0"))
+    for query_id in (0, 100):
+        comparable = {n: point for n, point in points.items() if len(point) == len(points[query_id])}
+        assert recall_of(found.where(f"query_id = {query_id}"), comparable, 100) == 1
+
+
 def test_no_rows_on_either_side_or_a_lone_vector_give_no_rows(spark):
     lone, nothing = vectors_of(spark, [(0, [1.0])]), vectors_of(spark, [])
     assert [

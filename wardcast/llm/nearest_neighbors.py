@@ -7,7 +7,7 @@ ranks the candidates of its buckets by exact distance, and the blocks' best are
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
 from wardcast.llm.arrays import find_all, lists, ranges
-from wardcast.llm.stable_hashing import StableHashes, tune_hashes
+from wardcast.llm.stable_hashing import StableHashes, cheapest_hashes
 from wardcast.operators.joins import look_up
 from wardcast.session import materialize, ship_package
 
@@ -27,10 +27,14 @@ _ROWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class SearchRules:
-    """The hashes are tuned until `recall` of the exact neighbours of `n_tuning_queries`, drawn by hash, are found."""
+    """The hashes are tuned until `recall` of the exact neighbours of `n_tuning_queries`, drawn by hash, are found.
+
+    Of the hashes that reach it, those are taken whose probes meet the fewest of `n_tuning_vectors`.
+    """
 
     recall: float = 0.97
     n_tuning_queries: int = 128
+    n_tuning_vectors: int = 512
     n_tables: int = 3
     max_probes: int = 1024
     block_rows: int = 16_384
@@ -44,16 +48,22 @@ def nearest_neighbors(
 
     Both inputs have rows of `vec_id` and `embedding`; other columns are ignored. A query never finds its own id, and
     ties go to the smaller id. A query whose buckets hold fewer than k candidates is compared with all vectors, so it
-    gets fewer only if there are no more. Rows take no part if their id is null, or if their vector is null, zero, not
-    of the commonest length, or has a null or non-finite component. Rows of one id count as one, at their least
-    distance. No rows on either side give no rows.
+    gets fewer only if there are no more. Rows take no part if their id is null, or if their vector is null, zero or
+    has a null or non-finite component. Vectors of different lengths have no distance, so each length is searched on
+    its own. Rows of one id count as one, at their least distance. No rows on either side give no rows.
     """
     ship_package(vectors.sparkSession)
-    vectors = _usable(vectors)
-    sizes = vectors.groupBy(F.size("embedding").alias("size")).count()
-    dimension, n_vectors = sizes.orderBy(F.desc("count"), "size").first() or (0, 0)
-    vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (vectors, _usable(queries)))
-    queries = materialize(queries.withColumnRenamed("vec_id", "query_id"))
+    vectors, queries = _usable(vectors), materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+    size = F.size("embedding").alias("size")
+    sizes = vectors.groupBy(size).count().join(queries.select(size).distinct(), "size").collect() or [(0, 0)]
+    found = [_of_one_length(vectors, queries, dimension, n_vectors, k, rules) for dimension, n_vectors in sizes]
+    return found[0] if len(found) == 1 else _ranked(reduce(DataFrame.unionByName, found), k)
+
+
+def _of_one_length(
+    vectors: DataFrame, queries: DataFrame, dimension: int, n_vectors: int, k: int, rules: SearchRules
+) -> DataFrame:
+    vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
     one_bucket = StableHashes.draw(dimension, 1, 0, 1.0, rules.seed)
     hashes = _tuned_hashes(vectors, queries, k, rules) or one_bucket
     # Shards are half full on average, so that few of them need splitting.
@@ -95,7 +105,8 @@ def _tuned_hashes(vectors: DataFrame, queries: DataFrame, k: int, rules: SearchR
     if not len(exact):
         return None
     pairs = points[exact["query_id"].to_numpy()], _matrix(exact)
-    return tune_hashes(*pairs, rules.recall, rules.n_tables, rules.max_probes, rules.seed)
+    others = _matrix(vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(rules.n_tuning_vectors).toArrow())
+    return cheapest_hashes(*pairs, others, rules.recall, rules.n_tables, rules.max_probes, rules.seed)
 
 
 def _search(
@@ -124,7 +135,11 @@ def _search(
 
     blocks = in_blocks(entries, "vec_id", "vector_block", "query_block")
     blocks = blocks.cogroup(in_blocks(probes, "query_id", "query_block", "vector_block"))
-    merged = blocks.applyInArrow(rank_block, _PAIRS).groupBy("query_id", "vec_id").agg(*exprs(score="min(score)"))
+    return _ranked(blocks.applyInArrow(rank_block, _PAIRS), k)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    merged = pairs.groupBy("query_id", "vec_id").agg(*exprs(score="min(score)"))
     return _best(merged, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -175,7 +190,9 @@ def _rank_candidates(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
         order = np.argsort(held.flatten())
         buckets, members = held.flatten().to_numpy()[order], held.value_parent_indices().to_numpy()[order]
         for query_id, point, wanted in zip(probes["query_id"].to_numpy(), _matrix(probes), probes["buckets"]):
-            candidates = np.unique(members[ranges(*find_all(buckets, wanted.values.to_numpy()))])
+            is_candidate = np.zeros(len(ids), bool)
+            is_candidate[members[ranges(*find_all(buckets, wanted.values.to_numpy()))]] = True
+            candidates = np.flatnonzero(is_candidate)
             places, scores = _nearest(query_id, point, ids[candidates], matrix[candidates], k)
             found.append((np.full(len(places), query_id), ids[candidates[places]], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
@@ -185,10 +202,13 @@ def _nearest(
     query_id: int, point: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places and distances of the k nearest rows with distinct ids other than the query's."""
-    distances = np.sqrt(np.square(matrix - point).sum(axis=1))
-    order = np.lexsort((ids, distances))
-    order = order[ids[order] != query_id]
+    gaps = matrix - point
+    distances = np.sqrt(np.einsum("vd,vd->v", gaps, gaps))
+    others = np.flatnonzero(ids != query_id)
+    near = others[distances[others] <= np.partition(distances[others], k)[k]] if len(others) > k else others
+    order = near[np.lexsort((ids[near], distances[near]))]
     if len(set(ids[order[:k]].tolist())) < k:
+        order = others[np.lexsort((ids[others], distances[others]))]
         order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
     return order[:k], distances[order[:k]]
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-# A slot is so many times as wide as the distance to a query's last wanted neighbour.
-WIDTH_PER_DISTANCE = 2.5
+# The widths of a slot to try, in distances to a query's last wanted neighbour.
+WIDTHS_PER_DISTANCE = (1.0, 1.6, 2.5)
 
 
 @dataclass(frozen=True)
@@ -49,21 +49,48 @@ class StableHashes:
             costs, keys, tables = (np.take_along_axis(values, best, 1) for values in (costs, keys, tables))
         return keys[:, : self.n_probes]
 
+    def share_met(self, queries: np.ndarray, vectors: np.ndarray) -> float:
+        """The share of the vectors that a query is compared with, on average."""
+        buckets = self.buckets(vectors)
+        return np.mean([np.isin(buckets, probes).any(axis=1).mean() for probes in self.probes(queries)])
+
     def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = (np.einsum("vd,tpd->vtp", vectors, self.directions) + self.shifts).clip(-1e18, 1e18)
         slots = np.floor(places)
         return (slots.astype(np.int64) * self.strides).sum(axis=2) + np.arange(len(self.strides)), places - slots
 
 
+def cheapest_hashes(
+    queries: np.ndarray,
+    neighbors: np.ndarray,
+    others: np.ndarray,
+    recall: float,
+    n_tables: int,
+    max_probes: int,
+    seed: int,
+) -> StableHashes:
+    """Of the hashes tuned for each slot width, those that make the fewest of some other vectors candidates."""
+    tuned = (
+        tune_hashes(queries, neighbors, recall, n_tables, max_probes, seed, width) for width in WIDTHS_PER_DISTANCE
+    )
+    return min(tuned, key=lambda hashes: hashes.share_met(np.unique(queries, axis=0), others))
+
+
 def tune_hashes(
-    queries: np.ndarray, neighbors: np.ndarray, recall: float, n_tables: int, max_probes: int, seed: int
+    queries: np.ndarray,
+    neighbors: np.ndarray,
+    recall: float,
+    n_tables: int,
+    max_probes: int,
+    seed: int,
+    width_per_distance: float = WIDTHS_PER_DISTANCE[-1],
 ) -> StableHashes:
     """The finest hashes, with the fewest probes, under which that share of the given pairs is found.
 
     Row i of `neighbors` is a true neighbour of row i of `queries`. With no projections every pair is found.
     """
     distances = np.linalg.norm(queries - neighbors, axis=1)
-    width = WIDTH_PER_DISTANCE * np.quantile(distances, recall) or 1.0
+    width = width_per_distance * np.quantile(distances, recall) or 1.0
     queries, query = np.unique(queries, axis=0, return_inverse=True)
 
     def with_enough_probes(n_projections: int) -> StableHashes | None:
