@@ -64,9 +64,15 @@ def test_pruned_trees_keep_their_bound_and_stay_whole_distributions(spark):
 @pytest.mark.parametrize("max_entries", [0, 400])
 def test_predictions_are_the_same_however_few_contexts_are_broadcast(spark, model, max_entries):
     texts = [*ODD_TEXTS, *(prose(40, 9, lang) for lang in SYLLABLES), *[document(None, prose(3))] * 2]
-    docs = documents(spark, texts, **clashing("score", "entries"))
-    split = fit_language_trees(documents(spark, TRAINING), max_entries=max_entries)
+    docs = documents(spark, [*texts, prose(100_000, 2, "ru")], **clashing("score", "entries"))
+    split = fit_language_trees(documents(spark, [*TRAINING, document(-1, "", "aa")]), max_entries=max_entries)
     assert_same_rows(dicts(identify_languages(docs, split)), dicts(identify_languages(docs, model)))
+    assert identify_languages(docs.limit(0), split).collect() == []
+
+
+def test_over_a_thousand_languages_are_told_apart(spark):
+    docs = documents(spark, [document(n, f"w{n}w " * 3, f"lang {n}") for n in range(1001)])
+    assert identify_languages(docs, fit_language_trees(docs)).where("lang_pred = lang").count() == 1001
 
 
 def test_odd_texts_are_undetermined_and_long_ones_are_read_to_their_end(spark, model):

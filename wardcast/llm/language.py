@@ -34,7 +34,6 @@ from wardcast.schema import ddl
 from wardcast.session import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 PREDICTION = {"lang_pred": "string", "score": "double", "code_bits": "double"}
 
 
@@ -136,12 +135,11 @@ def fit_language_trees(docs: DataFrame, max_order: int = 4, max_entries: int = 1
     """Learn from the `text` and `lang` of every row. Rows that lack either teach nothing; repeated rows count again.
 
     Every count is kept. At most `max_entries` pairs of a context and a byte are broadcast, those of the contexts with
-    the largest share of any one language. The rest are joined, so no result depends on that number.
+    the largest share of any one language. The rest are joined, so no result depends on that number. There may be
+    any number of languages; the time to code a text grows with it.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    names = sorted(name for (name,) in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} values of lang")
+    names = sorted(name for (name,) in labelled.select("lang").distinct().collect())
     labels = docs.sparkSession.createDataFrame(
         pa.table({"lang": pa.array(names, pa.string()), "label": np.arange(len(names))})
     )
@@ -155,6 +153,8 @@ def fit_language_trees(docs: DataFrame, max_order: int = 4, max_entries: int = 1
     label, grams, n = (column.to_numpy() for column in frequent.toArrow().columns)
     learned = sorted(row.label for row in sizes.collect())
     trees = {names[own]: ContextTree(grams[label == own], n[label == own], max_order) for own in learned}
+    # A language whose texts are all empty has no tree, so the later ones move up.
+    rare = rare.withColumn("label", F.array_position(F.lit(learned).cast("array<int>"), F.col("label")).cast("int") - 1)
     return LanguageTrees(trees, max_order, None if rare.isEmpty() else rare)
 
 
