@@ -3,7 +3,11 @@
 import base64
 import hashlib
 import io
+import os
 import struct
+import subprocess
+import sys
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -11,10 +15,10 @@ import zstandard
 from pyspark.errors import PythonException
 
 from tests.llm.support import clashing, prose
-from tests.support import arrow, assert_same_rows, dicts, frame, stored
+from tests.support import arrow, assert_same_rows, dicts, frame, save, stored
 from wardcast.llm.queries import ARCHIVED_PAGES_SQL, TABLES, archived_pages
 from wardcast.llm.warc import page_index, read_archives, restore_pages, write_archives
-from wardcast.llm.warc_format import DICTIONARY_FRAME, compress_records, format_record, read_records
+from wardcast.llm.warc_format import DICTIONARY_FRAME, ArchiveError, compress_records, format_record, read_records
 
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-02T03:04:05Z"}
 RECORDS = [format_record(FIELDS, prose(150, seed).encode()) for seed in range(60)]
@@ -120,3 +124,42 @@ def test_a_damaged_archive_fails_the_job_unless_errors_are_asked_for(spark, tmp_
 
 def test_the_query_agrees_with_its_sql(spark, small_tables):
     assert_same_rows(dicts(archived_pages(spark, small_tables)), index_by_sql(stored(small_tables, "pages")))
+
+
+def test_writer_and_reader_share_the_limit_on_a_record():
+    archive = b"".join(compress_records(iter([GOOD]), max_record_bytes=len(GOOD)))
+    assert ["error" in next(read_records(io.BytesIO(archive), len(GOOD) - less)) for less in (0, 1)] == [False, True]
+    with pytest.raises(ArchiveError, match="at most"):
+        list(compress_records(iter([GOOD]), max_record_bytes=len(GOOD) - 1))
+
+
+def test_the_query_can_be_the_first_of_a_session_and_links_revisits_by_the_rule(spark, tmp_path):
+    save(tmp_path / "pages.parquet", PAGES, TABLES["pages"])
+    # The workers of this session cannot import the package unless the query sends it to them.
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[2])!r})
+from wardcast.llm.queries import archived_pages
+from wardcast.session import build_session
+spark = build_session(settings={{"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1"}})
+archived_pages(spark, ".").write.parquet("index")
+"""
+    inherited = (
+        path for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if not Path(path, "wardcast").exists()
+    )
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(inherited)}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=300)
+
+    def entry(page: dict) -> dict:
+        payload = (page["html"] or "").encode()
+        response = max(other["page_id"] or 0 for other in PAGES if other["html"] == page["html"])
+        revisits = len(payload) >= 1000 and page["page_id"] != response
+        return {
+            "page_id": page["page_id"],
+            "payload_bytes": len(payload),
+            "payload_digest": hashlib.sha1(payload).hexdigest(),
+            "record_type": "revisit" if revisits else "response",
+            "refers_to": response if revisits else None,
+        }
+
+    assert_same_rows(dicts(spark.read.parquet(f"{tmp_path}/index")), list(map(entry, PAGES)))

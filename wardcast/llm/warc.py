@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardcast.functions.expressions import exprs
-from wardcast.llm.warc_format import compress_records, format_record, read_records
+from wardcast.llm.warc_format import MAX_RECORD_BYTES, compress_records, format_record, read_records
 from wardcast.operators.joins import look_up
 from wardcast.session import ship_package
 from wardcast.sources.files import open_location, write_files
@@ -47,14 +47,17 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     record_bytes_per_file: int = RECORD_BYTES_PER_FILE,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> int:
     """Archive each row of `page_id`, `url` and `html` in a folder without archives. Returns the number of files.
 
     The payload is the whole html in UTF-8; null is empty. Among equal payloads of at least `min_revisit_bytes`, rows
     of the largest page_id are responses, and the others, with or without an id, are revisits of it. A repeated row is
     written again under the same record id. A null url becomes about:blank, and white space in one is percent-encoded.
-    Other columns are ignored, and no rows give no file. Only digests are shuffled to find the repeats.
+    Other columns are ignored, and no rows give no file. Only digests are shuffled to find the repeats. A record of
+    more than `max_record_bytes` fails the job, since a reader with that limit would refuse it.
     """
+    ship_package(pages.sparkSession)
     if Folder(pages.sparkSession, folder).count(f"*{SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives")
     rows = pages.selectExpr("page_id", "url", "binary(coalesce(string(html), '')) AS payload")
@@ -68,7 +71,7 @@ def write_archives(
         records = (_page_record(date, **page) for batch in batches for page in batch.to_pylist())
         for file_no, own in _runs(records, len, record_bytes_per_file):
             name = f"part-{TaskContext.get().partitionId():06}-{file_no:04}{SUFFIX}"
-            for _, frames in _runs(compress_records(own), len, _BATCH_BYTES):
+            for _, frames in _runs(compress_records(own, max_record_bytes=max_record_bytes), len, _BATCH_BYTES):
                 yield pa.record_batch({"name": [name], "content": [b"".join(frames)]})
 
     # In a fixed order, a task that runs again writes the same files again.
@@ -77,14 +80,19 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, strict: bool = True, max_loaded_bytes: int = MAX_LOADED_BYTES
+    spark: SparkSession,
+    folder: str,
+    strict: bool = True,
+    max_loaded_bytes: int = MAX_LOADED_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """One row per record of a folder's archives: `file`, `offset`, `fields`, `http`, `payload` and `error`.
 
     `fields` and `http` map the lower-cased names of the WARC and HTTP headers to their values. Checksums, required
     fields, lengths and SHA-1 payload digests are checked. A fault fails the job or, if not `strict`, gives a row with
     `error` set. Empty files and folders give no rows. A file is one unit of work: Spark loads it if it has at most
-    `max_loaded_bytes`, and a larger one is streamed through Arrow's file systems, a few records at a time.
+    `max_loaded_bytes`, and a larger one is streamed through Arrow's file systems, a few records at a time. A frame
+    that would unpack to more than `max_record_bytes` is a fault, so a hostile archive cannot exhaust the memory.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
@@ -95,7 +103,7 @@ def read_archives(
 
     def records(path: str, content: bytes | None) -> Iterator[dict]:
         with _open(path) if content is None else io.BytesIO(content) as stream:
-            for record in read_records(stream):
+            for record in read_records(stream, max_record_bytes):
                 if strict and "error" in record:
                     raise ValueError(f"{path} is damaged at byte {record['offset']}: {record['error']}")
                 yield record | {"file": path}

@@ -20,6 +20,7 @@ BLANK_LINE = b"\r\n\r\n"
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_BYTES = 1 << 20
 MAX_RECORD_BYTES = 1 << 30
+_MAX_SKIPPABLE_BYTES = 1 << 30
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?Z)?)?)?")
 
 
@@ -57,7 +58,9 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return fields, http, payload
 
 
-def compress_records(records: Iterator[bytes], level: int = 3) -> Iterator[bytes]:
+def compress_records(
+    records: Iterator[bytes], level: int = 3, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[bytes]:
     """The frames of one archive. Its first records train the dictionary; too few of them mean none is used."""
     sample, n_bytes = [], 0
     while n_bytes < SAMPLE_BYTES and (record := next(records, None)):
@@ -71,10 +74,13 @@ def compress_records(records: Iterator[bytes], level: int = 3) -> Iterator[bytes
         packed = zstandard.compress(dictionary.as_bytes())
         yield struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
-    yield from map(compressor.compress, chain(sample, records))
+    for record in chain(sample, records):
+        if len(record) > max_record_bytes:
+            raise ArchiveError(f"A record has {len(record)} bytes, and at most {max_record_bytes} are allowed")
+        yield compressor.compress(record)
 
 
-def read_records(stream: BinaryIO) -> Iterator[dict]:
+def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[dict]:
     """The `offset` of each record's frame, with its `fields`, `http` fields and `payload`, or with an `error`.
 
     A bad record costs only itself. Where the frames themselves can no longer be told apart, one error ends the file.
@@ -86,26 +92,26 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
             if kind == DICTIONARY_FRAME and offset == 0:
                 content = frame[8:]
                 if content.startswith(zstandard.FRAME_HEADER):
-                    content = _decompress(decompressor, content)
+                    content = _decompress(decompressor, content, _MAX_SKIPPABLE_BYTES)
                 decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
             elif kind not in SKIPPABLE_FRAMES:
-                yield {"offset": offset} | _decode_record(decompressor, frame)
+                yield {"offset": offset} | _decode_record(decompressor, frame, max_record_bytes)
             offset += len(frame)
     except (ArchiveError, zstandard.ZstdError) as error:
         yield {"offset": offset, "error": str(error)}
 
 
-def _decode_record(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> dict:
+def _decode_record(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> dict:
     try:
-        return dict(zip(("fields", "http", "payload"), parse_record(_decompress(decompressor, frame))))
+        return dict(zip(("fields", "http", "payload"), parse_record(_decompress(decompressor, frame, max_bytes))))
     except (ArchiveError, zstandard.ZstdError) as error:
         return {"error": str(error)}
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise ArchiveError(f"The frame holds more than {MAX_RECORD_BYTES} bytes")
-    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
+    if zstandard.frame_content_size(frame) > max_bytes:
+        raise ArchiveError(f"The frame holds more than {max_bytes} bytes")
+    return decompressor.decompress(frame, max_output_size=max_bytes)
 
 
 def _read_frame(magic: bytes, stream: BinaryIO) -> bytes:
@@ -113,7 +119,7 @@ def _read_frame(magic: bytes, stream: BinaryIO) -> bytes:
     parts = [magic]
 
     def take(n_bytes: int) -> bytes:
-        if n_bytes > MAX_RECORD_BYTES or len(part := stream.read(n_bytes)) < n_bytes:
+        if n_bytes > _MAX_SKIPPABLE_BYTES or len(part := stream.read(n_bytes)) < n_bytes:
             raise ArchiveError("The archive ends inside a frame")
         parts.append(part)
         return part
