@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences: drop junk, toxic texts, copies and benchmark leaks, then pack.
+"""From raw documents to training sequences: drop junk, toxic texts, copies and benchmark leaks, then pack.
 
 Every stage takes (spark, docs, sf_dir), where the folder holds the `labels` and `benchmark` tables. The filters keep
 rows as they are, with extra columns of any names. All stages read whole texts of any length, and accept nulls
@@ -8,8 +8,9 @@ anywhere and repeated rows. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.llm.decontamination import drop_contaminated
+from wardcast.llm.packing import assemble_sequences, pack_pieces
 from wardcast.llm.quality import drop_low_quality
-from wardcast.llm.queries import load, packing_plan
+from wardcast.llm.queries import SEQUENCE_TOKENS, document_pieces, load
 from wardcast.llm.simhash import drop_near_duplicates
 from wardcast.llm.toxicity import drop_toxic, fit_on_documents
 from wardcast.session import work_folder
@@ -44,8 +45,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence: one row per piece of a document. A null or empty text is its end token alone."""
-    return packing_plan(docs)
+    """One row per training sequence: its token `ids`, and the `doc_ids`, `starts` and `offsets` of its pieces.
+
+    Ids are little-endian unsigned 32-bit numbers. A null or empty text is its end token alone.
+    """
+    return assemble_sequences(pack_pieces(document_pieces(docs), SEQUENCE_TOKENS))
 
 
 STAGES = [

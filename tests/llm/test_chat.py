@@ -2,12 +2,16 @@
 
 import random
 from dataclasses import replace
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, clashing, plan_of
-from tests.support import dicts, frame
+from tests.support import arrow, assert_same_rows, dicts, frame, stored
 from wardcast.llm.chat import (
     INSTRUCTION_TEMPLATE,
     ChatTemplate,
@@ -17,7 +21,7 @@ from wardcast.llm.chat import (
     read_turns,
     text_under_loss,
 )
-from wardcast.llm.queries import TABLES
+from wardcast.llm.queries import TABLES, TURN_DIGESTS_SQL, conversation_digests
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "_": None}
 TOOL_TEMPLATE = ChatTemplate(
@@ -111,3 +115,28 @@ def test_splitting_a_long_conversation_into_blocks_changes_nothing(spark):
 def test_a_template_that_could_not_be_read_back_is_refused(changes):
     with pytest.raises(ValueError):
         replace(INSTRUCTION_TEMPLATE, **changes)
+
+
+def test_digests_read_back_from_the_output_equal_those_of_the_turns(spark, small_tables):
+    rows = sorted(stored(small_tables, "conversations"), key=itemgetter("conv_id", "turn"))
+    expected = []
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        turns = [(row["role"], row["text"] or "") for row in own]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        states = INSTRUCTION_TEMPLATE.states
+        marked = (states[role].opening + text.replace("\\", "\\\\") + states[role].closing for role, text in turns)
+        expected.append(
+            {
+                "conv_id": conv_id,
+                "n_turns": len(turns),
+                "turns_sha256": sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
+                "loss_chars": len(learned),
+                "loss_sha256": sha256(learned.encode()).hexdigest(),
+                "formatted_chars": len(INSTRUCTION_TEMPLATE.begin + "".join(marked)),
+            }
+        )
+    found = conversation_digests(frame(spark, rows, TABLES["conversations"])).select(*expected[0])
+    assert_same_rows(dicts(found), expected)
+    with duckdb.connect() as database:
+        by_sql = database.register("conversations", arrow(rows, TABLES["conversations"])).sql(TURN_DIGESTS_SQL)
+        assert_same_rows(dicts(found.drop("formatted_chars")), by_sql.to_arrow_table().to_pylist())

@@ -1,11 +1,16 @@
 """The whole pipeline, on a made-up corpus with one kind of unwanted document for each stage."""
 
+import os
+import shutil
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, clashing, document, documents, prose
-from tests.support import save
-from wardcast.llm.queries import TABLES
+from tests.support import save, stored
+from wardcast.llm.queries import TABLES, TOKENIZER_FILE
 from wardcast.session import materialize
 from wardcast.sources.tables import read_table
 
@@ -43,11 +48,35 @@ def test_each_stage_drops_its_own_kind_and_a_stopped_run_resumes(spark, tables,
     with pytest.raises(RuntimeError, match="killed by the test"):
         corpus_pipeline.run(spark, tables, str(tmp_path))
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
-    pieces, left = corpus_pipeline.run(spark, tables, str(tmp_path)), set(range(255))
+    sequences, left = corpus_pipeline.run(spark, tables, str(tmp_path)), set(range(255))
     for (name, _), dropped in zip(stages, (JUNK, TOXIC, COPIES, LEAKS)):
         kept, left = read_table(spark, f"{tmp_path}/{name}/rows.parquet"), left - set(dropped)
         assert kept.dtypes == list(DOCUMENTS.items()) and sorted(row.doc_id for row in kept.collect()) == sorted(left)
-    assert sorted(row.doc_id for row in pieces.collect()) == list(CLEAN)
+    packed = [
+        (doc_id, ids.tolist())
+        for row in sequences.collect()
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    ]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    texts = [row["text"] for row in stored(tables, "documents")]
+    assert sorted(packed) == [(n, [*tokenizer.encode(texts[n], add_special_tokens=False).ids, 0]) for n in CLEAN]
+
+
+@pytest.mark.parametrize(
+    ("stage", "unwanted"), [(corpus_pipeline.filter_quality, JUNK), (corpus_pipeline.filter_toxicity, TOXIC)]
+)
+def test_trained_stages_take_odd_rows_even_among_the_labelled(spark, tables, stage, unwanted):
+    rows = stored(tables, "documents")
+    odd = [*(document(2 * n, text, None) for n, text in enumerate(ODD_TEXTS)), document(None, None), rows[1]]
+    docs = documents(spark, [*rows, *odd, document(999, prose(100_000))], **clashing("score", "keep"))
+    kept = [(row.doc_id, row.lang) for row in stage(spark, docs, tables).select("doc_id", "lang").collect()]
+    assert sorted(n for n, lang in kept if n is not None and lang) == sorted([*set(range(255)) - set(unwanted), 1, 999])
+
+
+def test_no_documents_give_no_sequences(spark, tables, tmp_path):
+    shutil.copytree(tables, tmp_path / "tables")
+    save(tmp_path / "tables" / "documents.parquet", [], DOCUMENTS)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/tables").count() == 0
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])

@@ -146,3 +146,10 @@ def test_the_query_checksums_every_piece_and_wastes_no_sequence(spark, small_tab
         expected |= {(row["doc_id"], at // 4): zlib.crc32(ids[at : at + 8192]) for at in range(0, len(ids), 8192)}
     assert {(piece["doc_id"], piece["start"]): piece["ids_crc32"] for piece in pieces} == expected
     assert count_gapless_sequences(pieces, 2048) == -(-sum(piece["length"] for piece in pieces) // 2048)
+
+
+def test_an_unfinished_search_reports_its_gap_and_an_unlimited_one_closes_it(spark, caplog):
+    pieces = spark.sql("SELECT 0 AS doc_id, posexplode(array(5, 4, 3, 3, 3, 2)) AS (piece, length)")
+    for max_steps, n_sequences, warns in ((None, 2, False), (0, 3, True)):
+        assert pack_pieces(pieces, 10, max_steps=max_steps).select("sequence_id").distinct().count() == n_sequences
+        assert ("3 sequences, 1 more than its lower bound" in caplog.text) == warns

@@ -33,8 +33,12 @@ class Packing:
         return count_bins(self.runs)
 
 
-def pack_lengths(counts: Mapping[int, int], capacity: int, max_steps: int = MAX_STEPS) -> Packing:
-    """Pack pieces, given as length to count. After `max_steps` fillings, the best whole packing so far stands."""
+def pack_lengths(counts: Mapping[int, int], capacity: int, max_steps: int | None = MAX_STEPS) -> Packing:
+    """Pack pieces, given as length to count. After `max_steps` fillings, the best whole packing so far stands.
+
+    With None the search goes on until the packing is proven optimal, which can take exponential time.
+    """
+    max_steps = np.inf if max_steps is None else max_steps
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
     incumbent = best_fit(counts, capacity)

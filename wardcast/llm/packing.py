@@ -4,6 +4,7 @@ Pieces of one length are interchangeable. So the packing is solved once, on the
 then takes the slot that its rank among its equals points to. Nothing is lost to packing shard by shard.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 
@@ -14,26 +15,31 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import bounds_of
 from wardcast.llm.bin_completion import MAX_STEPS, Run, pack_lengths
-from wardcast.llm.frames import boxed, unboxed
-from wardcast.session import materialize
+from wardcast.llm.frames import boxed, stored, unboxed
 
 # Ranks are counted in about so many groups of like size, however unevenly the lengths are spread.
 LANES = 16_384
 
+_log = logging.getLogger(__name__)
+
 
 def pack_pieces(
-    pieces: DataFrame, max_tokens: int, keys: Sequence[str] = ("doc_id", "piece"), max_steps: int = MAX_STEPS
+    pieces: DataFrame, max_tokens: int, keys: Sequence[str] = ("doc_id", "piece"), max_steps: int | None = MAX_STEPS
 ) -> DataFrame:
     """Add or replace `sequence_id` and `offset` (gapless from 0) for pieces with a `length` of 1 to `max_tokens`.
 
     There are never more sequences than by best-fit decreasing, and the fewest possible if bin completion ends
-    within `max_steps`. Either way every piece is placed. The keys, which may be null, decide between pieces of one
-    length, so the result does not depend on partitioning. Repeated rows get a slot each; no rows give no rows.
+    within `max_steps`, for which None is no limit. If it does not, a warning says how many sequences might yet be
+    saved. Either way every piece is placed. The keys, which may be null, decide between pieces of one length, so the
+    result does not depend on partitioning. Repeated rows get a slot each; no rows give no rows.
     """
     order = F.struct(*keys).alias("order")
-    rows = materialize(pieces.select(boxed(pieces), F.col("length").cast("bigint"), order))
+    rows = stored(pieces.select(boxed(pieces), F.col("length").cast("bigint"), order))
     counts = dict(rows.groupBy("length").count().limit(max_tokens + 1).collect())
-    slots = pieces.sparkSession.createDataFrame(_slots(pack_lengths(counts, max_tokens, max_steps).runs))
+    packing = pack_lengths(counts, max_tokens, max_steps)
+    if gap := packing.n_bins - packing.lower_bound:
+        _log.warning("The search ended with %d sequences, %d more than its lower bound", packing.n_bins, gap)
+    slots = pieces.sparkSession.createDataFrame(_slots(packing.runs))
     placed = with_rank(rows, counts).join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     placed = placed.selectExpr(
         "row",
@@ -44,12 +50,14 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of placed pieces: its `ids`, and the `doc_ids` and `offsets` of the pieces in it."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    return (placed.groupBy("sequence_id").agg(parts)).selectExpr(
+    """One row per sequence of placed pieces: its `ids`, and the `doc_ids`, `starts` and `offsets` of its pieces."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids"))).alias("parts")
+    # Gathering before the shuffle would save nothing, and would sort all ids once more.
+    return (placed.repartition("sequence_id").groupBy("sequence_id").agg(parts)).selectExpr(
         "sequence_id",
         "aggregate(parts.ids, X'', (ids, more) -> ids || more) AS ids",
         "parts.doc_id AS doc_ids",
+        "parts.start AS starts",
         "parts.offset AS offsets",
     )
 

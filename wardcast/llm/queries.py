@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.llm.chat import format_conversations, read_turns, text_under_loss
 from wardcast.llm.context_mixing import fit_mixing_model, score_texts
 from wardcast.llm.decontamination import with_benchmark_matches
 from wardcast.llm.language import fit_language_trees, identify_languages
@@ -79,12 +80,7 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_plan(load(spark, sf_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The placed pieces of documents, each with a checksum for its ids. The folder defaults to TOKENIZER_DIR."""
-    pieces = document_pieces(docs, tokenizer_folder=tokenizer_folder)
+    pieces = document_pieces(load(spark, sf_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -112,6 +108,37 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "code_bits")
 
 
+TURN_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS learned
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+FROM joined
+"""
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and of its text under the loss mask, read back from the formatted text."""
+    read_back = format_conversations(turns).withColumns(
+        {"turns": read_turns(F.col("text")), "learned": text_under_loss(F.col("segments"))}
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(transform(turns, t -> t.role || chr(10) || t.text || chr(10)), ''), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+        "is_valid",
+        "is_complete",
+    )
+
+
 UNIGRAM_SCORES_SQL = r"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, held_out, list_append(regexp_extract_all(
