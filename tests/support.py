@@ -3,7 +3,10 @@
 import io
 import json
 import math
+import os
 import random
+import subprocess
+import sys
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -62,6 +65,20 @@ def summary(output, name: str) -> list[dict]:
     return [json.loads(text) for file in files for text in file.read_text().splitlines()]
 
 
+def run_in_new_session(statements: str, folder: Path) -> None:
+    """Run code with `spark` in a process of its own, whose workers cannot import the package unless it is sent."""
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from wardcast.session import build_session
+spark = build_session(settings={{"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1"}})
+{statements}
+"""
+    paths = [path for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if not Path(path, "wardcast").exists()]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(paths)}
+    subprocess.run([sys.executable, "-c", program], cwd=folder, env=environment, check=True, timeout=300)
+
+
 def assert_same_rows(found: list[dict], expected: list[dict], tolerance: float = 1e-12) -> None:
     def order(row: dict) -> list:
         return [repr(row[name]) for name in sorted(row) if not isinstance(row[name], float)]

@@ -215,7 +215,7 @@ def test_both_families_tell_neighbouring_ages_apart(spark):
         frame(spark, [visit(str(n), 1 + 8 * (n % 4 > 1), age=6.0 + n % 4) for n in range(1200)], VISITS)
     )
     data = prepare(split, [PLAIN])
-    assert data.grid.age_cuts == (6.5, 7.5, 8.5)
+    assert data.grid.number_cuts["age"] == (6.5, 7.5, 8.5)
     for model in (*fit_boosting(data, BoostingSetting(n_rounds=3)), fit_forest(data, ForestSetting(13))):
         predicted = with_predictions(data.vocabulary.encode(split).where("split_name = 'test'"), model)
         assert predicted.where("predicted_class != los_class").isEmpty()

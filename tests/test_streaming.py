@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, dicts, form, line, save, upload, visit, workbook
+from tests.support import assert_same_rows, dicts, form, line, run_in_new_session, save, upload, visit, workbook
 from wardcast.models.bundle import load_bundle
 from wardcast.models.tree_model import TreeModel
 from wardcast.operators.encoding import Vocabulary
@@ -213,6 +213,14 @@ def test_files_of_any_name_are_found_once_even_if_a_batch_dies(spark, tmp_path,
     assert all(row.received_at for row in rejected) and sorted(row.batch_no for row in rejected) == [0, 1, 2, 3]
 
 
+def test_an_inbox_stream_can_be_the_first_job_of_a_session(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "empty.xlsx").touch()
+    job = "from wardcast.streaming.admissions import load_workbooks; load_workbooks(spark, 'inbox', 'output')"
+    run_in_new_session(job, tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/output/rejected_files").first().file_name == "empty.xlsx"
+
+
 def test_a_replay_takes_several_batches(spark, small_tables, tmp_path):
     log = spark.read.parquet(f"{small_tables}/prediction_log.parquet")
     log.repartition(7).write.parquet(f"{tmp_path}/prediction_log.parquet")

@@ -66,13 +66,12 @@ def parse_reports(files: DataFrame) -> DataFrame:
     recency = Window.partitionBy("run_id", "report_kind").orderBy(
         F.isnull("models"), F.desc("written_at"), F.desc("file_id")
     )
-    parsed = (
-        with_columns_once(files.withColumn("parsed", F.expr(values)), {"models": models})
-        .drop("parsed", "json_text")
-        .withColumn("is_current", (F.row_number().over(recency) == 1) & F.isnotnull("models"))
-    )
     with defaults_within(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(parsed)
+        return materialize(
+            with_columns_once(files.withColumn("parsed", F.expr(values)), {"models": models})
+            .drop("parsed", "json_text")
+            .withColumn("is_current", (F.row_number().over(recency) == 1) & F.isnotnull("models"))
+        )
 
 
 def unreadable_reports(files: DataFrame) -> DataFrame:
