@@ -85,7 +85,7 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, tables, name, stage):
     docs = documents(spark, rows, **clashing("score", "keep", "fingerprint", "matches", "length"))
     result = materialize(stage(spark, docs.withColumn("doc_id", docs.doc_id + 1000), tables))
     if name == "packing":
-        assert result.where("piece = 0").count() == len(rows)
+        assert result.selectExpr("explode(starts) AS start").where("start = 0").count() == len(rows)
     else:
         assert result.dtypes == docs.dtypes and result.count() == len(rows) - 4 * (name == "near_duplicates")
     assert stage(spark, docs.limit(0), tables).count() == 0

@@ -3,11 +3,7 @@
 import base64
 import hashlib
 import io
-import os
 import struct
-import subprocess
-import sys
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -15,7 +11,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from tests.llm.support import clashing, prose
-from tests.support import arrow, assert_same_rows, dicts, frame, save, stored
+from tests.support import arrow, assert_same_rows, dicts, frame, run_in_new_session, save, stored
 from wardcast.llm.queries import ARCHIVED_PAGES_SQL, TABLES, archived_pages
 from wardcast.llm.warc import page_index, read_archives, restore_pages, write_archives
 from wardcast.llm.warc_format import DICTIONARY_FRAME, ArchiveError, compress_records, format_record, read_records
@@ -135,20 +131,8 @@ def test_writer_and_reader_share_the_limit_on_a_record():
 
 def test_the_query_can_be_the_first_of_a_session_and_links_revisits_by_the_rule(spark, tmp_path):
     save(tmp_path / "pages.parquet", PAGES, TABLES["pages"])
-    # The workers of this session cannot import the package unless the query sends it to them.
-    program = f"""
-import sys
-sys.path.insert(0, {str(Path(__file__).parents[2])!r})
-from wardcast.llm.queries import archived_pages
-from wardcast.session import build_session
-spark = build_session(settings={{"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1"}})
-archived_pages(spark, ".").write.parquet("index")
-"""
-    inherited = (
-        path for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if not Path(path, "wardcast").exists()
-    )
-    environment = os.environ | {"PYTHONPATH": os.pathsep.join(inherited)}
-    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=300)
+    query = "from wardcast.llm.queries import archived_pages; archived_pages(spark, '.').write.parquet('index')"
+    run_in_new_session(query, tmp_path)
 
     def entry(page: dict) -> dict:
         payload = (page["html"] or "").encode()

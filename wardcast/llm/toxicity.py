@@ -201,7 +201,7 @@ def _cues(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def _first_tags(chains: Chains, toxic: np.ndarray, chance: np.ndarray, lift: np.ndarray) -> np.ndarray:
     """How likely each word is to be a reason for its text's label. A weak cue counts only if no strong one does."""
     chance, lift, sizes = chance[chains.features], np.maximum(lift[chains.features], 1), np.diff(chains.bounds)
-    is_strong = lift >= STRONG_CUE_LIFT
+    is_strong = (lift >= STRONG_CUE_LIFT) & (chance >= 0.5)
     explained = reduce_rows((chance * is_strong).max(axis=0), chains.bounds, np.maximum)
     standing = np.where(is_strong, 1, 1 - explained.repeat(sizes))
     return (chance * (1 - 1 / lift) * standing).max(axis=0) * toxic.repeat(sizes)
