@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # The widths of a slot to try, in distances to a query's last wanted neighbour.
-WIDTHS_PER_DISTANCE = (1.0, 1.6, 2.5)
+WIDTHS_PER_DISTANCE = (2.5, 1.6, 4.0)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def tune_hashes(
     n_tables: int,
     max_probes: int,
     seed: int,
-    width_per_distance: float = WIDTHS_PER_DISTANCE[-1],
+    width_per_distance: float = WIDTHS_PER_DISTANCE[0],
 ) -> StableHashes:
     """The finest hashes, with the fewest probes, under which that share of the given pairs is found.
 
