@@ -138,16 +138,6 @@ def with_joined_sums(rows: DataFrame, keys: str, table: DataFrame) -> DataFrame:
     return rows.drop(keys).join(sums, "row_no", "left").withColumns(totals).drop("row_no", "found")
 
 
-def with_joined_entries(rows: DataFrame, row_key: str, wanted: Column, table: DataFrame, on: Column) -> DataFrame:
-    """Add `entries`: each `entry` of a table of any size that the row's array of keys meets, or null if none does.
-
-    The condition `on` sees one key at a time, as `wanted`. Only these and the unique `row_key` meet the table.
-    """
-    # A plain explode would have its array computed twice, once to filter out the empty ones.
-    found = rows.select(row_key, F.explode_outer(wanted).alias("wanted")).join(table, on)
-    return rows.join(found.groupBy(row_key).agg(F.collect_list("entry").alias("entries")), row_key, "left")
-
-
 def map_blocks_with_entries(
     rows: DataFrame,
     sizes_of: Callable[[pa.RecordBatch], np.ndarray],

@@ -22,9 +22,9 @@ from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, grams_ou
 from wardcast.llm.frames import (
     boxed,
     frequency_floor,
+    map_blocks_with_entries,
     text_of,
     unboxed,
-    with_joined_entries,
     with_joined_sums,
     with_text_fields,
 )
@@ -91,9 +91,9 @@ class LanguageTrees:
     def contexts(self) -> pd.Index:
         return pd.Index(np.unique(np.concatenate([tree.contexts for tree in self.trees.values()])))
 
-    def grown_by(self, entries: pa.StructArray) -> "LanguageTrees":
+    def grown_by(self, entries: pa.Table) -> "LanguageTrees":
         """The trees with some of the rare contexts added. Entries may be repeated."""
-        label, grams, n = (field.to_numpy() for field in entries.flatten())
+        label, grams, n = (entries[name].to_numpy() for name in ("label", "gram", "n"))
         trees = dict(self.trees)
         for own, (name, tree) in enumerate(self.trees.items()):
             added, first = np.unique(grams[label == own], return_index=True)
@@ -190,15 +190,16 @@ def _predict_by_join(docs: DataFrame, shared: Broadcast, rare: DataFrame) -> Dat
         bits = shared.value.summed_code_lengths(windows, bounds)
         return structs(has_letter=_has_letter(strings), others=others, **dict(zip(columns, bits)))
 
-    @F.arrow_udf("array<bigint>")
-    def missing(windows: pa.Array) -> pa.Array:
-        bounds = np.arange(len(windows) + 1)
-        return grams_outside(shared.value.contexts, windows.to_numpy() & ~255, bounds, range(order + 1))
+    def sizes(windows: pa.RecordBatch) -> np.ndarray:
+        return np.full(len(windows), 128 + 8 * len(columns))
 
-    @F.arrow_udf(ddl(dict.fromkeys(columns, "double")))
-    def code_others(windows: pa.Array, entries: pa.Array) -> pa.Array:
-        trees = shared.value.grown_by(entries.flatten()).trees.values()
-        return structs(**{name: tree.code_lengths(windows.to_numpy()) for name, tree in zip(columns, trees)})
+    def missing(windows: pa.RecordBatch) -> np.ndarray:
+        contexts, as_one_row = windows["key"].to_numpy() & ~255, np.array([0, len(windows)])
+        return grams_outside(shared.value.contexts, contexts, as_one_row, range(order + 1)).flatten().to_numpy()
+
+    def code_others(windows: pa.Table, entries: pa.Table) -> pa.Table:
+        keys, trees = windows["key"].to_numpy(), shared.value.grown_by(entries).trees.values()
+        return pa.table([keys, *(tree.code_lengths(keys) for tree in trees)], ["key", *columns])
 
     @F.arrow_udf(ddl(PREDICTION))
     def choose(bits: pa.Array, has_letter: pa.Array) -> pa.Array:
@@ -206,9 +207,9 @@ def _predict_by_join(docs: DataFrame, shared: Broadcast, rare: DataFrame) -> Dat
 
     listed = with_text_fields(docs, lambda strings: structs(others=split(strings)[2]), {"others": "array<bigint>"})
     windows = materialize(listed.select(F.explode_outer("others").alias("key")).distinct()).dropna()
-    entries = rare.selectExpr("gram & ~255 AS context", "struct(label, gram, n) AS entry")
-    windows = with_joined_entries(windows, "key", missing("key"), entries, F.expr("wanted = context"))
-    coded = materialize(windows.select("key", code_others("key", "entries").alias("bits")).select("key", "bits.*"))
+    entries = rare.selectExpr("gram & ~255 AS context", "label", "gram", "n")
+    schema = ddl({"key": "bigint"} | dict.fromkeys(columns, "double"))
+    coded = materialize(map_blocks_with_entries(windows, sizes, missing, entries, code_others, schema))
     fields = {"has_letter": "boolean", "others": "array<bigint>"} | dict.fromkeys(columns, "double")
     rows = with_joined_sums(with_text_fields(docs, code_frequent, fields, SLICE_BYTES).drop("text"), "others", coded)
     return rows.select("digest", choose(F.array(*columns), "has_letter").alias("chosen")).select("digest", "chosen.*")
