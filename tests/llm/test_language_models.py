@@ -63,6 +63,24 @@ def test_code_lengths_equal_those_of_a_plain_coder(model):
     assert bits == pytest.approx([plain_code_length(model, text) for text in texts], rel=1e-4)
 
 
+@pytest.mark.parametrize("kept_bits", [3, 10, 20])
+def test_predictions_kept_from_earlier_texts_change_no_score(model, monkeypatch, kept_bits):
+    parts = [modelled_texts(strings([prose(300, n, lang), "", "\0" * 9])) for n in range(4) for lang in ("en", "de")]
+    alone = [model.code_lengths(part).tolist() for part in parts]
+    monkeypatch.setattr(mixing, "_KEPT_BITS", kept_bits)
+    kept = mixing._Predictions(model.predictors.value, 10**6)
+    assert [model.code_lengths(part, kept).tolist() for part in parts * 2] == alone * 2
+    assert len(kept.gates) <= 2**kept_bits + 2 * max(len(part.data) for part in parts)
+
+
+def test_the_modelled_text_is_its_words_between_single_spaces():
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(" \t\n\v\f\r\0\x08\x0e\x1c\x85\xa0aZÉ", k=rng.randrange(9))) for _ in range(3000)]
+    found = modelled_texts(strings(texts))
+    expected = [b" ".join(text.encode().lower().split()) + b"\n" for text in texts]
+    assert [part.tobytes() for part in np.split(found.data, found.bounds[1:-1])] == expected
+
+
 def test_counters_predict_from_their_counts_and_fall_back_on_shorter_contexts():
     windows = np.array([int.from_bytes(pair) for pair in (b"ab", b"ac", b"zb")])
     grams = np.append(grams_of(windows[:2], 1), grams_of(windows[:2], 0))

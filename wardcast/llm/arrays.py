@@ -62,13 +62,20 @@ def find_all(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, n
     return first, np.searchsorted(sorted_keys, wanted, "right") - first
 
 
+def hash_slots(values: np.ndarray, bits: int) -> np.ndarray:
+    """The slots of 64-bit values in a table of 2 ** bits, by Fibonacci hashing."""
+    slots = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    slots >>= 64 - bits
+    return slots.view(np.int64)
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of 64-bit values, in no order, and each value's place among them.
 
     All values write themselves into a hash table. The few that lose their slot to another value are then sorted.
     """
     bits = max(len(values).bit_length() - 1, 1)
-    slots = (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - bits).view(np.int64)
+    slots = hash_slots(values, bits)
     table = np.zeros(1 << bits, values.dtype)
     table[slots] = values
     lost = np.flatnonzero((table.take(slots) != values) | (values == 0))

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import distinct, release_memory, structs
+from wardcast.llm.arrays import distinct, hash_slots, release_memory, structs
 from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, has_order, windows_of
 from wardcast.llm.frames import (
     boxed,
@@ -36,7 +36,7 @@ from wardcast.llm.frames import (
     unboxed,
     with_text_fields,
 )
-from wardcast.llm.texts import Texts, slices, spaced_words
+from wardcast.llm.texts import Texts, single_spaced, slices
 from wardcast.schema import ddl
 
 SCORES = {"n_bytes": "bigint", "code_bits": "double", "bits_per_byte": "double", "score": "double"}
@@ -54,6 +54,8 @@ MAX_LOGIT = 30
 
 _PRIOR_COUNT = 0.4
 _TEXTS_AT_ONCE = 32
+# A task keeps the predictions of about 2 ** _KEPT_BITS windows.
+_KEPT_BITS = 20
 # Stands for the logit of a counter that has counted nothing.
 _UNKNOWN = -128
 # A training window takes about as much memory to predict as so many bytes of text.
@@ -93,6 +95,11 @@ class BitPredictors:
     def __init__(self, grams: np.ndarray, counts: np.ndarray, orders: Sequence[int]):
         self.orders, self.contexts = sorted(orders), pd.Index(np.unique(grams >> 8))
         self._all, self._left_out = (_GramLogits(*_counters(grams, counts, leave_out)) for leave_out in (False, True))
+        # One probe of this table settles most windows. Of contexts that share a slot, the more frequent comes last.
+        by_count = grams[np.argsort(counts)]
+        longest, self._slot_bits = by_count[has_order(by_count, self.orders[-1])] >> 8, len(grams).bit_length() + 1
+        self._surely_held = np.zeros(1 << self._slot_bits, np.int64)
+        self._surely_held[hash_slots(longest, self._slot_bits)] = longest
 
     def joined_with(self, contexts: pa.Table, leave_out: bool = False) -> _GramLogits:
         """The counters held here and those of rows whose `followers` list each gram of a context with its count."""
@@ -103,7 +110,8 @@ class BitPredictors:
 
     def missing(self, windows: np.ndarray) -> np.ndarray:
         """The distinct contexts of some windows that are not held here. With a context, its shorter ends are held."""
-        found = []
+        longest = grams_of(windows, self.orders[-1]) >> 8
+        found, windows = [], windows[self._surely_held.take(hash_slots(longest, self._slot_bits)) != longest]
         for order in reversed(self.orders):
             windows = pd.unique(grams_of(windows, order) & ~255)
             windows = windows[self.contexts.get_indexer(windows >> 8) < 0]
@@ -144,15 +152,12 @@ class MixingModel:
     weights: np.ndarray
     rare: DataFrame | None = None
 
-    def code_lengths(self, texts: Texts, joined: _GramLogits | None = None) -> np.ndarray:
-        """The bits of each text, given the counters joined to them. Texts of like length are coded side by side."""
-        if self.rare is not None and joined is None:
+    def code_lengths(self, texts: Texts, predictions: "_Predictions | None" = None) -> np.ndarray:
+        """The bits of each text, by the predictions of their block. Texts of like length are coded side by side."""
+        if self.rare is not None and predictions is None:
             raise ValueError("Part of this model is a table, which score_texts joins to the texts")
-        predictors = self.predictors.value
-        windows, places = distinct(windows_of(texts, predictors.orders[-1]))
-        # One more window, with no opinion, pads the last step of each text.
-        logits = np.pad(predictors.predict(windows, joined=joined).view(np.int64)[..., 0].T.copy(), ((0, 1), (0, 0)))
-        gates, places = np.append(word_places(windows), 0).astype(np.int8), np.append(places, len(windows))
+        predictions = predictions or _Predictions(self.predictors.value, len(texts.data))
+        rows = predictions.rows_of(texts)
         longest_first = np.argsort(-np.diff(texts.bounds), kind="stable")
         nats = np.zeros(len(longest_first))
         for first in range(0, len(longest_first), _TEXTS_AT_ONCE):
@@ -162,46 +167,97 @@ class MixingModel:
             while n_open := np.count_nonzero(at[:, :1] < ends):
                 at, ends = at[:n_open], ends[:n_open]
                 is_real = at < ends
-                step = places.take(np.where(is_real, at, -1))
-                # All logits of a window lie side by side, so fetching them costs one miss of the cache.
-                by_order = logits.take(step, axis=0).transpose(2, 0, 1).copy()[..., None].view(np.int8)
-                nats[group[:n_open]] += coder.code(by_order, gates.take(step), is_real)
+                step = (rows.take(at, mode="clip") * is_real).astype(np.intp)
+                logits, gates = predictions.logits.take(step, axis=0).view(np.int8), predictions.gates.take(step)
+                nats[group[:n_open]] += coder.code(logits, gates, is_real)
                 at += STEP_BYTES
         return nats / math.log(2)
 
 
+class _Predictions:
+    """Rows of `logits` and `gates` for the windows met so far, so that a frequent one is predicted once per block.
+
+    Row 0 has no opinion, and pads the last step of a text. A hash table leads to the other rows. A window whose slot
+    is taken, or that comes when enough are kept, is predicted again the next time.
+    """
+
+    def __init__(self, predictors: BitPredictors, n_bytes: int, joined: _GramLogits | None = None):
+        self._predictors, self._joined, self._bits = predictors, joined, min(n_bytes.bit_length() + 1, _KEPT_BITS)
+        self._row_in_slot, self._windows, self._n_kept = np.zeros(1 << self._bits, np.int32), np.full(1, -1), 1
+        # All logits of a window lie side by side, so fetching them costs one miss of the cache.
+        self.logits, self.gates = np.zeros((1, len(predictors.orders)), np.int64), np.zeros(1, np.int8)
+
+    def rows_of(self, texts: Texts) -> np.ndarray:
+        """The row of each byte's window, which holds until the next call."""
+        windows = windows_of(texts, self._predictors.orders[-1])
+        rows = self._row_in_slot.take(hash_slots(windows, self._bits))
+        missed = np.flatnonzero(self._windows[rows] != windows)
+        new, places = distinct(windows[missed])
+        # The most used windows get the first rows, where they stay in the cache together.
+        order = np.argsort(-np.bincount(places).clip(0, 1000).astype(np.int16), kind="stable")
+        new_rows = np.empty_like(order)
+        new_rows[order] = self._add(new[order])
+        rows[missed] = new_rows[places]
+        return rows
+
+    def _add(self, windows: np.ndarray) -> np.ndarray:
+        """Rows for new windows. Of those that want the same free slot, the first gets it."""
+        first, end = self._n_kept, self._n_kept + len(windows)
+        logits = self._predictors.predict(windows, joined=self._joined).view(np.int64)[..., 0].T
+        for column, values in ((self._windows, windows), (self.logits, logits), (self.gates, word_places(windows))):
+            column.resize((end, *column.shape[1:]), refcheck=False)
+            column[first:] = values
+        if first < len(self._row_in_slot):
+            slots = hash_slots(windows, self._bits)
+            claims = np.flatnonzero(self._row_in_slot[slots] == 0)[::-1]
+            self._row_in_slot[slots[claims]], self._n_kept = first + claims, end
+        return np.arange(first, end)
+
+
 class _Coder:
     """The weights and maps of texts that are coded side by side. Logits are those of the real bits throughout.
 
     Every step is odd in the logits, so the other bit would get the opposite logit and the two probabilities add to 1.
+    A map therefore has each level of confidence twice, with opposite corrections, on both sides of one for no opinion.
     """
 
     def __init__(self, weights: np.ndarray, n_texts: int):
-        self.weights = np.repeat(weights[:, None] / LOGIT_STEPS, n_texts, axis=1).astype(np.float32, order="C")
-        self.corrections = np.zeros(n_texts * 8 * CONFIDENCE_LEVELS, np.float32)
-        self.maps = CONFIDENCE_LEVELS * np.arange(n_texts * 8).reshape(n_texts, 1, 8).repeat(STEP_BYTES, axis=1)
+        by_gate = weights.swapaxes(0, 1).reshape(WORD_PLACES, -1) / LOGIT_STEPS
+        self.weights = np.tile(by_gate.astype(np.float32), (n_texts, 1, 1))
+        self.corrections = np.zeros((n_texts * 8, 2 * CONFIDENCE_LEVELS + 1), np.float32)
+        middles = np.arange(CONFIDENCE_LEVELS, self.corrections.size, self.corrections.shape[1], np.int16)
+        self._middles = middles.reshape(n_texts, 1, 8).repeat(STEP_BYTES, axis=1)
+        # Products with these add up the orders of each bit, and hand each bit's error back to its orders.
+        self._to_bits = np.tile(np.eye(8, dtype=np.float32), (len(weights), 1))
+        self._to_orders = MIXER_RATE / LOGIT_STEPS**2 * self._to_bits.T.copy()
 
     def code(self, logits: np.ndarray, gates: np.ndarray, is_real: np.ndarray) -> np.ndarray:
-        """The nats that one step costs each of the first texts. Only afterwards is the step learned from."""
-        n_orders, n_texts = logits.shape[:2]
-        text = np.arange(n_texts)[:, None]
-        inputs = logits.astype(np.float32)
-        weights = self.weights.reshape(n_orders, -1, 8).take(text * WORD_PLACES + gates, axis=1)
-        mixed = np.einsum("otsb,otsb->tsb", weights, inputs).clip(-MAX_LOGIT, MAX_LOGIT)
-
-        side = (mixed * np.float32(1e30)).clip(-1, 1)
-        level = np.abs(mixed).clip(0, CONFIDENCE_LEVELS - 1).astype(np.intp)
-        level += self.maps[:n_texts]
-        inverse_probability = 1 + np.exp(-mixed - side * self.corrections.take(level, mode="wrap"))
-        # One logarithm serves a product of 16. A padding bit has no opinion, and so costs exactly log 2.
-        products = inverse_probability.reshape(n_texts, 16, -1).prod(axis=1, dtype=float)
-        cost = np.log(products).sum(axis=1) - 8 * math.log(2) * (STEP_BYTES - np.count_nonzero(is_real, axis=1))
-
-        error = 1 - 1 / inverse_probability
-        self.corrections += MAP_RATE * np.bincount(level.ravel(), (side * error).ravel(), len(self.corrections))
-        inputs *= MIXER_RATE / LOGIT_STEPS**2 * error
-        self.weights[:, :n_texts] += (gates[:, None] == np.arange(WORD_PLACES)[:, None]).astype(np.float32) @ inputs
-        return cost
+        """The nats that one step costs each of the first texts. Only afterwards is the step learned from.
+
+        Arguments go by text and byte. A byte's logits are those of its eight bits, order after order.
+        """
+        n_texts, inputs = len(logits), logits.astype(np.float32)
+        weights, corrections = self.weights[:n_texts], self.corrections[: n_texts * 8]
+        is_gate = (gates[:, None] == np.arange(WORD_PLACES, dtype=np.int8)[:, None]).astype(np.float32)
+        weighted = is_gate.mT @ weights
+        weighted *= inputs
+        mixed = (weighted @ self._to_bits).clip(-MAX_LOGIT, MAX_LOGIT)
+
+        level = mixed.astype(np.int8).clip(np.int8(1 - CONFIDENCE_LEVELS), np.int8(CONFIDENCE_LEVELS - 1))
+        level += (mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)
+        entries = (level + self._middles[:n_texts]).astype(np.intp)
+        mixed += corrections.take(entries, mode="wrap")
+        odds_against = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        inverse_probability = odds_against + 1
+        error = np.divide(odds_against, inverse_probability, out=odds_against)
+        cost = is_real[:, None].astype(np.float32) @ np.log(inverse_probability, out=inverse_probability)
+
+        moves = np.zeros_like(corrections)
+        np.add.at(moves.ravel(), entries.ravel(), error.ravel())
+        corrections += MAP_RATE * (moves - moves[:, ::-1])
+        inputs *= np.matmul(error, self._to_orders, out=weighted)
+        weights += is_gate @ inputs
+        return cost.sum(axis=(1, 2))
 
 
 def fit_mixing_model(
@@ -235,9 +291,9 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """
     shared = replace(model, rare=None)
 
-    def score(strings: pa.Array, joined: _GramLogits | None = None) -> pa.StructArray:
+    def score(strings: pa.Array, predictions: _Predictions | None = None) -> pa.StructArray:
         texts = modelled_texts(strings)
-        bits, n_bytes = shared.code_lengths(texts, joined), np.diff(texts.bounds)
+        bits, n_bytes = shared.code_lengths(texts, predictions), np.diff(texts.bounds)
         return structs(n_bytes=n_bytes, code_bits=bits, bits_per_byte=bits / n_bytes, score=-bits * math.log10(2))
 
     if model.rare is None:
@@ -252,10 +308,12 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     def score_block(block: pa.Table, contexts: pa.Table) -> pa.Table:
         release_memory()
+        predictors = shared.predictors.value
+        predictions = _Predictions(predictors, block["text"].nbytes, predictors.joined_with(contexts))
         # Texts of like length fill the steps in which they are coded side by side.
-        block, joined = block.take(np.argsort(sizes(block))), shared.predictors.value.joined_with(contexts)
+        block = block.take(np.argsort(sizes(block)))
         parts = (part for texts in block["text"].chunks for part in slices(texts, SLICE_BYTES))
-        return block.append_column("scores", pa.concat_arrays([score(part, joined) for part in parts]))
+        return block.append_column("scores", pa.concat_arrays([score(part, predictions) for part in parts]))
 
     # A text travels once, as it is read. Only where that is not how it was given does the given one travel too.
     given = F.when(~F.col("text").eqNullSafe(text_of()), F.struct("text")).alias("given")
@@ -268,7 +326,7 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 
 
 def modelled_texts(strings: pa.Array) -> Texts:
-    texts = Texts.of(spaced_words(pc.ascii_lower(strings)).joined())
+    texts = single_spaced(pc.ascii_lower(strings))
     return Texts(np.insert(texts.data, texts.bounds[1:], ord("\n")), texts.bounds + np.arange(len(texts.bounds)))
 
 

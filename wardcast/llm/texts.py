@@ -101,6 +101,16 @@ def spaced_words(strings: pa.Array) -> Words:
     return Words(texts, _is_printed(texts.data))
 
 
+def single_spaced(strings: pa.Array) -> Texts:
+    """Each text as its spaced words with single spaces between them, without finding where each word lies."""
+    texts = Texts.of(pc.ascii_trim_whitespace(strings))
+    is_blank = ~_is_printed(texts.data)
+    surplus = np.flatnonzero(is_blank[:-1] & is_blank[1:])
+    # No other white space has a greater code than the space.
+    spaced = np.maximum(texts.data, is_blank.view(np.uint8) * ord(" "))
+    return Texts(np.delete(spaced, surplus), texts.bounds - surplus.searchsorted(texts.bounds))
+
+
 def words_and_stops(strings: pa.Array) -> Words:
     """Spaced words, also cut between a letter from A to Z and any of . , ; : ! ? right after it."""
     texts = Texts.of(strings)
