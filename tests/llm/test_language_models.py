@@ -170,3 +170,27 @@ def test_the_query_agrees_with_sql_and_its_model_rivals_the_baseline(spark, smal
     assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)
     held_out = [row for row in rows if row["held_out"]]
     assert 0 > sum(row["score"] for row in held_out) > 1.3 * sum(row["base_score"] for row in held_out)
+
+
+def test_the_query_gives_odd_and_repeated_rows_their_own_scores_as_plain_counting_does(spark, tmp_path):
+    rows = [document(n, text) for n, text in enumerate([*ODD_TEXTS, *TRAINING[:9]])]
+    rows += [rows[9], document(9, "another text"), document(None, "a A"), document(None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = [[*(row["text"] or "").encode().lower().split(), b""] for row in rows]
+    held_out = [row["doc_id"] is not None and zlib.crc32(b"%d" % row["doc_id"]) % 7 == 2 for row in rows]
+    counts = Counter(token for own, is_out in zip(tokens, held_out) if not is_out for token in own)
+    expected = [
+        {
+            "doc_id": row["doc_id"],
+            "held_out": is_out,
+            "n_tokens": len(own),
+            "n_known": sum(token in counts for token in own),
+            "train_tokens": counts.total(),
+            "base_score": sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own),
+            "n_bytes": len(b" ".join(own[:-1])) + 1,
+        }
+        for row, own, is_out in zip(rows, tokens, held_out)
+    ]
+    n_bytes = F.expr("bigint(round(-score / log10(2) / bits_per_byte))")
+    found = language_model_scores(spark, str(tmp_path)).withColumn("n_bytes", n_bytes)
+    assert_same_rows(dicts(found.select(*expected[0])), expected)

@@ -25,9 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import distinct, hash_slots, release_memory, structs
-from wardcast.llm.byte_grams import SLICE_BYTES, count_grams, grams_of, has_order, windows_of
+from wardcast.llm.arrays import chunks, distinct, hash_slots, release_memory, structs
+from wardcast.llm.byte_grams import count_grams, grams_of, has_order, windows_of
 from wardcast.llm.frames import (
+    SLICE_BYTES,
     boxed,
     frequency_floor,
     map_blocks_with_entries,
@@ -36,7 +37,7 @@ from wardcast.llm.frames import (
     unboxed,
     with_text_fields,
 )
-from wardcast.llm.texts import Texts, single_spaced, slices
+from wardcast.llm.texts import Texts, single_spaced
 from wardcast.schema import ddl
 
 SCORES = {"n_bytes": "bigint", "code_bits": "double", "bits_per_byte": "double", "score": "double"}
@@ -311,9 +312,10 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
         predictors = shared.predictors.value
         predictions = _Predictions(predictors, block["text"].nbytes, predictors.joined_with(contexts))
         # Texts of like length fill the steps in which they are coded side by side.
-        block = block.take(np.argsort(sizes(block)))
-        parts = (part for texts in block["text"].chunks for part in slices(texts, SLICE_BYTES))
-        return block.append_column("scores", pa.concat_arrays([score(part, predictions) for part in parts]))
+        block, order = block.combine_chunks(), np.argsort(sizes(block))
+        parts = (block["text"].take(order[part]) for part in chunks(sizes(block)[order], SLICE_BYTES))
+        scores = pa.concat_arrays([score(part.combine_chunks(), predictions) for part in parts])
+        return block.append_column("scores", scores.take(np.argsort(order)))
 
     # A text travels once, as it is read. Only where that is not how it was given does the given one travel too.
     given = F.when(~F.col("text").eqNullSafe(text_of()), F.struct("text")).alias("given")

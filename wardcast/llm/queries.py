@@ -20,6 +20,7 @@ from wardcast.llm.toxicity import TOXIC_FROM, fit_on_documents, tag_toxicity
 from wardcast.llm.unigrams import unigram_scores
 from wardcast.llm.warc import page_index, read_archives, write_archives
 from wardcast.llm.whitening import fit_whitening, identity_error, takes_part, whiten
+from wardcast.operators.joins import join_on
 from wardcast.session import materialize, work_folder
 from wardcast.sources.tables import conform, table_path
 
@@ -159,10 +160,14 @@ GROUP BY row_no, doc_id, held_out
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability by context mixing, beside a unigram baseline. A seventh is held out."""
-    docs = load(spark, sf_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
-    trains = ~F.col("held_out")
-    scored = unigram_scores(score_texts(docs, fit_mixing_model(docs.where(trains))), trains, corpus=docs)
+    """Each document's log10 probability by context mixing, beside a unigram baseline. A seventh is held out.
+
+    Each model reads the texts for itself and only their scores are joined, so no task needs two Python workers.
+    """
+    docs = load(spark, sf_dir, "documents").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    held_out, keys = _in_fold(2, of=7), ["doc_id", "text_hash"]
+    mixed = score_texts(docs, fit_mixing_model(docs.where(~held_out))).drop("text").dropDuplicates(keys)
+    scored = join_on(unigram_scores(docs, ~held_out), mixed, keys, "inner").withColumn("held_out", held_out)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.expressions import exprs
-from wardcast.llm.arrays import lists, reduce_rows, structs
+from wardcast.llm.arrays import lists, reduce_rows, release_memory, structs
 from wardcast.llm.frames import boxed, frequency_floor, stored, text_of, unboxed, with_joined_sums, with_text_fields
 from wardcast.llm.texts import slices, spaced_words
 from wardcast.session import ship_package
@@ -23,25 +23,20 @@ MAX_BROADCAST_WORDS = 250_000
 MAX_BROADCAST_WORD_BYTES = 64
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
+# Cutting text into words takes some twenty times its size.
+_SLICE_BYTES = 3 << 20
 
 
-def unigram_scores(
-    docs: DataFrame,
-    is_training: Column,
-    max_broadcast_words: int = MAX_BROADCAST_WORDS,
-    corpus: DataFrame | None = None,
-) -> DataFrame:
+def unigram_scores(docs: DataFrame, is_training: Column, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """Each row without its text, with `n_tokens`, `n_known`, `train_tokens` and `base_score` added or replaced.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and then one end. `base_score` sums
     log10((c + 1) / (N + V + 1)) over them, where c is a token's count among the N tokens (V distinct) of the rows for
     which `is_training` is true. `n_known` counts those with c > 0. Texts are read whole; null is empty. Repeated
     rows count again and stay. With no training rows every score is 0, and no rows give no rows.
-
-    Tokens are counted in `corpus` if that is given, so that rows which are costly to compute are computed only once.
     """
     trains = F.coalesce(is_training, F.lit(False)).alias("trains")
-    counts = stored(_count_tokens((docs if corpus is None else corpus).select(trains, text_of())))
+    counts = stored(_count_tokens(docs.select(trains, text_of())))
     n_tokens, n_distinct, n_ends = counts.agg(
         *exprs(n="zeroifnull(sum(c))", v="count_if(c > 0)", ends=f"zeroifnull(max(if(word = '{_END}', c, 0)))")
     ).first()
@@ -63,7 +58,7 @@ def unigram_scores(
         )
 
     fields = {"n_tokens": "bigint", "n_known": "bigint", "log_counts": "double", "rare": "array<string>"}
-    rows = with_text_fields(docs.select(boxed(docs, "text"), "text"), score_frequent, fields, slice_bytes=4 << 20)
+    rows = with_text_fields(docs.select(boxed(docs, "text"), "text"), score_frequent, fields, _SLICE_BYTES)
     known = counts.where("c > 0").selectExpr("word", "1L AS n_known", "log10(c + 1) AS log_counts")
     rows = with_joined_sums(rows.drop("text"), "rare", known).withColumns(
         {
@@ -78,14 +73,19 @@ def _count_tokens(rows: DataFrame) -> DataFrame:
     """Each `word` with its count `c` in training rows and its `uses` in all rows."""
     ship_package(rows.sparkSession)
 
+    def count_slice(strings: pa.Array) -> pa.Table:
+        words, uses = spaced_words(pc.ascii_lower(strings)).strings().value_counts().flatten()
+        words = pa.concat_arrays([words.cast(pa.string()), pa.array([_END])])
+        return pa.table({"word": words, "uses": np.append(uses, len(strings))})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             for trains in (False, True):
-                for strings in slices(batch["text"].filter(pc.equal(batch["trains"], trains)), 16 << 20):
-                    words, uses = spaced_words(pc.ascii_lower(strings)).strings().value_counts().flatten()
-                    words = pa.concat_arrays([words.cast(pa.string()), pa.array([_END])])
-                    uses = np.append(uses, len(strings))
-                    yield pa.record_batch({"word": words, "c": uses * trains, "uses": uses})
+                for strings in slices(batch["text"].filter(pc.equal(batch["trains"], trains)), 8 * _SLICE_BYTES):
+                    counts = pa.concat_tables(map(count_slice, slices(strings, _SLICE_BYTES)))
+                    counts = counts.group_by("word", use_threads=False).aggregate([("uses", "sum")])
+                    yield from counts.append_column("trains", pa.repeat(trains, len(counts))).to_batches()
 
-    counted = rows.mapInArrow(count, "word string, c bigint, uses bigint")
-    return counted.groupBy("word").agg(*exprs(c="sum(c)", uses="sum(uses)"))
+    counted = rows.mapInArrow(count, "word string, uses_sum bigint, trains boolean")
+    return counted.groupBy("word").agg(*exprs(c="sum(if(trains, uses_sum, 0))", uses="sum(uses_sum)"))
