@@ -75,6 +75,45 @@ def test_neighbors_equal_brute_force(spark, monkeypatch, features, region_points
     assert found == true_neighbors(visits, features)
 
 
+def visits_with_gaps(n: int) -> list[dict]:
+    """A third of them lack their weight, and all their height."""
+    return [row | {"height": None} | ({} if at % 3 else {"weight": None}) for at, row in enumerate(measured_visits(n))]
+
+
+def test_neighbors_with_missing_numbers_equal_brute_force(spark):
+    visits, features = visits_with_gaps(200), Features.of(("age", "weight", "height", "ward"), ["ward"])
+    weights = [row["weight"] for row in visits if row["weight"] is not None]
+    mean, spread = np.mean(weights), (np.std(weights) + np.std([row["age"] for row in visits])) / 2
+
+    def distance(a: dict, b: dict) -> float:
+        gaps = (a["age"] - b["age"]) ** 2 + ((a["weight"] or mean) - (b["weight"] or mean)) ** 2
+        differences = (a["ward"] != b["ward"]) + ((a["weight"] is None) != (b["weight"] is None))
+        return (gaps + spread**2 * differences) ** 0.5
+
+    expected = [
+        {"visit_id": a["visit_id"], "neighbor_rank": rank, "neighbor_id": other, "distance": float(apart)}
+        for a in visits
+        for rank, (apart, other) in zip(range(1, 6), sorted((distance(a, b), b["visit_id"]) for b in visits if b != a))
+    ]
+    found = nearest_in_boxes(frame(spark, visits, COLUMNS), features, region_points=30, allow_missing=True)
+    assert_same_rows(dicts(found.pairs().drop("set_no")), expected)
+    endless = frame(spark, [visits[0] | {"weight": float("inf")}], COLUMNS)
+    with pytest.raises(ValueError, match="some visits have none for: weight$"):
+        nearest_in_boxes(endless, features, allow_missing=True)
+
+
+def test_a_synthetic_visit_has_the_gaps_of_its_base(spark):
+    visits = visits_with_gaps(150)
+    weight_of = {row["visit_id"]: row["weight"] for row in visits}
+    grown = dicts(oversample_classes(frame(spark, visits, COLUMNS), MIXED, {0: 600}, allow_missing=True))
+    cases = set()
+    for row in (row for row in grown if row["is_synthetic"]):
+        base, other = map(weight_of.get, parents(row))
+        cases.add((base is None, other is None))
+        assert row["weight"] == base if None in (base, other) else min(base, other) <= row["weight"] <= max(base, other)
+    assert len(cases) == 4 and sum(row["los_class"] == 0 for row in grown) == 600
+
+
 def test_boxes_rule_out_nearly_all_pairs(monkeypatch):
     rng, compared, least = np.random.default_rng(0), [], Metric.least
     monkeypatch.setattr(Metric, "least", lambda *arguments: compared.append(arguments[1].shape[1]) or least(*arguments))
@@ -238,3 +277,16 @@ def test_training_reads_the_history_features_missing_ones_included(spark, tmp_pa
     table, bundle = f"{tmp_path}/history/visits.parquet", f"{tmp_path}/bundle"
     predicted = train_on_features(spark, table, bundle, ("ward", "last_los"), oversample=False)
     assert predicted.where("visit_id LIKE '%2023' AND predicted_class = los_class").count() == 2 * 150
+
+
+def test_models_oversample_first_visits_and_learn_from_the_history_of_later_ones(spark, tmp_path, small_models):
+    # Made up so that a patient's second stay is as long as the first, whose history is all missing.
+    visits = [
+        visit(f"{n}-{year}", (1, 4, 9)[n % 3], patient_id=str(n), admitted_at=datetime(year, 1, 1))
+        for n in range(150)
+        for year in (2022, 2023)
+    ]
+    save(tmp_path / "visit_history.parquet", visits, VISITS)
+    rows = dicts(training.train_with_patient_history(spark, str(tmp_path)))
+    assert len({(row["visit_id"], row["model_name"]) for row in rows}) == len(rows) == 2 * len(visits)
+    assert all(row["predicted_class"] == row["los_class"] for row in rows if row["visit_id"].endswith("2023"))

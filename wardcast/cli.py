@@ -45,6 +45,7 @@ COMMANDS: dict[str, Callable] = {
     "search": training.search_settings,
     "train": training.train_models,
     "train-features": training.train_on_features,
+    "train-history": training.train_with_history,
     "compare-oversampling": experiments.compare_oversampling,
     "out-of-fold": experiments.predict_out_of_fold,
     "backtest": experiments.backtest,

@@ -48,9 +48,16 @@ def oversampling_plan(visits: DataFrame, factor: float = GROWTH_FACTOR) -> DataF
     )
 
 
-def find_neighbors(visits: DataFrame, features: Features = STANDARD_FEATURES) -> Neighborhoods:
-    """Each visit's exact nearest neighbours: by windows in age order for the standard features, and else by boxes."""
-    return nearest_neighbors(visits) if features == STANDARD_FEATURES else nearest_in_boxes(visits, features)
+def find_neighbors(
+    visits: DataFrame, features: Features = STANDARD_FEATURES, allow_missing: bool = False
+) -> Neighborhoods:
+    """Each visit's exact nearest neighbours: by windows in age order for the standard features, and else by boxes.
+
+    Only boxes take null numbers, so `allow_missing` always searches by them. See nearest_in_boxes for the distance.
+    """
+    if features == STANDARD_FEATURES and not allow_missing:
+        return nearest_neighbors(visits)
+    return nearest_in_boxes(visits, features, allow_missing=allow_missing)
 
 
 def synthesize(found: Neighborhoods, targets: Mapping[int, int], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -58,6 +65,7 @@ def synthesize(found: Neighborhoods, targets: Mapping[int, int], seed: int = DEF
 
     Each row draws a base visit and one of its neighbours. All its numbers lie the same random fraction of the way
     between theirs, and each category is the most frequent among the base's neighbours, the nearer winning a tie.
+    A number that either visit lacks is the base's, null or not, so gaps stay as common as they are in real visits.
     """
     sizes, features = {set_no: found.sizes.get(set_no, 0) for set_no in targets}, found.features
     if (fewest := min(sizes.values())) <= found.k:
@@ -83,7 +91,8 @@ def synthesize(found: Neighborhoods, targets: Mapping[int, int], seed: int = DEF
     fraction = f"shiftrightunsigned({draw('age')}, 11) / {2.0**53}D"
     values = {name: f"voted.{name}" for name in features.categories}
     for position, name in enumerate(features.numbers):
-        values[name] = f"numbers[{position}] + {fraction} * (neighbors.{name}[chosen] - numbers[{position}])"
+        way = f"zeroifnull(neighbors.{name}[chosen] - numbers[{position}])"
+        values[name] = f"numbers[{position}] + {fraction} * {way}"
     return found.as_given(
         draws.join(bases, ["set_no", "slot"])
         .where("position >= stop - weight AND position < stop")
@@ -111,11 +120,13 @@ def oversample_classes(
     features: Features = STANDARD_FEATURES,
     targets: Mapping[int, int] | None = None,
     seed: int = DEFAULT_SEED,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Every visit once, and the synthetic rows that grow each los_class to its target size, over any features.
 
     A class without a target stays as it is. By default every class that occurs is grown to the size of the largest.
     Fails if a target is below its class's size, or if a class that must grow has too few visits to have neighbours.
+    Without `allow_missing`, so does a null number in such a class.
     """
     sizes = dict(visits.where("los_class IS NOT NULL").groupBy("los_class").count().collect())
     targets = dict.fromkeys(sizes, max(sizes.values(), default=0)) if targets is None else targets
@@ -129,7 +140,7 @@ def oversample_classes(
     if not growing:
         return real
     in_sets = visits.where(F.col("los_class").isin(list(growing))).withColumn("set_no", F.col("los_class").cast("int"))
-    synthetic = synthesize(find_neighbors(in_sets, features), growing, seed)
+    synthetic = synthesize(find_neighbors(in_sets, features, allow_missing), growing, seed)
     return real.unionByName(synthetic.withColumnRenamed("set_no", "los_class"))
 
 

@@ -17,7 +17,7 @@ from wardcast.models.training_data import OVERSAMPLED, PLAIN, TrainingData, prep
 from wardcast.models.tree_model import BOOSTING, FAMILIES, FOREST, TreeModel
 from wardcast.operators import metrics
 from wardcast.operators.encoding import Vocabulary, fit_vocabulary
-from wardcast.operators.features import select_features, with_patient_history
+from wardcast.operators.features import HISTORY_FEATURES, select_features, with_patient_history
 from wardcast.operators.folds import N_FOLDS, TEST_FOLD, refold_training, with_folds, with_holdout
 from wardcast.operators.oversampling import fold_sets, oversample_classes
 from wardcast.plans.maintenance import check_same_scores
@@ -204,8 +204,8 @@ def train_on_features(
     """Train both families on a chosen list of features, and save that list with them.
 
     Features are columns of the visit table, or admit_hour and admit_month. Those among `categories` get codes, by
-    default those that a standard visit table holds as text, and all others are numbers. Oversampling needs every long
-    stay's numbers; without it, a missing number counts as larger than any. See train_on_split for what is saved.
+    default those that a standard visit table holds as text, and all others are numbers. A number may be null, which
+    the trees take as larger than any and oversampling as a kind of its own. See train_on_split for what is saved.
     """
     if categories is None:
         categories = [name for name in features if VISITS.get(name) == "string"]
@@ -214,6 +214,18 @@ def train_on_features(
     return train_on_split(with_holdout(rows, seed=seed), bundle, chosen, label, oversample, seed)
 
 
+def train_with_history(spark: SparkSession, visits: str, bundle: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train both families on the standard features and on what was known of each patient's earlier stays.
+
+    The split is by patient, so no test stay is in a train visit's history. The bundle scores the tables that
+    add_patient_history writes. See train_on_split for what is saved and returned.
+    """
+    chosen = Features.of((*FEATURES, *HISTORY_FEATURES), CATEGORIES)
+    known = with_patient_history(read_visits(spark, visits, (*TRAINING_COLUMNS, "admitted_at", "los")))
+    split = with_holdout(materialize(select_features(known, chosen)), seed=seed)
+    return train_on_split(split, bundle, chosen, seed=seed)
+
+
 def train_on_split(
     split: DataFrame,
     bundle: str,

@@ -148,6 +148,11 @@ def train_on_chosen_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.union, side_by_side(spark, *(partial(train, name) for name in FEATURE_LISTS)))
 
 
+def train_with_patient_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every visit's predictions by both families, oversampled and fitted with the patient's earlier stays as well."""
+    return training.train_with_history(spark, _visits(sf_dir), work_folder(spark, "bundle"))
+
+
 def oversampling_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every visit's prediction by boosted trees fitted with and without oversampling."""
     return experiments.compare_oversampling(spark, _visits(sf_dir), work_folder(spark, "oversampling"))
