@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import chunks
+from wardcast.llm.arrays import bounds_of, chunks
 from wardcast.llm.eigen import leading_eigenpairs
 from wardcast.session import ship_package
 
@@ -61,7 +61,7 @@ def takes_part(column: str) -> Column:
 def moments_of(rows: DataFrame, column: str = "embedding") -> Moments:
     """The moments of all vectors that take part. Repeated rows count again; no vectors have no dimensions."""
     ship_package(rows.sparkSession)
-    vectors = rows.where(takes_part(column)).select(F.col(column).cast("array<double>"))
+    vectors = rows.select(F.col(column).cast("array<double>"))
 
     def first_look(lists: pa.ListArray) -> np.ndarray:
         lengths = pc.list_value_length(lists).to_numpy()
@@ -110,12 +110,12 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
 
     @F.arrow_udf("array<double>")
     def project(lists: pa.Array) -> pa.Array:
-        mean, projection = shared.value
+        (mean, projection), lists = shared.value, _finite_or_null(lists)
         whitened = np.concatenate([(_filled(part, mean) - mean) @ projection for part in _parts(lists, len(mean))])
         offsets = np.arange(len(lists) + 1, dtype=np.int32) * projection.shape[1]
         return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=lists.is_null())
 
-    return rows.withColumn("whitened", project(F.when(takes_part(column), F.col(column).cast("array<double>"))))
+    return rows.withColumn("whitened", project(F.col(column).cast("array<double>")))
 
 
 def identity_error(whitened: DataFrame) -> float:
@@ -129,7 +129,8 @@ def _summed(vectors: DataFrame, summarize: Callable[[pa.ListArray], np.ndarray])
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1, 0))
-        for own in (summarize(part) for batch in batches for part in _parts(batch.column(0))):
+        finite = (_finite_or_null(batch.column(0)).drop_null() for batch in batches)
+        for own in (summarize(part) for lists in finite for part in _parts(lists)):
             narrow, total = sorted((total, own), key=np.size)
             total[:, : narrow.shape[1]] += narrow
         offsets = np.arange(len(total) + 1, dtype=np.int32) * total.shape[1]
@@ -144,6 +145,18 @@ def _summed(vectors: DataFrame, summarize: Callable[[pa.ListArray], np.ndarray])
     return matrix
 
 
+def _finite_or_null(lists: pa.ListArray) -> pa.ListArray:
+    """The vectors, with null for each that takes no part.
+
+    Tasks judge this because Spark would compute a derived column anew for every condition of takes_part.
+    """
+    unfit = np.flatnonzero(~np.isfinite(lists.flatten().to_numpy(zero_copy_only=False)))
+    if not len(unfit):
+        return lists
+    bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return lists.take(pa.array(np.arange(len(lists)), mask=np.diff(unfit.searchsorted(bounds)) > 0))
+
+
 def _parts(lists: pa.ListArray, n_dimensions: int = 0) -> Iterator[pa.ListArray]:
     width = max(pc.max(pc.list_value_length(lists)).as_py() or 0, n_dimensions)
     return (lists[part] for part in chunks(np.full(len(lists), width), _ENTRIES_AT_ONCE))
