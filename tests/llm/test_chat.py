@@ -140,3 +140,16 @@ def test_digests_read_back_from_the_output_equal_those_of_the_turns(spark, small
     with duckdb.connect() as database:
         by_sql = database.register("conversations", arrow(rows, TABLES["conversations"])).sql(TURN_DIGESTS_SQL)
         assert_same_rows(dicts(found.drop("formatted_chars")), by_sql.to_arrow_table().to_pylist())
+
+
+def test_examples_gathered_from_many_blocks_equal_those_of_one(spark):
+    # Made-up turns: one long conversation with a stranger and a turn without a number, beside many short ones.
+    turns = spark.range(90).selectExpr(
+        "if(id < 30, 0, nullif(id DIV 3, 20)) AS conv_id",
+        "if(id < 30, nullif(id, 29), id % 3) AS turn",
+        "CASE WHEN id = 17 THEN 'tool' WHEN id % 2 = 0 THEN 'user' ELSE 'assistant' END AS role",
+        "'</s> ' || id AS text",
+    )
+    whole, split = (format_conversations(turns, turns_per_block=n).orderBy("conv_id").collect() for n in (99, 4))
+    assert split == whole and len(whole) == 21
+    assert (whole[1].first_bad_position, len(whole[1].segments), whole[1].is_complete) == (17, 90, True)

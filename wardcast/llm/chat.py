@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from wardcast.functions.expressions import exprs
 from wardcast.llm.frames import text_of
 from wardcast.operators.joins import look_up
+from wardcast.session import materialize
 
 TURNS_PER_BLOCK = 4096
+_BLOCK = ("conv_id", "block", "is_split")
 
 
 @dataclass(frozen=True)
@@ -89,46 +91,34 @@ def chat_segments(
 
     A long conversation is split into blocks of turn numbers, and each block is told the state in which it is entered.
     """
-    rows = turns.select(
-        "conv_id", "turn", text_of("role"), text_of(), F.floor(F.col("turn") / turns_per_block).alias("block")
-    )
-    blocks = rows.groupBy("conv_id", "block").agg(*exprs(n="count(*)", last_role="max(struct(turn, role)).role"))
-    in_conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
-    entered = blocks.select(
-        "conv_id",
-        "block",
-        (F.sum("n").over(in_conversation) - F.col("n")).alias("turns_before"),
-        F.lag("last_role").over(in_conversation).alias("entered_in"),
-    )
-    rows = look_up(rows, entered.where("turns_before > 0"), ["conv_id", "block"], "turn", how="left")
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    rows = rows.withColumns(
-        {
-            "position": F.zeroifnull("turns_before") + F.row_number().over(in_block) - 1,
-            "state": F.coalesce(F.lag("role").over(in_block), "entered_in"),
-        }
-    )
-    return rows.select(
-        "conv_id", "position", "role", _is_allowed(template).alias("is_allowed"), _emitted(template).alias("segments")
-    )
+    rows, _ = _in_blocks(turns, turns_per_block)
+    return _run_machine(rows, template).drop("block", "is_split")
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_block: int = TURNS_PER_BLOCK
+) -> DataFrame:
     """One training example per conversation: conv_id, `text`, its `segments`, and the verdicts of the machine.
 
     `first_bad_position` is that of the first turn out of order, `is_valid` says that there is none, and `is_complete`
     that the last state is final. Odd rows are treated as in chat_segments. An example is one row, so a conversation
     must fit in one, as a document must; chat_segments has no such limit.
+
+    A conversation of up to `turns_per_block` turns is shuffled once. The blocks of a longer one are sorted, checked
+    and escaped by different tasks, and only their finished segments are gathered.
     """
-    # The windows and the grouping share this one shuffle of the texts.
-    emitted = chat_segments(turns.select("conv_id", "turn", "role", "text").repartition("conv_id"), template)
-    examples = emitted.groupBy("conv_id").agg(
-        *exprs(
-            segments="flatten(sort_array(collect_list(struct(position, segments))).segments)",
-            first_bad_position="min(if(is_allowed, NULL, position))",
-            last_role="max_by(role, position)",
-        )
+    rows, has_long = _in_blocks(turns, turns_per_block)
+    gathered = exprs(
+        segments="flatten(sort_array(collect_list(struct(position, segments))).segments)",
+        first_bad_position="min(first_bad_position)",
+        role="max_by(role, position)",
+        position="min(position)",
     )
+    judged = _run_machine(rows, template).selectExpr("*", "if(is_allowed, NULL, position) AS first_bad_position")
+    examples = judged.groupBy(*_BLOCK).agg(*gathered)
+    if has_long:
+        joined_up = examples.where("is_split").groupBy("conv_id").agg(*gathered)
+        examples = examples.where("NOT is_split").unionByName(joined_up, allowMissingColumns=True)
     final_roles = [role for role, state in template.states.items() if state.is_final]
     return examples.select(
         "conv_id",
@@ -136,7 +126,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_
         "segments",
         "first_bad_position",
         F.isnull("first_bad_position").alias("is_valid"),
-        F.col("last_role").isin(final_roles).alias("is_complete"),
+        F.col("role").isin(final_roles).alias("is_complete"),
     )
 
 
@@ -168,6 +158,41 @@ def text_under_loss(segments: Column, template: ChatTemplate = INSTRUCTION_TEMPL
     return template.unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _in_blocks(turns: DataFrame, turns_per_block: int) -> tuple[DataFrame, bool]:
+    """The turns with `is_split`, which is true in long conversations, and whether there are any such.
+
+    Their turns also get a `block`, the `turns_before` it and the state that it is `entered_in`; all others get nulls.
+    """
+    rows = turns.select(
+        "conv_id", "turn", text_of("role"), text_of(), F.floor(F.col("turn") / turns_per_block).alias("block")
+    )
+    blocks = rows.groupBy("conv_id", "block").agg(*exprs(n="count(*)", last_role="max(struct(turn, role)).role"))
+    in_conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
+    entered = blocks.select(
+        "conv_id",
+        "block",
+        (F.sum("n").over(in_conversation) - F.col("n")).alias("turns_before"),
+        F.lag("last_role").over(in_conversation).alias("entered_in"),
+        F.sum("n").over(Window.partitionBy("conv_id")).alias("n_turns"),
+    )
+    split = materialize(entered.where(F.col("n_turns") > turns_per_block).drop("n_turns"))
+    rows, is_split = look_up(rows, split, ["conv_id", "block"], "turn", how="left"), F.isnotnull("turns_before")
+    return rows.withColumns({"is_split": is_split, "block": F.when(is_split, F.col("block"))}), not split.isEmpty()
+
+
+def _run_machine(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    in_block = Window.partitionBy(*_BLOCK).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    rows = rows.withColumns(
+        {
+            "position": F.zeroifnull("turns_before") + F.row_number().over(in_block) - 1,
+            "state": F.coalesce(F.lag("role").over(in_block), "entered_in"),
+        }
+    )
+    return rows.select(
+        *_BLOCK, "position", "role", _is_allowed(template).alias("is_allowed"), _emitted(template).alias("segments")
+    )
+
+
 def _is_allowed(template: ChatTemplate) -> Column:
     """Whether `role` may follow in `state`, which is null before the first turn."""
     role, before = F.col("role"), F.col("state")
