@@ -180,9 +180,13 @@ def _bases(found: Neighborhoods) -> DataFrame:
     numbers, categories = found.features.numbers, found.features.categories
 
     def most_frequent(name: str) -> str:
-        values = f"nearest.visit.{name}"
-        others = f"if(value IS NULL, size(array_compact({values})), size(array_remove({values}, value)))"
-        voted = f"array_min(transform({values}, (value, place) -> struct({others}, place, value))).value"
+        # A value scores k for each later neighbour that shares it, less its place. So the best score tells its place.
+        values = [f"get(nearest, {place}).visit.{name}" for place in range(found.k)]
+        scores = (
+            " + ".join([str(-place), *(f"if({value} <=> {later}, {found.k}, 0)" for later in values[place + 1 :])])
+            for place, value in enumerate(values)
+        )
+        voted = f"get(nearest, pmod(-greatest(0, {', '.join(scores)}), {found.k})).visit.{name}"
         return f"if(array_max(nearest.differences) = 0, visit.{name}, {voted}) AS {name}"
 
     # One row per set and band, and there are fewer bands than the square root of the visits.
