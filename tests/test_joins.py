@@ -1,6 +1,10 @@
 """Lookups in tables that are too large to broadcast."""
 
+from tests.support import frame
+from tests.test_explanations import random_nodes
+from wardcast.models.tree_model import TreeModel
 from wardcast.operators import joins
+from wardcast.schema import CATEGORIES, FEATURES, TREE_NODES
 
 
 def test_among_rare_keys_only_the_entry_of_a_frequent_one_is_copied(spark, monkeypatch):
@@ -15,3 +19,16 @@ def test_among_rare_keys_only_the_entry_of_a_frequent_one_is_copied(spark, monke
     asking, copies, *_ = joined[-1]
     assert copies.count() < 1010
     assert asking.groupBy("key", "salt").count().selectExpr("max(count)").first()[0] < 1.5 * joins.SALT_ROWS
+
+
+def test_a_models_cells_reach_their_rows_without_a_copy_for_each_row(spark, monkeypatch):
+    joined, join_on = [], joins.join_on
+    monkeypatch.setattr(joins, "join_on", lambda *given: joined.append(given) or join_on(*given))
+    n_cells = joins.MAX_BROADCAST_ROWS + 1
+    codes = (f"int(id % {n_cells if name == 'ward' else 1}) AS {name}" for name in CATEGORIES)
+    rows = spark.range(3 * n_cells).selectExpr("id", "30D AS age", *codes)
+    model = TreeModel("forest", frame(spark, random_nodes(n_trees=2, depth=2), TREE_NODES))
+    found = model.per_cell(rows, FEATURES, "id", lambda cells: cells.selectExpr("*", "2 * ward AS twice"))
+    assert found.selectExpr("count(*)", "count_if(twice = 2 * ward)").first() == (3 * n_cells, 3 * n_cells)
+    _, copies, *_ = joined[-1]
+    assert copies.count() == n_cells

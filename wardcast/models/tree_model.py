@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.expressions import exprs
 from wardcast.models.ensemble import N_CLASSES, Ensemble, feature_matrix, list_array
 from wardcast.models.grid import with_band
-from wardcast.operators.joins import look_up
+from wardcast.operators.joins import look_up_rare
 from wardcast.schema import STANDARD_FEATURES, TREE_NODES, Features
 from wardcast.session import materialize, ship_package
 
@@ -105,7 +105,8 @@ class TreeModel:
     ) -> DataFrame:
         """Give every row the columns that `describe` adds to its cell."""
         described = describe(self.cells(rows, features=features)).drop(*self.features.numbers)
-        return look_up(self._with_bands(rows), described, self._cell_keys(features), row_key).drop(*self.features.bands)
+        found = look_up_rare(self._with_bands(rows), described, self._cell_keys(features), row_key)
+        return found.drop(*self.features.bands)
 
     def sum_over_trees(self, rows: DataFrame, features: Sequence[str], kernel: Kernel, width: int) -> DataFrame:
         """Add the array `totals`: the `width` numbers per row that the kernel sums over the trees it is given.
