@@ -96,13 +96,17 @@ class Ensemble:
 
     def descend(self, rows: np.ndarray, row_of: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Walk each given row from its given node down to a leaf."""
-        nodes = nodes.copy()
-        walking = np.flatnonzero(self.feature[nodes] != LEAF)
+        nodes, values = nodes.copy(), rows.ravel()
+        walking = np.flatnonzero(self.feature.take(nodes) != LEAF)
+        at, starts = nodes.take(walking), row_of.take(walking) * rows.shape[1]
+        feature = self.feature.take(at)
         while len(walking):
-            at = nodes[walking]
-            goes_left = rows[row_of[walking], self.feature[at]] <= self.threshold[at]
-            nodes[walking] = at = np.where(goes_left, self.left[at], self.right[at])
-            walking = walking[self.feature[at] != LEAF]
+            at = self._next.take(2 * at + (values.take(starts + feature) <= self.threshold.take(at)))
+            feature = self.feature.take(at)
+            # Rows wait at their leaves until enough have arrived to make it worth sorting them out.
+            if 4 * np.count_nonzero(feature == LEAF) > len(at):
+                nodes[walking], goes_on = at, np.flatnonzero(feature != LEAF)
+                walking, at, starts, feature = (part.take(goes_on) for part in (walking, at, starts, feature))
         return nodes
 
     def outputs(self, rows: np.ndarray) -> np.ndarray:
@@ -141,6 +145,11 @@ class Ensemble:
         order = np.argsort(found.tree, kind="stable")
         return Boxes(*(part[order] for part in found))
 
+    @cached_property
+    def _next(self) -> np.ndarray:
+        """For each node in turn, its right child and its left one. A leaf leads to itself."""
+        return np.where(self.feature == LEAF, np.arange(len(self.feature)), [self.right, self.left]).T.ravel()
+
     @cached_property
     def _top(self) -> "_TopLevels":
         return _TopLevels(self)
