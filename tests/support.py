@@ -8,6 +8,7 @@ import random
 import subprocess
 import sys
 import zipfile
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 from string import ascii_uppercase
@@ -79,6 +80,21 @@ spark = build_session(settings={{"spark.master": "local[1]", "spark.sql.shuffle.
     subprocess.run([sys.executable, "-c", program], cwd=folder, env=environment, check=True, timeout=300)
 
 
+def executed_plans(spark, job: Callable[[], object]) -> list[str]:
+    """The formatted physical plan of every query that a job runs."""
+    store, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    earlier = store.executionsList()
+    last = earlier.last().executionId() if earlier.nonEmpty() else -1
+    job()
+    listeners.waitUntilEmpty()
+    runs = store.executionsList().reverseIterator()
+    plans = []
+    while runs.hasNext() and (run := runs.next()).executionId() > last:
+        plans.insert(0, run.physicalPlanDescription())
+    return plans
+
+
 def assert_same_rows(found: list[dict], expected: list[dict], tolerance: float = 1e-12) -> None:
     def order(row: dict) -> list:
         return [repr(row[name]) for name in sorted(row) if not isinstance(row[name], float)]

upsert_visit_history: shuffle a large merge's rows once

Symptom: Merging more rows than can be broadcast shuffled every update and every stored row of the touched months twice, by key for a join and again by month for the write.
Evidence: On 52 MB of input the job wrote and read 434 MB of shuffle; 126 MB fed the two joins of whole rows, and 8 MB repeated one of them to find the touched months.
Fix: Only keys are joined, and each match meets its rows in the write's shuffle, which is split by ranges of month and key into tasks that grow in number with the rows; small batches and repeated stored ids keep the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 873 s, shuffle 4.60 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4222 -> 3309 s, shuffle 27.99 -> 19.18 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.95 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 923 -> 878 s, shuffle 4.53 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.13 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -83,18 +83,25 @@ class MonthlyTable:
 
     def write_partitions(self, rows: DataFrame, replacing: Collection[Partition], **notes) -> None:
         """Replace the rows' partitions, empty any others of `replacing`, and keep notes, in one step."""
+        self.write_spread(self._with_bucket(rows).hint("rebalance", "period", "bucket"), replacing, **notes)
+
+    def spread_by_range(self, rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+        """Add `bucket` and shuffle rows for write_spread. A huge month gets many tasks, but no key in it is split."""
+        return self._with_bucket(rows).repartitionByRange(n_tasks, "period", "bucket", key)
+
+    def write_spread(self, rows: DataFrame, replacing: Collection[Partition], **notes) -> None:
+        """Like write_partitions, for rows that have their `bucket` and are already shuffled by partition."""
         write_id, partition = uuid.uuid4().hex, ("period", "bucket")
         # Sorted keys let Parquet's statistics skip most of a file when a merge looks for some.
         order = (*partition, self.key) if self.key else partition
-        spread = self._with_bucket(rows).hint("rebalance", *partition).sortWithinPartitions(*order)
-        spread.write.partitionBy(*partition).parquet(f"{self._months}/write_id={write_id}")
+        rows.sortWithinPartitions(*order).write.partitionBy(*partition).parquet(f"{self._months}/write_id={write_id}")
         folders = {}
         for period, bucket in self.partitions().difference(replacing):
             folders.setdefault(period, {})[str(bucket)] = self.folders[period][str(bucket)]
         for written in Folder(self._spark, self._months).paths(f"write_id={write_id}/period=*/bucket=*"):
             _, period, bucket = (part.partition("=")[2] for part in written.split("/"))
             folders.setdefault(period, {})[bucket] = write_id
-        layout = {"columns": dict(rows.dtypes), "buckets": [self.key, self.n_buckets]}
+        layout = {"columns": dict(rows.drop("bucket").dtypes), "buckets": [self.key, self.n_buckets]}
         self._manifests.publish(layout | {"folders": folders, "notes": self.notes | notes})
 
     def bucket_by(self, key: str, n_buckets: int) -> None:
