@@ -1,6 +1,7 @@
 """Streams that are stopped, crash between storing and committing a batch, and get late corrections."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -141,6 +142,40 @@ def test_outcomes_are_paired_in_either_order_then_corrected(spark, tmp_path, out
     assert stays() == {1: 8}
 
 
+def test_pairing_keeps_one_state_entry_per_visit_and_one_file_per_month(spark, tmp_path, output, bundle):
+    forms, lines = Feed(spark, tmp_path, "intake_forms"), Feed(spark, tmp_path, "admission_lines")
+    for numbers in (range(20), range(20, 40)):
+        forms.deliver(*(form(n, str(n // 2)) for n in numbers))
+        lines.deliver(*(line(n, str(n)) for n in numbers))
+        predictions.pair_outcomes(forms.stream, lines.stream, bundle, output).awaitTermination()
+    assert predictions.stored_outcomes(spark, output).count() == 40
+    assert spark.read.format("statestore").load(f"{output}/checkpoint").count() == 40
+    assert len(MonthlyTable(spark, f"{output}/forecasts").read().inputFiles()) == 1
+
+
+def test_odd_and_repeated_forms_are_paired_once_or_not_at_all(spark, tmp_path, output, bundle):
+    forms, lines = Feed(spark, tmp_path, "intake_forms"), Feed(spark, tmp_path, "admission_lines")
+
+    def stays() -> list[tuple]:
+        predictions.pair_outcomes(forms.stream, lines.stream, bundle, output).awaitTermination()
+        return sorted(map(tuple, predictions.stored_outcomes(spark, output).select("form_id", "los").collect()))
+
+    lines.deliver(line(10, "a"), line(10, "a"), line(11, "", days=3), line(12, None), line(13, "undated"))
+    assert stays() == []
+    forms.deliver(
+        *[form(1, "a", ward=None)] * 2,
+        form(2, "a", submitted_at=datetime(2019, 1, 1)),
+        form(3, "a", age_days=31),
+        form(4, ""),
+        form(5, None),
+        form(6, "undated", submitted_at=None),
+    )
+    assert stays() == [(1, 1), (2, 1), (4, 3)]
+    forms.deliver(form(4, ""))
+    lines.deliver(line(1, "a", days=7))
+    assert stays() == [(1, 7), (2, 7), (4, 3)]
+
+
 def test_scores_are_appended_once_across_restarts(spark, tmp_path, output, bundle):
     uploads = Feed(spark, tmp_path, "upload_rows")
     for row_id in (1, 2):

@@ -16,7 +16,7 @@ from wardcast.sources.folder import Manifests
 from wardcast.sources.merges import apply_changes
 from wardcast.sources.monthly import MonthlyTable
 from wardcast.sources.tables import write_parquet
-from wardcast.streaming.runner import STATE_ON_DISK, for_each_batch, stream_defaults
+from wardcast.streaming.runner import STATE_NOT_COUNTED, STATE_ON_DISK, for_each_batch, planned_like, stream_defaults
 
 _FORECAST_COLUMNS = ("form_id", "visit_id", "predicted_class", "period")
 
@@ -70,18 +70,18 @@ def pair_outcomes(
 ) -> StreamingQuery:
     """Pair each form's prediction with its visit's real stay, whichever comes first. See stored_outcomes.
 
-    A join of the two streams could not take a pair back when a late line corrects the visit. So one aggregation keeps
-    both in Spark's state: an entry per form, and an entry per visit with the stay of its deciding line and the months
-    of its forms. Whenever a visit's entry is updated, its stored forecasts are retracted and paired anew.
+    A join of the two streams could not take a pair back when a late line corrects the visit. So Spark's state keeps an
+    entry per visit, with the stay of its deciding line and the months of its forms. The forms themselves wait in the
+    stored forecasts. Whenever a visit's entry is updated, its forecasts are retracted and paired anew.
     """
     named = with_period(forms.where("visit_id IS NOT NULL"), "submitted_at")
     stays = as_visits(eligible_lines(lines, rules), rules).where("visit_id IS NOT NULL")
-    events = named.selectExpr("visit_id", "period", "explode(array(struct(*), NULL)) AS form").unionByName(
+    events = named.select("visit_id", "period").unionByName(
         stays.selectExpr("visit_id", "source_row", "if(is_usable, struct(los, los_class), NULL) AS stay"), True
     )
-    entries = events.groupBy("visit_id", "form").agg(
-        *exprs(stay="min_by(stay, source_row)", periods="collect_set(period)")
-    )
+    entries = events.groupBy("visit_id").agg(*exprs(stay="min_by(stay, source_row)", periods="collect_set(period)"))
+    # Visits without a form have nothing to pair yet, so they go no further than the state.
+    news = entries.where("size(periods) > 0").unionByName(named.selectExpr("struct(*) AS form"), True)
 
     def update(batch: DataFrame, _: int) -> None:
         changes, forecasts = materialize(batch), MonthlyTable(batch.sparkSession, f"{output}/forecasts")
@@ -90,12 +90,13 @@ def pair_outcomes(
         due = scoring.score_forms(new_forms, bundle).where("is_valid").select(*_FORECAST_COLUMNS)
         if forecasts.exists():
             due = due.union(forecasts.read_partitions(forecasts.partitions_of(retracted)).select(*_FORECAST_COLUMNS))
-        outcomes = visits.where("size(periods) > 0").select("visit_id", "stay.*")
+        outcomes = visits.select("visit_id", "stay.*")
         pairs = materialize(look_up(due.distinct(), outcomes, ["visit_id"], "form_id"))
-        apply_changes(forecasts, pairs, retracted, ["visit_id"])
+        with planned_like(batch.sparkSession, forms.sparkSession):
+            apply_changes(forecasts, pairs, retracted, ["visit_id"])
 
-    with stream_defaults(forms.sparkSession, STATE_ON_DISK):
-        return for_each_batch(entries, output, every, update, mode="update")
+    with stream_defaults(forms.sparkSession, STATE_ON_DISK | STATE_NOT_COUNTED):
+        return for_each_batch(news, output, every, update, mode="update")
 
 
 def stored_outcomes(spark: SparkSession, output: str) -> DataFrame:
